@@ -1,0 +1,113 @@
+"""Which products sell together: pairs for cross-selling, bundles, and anchor products."""
+
+from __future__ import annotations
+
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.baskets import Baskets
+from tallyhouse.operators.groups import with_group_values
+from tallyhouse.operators.linear import solve_symmetric
+from tallyhouse.runtime import materialize
+
+
+def product_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
+    """Pairs of products found together in at least `min_orders` baskets, with confidence and lift."""
+    counts = materialize(baskets.product_counts())
+    together, with_a, with_b = F.col("orders_together"), F.col("with_a"), F.col("with_b")
+    return (
+        baskets.frequent_pairs(min_orders)
+        .join(counts.toDF("product_a", "with_a"), "product_a")
+        .join(counts.toDF("product_b", "with_b"), "product_b")
+        .select(
+            "product_a",
+            "product_b",
+            together,
+            (together / with_a).alias("confidence_a_to_b"),
+            (together / with_b).alias("confidence_b_to_a"),
+            (together / with_a * baskets.count() / with_b).alias("lift"),
+        )
+    )
+
+
+def frequent_product_sets(
+    baskets: Baskets, min_orders: int = 5, min_share: float = 0.001
+) -> DataFrame:
+    """All sets of two or more products found in `min_orders` baskets and `min_share` of all baskets.
+
+    Baskets are cut down to the products that are frequent on their own before parallel FP-growth
+    mines them. There are at most (mean basket size / `min_share`) such products, at any volume.
+    """
+    needed = max(min_orders, math.ceil(baskets.count() * Fraction(str(min_share))))
+    frequent = materialize(baskets.product_counts().where(F.col("baskets") >= needed))
+    candidates = materialize(
+        baskets.members()
+        .join(frequent, "product_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.collect_list("product_id").alias("items"))
+        .where(F.size("items") > 1)
+        .select("items")
+    )
+    # FP-growth rounds its share up to a count; aiming half a basket low keeps that count exact.
+    support = (needed - 0.5) / max(candidates.count(), needed)
+    tasks = candidates.sparkSession.sparkContext.defaultParallelism
+    found = FPGrowth(minSupport=support, numPartitions=tasks).fit(candidates).freqItemsets
+    return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
+        F.size("items").cast("bigint").alias("set_size"),
+        F.col("freq").alias("total_orders"),
+    )
+
+
+def product_centrality(baskets: Baskets, damping: float = 0.85, accuracy: float = 5e-4) -> DataFrame:
+    """Weighted PageRank in the network of joint purchases, within `accuracy` for every product.
+
+    An edge weighs as much as the orders that its two products share. The network is undirected, so
+    score / weight solves a symmetric system, which takes far fewer passes than power iteration. If no
+    equation misses its target by more than a share of it, no score is off by more than that share.
+    """
+    pairs = materialize(baskets.ordinary_pairs())
+    edges = pairs.union(pairs.select("product_b", "product_a", "ordinary_orders", "bulk_orders"))
+    companions = edges.select(
+        F.col("product_a").alias("product_id"),
+        (F.col("bulk_orders") == 0).cast("bigint").alias("neighbours"),
+        F.col("ordinary_orders").alias("weight"),
+    )
+    if baskets.bulk_count:
+        companions = companions.unionByName(baskets.bulk_companions())
+    products = materialize(
+        companions.groupBy(F.col("product_id").alias("id"))
+        .agg(F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("diagonal"))
+        .where(F.col("neighbours") > 0)
+    )
+
+    def off_diagonal(vector: DataFrame) -> DataFrame:
+        inflow = edges.join(vector.withColumnRenamed("id", "product_a"), "product_a").select(
+            F.col("product_b").alias("id"), (F.col("value") * F.col("ordinary_orders")).alias("value")
+        )
+        if baskets.bulk_count:
+            inflow = inflow.unionByName(_bulk_inflow(baskets.bulk, vector))
+        return inflow.withColumn("value", -damping * F.col("value"))
+
+    target = (1 - damping) / max(products.count(), 1)
+    equations = products.withColumn("target", F.lit(target))
+    return (
+        solve_symmetric(equations, off_diagonal, tolerance=accuracy * target)
+        .join(products.select("id", "neighbours"), "id")
+        .select(
+            F.col("id").alias("product_id"),
+            "neighbours",
+            (F.col("solution") * F.col("diagonal")).alias("score"),
+        )
+    )
+
+
+def _bulk_inflow(bulk: DataFrame, vector: DataFrame) -> DataFrame:
+    """What a product receives through a bulk order: the order's total less its own value."""
+    members = bulk.withColumnRenamed("product_id", "id").join(vector, "id")
+    pooled = with_group_values(members, ["order_id"], "id", {"pool": (F.sum, "value")})
+    return pooled.select("id", (F.col("pool") - F.col("value")).alias("value"))

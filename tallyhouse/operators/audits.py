@@ -1,0 +1,116 @@
+"""Checks on the money: mispriced lines, revenue lost to broken links, and orders entered twice."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.fingerprints import multiset_fingerprint
+from tallyhouse.functions.money import line_revenue, total
+from tallyhouse.operators.groups import later_copies
+from tallyhouse.runtime import materialize, union_all
+from tallyhouse.schema import SalesTables
+
+LINE_CONTENT = ("product_id", "quantity", "discount", "revenue")
+
+
+def line_revenue_audit(tables: SalesTables) -> DataFrame:
+    """Lines charged differently from list price, quantity and discount. No discount means 0."""
+    discount = F.coalesce("discount", F.lit(0).cast("decimal(5,4)"))
+    expected = line_revenue(F.col("unit_price"), F.col("quantity"), discount)
+    return (
+        tables.items.join(tables.products, "product_id")
+        .select("item_id", "product_id", "revenue", expected.alias("expected_revenue"))
+        .where(F.col("revenue") != F.col("expected_revenue"))
+        .withColumn("difference", F.col("revenue") - F.col("expected_revenue"))
+    )
+
+
+def revenue_reconciliation(tables: SalesTables) -> DataFrame:
+    """Why report totals differ: all lines, by their first broken link and by `has_product`.
+
+    The lines climb from order to customer to region. Before each step they are added up by the next
+    link, so that null links and hot keys reach the join as one or two rows.
+    """
+    steps = {
+        "no_order": (tables.orders, "order_id"),
+        "no_customer": (tables.customers, "customer_id"),
+        "no_region": (tables.regions, "region_id"),
+    }
+    measures = (
+        F.coalesce(F.sum("line_items"), F.lit(0)).alias("line_items"),
+        total("total_revenue").alias("total_revenue"),
+    )
+    stocked = tables.products.select("product_id", F.lit(True).alias("found"))
+    lines = tables.items.join(stocked, "product_id", "left").select(
+        "order_id",
+        F.lit("complete").alias("order_path"),
+        F.isnotnull("found").alias("has_product"),
+        F.lit(1).alias("line_items"),
+        F.col("revenue").alias("total_revenue"),
+    )
+    for failure, (parent, link) in steps.items():
+        breaks_here = (F.col("order_path") == "complete") & F.isnull("found")
+        lines = (
+            lines.groupBy(link, "order_path", "has_product")
+            .agg(*measures)
+            .join(parent.withColumn("found", F.lit(True)), link, "left")
+            .withColumn("order_path", F.when(breaks_here, failure).otherwise(F.col("order_path")))
+        )
+
+    groups = [
+        F.struct(F.lit(path).alias("order_path"), F.lit(has_product).alias("has_product"))
+        for path in ("complete", *steps)
+        for has_product in (True, False)
+    ]
+    every_group = lines.sparkSession.tvf.inline(F.array(*groups))
+    return (
+        union_all([lines, every_group])
+        .groupBy("order_path", "has_product")
+        .agg(*measures)
+        .orderBy("order_path", "has_product")
+    )
+
+
+def duplicate_orders(tables: SalesTables) -> DataFrame:
+    """Orders that repeat the customer, date text and lines of an order with a lower id.
+
+    A fingerprint of its lines pairs each order with one possible original, so orders are never
+    compared all against all. The pairs are then confirmed line by line.
+    """
+    headers = tables.orders.where(F.isnotnull("customer_id"))
+    summaries = materialize(
+        tables.items.groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_items"),
+            total("revenue").alias("revenue"),
+            multiset_fingerprint(*LINE_CONTENT).alias("fingerprint"),
+        )
+        .join(headers.select("order_id", "customer_id", "order_date"), "order_id")
+    )
+    likeness = ["customer_id", "order_date", "fingerprint"]
+    suspects = materialize(
+        later_copies(summaries, likeness, "order_id", first="original_order_id").drop(*likeness)
+    )
+    return (
+        suspects.join(_matching_lines(tables.items, suspects), "order_id")
+        .where(F.col("matching_lines") == F.col("line_items"))
+        .select("order_id", "original_order_id", "line_items", "revenue")
+    )
+
+
+def _matching_lines(items: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For each suspect, how many of its lines occur equally often in its original."""
+    involved = suspects.select(F.explode(F.array("order_id", "original_order_id")).alias("order_id"))
+    contents = (
+        items.join(involved.distinct(), "order_id", "left_semi")
+        .groupBy("order_id", F.struct(*LINE_CONTENT).alias("content"))
+        .count()
+    )
+    originals = contents.withColumnRenamed("order_id", "original_order_id")
+    return (
+        suspects.join(contents, "order_id")
+        .join(originals, ["original_order_id", "content", "count"], "left_semi")
+        .groupBy("order_id")
+        .agg(F.sum("count").alias("matching_lines"))
+    )

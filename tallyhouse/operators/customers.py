@@ -1,0 +1,220 @@
+"""Who buys: concentration, loyalty and activity of the stored customers.
+
+One account may hold a large share of all orders. Windows per customer therefore run only over
+totals per day or month, and anything at the grain of orders goes through `sequences`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label, month_number
+from tallyhouse.functions.money import amount, quotient, total
+from tallyhouse.operators import rollups
+from tallyhouse.operators.ranking import standings
+from tallyhouse.operators.sequences import sliced_by_range, with_running_values
+from tallyhouse.runtime import materialize
+from tallyhouse.schema import SalesTables
+
+
+def of_stored_customers(rows: DataFrame, tables: SalesTables) -> DataFrame:
+    """The rows whose `customer_id` is in the customer table."""
+    return rows.join(tables.customers.select("customer_id"), "customer_id")
+
+
+def buyer_profiles(tables: SalesTables) -> DataFrame:
+    """`recency_days`, `total_orders` and `total_revenue` of each customer's dated orders with lines.
+
+    Recency is measured from the latest of all those orders.
+    """
+    totals = (
+        rollups.dated_order_totals(tables)
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_order"),
+            F.count("*").alias("total_orders"),
+            total("revenue").alias("total_revenue"),
+        )
+    )
+    buyers = materialize(of_stored_customers(totals, tables))
+    recency = F.datediff(buyers.agg(F.max("last_order")).scalar(), "last_order")
+    return buyers.select(
+        "customer_id", recency.cast("bigint").alias("recency_days"), "total_orders", "total_revenue"
+    )
+
+
+def customer_pareto(tables: SalesTables) -> DataFrame:
+    """Every buyer's revenue rank, and the revenue and share of all buyers down to that rank."""
+    totals = rollups.customer_totals(tables).select("customer_id", "total_revenue")
+    buyers = materialize(of_stored_customers(totals, tables))
+    all_revenue = buyers.agg(F.sum("total_revenue")).scalar()
+    return buyers.join(standings(buyers, "total_revenue"), "total_revenue").select(
+        "customer_id",
+        "total_revenue",
+        F.col("rank").alias("revenue_rank"),
+        amount("cumulative").alias("cumulative_revenue"),
+        quotient(F.col("cumulative"), all_revenue).alias("cumulative_share"),
+    )
+
+
+def customer_running_total(tables: SalesTables) -> DataFrame:
+    """Each customer's orders in sequence, with revenue to date and days since the previous one."""
+    orders = of_stored_customers(rollups.dated_order_totals(tables), tables).drop("line_items")
+    return with_running_values(
+        sliced_by_range(orders, "customer_id", "order_date", "order_id"),
+        keys=["customer_id"],
+        order=["order_date", "order_id"],
+        sums={"order_number": F.lit(1), "running_total": F.col("revenue")},
+        previous={"previous_date": F.col("order_date")},
+    ).select(
+        "order_id",
+        "customer_id",
+        "order_date",
+        amount("revenue").alias("order_revenue"),
+        "order_number",
+        amount("running_total").alias("running_total"),
+        F.datediff("order_date", "previous_date").cast("bigint").alias("days_since_previous"),
+    )
+
+
+def top_customers_per_region_year(tables: SalesTables, n: int = 10) -> DataFrame:
+    """The customers of rank `n` or better in each region and year, with their share of its revenue.
+
+    Spark applies the rank limit in every task before the shuffle, so only contenders meet.
+    """
+    group = ["region_id", "year"]
+    buyers = materialize(
+        _customer_periods(tables, "year")
+        .join(rollups.located_customers(tables), "customer_id")
+        .select(
+            F.year("period_start").cast("bigint").alias("year"),
+            "region_id",
+            "customer_id",
+            "total_revenue",
+            "total_orders",
+        )
+    )
+    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc("total_revenue")))
+    return (
+        buyers.withColumn("rank", rank)
+        .where(F.col("rank") <= n)
+        .join(buyers.groupBy(*group).agg(F.sum("total_revenue").alias("region_revenue")), group)
+        .select(
+            *buyers.columns,
+            F.col("rank").cast("bigint").alias("revenue_rank"),
+            quotient(F.col("total_revenue"), F.col("region_revenue")).alias("region_share"),
+        )
+    )
+
+
+def customer_rfm(tables: SalesTables, grades: int = 5) -> DataFrame:
+    """Score buyers from 1 to `grades` on recency, frequency and revenue.
+
+    A score follows from the share of buyers who are strictly worse, so equal values score alike.
+    """
+    buyers = buyer_profiles(tables)
+    population = buyers.agg(F.count("*")).scalar()
+    score = 1 + F.call_function("div", grades * (F.col("rank") - 1), population)
+    measures = {"r_score": "recency_days", "f_score": "total_orders", "m_score": "total_revenue"}
+    scored = buyers
+    for name, measure in measures.items():
+        worst_first = standings(buyers, measure, descending=measure == "recency_days")
+        scored = scored.join(worst_first.select(measure, score.alias(name)), measure)
+    return scored.select(*buyers.columns, *measures)
+
+
+def cohort_retention(tables: SalesTables) -> DataFrame:
+    """How many customers of each first-purchase month buy in each later month, and for how much."""
+    month, cohort = F.col("period_start"), F.col("cohort_start")
+    return (
+        of_stored_customers(_customer_periods(tables, "month"), tables)
+        .withColumn("cohort_start", F.min(month).over(Window.partitionBy("customer_id")))
+        .groupBy(
+            month_label(cohort).alias("cohort_month"),
+            (month_number(month) - month_number(cohort)).cast("bigint").alias("months_since"),
+        )
+        .agg(F.count("*").alias("active_customers"), total("total_revenue").alias("revenue"))
+        # The whole cohort is active in its first month.
+        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .select(
+            "cohort_month",
+            "months_since",
+            "cohort_size",
+            "active_customers",
+            quotient(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
+            "revenue",
+        )
+    )
+
+
+def new_vs_returning_revenue(tables: SalesTables) -> DataFrame:
+    """Monthly revenue from `new` buyers, those `retained` from last month and those `reactivated`."""
+    month = F.col("period_start")
+    previous = F.lag(month).over(Window.partitionBy("customer_id").orderBy(month))
+    buyer_type = (
+        F.when(previous.isNull(), "new")
+        .when(F.add_months(previous, 1) == month, "retained")
+        .otherwise("reactivated")
+    )
+    return (
+        of_stored_customers(_customer_periods(tables, "month"), tables)
+        .withColumn("buyer_type", buyer_type)
+        .groupBy(month_label(month).alias("month"), "buyer_type")
+        .agg(
+            F.count("*").alias("unique_customers"),
+            F.sum("total_orders").alias("total_orders"),
+            total("total_revenue").alias("total_revenue"),
+        )
+    )
+
+
+def rolling_active_customers(tables: SalesTables, spans: Sequence[int] = (30, 90, 365)) -> DataFrame:
+    """The exact number of distinct buyers in each trailing span of days, for every day.
+
+    A customer enters a span's count on an order that follows a longer pause, and leaves it when the
+    next such pause has lasted that long. The count is the running sum of those entries and exits.
+    """
+    day = F.col("order_date")
+    visits = Window.partitionBy("customer_id").orderBy(day)
+    order_days = rollups.dated_orders(tables).select("customer_id", day).distinct()
+
+    def pauses(gap: str, span: int) -> Column:
+        return F.count_if(F.isnull(gap) | (F.col(gap) > span))
+
+    daily = materialize(
+        of_stored_customers(order_days, tables)
+        .withColumn("gap_before", F.datediff(day, F.lag(day).over(visits)))
+        .withColumn("gap_after", F.datediff(F.lead(day).over(visits), day))
+        .groupBy(day.alias("report_date"))
+        .agg(
+            *(pauses("gap_before", span).alias(f"entries_{span}") for span in spans),
+            *(pauses("gap_after", span).alias(f"last_orders_{span}") for span in spans),
+        )
+    )
+    calendar = daily.agg(F.sequence(F.min("report_date"), F.max("report_date")).alias("days"))
+
+    def so_far(column: str, days_ago: int) -> Column:
+        frame = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    active = (
+        (so_far(f"entries_{span}", 0) - so_far(f"last_orders_{span}", span)).alias(f"active_{span}d")
+        for span in spans
+    )
+    return (
+        calendar.select(F.explode("days").alias("report_date"))
+        .join(daily, "report_date", "left")
+        .select("report_date", *active)
+    )
+
+
+def _customer_periods(tables: SalesTables, period: str) -> DataFrame:
+    """Orders with lines and their revenue, per customer id and month or year."""
+    return (
+        rollups.dated_order_totals(tables)
+        .groupBy("customer_id", F.trunc("order_date", period).alias("period_start"))
+        .agg(total("revenue").alias("total_revenue"), F.count("*").alias("total_orders"))
+    )

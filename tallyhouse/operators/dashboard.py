@@ -1,0 +1,170 @@
+"""The headline figures and the data behind the five dashboard panels, ready for any BI tool."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.labels import dollars, percent_label, shortened, thousands_of_dollars
+from tallyhouse.functions.money import AMOUNT, ratio, total
+from tallyhouse.operators import reports, rollups
+from tallyhouse.operators.ranking import first_rows
+from tallyhouse.runtime import union_all
+from tallyhouse.schema import SalesTables
+
+
+def headline_figures(tables: SalesTables) -> DataFrame:
+    """One row: revenue and orders of all lines that have an order, and the leading region.
+
+    Outer joins carry the sales without a region along, so one pass gives both.
+    """
+    revenue = F.col("total_revenue")
+    buyers = rollups.customer_totals(tables).join(tables.customers, "customer_id", "left")
+    standing = F.when(F.col("region_name").isNotNull(), F.struct(-revenue, "region_id"))
+    return (
+        rollups.buyer_group_totals(buyers, "region_id")
+        .join(tables.regions, "region_id", "left")
+        .agg(
+            total(revenue).alias("total_revenue"),
+            F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
+            ratio(F.sum(revenue), F.sum("total_orders"), 2).alias("avg_order_value"),
+            F.min_by("region_name", standing).alias("top_region"),
+            F.min_by(revenue, standing).alias("top_region_revenue"),
+        )
+    )
+
+
+def kpi_summary(tables: SalesTables) -> DataFrame:
+    """One row: total revenue and orders, revenue per order, and the top region and category."""
+    top_category = reports.category_revenue(tables).select(
+        F.min_by("category", F.struct(-F.col("total_revenue"), "category")).alias("top_category")
+    )
+    halves = union_all([headline_figures(tables).drop("top_region_revenue"), top_category])
+    return halves.agg(*(F.max(name).alias(name) for name in halves.columns))
+
+
+def scorecards_with_amounts(tables: SalesTables) -> DataFrame:
+    """The four headline cards, each with its formatted `value` and the `amount` behind it."""
+
+    def card(label: str, value: Column, figure: str) -> Column:
+        amount = F.col(figure).cast(AMOUNT)
+        return F.struct(F.lit(label).alias("label"), value.alias("value"), amount.alias("amount"))
+
+    cards = F.array(
+        card("Total Revenue", dollars(F.col("total_revenue")), "total_revenue"),
+        card("Total Orders", F.format_number("total_orders", 0), "total_orders"),
+        card("Avg Order Value", dollars(F.col("avg_order_value"), 2), "avg_order_value"),
+        card("Top Region", F.col("top_region"), "top_region_revenue"),
+    )
+    return (
+        headline_figures(tables)
+        .select(F.posexplode(cards).alias("index", "card"))
+        .select((F.col("index") + 1).cast("bigint").alias("position"), "card.*")
+    )
+
+
+def kpi_scorecards(tables: SalesTables) -> DataFrame:
+    """The four headline cards as they are displayed."""
+    return scorecards_with_amounts(tables).drop("amount")
+
+
+def revenue_trend(tables: SalesTables, periods: int = 3) -> DataFrame:
+    """Monthly revenue with its trailing mean over `periods` months that had sales."""
+    trailing = Window.orderBy("month").rowsBetween(1 - periods, Window.currentRow)
+    mean = ratio(F.sum("total_revenue").over(trailing), F.count("*").over(trailing), 2)
+    return (
+        reports.monthly_revenue(tables)
+        .select("month", "total_revenue", mean.alias("rolling_avg"))
+        .orderBy("month")
+    )
+
+
+def category_mix(tables: SalesTables) -> DataFrame:
+    """Each category's labelled slice of revenue, largest first."""
+    share = F.col("revenue_share_pct")
+    return reports.category_revenue(tables).select(
+        "category",
+        "total_revenue",
+        share.alias("share_pct"),
+        percent_label(share).alias("share_label"),
+    )
+
+
+def product_leaderboard(
+    tables: SalesTables,
+    n: int = 8,
+    width: int = 28,
+    series: Sequence[str] = ("Technology", "Furniture"),
+) -> DataFrame:
+    """The `n` best products with names cut to `width`. Categories outside `series` are `Other`."""
+    category = F.col("category")
+    return (
+        first_rows(rollups.product_totals(tables), "total_revenue", "product_id", n)
+        .select(
+            "position",
+            shortened(F.col("product_name"), width).alias("product_label"),
+            category,
+            F.when(category.isin(*series), category).otherwise("Other").alias("series"),
+            "total_revenue",
+            dollars(F.col("total_revenue")).alias("revenue_label"),
+        )
+        .orderBy("position")
+    )
+
+
+def region_leaderboard(tables: SalesTables) -> DataFrame:
+    """Regions from the smallest to the largest, as a horizontal bar chart stacks them."""
+    position = F.row_number().over(Window.orderBy("total_revenue", "region_id"))
+    return (
+        rollups.region_totals(tables)
+        .select(
+            position.cast("bigint").alias("position"),
+            "region_name",
+            "total_revenue",
+            thousands_of_dollars(F.col("total_revenue")).alias("revenue_label"),
+            percent_label(reports.revenue_share()).alias("share_label"),
+        )
+        .orderBy("position")
+    )
+
+
+PANELS: dict[str, Callable[[SalesTables], DataFrame]] = {
+    panel.__name__: panel
+    for panel in (
+        kpi_scorecards,
+        revenue_trend,
+        category_mix,
+        product_leaderboard,
+        region_leaderboard,
+    )
+}
+
+
+def dashboard_panels(tables: SalesTables) -> dict[str, DataFrame]:
+    """The data of all five panels, by name."""
+    return {name: panel(tables) for name, panel in PANELS.items()}
+
+
+def plotted_items(cards: DataFrame, panels: dict[str, DataFrame]) -> DataFrame:
+    """Everything on the dashboard in one long table: `panel`, `position`, `label` and `amount`."""
+
+    def items(panel: str, rows: DataFrame, label: str, *order: Column | str) -> DataFrame:
+        return rows.select(
+            F.lit(panel).alias("panel"),
+            F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
+            F.col(label).alias("label"),
+            F.col("total_revenue").alias("amount"),
+        )
+
+    largest_first = (F.desc("total_revenue"), "category")
+    return union_all(
+        [
+            cards.select(F.lit("cards").alias("panel"), "position", "label", "amount"),
+            items("trend", panels["revenue_trend"], "month", "month"),
+            items("categories", panels["category_mix"], "category", *largest_first),
+            items("products", panels["product_leaderboard"], "product_label", "position"),
+            items("regions", panels["region_leaderboard"], "region_name", "position"),
+        ]
+    )

@@ -1,0 +1,122 @@
+"""Approximate answers from sketches and samples, whose size does not grow with the data."""
+
+from __future__ import annotations
+
+import math
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.draws import Draws
+from tallyhouse.functions.money import amount, ratio, total
+from tallyhouse.operators import rollups
+from tallyhouse.runtime import union_all
+from tallyhouse.schema import SalesTables
+
+# A theta sketch keeps 2^13 hashes (64 KB), for a standard error of about 1.1%.
+SKETCH_BITS = 13
+MERGE_GROUPS = 256
+
+
+def buyer_sketches(tables: SalesTables) -> DataFrame:
+    """Per category and month, `line_items` and a mergeable sketch of the distinct `buyers`.
+
+    A theta sketch depends only on the set of ids, so neither repeats nor row order move an estimate.
+    """
+    orders = rollups.dated_orders(tables).where(F.isnotnull("customer_id"))
+    headers = orders.select("order_id", "customer_id", month_label(F.col("order_date")).alias("month"))
+    return (
+        tables.items.join(tables.products, "product_id")
+        .join(headers, "order_id")
+        # A salt bounds the number of partial sketches that any one task has to merge.
+        .groupBy("category", "month", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(
+            F.count("*").alias("line_items"),
+            F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"),
+        )
+        .transform(_merged, "month")
+    )
+
+
+def approx_unique_customers(sketches: DataFrame) -> DataFrame:
+    """Distinct buyers per category for each month, each year and `all`, from the sketches alone."""
+    periods = F.array("month", F.substring("month", 1, 4), F.lit("all"))
+    return _merged(sketches.withColumn("period", F.explode(periods)), "period").select(
+        "category",
+        "period",
+        "line_items",
+        F.theta_sketch_estimate("buyers").alias("approx_customers"),
+    )
+
+
+def approx_order_value_quantiles(tables: SalesTables, accuracy: int = 5000) -> DataFrame:
+    """Median and tail of order value per segment and year, within 1 / `accuracy` in rank."""
+    percentiles = (50, 90, 99)
+    values = F.percentile_approx("revenue", [rank / 100 for rank in percentiles], accuracy)
+    return (
+        rollups.dated_order_totals(tables)
+        .join(tables.customers, "customer_id")
+        .groupBy("segment", F.year("order_date").cast("bigint").alias("year"))
+        .agg(
+            F.count("*").alias("total_orders"),
+            *(amount(values[index]).alias(f"p{rank}_value") for index, rank in enumerate(percentiles)),
+        )
+    )
+
+
+def approx_best_sellers(items: DataFrame, min_share: float = 0.002) -> DataFrame:
+    """Every product on at least `min_share` of the lines, and none on less than half that share.
+
+    One pass builds frequent-item sketches, sized so that a count is off by less than an eighth of
+    `min_share`. Only the sketches are shuffled, and they are merged in two levels.
+    """
+    tracked, listed = (F.lit(math.ceil(room / min_share)) for room in (32, 2))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    return (
+        items.where(F.isnotnull("product_id"))
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Grouping by a constant gives no row, instead of an empty sketch, when there are no lines.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("lines").alias("lines"))
+        .select("lines", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed)))
+        .where(F.col("count") >= F.col("lines") * (0.75 * min_share))
+        .select(F.col("item").alias("product_id"), F.col("count").alias("approx_lines"))
+    )
+
+
+def sample_orders(tables: SalesTables, share: float = 0.1, seed: int = 42) -> SalesTables:
+    """Draw each order with probability `share`, together with all of its lines.
+
+    The draw depends on the order id alone, so lines are thinned before they are matched to orders.
+    """
+    drawn = Draws(seed, "order_id").chance("sample", share)
+    orders = tables.orders.where(drawn)
+    items = tables.items.where(drawn).join(orders, "order_id", "left_semi")
+    return SalesTables.of(sales_orders=orders, order_items=items.select(*tables.items.columns))
+
+
+def estimate_monthly_revenue(tables: SalesTables, sample: SalesTables, share: float) -> DataFrame:
+    """Scale a sample's revenue up to all orders, beside the number of orders in both, per month."""
+    rows = union_all(
+        [
+            rollups.typed_orders(tables).select("order_date", F.lit(True).alias("stored")),
+            rollups.typed_orders(sample).select("order_date", F.lit(True).alias("drawn")),
+            rollups.order_totals(sample).select("order_date", "revenue"),
+        ]
+    )
+    return rows.groupBy(month_label(F.col("order_date")).alias("month")).agg(
+        F.count("stored").alias("total_orders"),
+        F.count("drawn").alias("sampled_orders"),
+        ratio(total("revenue"), F.lit(Decimal(str(share))), 2).alias("estimated_revenue"),
+    )
+
+
+def _merged(sketches: DataFrame, period: str) -> DataFrame:
+    return sketches.groupBy("category", period).agg(
+        F.sum("line_items").alias("line_items"),
+        F.theta_union_agg("buyers", SKETCH_BITS).alias("buyers"),
+    )

@@ -1,0 +1,83 @@
+"""Customers as they were: versions over time, and sales credited to the region of the day."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import utc_day
+from tallyhouse.functions.money import total
+from tallyhouse.operators import rollups
+from tallyhouse.operators.changes import change_order, is_complete, is_delete
+from tallyhouse.operators.sequences import sliced_by_range, with_running_values
+from tallyhouse.runtime import materialize, union_all
+from tallyhouse.schema import CUSTOMERS, SalesTables
+
+
+def customer_history(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each customer's region and segment as versions with `valid_from` and `valid_to`.
+
+    A stored customer's first version has no start, and a current version no end. A change that alters
+    neither attribute starts no version, and a delete leaves a gap.
+    """
+    state = F.struct((~is_delete()).alias("open"), "region_id", "segment")
+    changed = (
+        changes.where(is_complete(CUSTOMERS))
+        .groupBy("customer_id", "changed_at")
+        .agg(F.max_by(state, "change_id").alias("state"))
+    )
+    stored = customers.select(
+        "customer_id", F.struct(F.lit(True).alias("open"), "region_id", "segment").alias("state")
+    )
+    timeline = {"keys": ["customer_id"], "order": ["changed_at"]}
+    events = sliced_by_range(union_all([changed, stored]), "customer_id", "changed_at")
+    turns = materialize(
+        with_running_values(events, **timeline, previous={"before": F.col("state")})
+        .where(~F.col("state").eqNullSafe(F.col("before")))
+        .drop("before")
+    )
+    spans = with_running_values(
+        turns, **timeline, previous={"valid_to": F.col("changed_at")}, descending=True
+    )
+    return spans.where("state.open").select(
+        "customer_id",
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
+        "state.region_id",
+        "state.segment",
+    )
+
+
+def regional_sales_as_of(tables: SalesTables, changes: DataFrame) -> DataFrame:
+    """Regional sales, credited to where the customer was when the order's day began (UTC).
+
+    Moves and sales are both reduced to one row per customer and day, and merged in one pass along
+    the customer's days. So a busy account never has its orders joined with all of its changes.
+    """
+    # A place without a region is still a place, and has to hide the one before it.
+    place = F.struct(F.when(~is_delete(), F.col("region_id")).alias("region_id"))
+    moves = (
+        changes.where(is_complete(CUSTOMERS))
+        .groupBy("customer_id", F.date_add(utc_day(F.col("changed_at")), 1).alias("day"))
+        .agg(F.max_by(place, change_order()).alias("place"))
+    )
+    homes = tables.customers.select("customer_id", F.struct("region_id").alias("place"))
+    sales = (
+        rollups.dated_order_totals(tables)
+        .where(F.isnotnull("customer_id"))
+        .groupBy("customer_id", F.col("order_date").alias("day"))
+        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+    so_far = (
+        Window.partitionBy("customer_id")
+        .orderBy("day", F.isnull("place"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    buyers = (
+        union_all([moves, homes, sales])
+        .withColumn("region_id", F.last("place", ignorenulls=True).over(so_far)["region_id"])
+        .where(F.isnotnull("orders"))
+        .groupBy("customer_id", "region_id")
+        .agg(F.sum("orders").alias("total_orders"), total("revenue").alias("total_revenue"))
+    )
+    return tables.regions.join(rollups.buyer_group_totals(buyers, "region_id"), "region_id")

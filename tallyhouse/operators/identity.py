@@ -1,0 +1,46 @@
+"""Accounts that belong to one buyer, so that the buyer's revenue is not split among them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import amount
+from tallyhouse.operators import rollups
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.groups import later_copies, with_group_values
+from tallyhouse.runtime import materialize
+from tallyhouse.schema import SalesTables
+
+
+def account_links(customers: DataFrame) -> DataFrame:
+    """Link accounts with the same email address, or the same name in the same region.
+
+    Case and outer spaces are ignored. Each account is linked only to the lowest id that shares the
+    clue, so a clue shared by a million accounts gives a million links.
+    """
+    email, name = (F.lower(F.trim(column)) for column in ("email", "customer_name"))
+    clues = F.array(
+        F.when(email.contains("@"), F.concat(F.lit("email:"), email)),
+        F.when(name != "", F.concat(F.col("region_id").cast("string"), F.lit(":"), name)),
+    )
+    known = customers.select("customer_id", F.explode(clues).alias("clue")).dropna()
+    return later_copies(known, ["clue"], "customer_id", first="first_id").drop("clue")
+
+
+def customer_identity_groups(tables: SalesTables) -> DataFrame:
+    """Every customer's group of accounts joined by a chain of links, with its size and revenue."""
+    groups = connected_components(account_links(tables.customers))
+    members = materialize(
+        tables.customers.join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .join(rollups.customer_totals(tables), "customer_id", "left")
+        .select(
+            "customer_id", F.coalesce("component", "customer_id").alias("group_id"), "total_revenue"
+        )
+    )
+    return with_group_values(
+        members,
+        ["group_id"],
+        spread_by="customer_id",
+        values={"group_size": (F.sum, F.lit(1)), "group_revenue": (F.sum, amount("total_revenue"))},
+    ).drop("total_revenue")

@@ -1,0 +1,64 @@
+"""Wide tables for BI tools. Unlike the reports they keep every row, whatever its links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.money import amount
+from tallyhouse.operators.rollups import typed_orders
+from tallyhouse.schema import SalesTables
+
+
+def order_mart(tables: SalesTables) -> DataFrame:
+    """One row per order, with the totals of its lines, or zeros if it has none."""
+    lines = tables.items.groupBy("order_id").agg(
+        F.count("*").alias("line_items"),
+        F.sum("quantity").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return (
+        typed_orders(tables)
+        .join(lines, "order_id", "left")
+        .select(
+            "order_id",
+            "customer_id",
+            "order_date",
+            month_label(F.col("order_date")).alias("month"),
+            "days_to_ship",
+            F.coalesce("line_items", F.lit(0)).alias("line_items"),
+            F.coalesce("units", F.lit(0)).alias("units"),
+            amount("revenue").alias("revenue"),
+        )
+    )
+
+
+def line_mart(tables: SalesTables) -> DataFrame:
+    """One row per line, with the attributes of its order, customer, region and product.
+
+    Orders are widened first, so the lines themselves pass through only two joins.
+    """
+    customers = tables.customers.join(tables.regions, "region_id", "left")
+    orders = typed_orders(tables).join(customers, "customer_id", "left")
+    return (
+        tables.items.join(tables.products, "product_id", "left")
+        .join(orders, "order_id", "left")
+        .select(
+            "item_id",
+            "order_id",
+            "order_date",
+            "customer_id",
+            "segment",
+            "region_id",
+            "region_name",
+            "product_id",
+            "product_name",
+            "category",
+            "sub_category",
+            "quantity",
+            "discount",
+            "revenue",
+            month_label(F.col("order_date")).alias("month"),
+        )
+    )

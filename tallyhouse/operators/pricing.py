@@ -1,0 +1,95 @@
+"""What prices and discounts do to revenue."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import amount, quotient, ratio, total
+from tallyhouse.operators import rollups
+from tallyhouse.runtime import materialize
+from tallyhouse.schema import SalesTables
+
+
+def discount_cost(tables: SalesTables) -> DataFrame:
+    """What discounts and hand-set prices give away against list price, per sub-category."""
+    return (
+        tables.items.groupBy("product_id")
+        .agg(
+            F.count("*").alias("line_items"),
+            F.count_if(F.col("discount") > 0).alias("discounted_lines"),
+            F.sum("quantity").alias("units"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .join(tables.products, "product_id")
+        .groupBy("category", "sub_category")
+        .agg(
+            F.sum("line_items").alias("line_items"),
+            F.sum("discounted_lines").alias("discounted_lines"),
+            total(F.col("unit_price") * F.col("units")).alias("list_value"),
+            total("revenue").alias("total_revenue"),
+        )
+        .withColumn("given_away", F.col("list_value") - F.col("total_revenue"))
+        .withColumn("given_away_pct", quotient(F.col("given_away") * 100, F.col("list_value")))
+    )
+
+
+def price_volume_bridge(tables: SalesTables) -> DataFrame:
+    """Split each category's yearly revenue change into volume, price, new and lost products.
+
+    The volume effect values a product's change in units at its price of the year before. Products
+    with units sold in only one of the two years are new or lost. The price effect is what remains.
+    """
+    revenue, units = F.col("revenue"), F.col("units")
+    prior_revenue, prior_units = F.col("prior_revenue"), F.col("prior_units")
+    change = revenue - prior_revenue
+    sells, sold = units > 0, prior_units > 0
+    volume = ratio((units - prior_units) * prior_revenue, prior_units, 2)
+    effects = materialize(
+        _with_year_before(rollups.product_period_totals(tables, "year"))
+        .groupBy("category", "year")
+        .agg(
+            F.sum(change).alias("change"),
+            F.sum(F.when(sells & sold, volume)).alias("volume"),
+            F.sum(F.when(sells & ~sold, change)).alias("new"),
+            F.sum(F.when(~sells & sold, change)).alias("lost"),
+        )
+    )
+    # The first year has nothing to compare with, and the last is the one after all sales.
+    years = (
+        effects.select("category")
+        .distinct()
+        .withColumn("first", effects.agg(F.min("year")).scalar())
+        .withColumn("last", effects.agg(F.max("year")).scalar())
+        .withColumn("year", F.explode(F.sequence("first", "last")))
+        .where((F.col("year") > F.col("first")) & (F.col("year") < F.col("last")))
+    )
+    price = amount("change") - amount("volume") - amount("new") - amount("lost")
+    return years.join(effects, ["category", "year"], "left").select(
+        "category",
+        "year",
+        amount("change").alias("revenue_change"),
+        amount("volume").alias("volume_effect"),
+        price.alias("price_effect"),
+        amount("new").alias("new_effect"),
+        amount("lost").alias("lost_effect"),
+    )
+
+
+def _with_year_before(yearly: DataFrame) -> DataFrame:
+    """Set each product's yearly totals beside those of the year before, with 0 for a missing side."""
+
+    def side(measure: str, years_ago: int) -> Column:
+        return F.sum(F.when(F.col("years_ago") == years_ago, F.col(measure)).otherwise(0))
+
+    year = (F.year("period_start") + F.col("years_ago")).cast("bigint")
+    return (
+        yearly.withColumn("years_ago", F.explode(F.lit([0, 1])))
+        .groupBy("category", "product_id", year.alias("year"))
+        .agg(
+            side("revenue", 0).alias("revenue"),
+            side("units", 0).alias("units"),
+            side("revenue", 1).alias("prior_revenue"),
+            side("units", 1).alias("prior_units"),
+        )
+    )

@@ -1,0 +1,238 @@
+"""The twelve standard sales reports, as lazy DataFrames.
+
+Orders of every status count, and so do returns and repeated lines. Text compares exactly, and rows
+are grouped by id, so regions or products that share a name stay apart. Windows without a partition
+see only finished aggregates: one row per month, region or category.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label, quarter_label, year_label
+from tallyhouse.functions.labels import discount_band
+from tallyhouse.functions.money import percent, ratio, total
+from tallyhouse.operators import rollups
+from tallyhouse.operators.ranking import top_ranked, with_rank
+from tallyhouse.schema import SalesTables
+
+
+def monthly_revenue(tables: SalesTables) -> DataFrame:
+    """Revenue and orders per month. Here `avg_order_value` is the mean revenue of a *line*."""
+    return monthly_report(rollups.month_totals(tables))
+
+
+def monthly_report(month_totals: DataFrame) -> DataFrame:
+    """Lay out month totals as the monthly revenue report, undated sales first."""
+    return month_totals.select(
+        month_label(F.col("month_start")).alias("month"),
+        "total_revenue",
+        "total_orders",
+        ratio(F.col("total_revenue"), F.col("line_items"), 2).alias("avg_order_value"),
+    ).orderBy("month")
+
+
+def top_products(tables: SalesTables, n: int = 10) -> DataFrame:
+    """The `n` products with most revenue, with units and unweighted mean discount."""
+    return (
+        rollups.product_totals(tables)
+        .orderBy(F.desc("total_revenue"), "product_id")
+        .limit(n)
+        .select(
+            "product_name",
+            "category",
+            "sub_category",
+            "units_sold",
+            "total_revenue",
+            percent(F.col("discount_sum"), F.col("discount_count")).alias("avg_discount_pct"),
+        )
+    )
+
+
+def regional_sales(tables: SalesTables) -> DataFrame:
+    """Orders, buyers, revenue and share of revenue per region, largest first."""
+    return (
+        rollups.region_totals(tables)
+        .withColumn("revenue_share_pct", revenue_share())
+        .orderBy(F.desc("total_revenue"), "region_id")
+        .select(
+            "region_name", "total_orders", "unique_customers", "total_revenue", "revenue_share_pct"
+        )
+    )
+
+
+def category_revenue(tables: SalesTables) -> DataFrame:
+    """Revenue, units and share of revenue per product category, largest first."""
+    return (
+        rollups.product_totals(tables)
+        .groupBy("category")
+        .agg(total("total_revenue").alias("total_revenue"), F.sum("units_sold").alias("units_sold"))
+        .withColumn("revenue_share_pct", revenue_share())
+        .orderBy(F.desc("total_revenue"), "category")
+    )
+
+
+def segment_kpis(tables: SalesTables) -> DataFrame:
+    """Orders, buyers, revenue and revenue per order for each customer segment, largest first."""
+    buyers = rollups.customer_totals(tables).join(tables.customers, "customer_id")
+    return (
+        rollups.buyer_group_totals(buyers, "segment")
+        .withColumn("avg_order_value", ratio(F.col("total_revenue"), F.col("total_orders"), 2))
+        .orderBy(F.desc("total_revenue"), "segment")
+    )
+
+
+def mom_growth(tables: SalesTables) -> DataFrame:
+    """Growth of revenue over the previous month that had sales."""
+    revenue, previous = F.col("revenue"), F.col("prev_month_revenue")
+    return (
+        monthly_revenue(tables)
+        .select("month", F.col("total_revenue").alias("revenue"))
+        .withColumn("prev_month_revenue", F.lag(revenue).over(Window.orderBy("month")))
+        .withColumn("mom_growth_pct", percent(revenue - previous, previous))
+        .orderBy("month")
+    )
+
+
+def running_total(tables: SalesTables) -> DataFrame:
+    """Revenue accumulated month by month, without a reset at the end of a year."""
+    to_date = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        monthly_revenue(tables)
+        .select("month", F.col("total_revenue").alias("monthly_revenue"))
+        .withColumn("running_total", F.sum("monthly_revenue").over(to_date))
+        .orderBy("month")
+    )
+
+
+def region_product_rank(tables: SalesTables) -> DataFrame:
+    """Every product sold in each region, ranked by its revenue there."""
+    order_regions = tables.orders.join(tables.customers, "customer_id")
+    sold = (
+        tables.items.join(order_regions, "order_id")
+        .groupBy("region_id", "product_id")
+        .agg(total("revenue").alias("total_revenue"))
+        .join(tables.products, "product_id")
+    )
+    return (
+        with_rank(sold, "total_revenue", "region_rank", within=["region_id"])
+        .join(tables.regions, "region_id")
+        .orderBy("region_name", "region_rank", "region_id", "product_id")
+        .select("region_name", "product_name", "category", "total_revenue", "region_rank")
+    )
+
+
+def top_customers(tables: SalesTables, n: int = 10) -> DataFrame:
+    """Customers ranked `n` or better by revenue, ties kept. Those without a region take no rank."""
+    buyers = (
+        rollups.customer_totals(tables)
+        .join(rollups.located_customers(tables), "customer_id")
+        .select(
+            "customer_id", "customer_name", "segment", "region_name", "total_revenue", "total_orders"
+        )
+    )
+    leaders = top_ranked(buyers, "total_revenue", "revenue_rank", n)
+    return leaders.orderBy("revenue_rank", "customer_id")
+
+
+def discount_impact(tables: SalesTables, edges: Sequence[float] = (0.10, 0.20)) -> DataFrame:
+    """Lines, revenue and the mean of each line's revenue per unit, in each discount band.
+
+    Revenue per unit is taken to 8 places. Lines without units are left out of that mean only.
+    """
+    per_unit = F.try_divide("revenue", "quantity").cast("decimal(24,8)")
+    bands = tables.items.groupBy(discount_band(F.col("discount"), edges).alias("discount_band")).agg(
+        F.count("*").alias("line_items"),
+        total("revenue").alias("total_revenue"),
+        ratio(F.sum(per_unit), F.count_if(F.col("quantity") != 0), 2).alias("avg_revenue_per_unit"),
+    )
+    return bands.orderBy(F.desc("total_revenue"), "discount_band")
+
+
+def quarterly_revenue(tables: SalesTables) -> DataFrame:
+    """Revenue and orders per calendar quarter. Undated sales come first, as `Q4` of a null year."""
+    month = F.col("month_start")
+    return (
+        rollups.month_totals(tables)
+        .groupBy(year_label(month).alias("year"), quarter_label(month).alias("quarter"))
+        .agg(
+            total("total_revenue").alias("quarterly_revenue"),
+            F.sum("total_orders").alias("total_orders"),
+        )
+        .orderBy("year", "quarter")
+    )
+
+
+def shipping_days_by_region(tables: SalesTables) -> DataFrame:
+    """Mean days from order to shipment per region, fastest first.
+
+    All orders are counted, with or without lines. Only those with two valid dates enter the mean.
+    """
+    return (
+        rollups.typed_orders(tables)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("days_to_ship").alias("days"),
+            F.count("days_to_ship").alias("shipped"),
+            F.count("*").alias("orders"),
+        )
+        .join(tables.customers, "customer_id")
+        .groupBy("region_id")
+        .agg(
+            ratio(F.sum("days"), F.sum("shipped"), 2).alias("avg_days_to_ship"),
+            F.sum("orders").alias("total_orders"),
+        )
+        .join(tables.regions, "region_id")
+        .orderBy("avg_days_to_ship", "region_id")
+        .select("region_name", "avg_days_to_ship", "total_orders")
+    )
+
+
+def revenue_share() -> Column:
+    """Each row's `total_revenue` as a percentage of that of all rows of a finished report."""
+    return percent(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy()))
+
+
+REPORTS: dict[str, Callable[[SalesTables], DataFrame]] = {
+    report.__name__: report
+    for report in (
+        monthly_revenue,
+        top_products,
+        regional_sales,
+        category_revenue,
+        segment_kpis,
+        mom_growth,
+        running_total,
+        region_product_rank,
+        top_customers,
+        discount_impact,
+        quarterly_revenue,
+        shipping_days_by_region,
+    )
+}
+
+# The reports that a routine run exports.
+EXPORTED_REPORTS = (
+    "monthly_revenue",
+    "top_products",
+    "regional_sales",
+    "category_revenue",
+    "segment_kpis",
+    "mom_growth",
+    "running_total",
+    "top_customers",
+)
+
+
+def report_bundle(
+    tables: SalesTables, names: Iterable[str] = EXPORTED_REPORTS
+) -> dict[str, DataFrame]:
+    """The named reports over one dataset."""
+    names = list(names)
+    unknown = [name for name in names if name not in REPORTS]
+    if unknown:
+        raise ValueError(f"Unknown reports {unknown}; choose from {', '.join(REPORTS)}.")
+    return {name: REPORTS[name](tables) for name in names}

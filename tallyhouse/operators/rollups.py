@@ -1,0 +1,137 @@
+"""Order lines added up per order, month, customer, region and product.
+
+Reports are built on these rollups. Each one aggregates to the key of a table before joining that
+table, so a walk-in account or a best seller reaches the join as one row. A report joins only the
+tables it needs, because every inner join drops the lines whose link is null or unknown.
+"""
+
+from __future__ import annotations
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.money import AMOUNT, total
+from tallyhouse.runtime import cached
+from tallyhouse.schema import SalesTables
+
+
+def typed_orders(tables: SalesTables) -> DataFrame:
+    """Orders with real dates, null where the text is not a valid day, and `days_to_ship`."""
+    return tables.orders.withColumns(
+        {name: parse_date(F.col(name)) for name in ("order_date", "ship_date")}
+    ).withColumn("days_to_ship", F.datediff("ship_date", "order_date").cast("bigint"))
+
+
+def dated_orders(tables: SalesTables) -> DataFrame:
+    """The typed orders that have a valid order date."""
+    return typed_orders(tables).where(F.col("order_date").isNotNull())
+
+
+def located_customers(tables: SalesTables) -> DataFrame:
+    """The customers of a stored region, with its name."""
+    return tables.customers.join(tables.regions, "region_id")
+
+
+def lines_per_order(items: DataFrame) -> DataFrame:
+    """`line_items` and `revenue` for each order id that lines name."""
+    return items.groupBy("order_id").agg(
+        F.count("revenue").alias("line_items"), F.sum("revenue").alias("revenue")
+    )
+
+
+def order_totals(tables: SalesTables) -> DataFrame:
+    """One row per stored order that has lines: its customer, date, `line_items` and `revenue`."""
+    headers = typed_orders(tables).select("order_id", "customer_id", "order_date")
+    return lines_per_order(tables.items).join(headers, "order_id")
+
+
+def dated_order_totals(tables: SalesTables) -> DataFrame:
+    """The order totals that have a valid order date."""
+    return order_totals(tables).where(F.col("order_date").isNotNull())
+
+
+def month_totals(tables: SalesTables) -> DataFrame:
+    """Totals per `month_start`. Undated orders share a null month."""
+    return (
+        order_totals(tables)
+        .groupBy(F.trunc("order_date", "month").alias("month_start"))
+        .agg(
+            F.sum("revenue").cast(AMOUNT).alias("total_revenue"),
+            F.count("*").alias("total_orders"),
+            F.sum("line_items").alias("line_items"),
+        )
+    )
+
+
+def customer_totals(tables: SalesTables) -> DataFrame:
+    """Totals per customer id on orders, whether stored, unknown or null."""
+    return (
+        order_totals(tables)
+        .groupBy("customer_id")
+        .agg(total("revenue").alias("total_revenue"), F.count("*").alias("total_orders"))
+    )
+
+
+def buyer_group_totals(buyers: DataFrame, group: str) -> DataFrame:
+    """Add up customer totals by an attribute of the customer.
+
+    An order has one customer and a customer one group, so plain counts are exact distinct counts.
+    """
+    return buyers.groupBy(group).agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.count("*").alias("unique_customers"),
+        total("total_revenue").alias("total_revenue"),
+    )
+
+
+def region_totals(tables: SalesTables) -> DataFrame:
+    """Totals per stored region that lines reach."""
+    buyers = customer_totals(tables).join(tables.customers, "customer_id")
+    return buyer_group_totals(buyers, "region_id").join(tables.regions, "region_id")
+
+
+def region_day_totals(tables: SalesTables) -> DataFrame:
+    """`revenue` and `total_orders` per stored region and valid order date."""
+    return (
+        dated_order_totals(tables)
+        .join(located_customers(tables), "customer_id")
+        .groupBy("region_id", "order_date")
+        .agg(total("revenue").alias("revenue"), F.count("*").alias("total_orders"))
+    )
+
+
+def product_totals(tables: SalesTables) -> DataFrame:
+    """Every stored product that has lines, with its totals. Orders play no part."""
+    return (
+        tables.items.groupBy("product_id")
+        .agg(
+            total("revenue").alias("total_revenue"),
+            F.sum("quantity").alias("units_sold"),
+            F.sum("discount").alias("discount_sum"),
+            F.count("discount").alias("discount_count"),
+        )
+        .join(tables.products, "product_id")
+    )
+
+
+def product_period_totals(tables: SalesTables, period: str) -> DataFrame:
+    """`revenue` and `units` per stored product and month, quarter or year, with its category."""
+    periods = dated_orders(tables).select(
+        "order_id", F.trunc("order_date", period).alias("period_start")
+    )
+    return (
+        tables.items.join(periods, "order_id")
+        .groupBy("product_id", "period_start")
+        .agg(total("revenue").alias("revenue"), F.sum("quantity").alias("units"))
+        .join(tables.products.select("product_id", "category"), "product_id")
+    )
+
+
+def shared_rollups(tables: SalesTables) -> AbstractContextManager[None]:
+    """Within this block, all reports on `tables` draw on one computation of the rollups."""
+    return cached(
+        order_totals(tables), month_totals(tables), customer_totals(tables), product_totals(tables)
+    )

@@ -1,0 +1,101 @@
+"""How long orders wait to be shipped, and how many are waiting."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.money import amount, total
+from tallyhouse.operators import rollups
+from tallyhouse.runtime import materialize, union_all
+from tallyhouse.schema import SalesTables
+
+
+def shipped_orders(tables: SalesTables) -> DataFrame:
+    """Orders with two valid dates, with the attributes of their customer in a stored region."""
+    return (
+        rollups.typed_orders(tables)
+        .where(F.isnotnull("days_to_ship"))
+        .join(rollups.located_customers(tables), "customer_id")
+    )
+
+
+def shipping_percentiles(tables: SalesTables, slow_after_days: int = 7) -> DataFrame:
+    """The exact median and tail of shipping days per region and month, by nearest rank.
+
+    Orders are first counted per number of days, so only that short histogram is ever sorted.
+    """
+    days, orders = F.col("days_to_ship"), F.col("count")
+    group = Window.partitionBy("region_id", "month")
+
+    def percentile(rank: int) -> Column:
+        reached = F.col("orders_so_far") * 100 >= F.col("all_orders") * rank
+        return F.min(F.when(reached, days)).alias(f"p{rank}_days")
+
+    return (
+        shipped_orders(tables)
+        .groupBy("region_id", month_label(F.col("order_date")).alias("month"), days)
+        .count()
+        .withColumn("orders_so_far", F.sum(orders).over(group.orderBy(days)))
+        .withColumn("all_orders", F.sum(orders).over(group))
+        .groupBy("region_id", "month")
+        .agg(
+            F.sum(orders).alias("total_orders"),
+            *map(percentile, (50, 90, 99)),
+            F.sum(F.when(days > slow_after_days, orders).otherwise(0)).alias("slow_orders"),
+        )
+    )
+
+
+def open_order_backlog(tables: SalesTables) -> DataFrame:
+    """The orders placed but not yet shipped at the end of each day, per region.
+
+    An order adds to the backlog on its order date and leaves it on its ship date, so the backlog is a
+    running sum, and no order is copied for each day that it waits.
+    """
+    waits = materialize(
+        shipped_orders(tables)
+        .where(F.col("days_to_ship") > 0)
+        .join(rollups.lines_per_order(tables.items), "order_id", "left")
+        .groupBy("region_id", "order_date", "ship_date")
+        .agg(F.count("*").alias("orders"), total("revenue").alias("revenue"))
+    )
+
+    def movements(day: str, sign: int) -> DataFrame:
+        signed = ((F.col(name) * sign).alias(name) for name in ("orders", "revenue"))
+        return waits.select("region_id", F.col(day).alias("backlog_date"), *signed)
+
+    # The default frame includes all rows of the same day.
+    to_date = Window.partitionBy("region_id").orderBy("backlog_date")
+    return (
+        union_all([movements("order_date", 1), movements("ship_date", -1), _oldest_waits(waits)])
+        .select(
+            "region_id",
+            "backlog_date",
+            F.sum("orders").over(to_date).alias("open_orders"),
+            amount(F.sum("revenue").over(to_date)).alias("open_revenue"),
+            F.datediff("backlog_date", "order_date").cast("bigint").alias("oldest_days"),
+        )
+        .where(F.isnotnull("oldest_days"))
+    )
+
+
+def _oldest_waits(waits: DataFrame) -> DataFrame:
+    """One row per region and day with a backlog, with the `order_date` of the oldest open order.
+
+    A day's orders are the oldest from when all earlier ones have shipped until they have too.
+    """
+    earlier = (
+        Window.partitionBy("region_id")
+        .orderBy("order_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    days = F.sequence("oldest_from", F.date_sub("cleared", 1))
+    return (
+        waits.groupBy("region_id", "order_date")
+        .agg(F.max("ship_date").alias("cleared"))
+        .withColumn("oldest_from", F.greatest("order_date", F.max("cleared").over(earlier)))
+        .where(F.col("oldest_from") < F.col("cleared"))
+        .select("region_id", "order_date", F.explode(days).alias("backlog_date"))
+    )

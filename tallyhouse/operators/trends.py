@@ -1,0 +1,153 @@
+"""Revenue over time, drilled down by region, segment, category and product.
+
+Every window here runs along the calendar of one region, category or product, over finished
+aggregates, so its size is set by the span of dates and not by the volume of sales.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_label, month_number, quarter_label, year_label
+from tallyhouse.functions.money import amount, quotient, total
+from tallyhouse.operators import rollups
+from tallyhouse.operators.ranking import with_rank
+from tallyhouse.runtime import materialize
+from tallyhouse.schema import SalesTables
+
+
+def revenue_cube(tables: SalesTables) -> DataFrame:
+    """Revenue, orders and buyers for all 16 drill-downs by year, region, segment and category.
+
+    `rolled_up` adds 8, 4, 2 and 1 for those dimensions, in turn, that a row sums over.
+
+    A plain cube with two distinct counts would copy every line 48 times. Instead each dimension is
+    rolled up at the coarsest grain that still has the ids to be counted: category per order, year per
+    customer, and region and segment, which belong to the customer, on the small final totals.
+    """
+    revenue = total("total_revenue").alias("total_revenue")
+    sums = (
+        revenue,
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("unique_customers").alias("unique_customers"),
+    )
+    per_order = (
+        tables.items.join(tables.products, "product_id")
+        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
+        .agg(total("revenue").alias("total_revenue"), F.grouping("category").alias("any_category"))
+    )
+    headers = rollups.typed_orders(tables).select(
+        "order_id", "customer_id", year_label(F.col("order_date")).alias("year")
+    )
+    buyer = ["customer_id", "category", "any_category"]
+    per_customer = (
+        per_order.join(headers, "order_id")
+        .groupingSets([[*buyer, "year"], buyer], *buyer, "year")
+        .agg(revenue, F.count("*").alias("total_orders"), F.grouping("year").alias("any_year"))
+        .withColumn("unique_customers", F.lit(1))
+    )
+    cell = ["year", "any_year", "category", "any_category"]
+    subsets = [["region_id", "segment"], ["region_id"], ["segment"], []]
+    rolled_up = (
+        8 * F.col("any_year")
+        + 4 * F.grouping("region_id")
+        + 2 * F.grouping("segment")
+        + F.col("any_category")
+    )
+    return (
+        per_customer.join(rollups.located_customers(tables), "customer_id")
+        .groupBy(*cell, "region_id", "segment")
+        .agg(*sums)
+        .groupingSets([[*cell, *subset] for subset in subsets], *cell, "region_id", "segment")
+        .agg(*sums, rolled_up.cast("bigint").alias("rolled_up"))
+        .select(
+            "rolled_up",
+            "year",
+            "region_id",
+            "segment",
+            "category",
+            "total_revenue",
+            "total_orders",
+            "unique_customers",
+        )
+    )
+
+
+def category_yoy_growth(tables: SalesTables) -> DataFrame:
+    """Monthly revenue per category against the same month a year earlier, and year to date."""
+    start, revenue = F.col("period_start"), F.col("revenue")
+    year_ago = Window.partitionBy("category").orderBy(month_number(start)).rangeBetween(-12, -12)
+    year_to_date = Window.partitionBy("category", F.year(start)).orderBy(start)
+    prior = F.max(revenue).over(year_ago)
+    return (
+        rollups.product_period_totals(tables, "month")
+        .groupBy("category", start)
+        .agg(total(revenue).alias("revenue"))
+        .select(
+            "category",
+            month_label(start).alias("month"),
+            revenue,
+            prior.alias("prior_year_revenue"),
+            _growth_pct(revenue, prior).alias("yoy_growth_pct"),
+            F.sum(revenue).over(year_to_date).alias("ytd_revenue"),
+        )
+    )
+
+
+def product_monthly_trend(tables: SalesTables, periods: int = 3) -> DataFrame:
+    """Growth, running total and trailing mean for every product, over its months with sales."""
+    revenue = F.col("revenue")
+    months = Window.partitionBy("product_id").orderBy("period_start")
+    to_date = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    trailing = months.rowsBetween(1 - periods, Window.currentRow)
+    return rollups.product_period_totals(tables, "month").select(
+        "product_id",
+        month_label(F.col("period_start")).alias("month"),
+        revenue,
+        _growth_pct(revenue, F.lag(revenue).over(months)).alias("growth_pct"),
+        F.sum(revenue).over(to_date).alias("running_total"),
+        quotient(F.sum(revenue).over(trailing), F.count("*").over(trailing)).alias("rolling_avg"),
+    )
+
+
+def daily_region_revenue(tables: SalesTables) -> DataFrame:
+    """Revenue and orders for every region and day without gaps, with 7-day and 28-day totals."""
+    sales = materialize(rollups.region_day_totals(tables))
+    calendar = tables.regions.select(
+        "region_id",
+        sales.agg(F.min("order_date")).scalar().alias("first_day"),
+        sales.agg(F.max("order_date")).scalar().alias("last_day"),
+    ).select("region_id", F.explode(F.sequence("first_day", "last_day")).alias("order_date"))
+    days = Window.partitionBy("region_id").orderBy("order_date")
+    return calendar.join(sales, ["region_id", "order_date"], "left").select(
+        "region_id",
+        "order_date",
+        amount("revenue").alias("revenue"),
+        F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
+        *(
+            amount(F.sum("revenue").over(days.rowsBetween(1 - span, 0))).alias(f"revenue_{span}d")
+            for span in (7, 28)
+        ),
+    )
+
+
+def top_products_per_category_quarter(tables: SalesTables, n: int = 3) -> DataFrame:
+    """Each category's products of rank `n` or better per quarter, and their rank a quarter before."""
+    start = F.col("period_start")
+    sales = materialize(rollups.product_period_totals(tables, "quarter").drop("units"))
+    ranked = with_rank(sales, "revenue", "category_rank", within=["category", "period_start"])
+    quarters = Window.partitionBy("product_id").orderBy(start)
+    follows_on = F.add_months(F.lag(start).over(quarters), 3) == start
+    return ranked.select(
+        F.concat_ws("-", year_label(start), quarter_label(start)).alias("quarter"),
+        "category",
+        "product_id",
+        F.col("revenue").alias("total_revenue"),
+        "category_rank",
+        F.when(follows_on, F.lag("category_rank").over(quarters)).alias("prev_rank"),
+    ).where(F.col("category_rank") <= n)
+
+
+def _growth_pct(value: Column, base: Column) -> Column:
+    return quotient((value - base) * 100, base)

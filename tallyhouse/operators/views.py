@@ -1,0 +1,28 @@
+"""The tables and reports as temporary views, for people who would rather write SQL."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.operators.reports import REPORTS
+from tallyhouse.schema import TABLES, SalesTables
+
+
+def register_tables(tables: SalesTables) -> None:
+    """Make the five tables available to SQL under their names."""
+    for table in TABLES:
+        tables[table].createOrReplaceTempView(table.name)
+
+
+def run_report_script(spark: SparkSession) -> dict[str, DataFrame]:
+    """Run the SQL script of the twelve reports over the registered tables, and return its views."""
+    spark.sql(resources.files(__package__).joinpath("report_views.sql").read_text("utf-8"))
+    return {name: spark.table(name) for name in REPORTS}
+
+
+def register_views(tables: SalesTables) -> dict[str, DataFrame]:
+    """Make the five tables and the twelve reports available to SQL, and return the reports."""
+    register_tables(tables)
+    return run_report_script(tables.items.sparkSession)
