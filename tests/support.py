@@ -1,45 +1,30 @@
-"""Helpers for writing small datasets and comparing results."""
+"""Helpers for reading results and comparing them."""
 
 from __future__ import annotations
 
 import math
-import os
-from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.catalog import Job, expected_sql, with_shared_views
 
 
-def sample_folder(scale: str) -> str:
-    """One of the sample datasets, such as `sf0.01`."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
-
-
-def utc(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
-
-
-def write_rows(path: Path, schema: StructType, rows: Iterable[Sequence]) -> None:
-    """Write tuples as one Parquet file."""
-    path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
-
-
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in order, with timestamps as UTC instants."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def lines_of(result: DataFrame) -> list[str]:
+    """All rows as comma-separated text, in order, to compare with answers worked out by hand."""
+    return [", ".join(map(str, row)) for row in rows_of(result)]
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each Parquet dataset in `folder`."""
     connection = duckdb.connect()
@@ -59,7 +44,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """Equal as multisets. Floats may differ in their last digits; everything else is exact."""
 
     def exact_part(row: tuple) -> list:
-        return [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
+        return [() if value is None or isinstance(value, float) else (value,) for value in row]
 
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
@@ -76,7 +61,6 @@ def assert_matches_sql(result: DataFrame, job: Job, folder: str | Path) -> None:
     """The result has the columns, types and rows that the job's SQL statement gives on `folder`."""
     with connect(folder) as connection:
         expected = connection.sql(expected_sql(job)).to_arrow_table()
-    assert result.dtypes == [
-        (column.name, column.dataType.simpleString()) for column in from_arrow_schema(expected.schema)
-    ]
+    columns = from_arrow_schema(expected.schema)
+    assert result.dtypes == [(column.name, column.dataType.simpleString()) for column in columns]
     assert_same_rows(rows_of(result), rows_of(expected))
