@@ -16,7 +16,7 @@ from tallyhouse.runtime import materialize
 
 
 def product_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
-    """Pairs of products found together in at least `min_orders` baskets, with confidence and lift."""
+    """Pairs of products that share at least `min_orders` baskets, with confidence and lift."""
     counts = materialize(baskets.product_counts())
     together, with_a, with_b = F.col("orders_together"), F.col("with_a"), F.col("with_b")
     return (
@@ -37,7 +37,7 @@ def product_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
 def frequent_product_sets(
     baskets: Baskets, min_orders: int = 5, min_share: float = 0.001
 ) -> DataFrame:
-    """All sets of two or more products found in `min_orders` baskets and `min_share` of all baskets.
+    """All sets of two or more products that are in `min_orders` baskets and `min_share` of all.
 
     Baskets are cut down to the products that are frequent on their own before parallel FP-growth
     mines them. There are at most (mean basket size / `min_share`) such products, at any volume.
@@ -63,46 +63,37 @@ def frequent_product_sets(
     )
 
 
-def product_centrality(baskets: Baskets, damping: float = 0.85, accuracy: float = 5e-4) -> DataFrame:
+def product_centrality(
+    baskets: Baskets, damping: float = 0.85, accuracy: float = 9e-4
+) -> DataFrame:
     """Weighted PageRank in the network of joint purchases, within `accuracy` for every product.
 
     An edge weighs as much as the orders that its two products share. The network is undirected, so
-    score / weight solves a symmetric system, which takes far fewer passes than power iteration. If no
-    equation misses its target by more than a share of it, no score is off by more than that share.
+    score / weight solves a symmetric system, which takes far fewer passes than power iteration.
+    If no equation misses its target by more than a share of it, no score is off by more than that.
     """
     pairs = materialize(baskets.ordinary_pairs())
-    edges = pairs.union(pairs.select("product_b", "product_a", "ordinary_orders", "bulk_orders"))
-    companions = edges.select(
-        F.col("product_a").alias("product_id"),
-        (F.col("bulk_orders") == 0).cast("bigint").alias("neighbours"),
-        F.col("ordinary_orders").alias("weight"),
-    )
-    if baskets.bulk_count:
-        companions = companions.unionByName(baskets.bulk_companions())
-    products = materialize(
-        companions.groupBy(F.col("product_id").alias("id"))
-        .agg(F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("diagonal"))
-        .where(F.col("neighbours") > 0)
-    )
+    products = materialize(baskets.companions(pairs))
+    both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
+    edges = pairs.select(both_ways.alias("source", "id"), "orders")
 
     def off_diagonal(vector: DataFrame) -> DataFrame:
-        inflow = edges.join(vector.withColumnRenamed("id", "product_a"), "product_a").select(
-            F.col("product_b").alias("id"), (F.col("value") * F.col("ordinary_orders")).alias("value")
+        inflow = edges.join(vector.withColumnRenamed("id", "source"), "source").select(
+            "id", (F.col("value") * F.col("orders")).alias("value")
         )
-        if baskets.bulk_count:
+        if baskets.has_bulk:
             inflow = inflow.unionByName(_bulk_inflow(baskets.bulk, vector))
         return inflow.withColumn("value", -damping * F.col("value"))
 
     target = (1 - damping) / max(products.count(), 1)
-    equations = products.withColumn("target", F.lit(target))
-    return (
-        solve_symmetric(equations, off_diagonal, tolerance=accuracy * target)
-        .join(products.select("id", "neighbours"), "id")
-        .select(
-            F.col("id").alias("product_id"),
-            "neighbours",
-            (F.col("solution") * F.col("diagonal")).alias("score"),
-        )
+    equations = products.select(
+        F.col("product_id").alias("id"),
+        F.col("weight").alias("diagonal"),
+        F.lit(target).alias("target"),
+    )
+    solved = solve_symmetric(equations, off_diagonal, tolerance=accuracy * target)
+    return products.join(solved, F.col("product_id") == F.col("id")).select(
+        "product_id", "neighbours", (F.col("solution") * F.col("weight")).alias("score")
     )
 
 

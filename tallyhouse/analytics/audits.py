@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.rollups import join_orders
 from tallyhouse.functions.fingerprints import multiset_fingerprint
 from tallyhouse.functions.money import line_revenue, total
-from tallyhouse.operators.groups import later_copies
+from tallyhouse.operators.groups import repeated_keys
 from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import SalesTables
 
@@ -78,39 +79,39 @@ def duplicate_orders(tables: SalesTables) -> DataFrame:
     A fingerprint of its lines pairs each order with one possible original, so orders are never
     compared all against all. The pairs are then confirmed line by line.
     """
-    headers = tables.orders.where(F.isnotnull("customer_id"))
-    summaries = materialize(
-        tables.items.groupBy("order_id")
-        .agg(
-            F.count("*").alias("line_items"),
-            total("revenue").alias("revenue"),
-            multiset_fingerprint(*LINE_CONTENT).alias("fingerprint"),
-        )
-        .join(headers.select("order_id", "customer_id", "order_date"), "order_id")
+    headers = tables.orders.select("order_id", "customer_id", "order_date").dropna()
+    fingerprints = tables.items.groupBy("order_id").agg(
+        F.count("*").alias("line_items"), multiset_fingerprint(*LINE_CONTENT).alias("fingerprint")
     )
-    likeness = ["customer_id", "order_date", "fingerprint"]
+    orders = materialize(join_orders(fingerprints, headers))
+    likeness = ["customer_id", "order_date", "line_items", "fingerprint"]
     suspects = materialize(
-        later_copies(summaries, likeness, "order_id", first="original_order_id").drop(*likeness)
-    )
-    return (
-        suspects.join(_matching_lines(tables.items, suspects), "order_id")
-        .where(F.col("matching_lines") == F.col("line_items"))
-        .select("order_id", "original_order_id", "line_items", "revenue")
+        orders.join(repeated_keys(orders, likeness, "order_id", "original_order_id"), likeness)
+        .where(F.col("order_id") > F.col("original_order_id"))
+        .select("order_id", "original_order_id", "line_items")
     )
+    return _confirmed(suspects, tables.items)
 
 
-def _matching_lines(items: DataFrame, suspects: DataFrame) -> DataFrame:
-    """For each suspect, how many of its lines occur equally often in its original."""
-    involved = suspects.select(F.explode(F.array("order_id", "original_order_id")).alias("order_id"))
-    contents = (
-        items.join(involved.distinct(), "order_id", "left_semi")
-        .groupBy("order_id", F.struct(*LINE_CONTENT).alias("content"))
+def _confirmed(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """The suspects whose lines all occur equally often in their original, with their revenue."""
+    both = F.explode(F.array("order_id", "original_order_id"))
+    involved = materialize(suspects.select(both.alias("order_id")).distinct())
+    contents = materialize(
+        items.groupBy("order_id", *LINE_CONTENT)
         .count()
+        .join(involved, "order_id", "left_semi")
+        .select("order_id", F.struct(*LINE_CONTENT, "count").alias("line"))
     )
     originals = contents.withColumnRenamed("order_id", "original_order_id")
     return (
         suspects.join(contents, "order_id")
-        .join(originals, ["original_order_id", "content", "count"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.sum("count").alias("matching_lines"))
+        .join(originals, ["original_order_id", "line"], "left_semi")
+        .groupBy(*suspects.columns)
+        .agg(
+            total(F.col("line.revenue") * F.col("line.count")).alias("revenue"),
+            F.sum("line.count").alias("matching_lines"),
+        )
+        .where(F.col("matching_lines") == F.col("line_items"))
+        .drop("matching_lines")
     )

@@ -11,24 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label, month_number
 from tallyhouse.functions.money import amount, quotient, total
-from tallyhouse.operators import rollups
 from tallyhouse.operators.ranking import standings
-from tallyhouse.operators.sequences import sliced_by_range, with_running_values
+from tallyhouse.operators.sequences import sliced_in_order, with_running_values
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
 
 
-def of_stored_customers(rows: DataFrame, tables: SalesTables) -> DataFrame:
-    """The rows whose `customer_id` is in the customer table."""
-    return rows.join(tables.customers.select("customer_id"), "customer_id")
-
-
 def buyer_profiles(tables: SalesTables) -> DataFrame:
-    """`recency_days`, `total_orders` and `total_revenue` of each customer's dated orders with lines.
+    """Each stored customer's `recency_days`, `total_orders` and `total_revenue`.
 
-    Recency is measured from the latest of all those orders.
+    Only dated orders with lines count, and recency is measured from the latest of them all.
     """
     totals = (
         rollups.dated_order_totals(tables)
@@ -39,7 +34,7 @@ def buyer_profiles(tables: SalesTables) -> DataFrame:
             total("revenue").alias("total_revenue"),
         )
     )
-    buyers = materialize(of_stored_customers(totals, tables))
+    buyers = materialize(rollups.of_stored_customers(totals, tables))
     recency = F.datediff(buyers.agg(F.max("last_order")).scalar(), "last_order")
     return buyers.select(
         "customer_id", recency.cast("bigint").alias("recency_days"), "total_orders", "total_revenue"
@@ -49,7 +44,7 @@ def buyer_profiles(tables: SalesTables) -> DataFrame:
 def customer_pareto(tables: SalesTables) -> DataFrame:
     """Every buyer's revenue rank, and the revenue and share of all buyers down to that rank."""
     totals = rollups.customer_totals(tables).select("customer_id", "total_revenue")
-    buyers = materialize(of_stored_customers(totals, tables))
+    buyers = materialize(rollups.of_stored_customers(totals, tables))
     all_revenue = buyers.agg(F.sum("total_revenue")).scalar()
     return buyers.join(standings(buyers, "total_revenue"), "total_revenue").select(
         "customer_id",
@@ -62,9 +57,9 @@ def customer_pareto(tables: SalesTables) -> DataFrame:
 
 def customer_running_total(tables: SalesTables) -> DataFrame:
     """Each customer's orders in sequence, with revenue to date and days since the previous one."""
-    orders = of_stored_customers(rollups.dated_order_totals(tables), tables).drop("line_items")
+    orders = rollups.of_stored_customers(rollups.dated_order_totals(tables), tables)
     return with_running_values(
-        sliced_by_range(orders, "customer_id", "order_date", "order_id"),
+        sliced_in_order(orders.drop("line_items"), "customer_id", "order_date", "order_id"),
         keys=["customer_id"],
         order=["order_date", "order_id"],
         sums={"order_number": F.lit(1), "running_total": F.col("revenue")},
@@ -114,23 +109,33 @@ def customer_rfm(tables: SalesTables, grades: int = 5) -> DataFrame:
     """Score buyers from 1 to `grades` on recency, frequency and revenue.
 
     A score follows from the share of buyers who are strictly worse, so equal values score alike.
+    Only the few values at which a score steps up are needed to apply it.
     """
     buyers = buyer_profiles(tables)
-    population = buyers.agg(F.count("*")).scalar()
-    score = 1 + F.call_function("div", grades * (F.col("rank") - 1), population)
-    measures = {"r_score": "recency_days", "f_score": "total_orders", "m_score": "total_revenue"}
-    scored = buyers
-    for name, measure in measures.items():
-        worst_first = standings(buyers, measure, descending=measure == "recency_days")
-        scored = scored.join(worst_first.select(measure, score.alias(name)), measure)
-    return scored.select(*buyers.columns, *measures)
+    merits = {
+        "r_score": amount(-F.col("recency_days")),
+        "f_score": amount("total_orders"),
+        "m_score": F.col("total_revenue"),
+    }
+    measured = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
+    grade = 1 + F.call_function("div", grades * (F.col("rank") - 1), F.lit(buyers.count()))
+    steps = (
+        standings(measured, "merit", within=["score"], descending=False)
+        .groupBy("score", grade)
+        .agg(F.min("merit"))
+    )
+    scores = dict.fromkeys(merits, F.lit(1).cast("bigint"))
+    for name, reached, least_merit in sorted(steps.collect()):
+        scores[name] = F.when(merits[name] >= least_merit, reached).otherwise(scores[name])
+    return buyers.withColumns(scores)
 
 
 def cohort_retention(tables: SalesTables) -> DataFrame:
     """How many customers of each first-purchase month buy in each later month, and for how much."""
     month, cohort = F.col("period_start"), F.col("cohort_start")
+    all_months = Window.partitionBy("cohort_month")
     return (
-        of_stored_customers(_customer_periods(tables, "month"), tables)
+        rollups.of_stored_customers(_customer_periods(tables, "month"), tables)
         .withColumn("cohort_start", F.min(month).over(Window.partitionBy("customer_id")))
         .groupBy(
             month_label(cohort).alias("cohort_month"),
@@ -138,7 +143,7 @@ def cohort_retention(tables: SalesTables) -> DataFrame:
         )
         .agg(F.count("*").alias("active_customers"), total("total_revenue").alias("revenue"))
         # The whole cohort is active in its first month.
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_customers").over(all_months))
         .select(
             "cohort_month",
             "months_since",
@@ -151,7 +156,7 @@ def cohort_retention(tables: SalesTables) -> DataFrame:
 
 
 def new_vs_returning_revenue(tables: SalesTables) -> DataFrame:
-    """Monthly revenue from `new` buyers, those `retained` from last month and those `reactivated`."""
+    """Monthly revenue from buyers who are `new`, `retained` from last month or `reactivated`."""
     month = F.col("period_start")
     previous = F.lag(month).over(Window.partitionBy("customer_id").orderBy(month))
     buyer_type = (
@@ -160,7 +165,7 @@ def new_vs_returning_revenue(tables: SalesTables) -> DataFrame:
         .otherwise("reactivated")
     )
     return (
-        of_stored_customers(_customer_periods(tables, "month"), tables)
+        rollups.of_stored_customers(_customer_periods(tables, "month"), tables)
         .withColumn("buyer_type", buyer_type)
         .groupBy(month_label(month).alias("month"), "buyer_type")
         .agg(
@@ -171,7 +176,9 @@ def new_vs_returning_revenue(tables: SalesTables) -> DataFrame:
     )
 
 
-def rolling_active_customers(tables: SalesTables, spans: Sequence[int] = (30, 90, 365)) -> DataFrame:
+def rolling_active_customers(
+    tables: SalesTables, spans: Sequence[int] = (30, 90, 365)
+) -> DataFrame:
     """The exact number of distinct buyers in each trailing span of days, for every day.
 
     A customer enters a span's count on an order that follows a longer pause, and leaves it when the
@@ -179,13 +186,13 @@ def rolling_active_customers(tables: SalesTables, spans: Sequence[int] = (30, 90
     """
     day = F.col("order_date")
     visits = Window.partitionBy("customer_id").orderBy(day)
-    order_days = rollups.dated_orders(tables).select("customer_id", day).distinct()
+    order_days = rollups.dated_orders(tables.orders).select("customer_id", day).distinct()
 
     def pauses(gap: str, span: int) -> Column:
         return F.count_if(F.isnull(gap) | (F.col(gap) > span))
 
     daily = materialize(
-        of_stored_customers(order_days, tables)
+        rollups.of_stored_customers(order_days, tables)
         .withColumn("gap_before", F.datediff(day, F.lag(day).over(visits)))
         .withColumn("gap_after", F.datediff(F.lead(day).over(visits), day))
         .groupBy(day.alias("report_date"))
@@ -200,14 +207,14 @@ def rolling_active_customers(tables: SalesTables, spans: Sequence[int] = (30, 90
         frame = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, -days_ago)
         return F.coalesce(F.sum(column).over(frame), F.lit(0))
 
-    active = (
-        (so_far(f"entries_{span}", 0) - so_far(f"last_orders_{span}", span)).alias(f"active_{span}d")
-        for span in spans
-    )
+    def active(span: int) -> Column:
+        count = so_far(f"entries_{span}", 0) - so_far(f"last_orders_{span}", span)
+        return count.alias(f"active_{span}d")
+
     return (
         calendar.select(F.explode("days").alias("report_date"))
         .join(daily, "report_date", "left")
-        .select("report_date", *active)
+        .select("report_date", *map(active, spans))
     )
 
 

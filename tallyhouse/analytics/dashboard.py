@@ -2,72 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import reports, rollups
 from tallyhouse.functions.labels import dollars, percent_label, shortened, thousands_of_dollars
 from tallyhouse.functions.money import AMOUNT, ratio, total
-from tallyhouse.operators import reports, rollups
 from tallyhouse.operators.ranking import first_rows
 from tallyhouse.runtime import union_all
 from tallyhouse.schema import SalesTables
 
+# The titles of the headline cards, from left to right.
+CARD_LABELS = ("Total Revenue", "Total Orders", "Avg Order Value", "Top Region")
 
-def headline_figures(tables: SalesTables) -> DataFrame:
-    """One row: revenue and orders of all lines that have an order, and the leading region.
 
-    Outer joins carry the sales without a region along, so one pass gives both.
-    """
+def headline_figures(tables: SalesTables) -> DataFrame:
+    """One row: revenue and orders of all lines that have an order, and the leading region."""
     revenue = F.col("total_revenue")
-    buyers = rollups.customer_totals(tables).join(tables.customers, "customer_id", "left")
-    standing = F.when(F.col("region_name").isNotNull(), F.struct(-revenue, "region_id"))
-    return (
-        rollups.buyer_group_totals(buyers, "region_id")
-        .join(tables.regions, "region_id", "left")
-        .agg(
-            total(revenue).alias("total_revenue"),
-            F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
-            ratio(F.sum(revenue), F.sum("total_orders"), 2).alias("avg_order_value"),
-            F.min_by("region_name", standing).alias("top_region"),
-            F.min_by(revenue, standing).alias("top_region_revenue"),
-        )
+    standing = F.when(F.isnotnull("region_name"), F.struct(-revenue, "region_id"))
+    return rollups.region_id_totals(tables).agg(
+        total(revenue).alias("total_revenue"),
+        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
+        ratio(F.sum(revenue), F.sum("total_orders"), 2).alias("avg_order_value"),
+        F.min_by("region_name", standing).alias("top_region"),
+        F.min_by(revenue, standing).alias("top_region_revenue"),
     )
 
 
 def kpi_summary(tables: SalesTables) -> DataFrame:
     """One row: total revenue and orders, revenue per order, and the top region and category."""
-    top_category = reports.category_revenue(tables).select(
+    top_category = rollups.category_totals(tables).agg(
         F.min_by("category", F.struct(-F.col("total_revenue"), "category")).alias("top_category")
     )
     halves = union_all([headline_figures(tables).drop("top_region_revenue"), top_category])
     return halves.agg(*(F.max(name).alias(name) for name in halves.columns))
 
 
-def scorecards_with_amounts(tables: SalesTables) -> DataFrame:
-    """The four headline cards, each with its formatted `value` and the `amount` behind it."""
-
-    def card(label: str, value: Column, figure: str) -> Column:
-        amount = F.col(figure).cast(AMOUNT)
-        return F.struct(F.lit(label).alias("label"), value.alias("value"), amount.alias("amount"))
-
-    cards = F.array(
-        card("Total Revenue", dollars(F.col("total_revenue")), "total_revenue"),
-        card("Total Orders", F.format_number("total_orders", 0), "total_orders"),
-        card("Avg Order Value", dollars(F.col("avg_order_value"), 2), "avg_order_value"),
-        card("Top Region", F.col("top_region"), "top_region_revenue"),
-    )
-    return (
-        headline_figures(tables)
-        .select(F.posexplode(cards).alias("index", "card"))
-        .select((F.col("index") + 1).cast("bigint").alias("position"), "card.*")
-    )
-
-
 def kpi_scorecards(tables: SalesTables) -> DataFrame:
     """The four headline cards as they are displayed."""
-    return scorecards_with_amounts(tables).drop("amount")
+    values = (
+        dollars(F.col("total_revenue")),
+        F.format_number("total_orders", 0),
+        dollars(F.col("avg_order_value"), 2),
+        F.col("top_region"),
+    )
+    return _cards(tables, label=map(F.lit, CARD_LABELS), value=values)
 
 
 def revenue_trend(tables: SalesTables, periods: int = 3) -> DataFrame:
@@ -130,7 +111,7 @@ def region_leaderboard(tables: SalesTables) -> DataFrame:
     )
 
 
-PANELS: dict[str, Callable[[SalesTables], DataFrame]] = {
+PANELS: dict[str, reports.Report] = {
     panel.__name__: panel
     for panel in (
         kpi_scorecards,
@@ -142,29 +123,40 @@ PANELS: dict[str, Callable[[SalesTables], DataFrame]] = {
 }
 
 
-def dashboard_panels(tables: SalesTables) -> dict[str, DataFrame]:
-    """The data of all five panels, by name."""
-    return {name: panel(tables) for name, panel in PANELS.items()}
-
+def plotted_items(tables: SalesTables, panels: Mapping[str, DataFrame]) -> DataFrame:
+    """Everything on the dashboard in one long table: `panel`, `position`, `label` and `amount`.
 
-def plotted_items(cards: DataFrame, panels: dict[str, DataFrame]) -> DataFrame:
-    """Everything on the dashboard in one long table: `panel`, `position`, `label` and `amount`."""
+    The cards appear with the figures behind them, and the last under the leading region's name.
+    """
 
-    def items(panel: str, rows: DataFrame, label: str, *order: Column | str) -> DataFrame:
+    def items(rows: DataFrame, label: str, *order: Column | str) -> DataFrame:
         return rows.select(
-            F.lit(panel).alias("panel"),
             F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
             F.col(label).alias("label"),
             F.col("total_revenue").alias("amount"),
         )
 
+    figures = ("total_revenue", "total_orders", "avg_order_value", "top_region_revenue")
     largest_first = (F.desc("total_revenue"), "category")
-    return union_all(
-        [
-            cards.select(F.lit("cards").alias("panel"), "position", "label", "amount"),
-            items("trend", panels["revenue_trend"], "month", "month"),
-            items("categories", panels["category_mix"], "category", *largest_first),
-            items("products", panels["product_leaderboard"], "product_label", "position"),
-            items("regions", panels["region_leaderboard"], "region_name", "position"),
-        ]
+    plotted = {
+        "cards": _cards(
+            tables,
+            label=(*map(F.lit, CARD_LABELS[:-1]), F.col("top_region")),
+            amount=(F.col(name).cast(AMOUNT) for name in figures),
+        ),
+        "trend": items(panels["revenue_trend"], "month", "month"),
+        "categories": items(panels["category_mix"], "category", *largest_first),
+        "products": items(panels["product_leaderboard"], "product_label", "position"),
+        "regions": items(panels["region_leaderboard"], "region_name", "position"),
+    }
+    return union_all(rows.select(F.lit(name).alias("panel"), "*") for name, rows in plotted.items())
+
+
+def _cards(tables: SalesTables, **columns: Iterable[Column]) -> DataFrame:
+    """One row per headline card. Each column is given as one expression per card."""
+    cards = F.arrays_zip(*(F.array(*values).alias(name) for name, values in columns.items()))
+    return (
+        headline_figures(tables)
+        .select(F.posexplode(cards).alias("index", "card"))
+        .select((F.col("index") + 1).cast("bigint").alias("position"), "card.*")
     )

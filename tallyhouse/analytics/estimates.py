@@ -8,10 +8,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import amount, ratio, total
-from tallyhouse.operators import rollups
 from tallyhouse.runtime import union_all
 from tallyhouse.schema import SalesTables
 
@@ -23,13 +23,12 @@ MERGE_GROUPS = 256
 def buyer_sketches(tables: SalesTables) -> DataFrame:
     """Per category and month, `line_items` and a mergeable sketch of the distinct `buyers`.
 
-    A theta sketch depends only on the set of ids, so neither repeats nor row order move an estimate.
+    A theta sketch depends only on the set of ids, so repeats and row order never move an estimate.
     """
-    orders = rollups.dated_orders(tables).where(F.isnotnull("customer_id"))
-    headers = orders.select("order_id", "customer_id", month_label(F.col("order_date")).alias("month"))
+    month = month_label(F.col("order_date")).alias("month")
+    headers = rollups.typed_orders(tables.orders).select("order_id", "customer_id", month).dropna()
     return (
-        tables.items.join(tables.products, "product_id")
-        .join(headers, "order_id")
+        rollups.join_orders(tables.items.join(tables.products, "product_id"), headers)
         # A salt bounds the number of partial sketches that any one task has to merge.
         .groupBy("category", "month", F.spark_partition_id() % MERGE_GROUPS)
         .agg(
@@ -61,7 +60,7 @@ def approx_order_value_quantiles(tables: SalesTables, accuracy: int = 5000) -> D
         .groupBy("segment", F.year("order_date").cast("bigint").alias("year"))
         .agg(
             F.count("*").alias("total_orders"),
-            *(amount(values[index]).alias(f"p{rank}_value") for index, rank in enumerate(percentiles)),
+            *(amount(values[n]).alias(f"p{rank}_value") for n, rank in enumerate(percentiles)),
         )
     )
 
@@ -75,6 +74,7 @@ def approx_best_sellers(items: DataFrame, min_share: float = 0.002) -> DataFrame
     tracked, listed = (F.lit(math.ceil(room / min_share)) for room in (32, 2))
     sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
         items.where(F.isnotnull("product_id"))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
@@ -82,7 +82,7 @@ def approx_best_sellers(items: DataFrame, min_share: float = 0.002) -> DataFrame
         # Grouping by a constant gives no row, instead of an empty sketch, when there are no lines.
         .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("lines").alias("lines"))
-        .select("lines", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed)))
+        .select("lines", F.inline(leaders))
         .where(F.col("count") >= F.col("lines") * (0.75 * min_share))
         .select(F.col("item").alias("product_id"), F.col("count").alias("approx_lines"))
     )
@@ -103,8 +103,8 @@ def estimate_monthly_revenue(tables: SalesTables, sample: SalesTables, share: fl
     """Scale a sample's revenue up to all orders, beside the number of orders in both, per month."""
     rows = union_all(
         [
-            rollups.typed_orders(tables).select("order_date", F.lit(True).alias("stored")),
-            rollups.typed_orders(sample).select("order_date", F.lit(True).alias("drawn")),
+            rollups.typed_orders(tables.orders).select("order_date", F.lit(True).alias("stored")),
+            rollups.typed_orders(sample.orders).select("order_date", F.lit(True).alias("drawn")),
             rollups.order_totals(sample).select("order_date", "revenue"),
         ]
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import total
-from tallyhouse.operators import rollups
 from tallyhouse.operators.changes import change_order, is_complete, is_delete
-from tallyhouse.operators.sequences import sliced_by_range, with_running_values
+from tallyhouse.operators.sequences import sliced_in_order, with_running_values
 from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import CUSTOMERS, SalesTables
 
@@ -17,8 +17,8 @@ from tallyhouse.schema import CUSTOMERS, SalesTables
 def customer_history(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Each customer's region and segment as versions with `valid_from` and `valid_to`.
 
-    A stored customer's first version has no start, and a current version no end. A change that alters
-    neither attribute starts no version, and a delete leaves a gap.
+    A stored customer's first version has no start, and a current version no end. A change that
+    alters neither attribute starts no version, and a delete leaves a gap.
     """
     state = F.struct((~is_delete()).alias("open"), "region_id", "segment")
     changed = (
@@ -30,7 +30,7 @@ def customer_history(customers: DataFrame, changes: DataFrame) -> DataFrame:
         "customer_id", F.struct(F.lit(True).alias("open"), "region_id", "segment").alias("state")
     )
     timeline = {"keys": ["customer_id"], "order": ["changed_at"]}
-    events = sliced_by_range(union_all([changed, stored]), "customer_id", "changed_at")
+    events = sliced_in_order(union_all([changed, stored]), "customer_id", "changed_at")
     turns = materialize(
         with_running_values(events, **timeline, previous={"before": F.col("state")})
         .where(~F.col("state").eqNullSafe(F.col("before")))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.rollups import join_orders, typed_orders
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import amount
-from tallyhouse.operators.rollups import typed_orders
 from tallyhouse.schema import SalesTables
 
 
@@ -19,7 +19,7 @@ def order_mart(tables: SalesTables) -> DataFrame:
         F.sum("revenue").alias("revenue"),
     )
     return (
-        typed_orders(tables)
+        typed_orders(tables.orders)
         .join(lines, "order_id", "left")
         .select(
             "order_id",
@@ -37,13 +37,14 @@ def order_mart(tables: SalesTables) -> DataFrame:
 def line_mart(tables: SalesTables) -> DataFrame:
     """One row per line, with the attributes of its order, customer, region and product.
 
-    Orders are widened first, so the lines themselves pass through only two joins.
+    Orders meet their customers first, and the long product texts are added last, so the lines pass
+    through as few and as narrow shuffles as possible.
     """
-    customers = tables.customers.join(tables.regions, "region_id", "left")
-    orders = typed_orders(tables).join(customers, "customer_id", "left")
+    orders = typed_orders(tables.orders).join(tables.customers, "customer_id", "left")
     return (
-        tables.items.join(tables.products, "product_id", "left")
-        .join(orders, "order_id", "left")
+        join_orders(tables.items, orders, "left")
+        .join(tables.products, "product_id", "left")
+        .join(tables.regions, "region_id", "left")
         .select(
             "item_id",
             "order_id",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.money import amount, quotient, ratio, total
-from tallyhouse.operators import rollups
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
 
@@ -77,7 +77,7 @@ def price_volume_bridge(tables: SalesTables) -> DataFrame:
 
 
 def _with_year_before(yearly: DataFrame) -> DataFrame:
-    """Set each product's yearly totals beside those of the year before, with 0 for a missing side."""
+    """Set each product's yearly totals beside those of the year before. A missing side is 0."""
 
     def side(measure: str, years_ago: int) -> Column:
         return F.sum(F.when(F.col("years_ago") == years_ago, F.col(measure)).otherwise(0))

@@ -16,12 +16,25 @@ RETURN try_divide(1000 * part - try_mod(1000 * part, whole), whole) / 1000;
 
 CREATE OR REPLACE TEMPORARY VIEW sales_by_order AS
 SELECT order_id, customer_id, valid_date(order_date) AS order_day, line_items, revenue
-FROM (SELECT order_id, count(*) AS line_items, sum(revenue) AS revenue FROM order_items GROUP BY ALL)
+FROM (
+  SELECT order_id, count(*) AS line_items, sum(revenue) AS revenue FROM order_items GROUP BY ALL
+)
 JOIN sales_orders USING (order_id);
 
+CREATE OR REPLACE TEMPORARY VIEW sales_by_month AS
+SELECT left(month_start::STRING, 7) AS month, line_items, orders, revenue
+FROM (
+  SELECT trunc(order_day, 'month') AS month_start, sum(line_items) AS line_items,
+         count(*) AS orders, sum(revenue) AS revenue
+  FROM sales_by_order
+  GROUP BY ALL
+);
+
 CREATE OR REPLACE TEMPORARY VIEW sales_by_customer AS
 SELECT customer_id, customer_name, segment, region_id, orders, revenue
-FROM (SELECT customer_id, count(*) AS orders, sum(revenue) AS revenue FROM sales_by_order GROUP BY ALL)
+FROM (
+  SELECT customer_id, count(*) AS orders, sum(revenue) AS revenue FROM sales_by_order GROUP BY ALL
+)
 JOIN customers USING (customer_id);
 
 CREATE OR REPLACE TEMPORARY VIEW sales_by_product AS
@@ -36,10 +49,9 @@ JOIN products USING (product_id);
 
 -- Revenue and orders per month. Here avg_order_value is the mean revenue of a line.
 CREATE OR REPLACE TEMPORARY VIEW monthly_revenue AS
-SELECT left(order_day::STRING, 7) AS month, sum(revenue) AS total_revenue, count(*) AS total_orders,
-       per(sum(revenue), sum(line_items))::DECIMAL(38, 2) AS avg_order_value
-FROM sales_by_order
-GROUP BY 1
+SELECT month, revenue AS total_revenue, orders AS total_orders,
+       per(revenue, line_items)::DECIMAL(38, 2) AS avg_order_value
+FROM sales_by_month
 ORDER BY 1;
 
 -- The ten products with most revenue.
@@ -90,16 +102,16 @@ CREATE OR REPLACE TEMPORARY VIEW mom_growth AS
 SELECT month, revenue, earlier AS prev_month_revenue,
        per(100 * (revenue - earlier), earlier)::DECIMAL(38, 1) AS mom_growth_pct
 FROM (
-  SELECT month, total_revenue AS revenue, lag(total_revenue) OVER calendar AS earlier
-  FROM monthly_revenue
+  SELECT month, revenue, lag(revenue) OVER calendar AS earlier
+  FROM sales_by_month
   WINDOW calendar AS (ORDER BY month)
 )
 ORDER BY 1;
 
 -- Revenue accumulated month by month.
 CREATE OR REPLACE TEMPORARY VIEW running_total AS
-SELECT month, total_revenue AS monthly_revenue, sum(total_revenue) OVER calendar AS running_total
-FROM monthly_revenue
+SELECT month, revenue AS monthly_revenue, sum(revenue) OVER calendar AS running_total
+FROM sales_by_month
 WINDOW calendar AS (ORDER BY month)
 ORDER BY 1;
 
@@ -173,8 +185,8 @@ ORDER BY total_revenue DESC, discount_band;
 -- Revenue and orders per calendar quarter. Undated sales are Q4 of a null year.
 CREATE OR REPLACE TEMPORARY VIEW quarterly_revenue AS
 SELECT left(month, 4) AS year, 'Q' || coalesce((right(month, 2)::INT + 2) DIV 3, 4) AS quarter,
-       sum(total_revenue) AS quarterly_revenue, sum(total_orders) AS total_orders
-FROM monthly_revenue
+       sum(revenue) AS quarterly_revenue, sum(orders) AS total_orders
+FROM sales_by_month
 GROUP BY ALL
 ORDER BY 1, 2;
 

@@ -7,18 +7,20 @@ see only finished aggregates: one row per month, region or category.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label, quarter_label, year_label
 from tallyhouse.functions.labels import discount_band
-from tallyhouse.functions.money import percent, ratio, total
-from tallyhouse.operators import rollups
+from tallyhouse.functions.money import percent, ratio, revenue_per_unit, total
 from tallyhouse.operators.ranking import top_ranked, with_rank
 from tallyhouse.schema import SalesTables
 
+Report = Callable[[SalesTables], DataFrame]
+
 
 def monthly_revenue(tables: SalesTables) -> DataFrame:
     """Revenue and orders per month. Here `avg_order_value` is the mean revenue of a *line*."""
@@ -67,9 +69,7 @@ def regional_sales(tables: SalesTables) -> DataFrame:
 def category_revenue(tables: SalesTables) -> DataFrame:
     """Revenue, units and share of revenue per product category, largest first."""
     return (
-        rollups.product_totals(tables)
-        .groupBy("category")
-        .agg(total("total_revenue").alias("total_revenue"), F.sum("units_sold").alias("units_sold"))
+        rollups.category_totals(tables)
         .withColumn("revenue_share_pct", revenue_share())
         .orderBy(F.desc("total_revenue"), "category")
     )
@@ -131,7 +131,12 @@ def top_customers(tables: SalesTables, n: int = 10) -> DataFrame:
         rollups.customer_totals(tables)
         .join(rollups.located_customers(tables), "customer_id")
         .select(
-            "customer_id", "customer_name", "segment", "region_name", "total_revenue", "total_orders"
+            "customer_id",
+            "customer_name",
+            "segment",
+            "region_name",
+            "total_revenue",
+            "total_orders",
         )
     )
     leaders = top_ranked(buyers, "total_revenue", "revenue_rank", n)
@@ -143,13 +148,17 @@ def discount_impact(tables: SalesTables, edges: Sequence[float] = (0.10, 0.20))
 
     Revenue per unit is taken to 8 places. Lines without units are left out of that mean only.
     """
-    per_unit = F.try_divide("revenue", "quantity").cast("decimal(24,8)")
-    bands = tables.items.groupBy(discount_band(F.col("discount"), edges).alias("discount_band")).agg(
-        F.count("*").alias("line_items"),
-        total("revenue").alias("total_revenue"),
-        ratio(F.sum(per_unit), F.count_if(F.col("quantity") != 0), 2).alias("avg_revenue_per_unit"),
+    quantity = F.col("quantity")
+    per_unit = revenue_per_unit(F.col("revenue"), quantity)
+    return (
+        tables.items.groupBy(discount_band(F.col("discount"), edges).alias("discount_band"))
+        .agg(
+            F.count("*").alias("line_items"),
+            total("revenue").alias("total_revenue"),
+            ratio(F.sum(per_unit), F.count_if(quantity != 0), 2).alias("avg_revenue_per_unit"),
+        )
+        .orderBy(F.desc("total_revenue"), "discount_band")
     )
-    return bands.orderBy(F.desc("total_revenue"), "discount_band")
 
 
 def quarterly_revenue(tables: SalesTables) -> DataFrame:
@@ -172,7 +181,7 @@ def shipping_days_by_region(tables: SalesTables) -> DataFrame:
     All orders are counted, with or without lines. Only those with two valid dates enter the mean.
     """
     return (
-        rollups.typed_orders(tables)
+        rollups.typed_orders(tables.orders)
         .groupBy("customer_id")
         .agg(
             F.sum("days_to_ship").alias("days"),
@@ -196,7 +205,7 @@ def revenue_share() -> Column:
     return percent(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy()))
 
 
-REPORTS: dict[str, Callable[[SalesTables], DataFrame]] = {
+REPORTS: dict[str, Report] = {
     report.__name__: report
     for report in (
         monthly_revenue,
@@ -227,12 +236,16 @@ EXPORTED_REPORTS = (
 )
 
 
+def named_reports(names: Sequence[str] = EXPORTED_REPORTS) -> dict[str, Report]:
+    """The reports of the given names."""
+    unknown = [name for name in names if name not in REPORTS]
+    if unknown or not names:
+        raise ValueError(f"Name some of the reports {', '.join(REPORTS)}, not {unknown}.")
+    return {name: REPORTS[name] for name in names}
+
+
 def report_bundle(
-    tables: SalesTables, names: Iterable[str] = EXPORTED_REPORTS
+    tables: SalesTables, names: Sequence[str] = EXPORTED_REPORTS
 ) -> dict[str, DataFrame]:
     """The named reports over one dataset."""
-    names = list(names)
-    unknown = [name for name in names if name not in REPORTS]
-    if unknown:
-        raise ValueError(f"Unknown reports {unknown}; choose from {', '.join(REPORTS)}.")
-    return {name: REPORTS[name](tables) for name in names}
+    return {name: report(tables) for name, report in named_reports(names).items()}

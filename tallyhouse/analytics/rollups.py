@@ -1,4 +1,4 @@
-"""Order lines added up per order, month, customer, region and product.
+"""Order lines added up per order, month, customer, region, product and category.
 
 Reports are built on these rollups. Each one aggregates to the key of a table before joining that
 table, so a walk-in account or a best seller reaches the join as one row. A report joins only the
@@ -7,27 +7,45 @@ tables it needs, because every inner join drops the lines whose link is null or
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.money import AMOUNT, total
-from tallyhouse.runtime import cached
-from tallyhouse.schema import SalesTables
+from tallyhouse.runtime import materialize, once_per_item
+from tallyhouse.schema import ORDERS, SalesTables
 
+Rollup = Callable[[SalesTables], DataFrame]
 
-def typed_orders(tables: SalesTables) -> DataFrame:
+
+class SharedRollups(SalesTables):
+    """The same tables, for a run of several reports: each rollup is computed once and stored."""
+
+    def __init__(self, tables: SalesTables):
+        super().__init__(tables.__getitem__)
+        self.stored = once_per_item(lambda rollup: materialize(rollup(self)))
+
+
+def _shareable(rollup: Rollup) -> Rollup:
+    @wraps(rollup)
+    def lazy_or_stored(tables: SalesTables) -> DataFrame:
+        return tables.stored(rollup) if isinstance(tables, SharedRollups) else rollup(tables)
+
+    return lazy_or_stored
+
+
+def typed_orders(orders: DataFrame) -> DataFrame:
     """Orders with real dates, null where the text is not a valid day, and `days_to_ship`."""
-    return tables.orders.withColumns(
-        {name: parse_date(F.col(name)) for name in ("order_date", "ship_date")}
-    ).withColumn("days_to_ship", F.datediff("ship_date", "order_date").cast("bigint"))
+    dated = orders.withColumns({name: parse_date(F.col(name)) for name in ORDERS.dates})
+    return dated.withColumn("days_to_ship", F.datediff("ship_date", "order_date").cast("bigint"))
 
 
-def dated_orders(tables: SalesTables) -> DataFrame:
+def dated_orders(orders: DataFrame) -> DataFrame:
     """The typed orders that have a valid order date."""
-    return typed_orders(tables).where(F.col("order_date").isNotNull())
+    return typed_orders(orders).where(F.isnotnull("order_date"))
 
 
 def located_customers(tables: SalesTables) -> DataFrame:
@@ -35,6 +53,20 @@ def located_customers(tables: SalesTables) -> DataFrame:
     return tables.customers.join(tables.regions, "region_id")
 
 
+def of_stored_customers(rows: DataFrame, tables: SalesTables) -> DataFrame:
+    """The rows whose `customer_id` is in the customer table."""
+    return rows.join(tables.customers.select("customer_id"), "customer_id")
+
+
+def join_orders(rows: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on `order_id` by shuffling both sides.
+
+    Order files compress so well that Spark takes millions of orders for a small table, and
+    broadcasting them is slower than the shuffle.
+    """
+    return rows.join(orders.hint("merge"), "order_id", how)
+
+
 def lines_per_order(items: DataFrame) -> DataFrame:
     """`line_items` and `revenue` for each order id that lines name."""
     return items.groupBy("order_id").agg(
@@ -42,30 +74,34 @@ def lines_per_order(items: DataFrame) -> DataFrame:
     )
 
 
+@_shareable
 def order_totals(tables: SalesTables) -> DataFrame:
     """One row per stored order that has lines: its customer, date, `line_items` and `revenue`."""
-    headers = typed_orders(tables).select("order_id", "customer_id", "order_date")
-    return lines_per_order(tables.items).join(headers, "order_id")
+    headers = typed_orders(tables.orders).select("order_id", "customer_id", "order_date")
+    return join_orders(lines_per_order(tables.items), headers)
 
 
 def dated_order_totals(tables: SalesTables) -> DataFrame:
     """The order totals that have a valid order date."""
-    return order_totals(tables).where(F.col("order_date").isNotNull())
+    return order_totals(tables).where(F.isnotnull("order_date"))
 
 
-def month_totals(tables: SalesTables) -> DataFrame:
-    """Totals per `month_start`. Undated orders share a null month."""
-    return (
-        order_totals(tables)
-        .groupBy(F.trunc("order_date", "month").alias("month_start"))
-        .agg(
-            F.sum("revenue").cast(AMOUNT).alias("total_revenue"),
-            F.count("*").alias("total_orders"),
-            F.sum("line_items").alias("line_items"),
-        )
+def totals_by_month(orders: DataFrame) -> DataFrame:
+    """Add up order totals per `month_start`. Undated orders share a null month."""
+    return orders.groupBy(F.trunc("order_date", "month").alias("month_start")).agg(
+        F.sum("revenue").cast(AMOUNT).alias("total_revenue"),
+        F.count("*").alias("total_orders"),
+        F.sum("line_items").alias("line_items"),
     )
 
 
+@_shareable
+def month_totals(tables: SalesTables) -> DataFrame:
+    """Totals per month, of all lines that have a stored order."""
+    return totals_by_month(order_totals(tables))
+
+
+@_shareable
 def customer_totals(tables: SalesTables) -> DataFrame:
     """Totals per customer id on orders, whether stored, unknown or null."""
     return (
@@ -87,10 +123,16 @@ def buyer_group_totals(buyers: DataFrame, group: str) -> DataFrame:
     )
 
 
+@_shareable
+def region_id_totals(tables: SalesTables) -> DataFrame:
+    """Totals per region id, of all orders. Where it is no stored region, `region_name` is null."""
+    buyers = customer_totals(tables).join(tables.customers, "customer_id", "left")
+    return buyer_group_totals(buyers, "region_id").join(tables.regions, "region_id", "left")
+
+
 def region_totals(tables: SalesTables) -> DataFrame:
     """Totals per stored region that lines reach."""
-    buyers = customer_totals(tables).join(tables.customers, "customer_id")
-    return buyer_group_totals(buyers, "region_id").join(tables.regions, "region_id")
+    return region_id_totals(tables).where(F.isnotnull("region_name"))
 
 
 def region_day_totals(tables: SalesTables) -> DataFrame:
@@ -103,6 +145,7 @@ def region_day_totals(tables: SalesTables) -> DataFrame:
     )
 
 
+@_shareable
 def product_totals(tables: SalesTables) -> DataFrame:
     """Every stored product that has lines, with its totals. Orders play no part."""
     return (
@@ -117,21 +160,24 @@ def product_totals(tables: SalesTables) -> DataFrame:
     )
 
 
+@_shareable
+def category_totals(tables: SalesTables) -> DataFrame:
+    """`total_revenue` and `units_sold` per category that has lines."""
+    return (
+        product_totals(tables)
+        .groupBy("category")
+        .agg(total("total_revenue").alias("total_revenue"), F.sum("units_sold").alias("units_sold"))
+    )
+
+
 def product_period_totals(tables: SalesTables, period: str) -> DataFrame:
     """`revenue` and `units` per stored product and month, quarter or year, with its category."""
-    periods = dated_orders(tables).select(
+    periods = dated_orders(tables.orders).select(
         "order_id", F.trunc("order_date", period).alias("period_start")
     )
     return (
-        tables.items.join(periods, "order_id")
+        join_orders(tables.items, periods)
         .groupBy("product_id", "period_start")
         .agg(total("revenue").alias("revenue"), F.sum("quantity").alias("units"))
         .join(tables.products.select("product_id", "category"), "product_id")
     )
-
-
-def shared_rollups(tables: SalesTables) -> AbstractContextManager[None]:
-    """Within this block, all reports on `tables` draw on one computation of the rollups."""
-    return cached(
-        order_totals(tables), month_totals(tables), customer_totals(tables), product_totals(tables)
-    )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import amount, total
-from tallyhouse.operators import rollups
 from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import SalesTables
 
@@ -15,7 +15,7 @@ from tallyhouse.schema import SalesTables
 def shipped_orders(tables: SalesTables) -> DataFrame:
     """Orders with two valid dates, with the attributes of their customer in a stored region."""
     return (
-        rollups.typed_orders(tables)
+        rollups.typed_orders(tables.orders)
         .where(F.isnotnull("days_to_ship"))
         .join(rollups.located_customers(tables), "customer_id")
     )
@@ -51,8 +51,8 @@ def shipping_percentiles(tables: SalesTables, slow_after_days: int = 7) -> DataF
 def open_order_backlog(tables: SalesTables) -> DataFrame:
     """The orders placed but not yet shipped at the end of each day, per region.
 
-    An order adds to the backlog on its order date and leaves it on its ship date, so the backlog is a
-    running sum, and no order is copied for each day that it waits.
+    An order adds to the backlog on its order date and leaves it on its ship date, so the backlog
+    is a running sum, and no order is copied for each day that it waits.
     """
     waits = materialize(
         shipped_orders(tables)

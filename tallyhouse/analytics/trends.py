@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label, month_number, quarter_label, year_label
 from tallyhouse.functions.money import amount, quotient, total
-from tallyhouse.operators import rollups
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
@@ -23,8 +23,8 @@ def revenue_cube(tables: SalesTables) -> DataFrame:
     `rolled_up` adds 8, 4, 2 and 1 for those dimensions, in turn, that a row sums over.
 
     A plain cube with two distinct counts would copy every line 48 times. Instead each dimension is
-    rolled up at the coarsest grain that still has the ids to be counted: category per order, year per
-    customer, and region and segment, which belong to the customer, on the small final totals.
+    rolled up at the coarsest grain that still has the ids to be counted: category per order, year
+    per customer, and region and segment, which belong to the customer, on the small final totals.
     """
     revenue = total("total_revenue").alias("total_revenue")
     sums = (
@@ -37,7 +37,7 @@ def revenue_cube(tables: SalesTables) -> DataFrame:
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(total("revenue").alias("total_revenue"), F.grouping("category").alias("any_category"))
     )
-    headers = rollups.typed_orders(tables).select(
+    headers = rollups.typed_orders(tables.orders).select(
         "order_id", "customer_id", year_label(F.col("order_date")).alias("year")
     )
     buyer = ["customer_id", "category", "any_category"]
@@ -133,7 +133,7 @@ def daily_region_revenue(tables: SalesTables) -> DataFrame:
 
 
 def top_products_per_category_quarter(tables: SalesTables, n: int = 3) -> DataFrame:
-    """Each category's products of rank `n` or better per quarter, and their rank a quarter before."""
+    """Each category's products of rank `n` or better per quarter, and their previous rank."""
     start = F.col("period_start")
     sales = materialize(rollups.product_period_totals(tables, "quarter").drop("units"))
     ranked = with_rank(sales, "revenue", "category_rank", within=["category", "period_start"])

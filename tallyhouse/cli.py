@@ -66,5 +66,5 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
                 help="default: %(default)s",
             )
     if "out_dir" not in parameters:
-        command.add_argument("result_dir", metavar="OUTPUT", nargs="?", help="folder for the result")
+        command.add_argument("result_dir", metavar="OUTPUT", nargs="?", help="folder for its rows")
         command.add_argument("--format", choices=FORMATS, default="csv", help="default: csv")

@@ -5,7 +5,8 @@ They go through the session's Hadoop file system, so they work on any path that
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from typing import Any
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -22,52 +23,63 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def existing_children(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
-    """The paths of those of `names` that exist in `folder`."""
-    system, location = _locate(spark, folder)
-    return [f"{folder}/{name}" for name in names if system.exists(location.suffix(f"/{name}"))]
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def partition_values(spark: SparkSession, path: str) -> set[str]:
+    """The values of a table's first partition column, without listing anything below them."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return {entry.getPath().getName().partition("=")[2] for entry in entries} - {""}
 
 
 def reads_from(rows: DataFrame, path: str) -> bool:
     """Whether computing `rows` reads the file at `path`, or any file below it."""
     system, location = _locate(rows.sparkSession, path)
     target = urlsplit(system.makeQualified(location).toUri().toString())
-    return any(
+    return system.exists(location) and any(
         source[:2] == target[:2] and f"{source.path}/".startswith(f"{target.path}/")
         for source in map(urlsplit, rows.inputFiles())
     )
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).isDirectory()
-
-
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a small file; empty if there is no such file."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return ""
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the text of a small file."""
-    system, location = _locate(spark, path)
-    stream = system.create(location)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+class Note:
+    """A few JSON values that a job remembers from one run to the next.
+
+    Two files take turns, so a crash while one is being written leaves the values saved before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._system, location = _locate(spark, path)
+        self._files = [location.suffix(f"-{turn}.json") for turn in (0, 1)]
+        self._values = max(map(self._read, self._files), key=lambda values: values["revision"])
+
+    def get(self, name: str, default: Any = None) -> Any:
+        return self._values.get(name, default)
+
+    def save(self, **changes: Any) -> None:
+        """Set some of the values, all at once."""
+        values = {**self._values, **changes, "revision": self._values["revision"] + 1}
+        stream = self._system.create(self._files[values["revision"] % 2])
+        try:
+            stream.write(json.dumps(values).encode())
+        finally:
+            stream.close()
+        self._values = values
+
+    def _read(self, file) -> dict[str, Any]:
+        nothing_saved = {"revision": 0}
+        if not self._system.exists(file):
+            return nothing_saved
+        stream = self._system.open(file)
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return nothing_saved
+        finally:
+            stream.close()
 
 
 class TemporaryFolder:

@@ -36,11 +36,15 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def utc_day_number(instant: Column) -> Column:
+    """The number of a timestamp's UTC day, counted from 1970-01-01."""
+    micros, day = F.unix_micros(instant), F.lit(MICROS_PER_DAY)
+    return F.call_function("div", micros - F.pmod(micros, day), day)
+
+
 def utc_day(instant: Column) -> Column:
     """The UTC date of a timestamp."""
-    micros = F.unix_micros(instant)
-    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(utc_day_number(instant).cast("int"))
 
 
 def utc_hour(instant: Column) -> Column:

@@ -37,16 +37,14 @@ class Draws:
         """True with the given probability."""
         return self.below(purpose, PROBABILITY_STEPS) < round(probability * PROBABILITY_STEPS)
 
-    def distinct_below(self, purpose: str, count: int, size: Column) -> Column:
-        """An array of `size` different values from 0 to `count` - 1, by Floyd's sampling algorithm.
+    def distinct_below(self, purpose: str, count: int, size: int) -> list[Column]:
+        """`size` different values from 0 to `count` - 1, in random order.
 
-        The work depends on `size` alone, which must be from 1 to `count`.
+        Each value is drawn from a range one shorter than the one before, and then steps over the
+        earlier draws. So nothing is ever drawn again, and the work does not depend on `count`.
         """
-
-        def pick(chosen: Column, highest: Column) -> Column:
-            drawn = Draws(self._seed, *self._identity, highest).below(purpose, highest + 1)
-            fresh = F.when(F.array_contains(chosen, drawn), highest).otherwise(drawn)
-            return F.concat(chosen, F.array(fresh))
-
-        last = F.lit(count - 1).cast("bigint")
-        return F.aggregate(F.sequence(last - size + 1, last), F.array().cast("array<bigint>"), pick)
+        values: list[Column] = []
+        for turn in reversed(range(size)):
+            drawn = self.below(f"{purpose} {turn}", count - turn)
+            values = [drawn, *(later + (later >= drawn).cast("int") for later in values)]
+        return values

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Hashes are added up in pieces this wide, so that a sum over 2^42 rows still fits in 64 bits.
+PIECE_BITS = 21
+
 
 def multiset_fingerprint(*columns: str) -> Column:
     """An aggregate that is equal for groups holding the same rows equally often, in any order.
 
-    It is two independent sums of 64-bit hashes, so it is built from partial aggregates and no group
-    is ever gathered. Spark's hashes skip nulls, so the pattern of nulls is hashed too.
+    It is the exclusive-or of one 64-bit hash of the rows and the sum of another. So it is built
+    from partial aggregates, and no group is ever gathered. Spark's hashes skip nulls, so the
+    pattern of nulls is hashed too.
     """
     content = [*columns, *(F.isnull(name) for name in columns)]
-    halves = (F.sum(F.xxhash64(F.lit(half), *content).cast("decimal(20,0)")) for half in "ab")
-    return F.concat_ws(":", *halves)
+    first, second = (F.xxhash64(F.lit(seed), *content) for seed in (1, 2))
+    pieces = (F.shiftright(second, PIECE_BITS * n).bitwiseAND(2**PIECE_BITS - 1) for n in range(3))
+    return F.array(F.bit_xor(first), *map(F.sum, pieces))

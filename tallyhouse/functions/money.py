@@ -6,11 +6,14 @@ added up. Rounding takes halves away from zero, and dividing by zero gives null.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 AMOUNT = DecimalType(38, 2)
+PER_UNIT = DecimalType(24, 8)
 
 
 def amount(value: Column | str) -> Column:
@@ -27,7 +30,7 @@ def ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """`numerator / denominator` rounded once, to `places` (at most 5) decimal places.
 
     Spark rounds a wide decimal quotient to six places, and rounding that again can tip 0.004999...
-    over a half. So the quotient is cut off, exactly, one place further than needed, and then rounded.
+    over a half. So the quotient is first cut off, exactly, one place further than needed.
     """
     shift = 10 ** (places + 1)
     shifted = numerator * F.lit(shift).cast(DecimalType(places + 2, 0))
@@ -45,6 +48,17 @@ def quotient(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def revenue_per_unit(revenue: Column, quantity: Column) -> Column:
+    """A line's `revenue / quantity`, rounded to 8 places.
+
+    Decimal division is several times slower than the rest of a scan. So an amount that fits in 64
+    bits as billionths is divided as a whole number, which cuts it off exactly after 9 places.
+    """
+    billionths = (revenue * 10**9).try_cast("bigint")
+    cut_off = F.call_function("div", billionths, F.nullif(quantity, F.lit(0))) * Decimal("1e-9")
+    return F.coalesce(cut_off.cast(PER_UNIT), F.try_divide(revenue, quantity).cast(PER_UNIT))
+
+
 def line_revenue(unit_price: Column, quantity: Column, discount: Column) -> Column:
     """What a line costs net of its discount, in whole cents."""
     return F.round(unit_price * quantity * (1 - discount), 2).cast(AMOUNT)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.customers import buyer_profiles
+from tallyhouse.analytics.customers import buyer_profiles
 from tallyhouse.runtime import cached
 from tallyhouse.schema import SalesTables
 

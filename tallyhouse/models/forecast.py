@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.money import amount, quotient
-from tallyhouse.operators import rollups
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
 

@@ -13,9 +13,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
 from tallyhouse.functions.money import amount, quotient, total
-from tallyhouse.operators import rollups
-from tallyhouse.operators.customers import of_stored_customers
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.runtime import cached, materialize
 from tallyhouse.schema import SalesTables
@@ -91,12 +90,12 @@ def customer_snapshots(tables: SalesTables, days_back: Sequence[int], horizon: i
     what was known on the day. A customer appears from their first order on.
     """
     daily = (
-        rollups.dated_orders(tables)
+        rollups.dated_orders(tables.orders)
         .join(rollups.lines_per_order(tables.items), "order_id", "left")
         .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("placed"), F.sum("revenue").alias("spent"))
     )
-    daily = materialize(of_stored_customers(daily, tables))
+    daily = materialize(rollups.of_stored_customers(daily, tables))
     age = F.datediff("latest", "order_date") - F.col("days_back")
     known = age >= 0
 

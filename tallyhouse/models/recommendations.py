@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import rollups
-from tallyhouse.operators.customers import of_stored_customers
+from tallyhouse.analytics import rollups
 from tallyhouse.operators.sequences import with_row_numbers
 from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import SalesTables
@@ -27,7 +26,7 @@ PAGE_SIZE = 4
 
 def training_purchases(tables: SalesTables, held_out: int = 90) -> DataFrame:
     """Customer, order and product of every fully linked line, but for the last `held_out` days."""
-    orders = of_stored_customers(rollups.dated_orders(tables), tables)
+    orders = rollups.of_stored_customers(rollups.dated_orders(tables.orders), tables)
     lines = materialize(
         tables.items.join(tables.products, "product_id", "left_semi")
         .join(orders, "order_id")

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.shipping import shipped_orders
 from tallyhouse.operators.linear import solve_symmetric
-from tallyhouse.operators.shipping import shipped_orders
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
 

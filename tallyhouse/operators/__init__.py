@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Distributed building blocks that stay exact and parallel when one key holds most rows."""

@@ -1,50 +1,76 @@
 """Orders as sets of products, and how often two products share one.
 
-Pairs are listed only within ordinary baskets, whose size is bounded. Bulk orders are counted exactly
-without listing their pairs of products: products found in the very same bulk orders form a class,
-and it is enough to know how many bulk orders two classes share.
+Pairs of products are listed only within ordinary baskets, whose size is bounded. Bulk orders are
+counted exactly without listing theirs: products found in the very same bulk orders form a *class*,
+and it is enough to know how many orders two classes share.
+
+Bulk orders are sorted into *tiers* by size, and a tier's classes take no account of smaller orders.
+The larger the orders, the fewer they are and the coarser their classes. An order that holds the
+whole catalogue is alone in its tier, with all its products in one class.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fingerprints import multiset_fingerprint
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, together, union_all
 
-ORDINARY_BASKET_LINES = 256
+# An order with more lines than the first limit is a bulk order. Each limit starts a tier.
+TIER_LIMITS = (512, 8192)
 TILES = 64
 
 
+@dataclass(frozen=True)
+class _Tier:
+    """Each product's `class`, and the `orders` and `larger_orders` that two classes share."""
+
+    classes: DataFrame
+    class_pairs: DataFrame
+
+    def members(self, side: str) -> DataFrame:
+        return self.classes.toDF(f"product_{side}", f"class_{side}")
+
+
 class Baskets:
     """The distinct products of each order id. Ids need not match other tables.
 
-    `ordinary` has a sorted array of `products` for each order of at most `max_lines` lines. `bulk` has
-    one row per `order_id` and `product_id` for the other orders.
+    `ordinary` has a sorted array of `products` for each ordinary order. `bulk` has one row for each
+    `order_id` and `product_id` of the other orders, with the order's `tier`.
     """
 
-    def __init__(self, items: DataFrame, max_lines: int = ORDINARY_BASKET_LINES):
+    def __init__(self, items: DataFrame, tier_limits: Sequence[int] = TIER_LIMITS):
         lines = items.select("order_id", "product_id").dropna()
-        sizes = lines.groupBy("order_id").count()
-        bulk_orders = materialize(sizes.where(F.col("count") > max_lines).select("order_id"))
-        self.bulk_count = bulk_orders.count()
-        self.bulk = lines.limit(0)
-        if self.bulk_count:
-            self.bulk = materialize(lines.join(bulk_orders, "order_id", "left_semi").distinct())
-            lines = lines.join(bulk_orders, "order_id", "left_anti")
+        tier = sum((F.count("*") > limit).cast("int") for limit in tier_limits)
+        tiered = lines.groupBy("order_id").agg(tier.alias("tier"))
+        bulk_orders = materialize(tiered.where(F.col("tier") > 0))
+        self._tier_sizes = dict(bulk_orders.groupBy("tier").count().collect())
+        if not self.has_bulk:
+            bulk_orders = bulk_orders.limit(0)
+        small = lines.join(bulk_orders, "order_id", "left_anti")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        self.ordinary = materialize(lines.groupBy("order_id").agg(products))
+        self.ordinary, self.bulk = together(
+            items.sparkSession,
+            lambda: materialize(small.groupBy("order_id").agg(products)),
+            lambda: materialize(lines.join(bulk_orders, "order_id").distinct()),
+        )
+
+    @property
+    def has_bulk(self) -> bool:
+        return bool(self._tier_sizes)
 
     def count(self) -> int:
-        return self.ordinary.count() + self.bulk_count
+        return self.ordinary.count() + sum(self._tier_sizes.values())
 
     def members(self) -> DataFrame:
         """One row per `order_id` and `product_id`, for baskets of every size."""
         listed = self.ordinary.select("order_id", F.explode("products").alias("product_id"))
-        return listed.unionByName(self.bulk)
+        return listed.unionByName(self.bulk.drop("tier"))
 
     def product_counts(self) -> DataFrame:
         """The number of `baskets` that hold each product."""
@@ -53,87 +79,122 @@ class Baskets:
     def ordinary_pairs(self) -> DataFrame:
         """Each `product_a` < `product_b` that share an ordinary basket.
 
-        `ordinary_orders` and `bulk_orders` count the baskets of either kind that hold both.
+        `orders` counts the ordinary baskets that hold both, and `larger_orders` the bulk ones.
         """
         later = F.slice("products", F.col("index") + 2, F.size("products"))
         pairs = (
             self.ordinary.select("products", F.posexplode("products").alias("index", "product_a"))
             .select("product_a", F.explode(later).alias("product_b"))
             .groupBy("product_a", "product_b")
-            .agg(F.count("*").alias("ordinary_orders"))
-        )
-        if not self.bulk_count:
-            return pairs.withColumn("bulk_orders", F.lit(0))
-        return (
-            pairs.join(self._classes_as("a"), "product_a", "left")
-            .join(self._classes_as("b"), "product_b", "left")
-            .join(self._class_pairs, ["class_a", "class_b"], "left")
-            .select(*pairs.columns, F.coalesce("bulk_orders", F.lit(0)).alias("bulk_orders"))
+            .agg(F.count("*").alias("orders"))
         )
+        return _with_larger_orders(pairs, self._tiers)
 
     def frequent_pairs(self, min_orders: int) -> DataFrame:
         """Each `product_a` < `product_b` with at least `min_orders` `orders_together`."""
-        together = (F.col("ordinary_orders") + F.col("bulk_orders")).alias("orders_together")
-        pairs = self.ordinary_pairs().select("product_a", "product_b", together)
-        pairs = pairs.where(F.col("orders_together") >= min_orders)
-        if not self.bulk_count:
-            return pairs
-        # These pairs qualify on bulk orders alone, so every one listed is part of the result.
-        frequent_classes = self._class_pairs.where(F.col("bulk_orders") >= min_orders)
-        first_halves = frequent_classes.join(self._classes_as("a"), "class_a")
-        in_bulk = _tiled_join(first_halves, self._classes_as("b"), "class_b", "product_b")
+
+        def frequent(pairs: DataFrame, *sides: str) -> DataFrame:
+            shared = F.col("orders") + F.col("larger_orders")
+            return pairs.where(shared >= min_orders).select(*sides, shared.alias("orders_together"))
+
+        found = [frequent(self.ordinary_pairs(), "product_a", "product_b")]
+        for tier in self._tiers:
+            # These classes qualify as a whole, so every pair of their members is in the result.
+            qualified = frequent(tier.class_pairs, "class_a", "class_b")
+            halves = qualified.join(tier.members("a"), "class_a")
+            found.append(_tiled_join(halves, tier.members("b"), "class_b", "product_b"))
+        # A pair is found once per tier that it occurs in, and the lowest has counted the others too.
         return (
-            pairs.union(in_bulk.select("product_a", "product_b", "bulk_orders"))
+            union_all(found)
             .where(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b")
             .agg(F.max("orders_together").alias("orders_together"))
         )
 
-    def bulk_companions(self) -> DataFrame:
-        """For each product in bulk orders, its distinct `neighbours` there, and their `weight`.
+    def companions(self, ordinary_pairs: DataFrame) -> DataFrame:
+        """For each product that shares a basket, its distinct `neighbours` and their `weight`.
 
-        The weight counts a neighbour once for each bulk order that the two share.
+        The weight counts a neighbour once per shared basket. As a neighbour it counts only in the
+        highest tier where the two meet.
         """
-        sizes = self._classes_as("b").groupBy("class_b").agg(F.count("*").alias("size"))
-        others = F.col("size") - (F.col("class_a") == F.col("class_b")).cast("int")
-        return (
-            self._class_pairs.join(sizes, "class_b")
-            .groupBy("class_a")
-            .agg(
-                F.sum(others).alias("neighbours"),
-                F.sum(others * F.col("bulk_orders")).alias("weight"),
+        first_met = (F.col("larger_orders") == 0).cast("bigint")
+        figures = [
+            ordinary_pairs.select(
+                F.explode(F.array("product_a", "product_b")).alias("product_id"),
+                first_met.alias("neighbours"),
+                F.col("orders").alias("weight"),
             )
-            .transform(materialize)
-            .join(self._classes_as("a"), "class_a")
-            .select(F.col("product_a").alias("product_id"), "neighbours", "weight")
+        ]
+        sums = (
+            F.sum(F.col("others") * first_met).alias("neighbours"),
+            F.sum(F.col("others") * F.col("orders")).alias("weight"),
+        )
+        for tier in self._tiers:
+            per_class = materialize(tier.class_pairs.groupBy("class_a").agg(*sums))
+            figures.append(tier.classes.join(per_class, F.col("class") == F.col("class_a")))
+        return (
+            union_all(figures)
+            .groupBy("product_id")
+            .agg(F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("weight"))
+            .where(F.col("neighbours") > 0)
         )
 
     @cached_property
-    def _classes(self) -> DataFrame:
-        fingerprint = multiset_fingerprint("order_id").alias("class")
-        return materialize(self.bulk.groupBy("product_id").agg(fingerprint))
+    def _tiers(self) -> list[_Tier]:
+        tiers: list[_Tier] = []
+        for number in sorted(self._tier_sizes, reverse=True):
+            classes = materialize(
+                self.bulk.where(F.col("tier") >= number)
+                .groupBy("product_id")
+                .agg(multiset_fingerprint("order_id").alias("class"))
+            )
+            class_pairs = _class_pairs(self.bulk.where(F.col("tier") == number), classes)
+            tiers.append(_Tier(classes, materialize(_with_larger_orders(class_pairs, tiers))))
+        return tiers
 
-    def _classes_as(self, side: str) -> DataFrame:
-        return self._classes.toDF(f"product_{side}", f"class_{side}")
 
-    @cached_property
-    def _class_pairs(self) -> DataFrame:
-        """The `bulk_orders` shared by `class_a` and `class_b`, which may be the same class."""
-        present = self.bulk.join(self._classes, "product_id").select("order_id", "class").distinct()
-        sides = (present.withColumnRenamed("class", name) for name in ("class_a", "class_b"))
-        return materialize(
-            _tiled_join(*sides, "order_id", "class_b")
-            .groupBy("class_a", "class_b")
-            .agg(F.count("*").alias("bulk_orders"))
+def _class_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The `orders` that `class_a` and `class_b` share, in both directions and also with itself.
+
+    `product_a` and `product_b` stand in for their classes. `others` is the number of products in
+    `class_b` that a product of `class_a` meets.
+    """
+    present = materialize(
+        members.join(classes, "product_id")
+        .groupBy("order_id", "class")
+        .agg(F.min("product_id"), F.count("*"))
+    )
+    sides = (present.toDF("order_id", f"class_{s}", f"product_{s}", f"size_{s}") for s in "ab")
+    others = F.col("size_b") - (F.col("class_a") == F.col("class_b")).cast("int")
+    return (
+        _tiled_join(*sides, "order_id", "product_b")
+        .groupBy("class_a", "class_b", "product_a", "product_b", others.alias("others"))
+        .agg(F.count("*").alias("orders"))
+    )
+
+
+def _with_larger_orders(pairs: DataFrame, tiers: Sequence[_Tier]) -> DataFrame:
+    """Add `larger_orders`: how many orders of the given tiers hold `product_a` and `product_b`."""
+    counted = pairs.withColumn("larger_orders", F.lit(0))
+    for tier in tiers:
+        shared = tier.class_pairs.select("class_a", "class_b", "orders").toDF("_a", "_b", "_orders")
+        counted = (
+            counted.join(tier.classes.toDF("product_a", "_a"), "product_a", "left")
+            .join(tier.classes.toDF("product_b", "_b"), "product_b", "left")
+            .join(shared, ["_a", "_b"], "left")
+            .withColumn("larger_orders", F.col("larger_orders") + F.coalesce("_orders", F.lit(0)))
+            .drop(*shared.columns)
         )
+    return counted
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
     """A many-to-many join in which the output of one key is shared among several tasks."""
-    tasks = max(TILES, left.sparkSession.sparkContext.defaultParallelism)
+    spark = left.sparkSession
     tile = F.pmod(F.hash(spread_by), F.lit(TILES))
     copies = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(TILES - 1))))
     # A fixed number of partitions keeps Spark from merging the tiles because their input is small.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     left, right = (
         side.repartition(tasks, key, "_tile") for side in (copies, right.withColumn("_tile", tile))
     )

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StructType
 
-from tallyhouse.schema import WHOLE, Table, struct_of
+from tallyhouse.schema import INSTANT, WHOLE, Table, struct_of
 
-VERSION = struct_of(changed_at=TimestampType(), change_id=WHOLE, deleted=BooleanType())
+CHANGE_TYPES = ("insert", "update", "delete")
+VERSION = struct_of(changed_at=INSTANT, change_id=WHOLE, deleted=BooleanType())
 
 
 def is_insert() -> Column:
@@ -46,7 +47,7 @@ def initial_versions(rows: DataFrame, table: Table) -> DataFrame:
     """Stored rows as the versions that precede all changes."""
     return rows.select(
         *table.columns,
-        F.lit(None).cast(TimestampType()).alias("changed_at"),
+        F.lit(None).cast(INSTANT).alias("changed_at"),
         F.lit(None).cast(WHOLE).alias("change_id"),
         F.lit(False).alias("deleted"),
     )

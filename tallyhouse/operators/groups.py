@@ -1,4 +1,8 @@
-"""Giving each row a figure of its whole group, however large the group is."""
+"""Giving each row a figure of its whole group, however large the group is.
+
+A window would send a whole group to one task. So would a plain join with the group's aggregate,
+because Spark splits a hot join key only where both sides come straight from a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime import materialize
+
 SALTS = 1024
 
 # An aggregate that can also combine its own partial results (min, max or sum), and its input.
@@ -14,17 +20,12 @@ GroupValue = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def with_group_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    values: Mapping[str, GroupValue],
-    having: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], spread_by: str, values: Mapping[str, GroupValue]
 ) -> DataFrame:
-    """Add aggregates of each row's group. They are null for null keys and groups failing `having`.
+    """Add aggregates of each row's group, whose keys must not be null.
 
-    A window would send a whole group to one task, and so would a join with the group's aggregate,
-    which Spark cannot split. Groups are therefore salted by the `spread_by` column. Only the salts
-    that occur are joined back, so small groups are not replicated.
+    Groups are salted by the `spread_by` column. Only the salts that occur are joined back, so small
+    groups are not replicated.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     group = Window.partitionBy(*keys)
@@ -33,18 +34,13 @@ def with_group_values(
         .agg(*(combine(value).alias(name) for name, (combine, value) in values.items()))
         .withColumns({name: combine(name).over(group) for name, (combine, _) in values.items()})
     )
-    if having is not None:
-        figures = figures.where(having)
-    return salted.join(figures, [*keys, "_salt"], "left").select(*rows.columns, *values)
-
-
-def later_copies(rows: DataFrame, keys: Sequence[str], row_id: str, first: str) -> DataFrame:
-    """The rows that share their `keys` with one of a lower `row_id`, with the lowest id as `first`."""
-    marked = with_group_values(
-        rows,
-        keys,
-        spread_by=row_id,
-        values={first: (F.min, row_id), "_last": (F.max, row_id)},
-        having=F.col(first) < F.col("_last"),
-    )
-    return marked.where(F.col(row_id) > F.col(first)).drop("_last")
+    return salted.join(figures, [*keys, "_salt"]).select(*rows.columns, *values)
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str], row_id: str, first: str) -> DataFrame:
+    """The `keys` that several rows share, each with the lowest `row_id` of those rows as `first`.
+
+    The result is stored, so a join with it is broadcast if it is small and can be split if not.
+    """
+    groups = rows.groupBy(*keys).agg(F.min(row_id).alias(first), F.count("*").alias("_rows"))
+    return materialize(groups.where(F.col("_rows") > 1).drop("_rows"))

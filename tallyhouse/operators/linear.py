@@ -1,7 +1,7 @@
 """Large symmetric linear systems, solved on DataFrames by conjugate gradients.
 
-This is the variant of Chronopoulos and Gear (1989), preconditioned by the diagonal. A step costs one
-matrix product and one aggregate of three numbers; no vector ever leaves the cluster.
+This is the variant of Chronopoulos and Gear (1989), preconditioned by the diagonal. A step costs
+one matrix product and one aggregate of three numbers; no vector ever leaves the cluster.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ def solve_symmetric(
     """Solve a positive semi-definite system until no equation is off by more than `tolerance`.
 
     `equations` has one row per unknown: `id`, `diagonal` and `target`. `off_diagonal` multiplies a
-    vector (`id`, `value`) by the rest of the matrix, and may return several terms per id. The result
-    has `id`, `diagonal` and `solution`.
+    vector (`id`, `value`) by the rest of the matrix, and may return several terms per id. The
+    result has `id`, `diagonal` and `solution`.
     """
     residual = F.col("residual")
     scaled = residual / F.col("diagonal")

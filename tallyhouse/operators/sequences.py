@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from tallyhouse.runtime import materialize
 
 SLICE = "_slice"
+SLICE_BITS = 15
 SLICES_PER_E_FOLD = 128
 
 
-def sliced_by_range(rows: DataFrame, *columns: str) -> DataFrame:
-    """Cut rows into slices of about equal size, along their keys and then their order columns.
+def sliced_in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sort rows by their keys and order columns, and cut them into slices of 2^`SLICE_BITS` rows.
 
-    Only keys on the border of two slices are cut at all. Spark samples the borders, so the result
-    is materialized: everything downstream must see the same slices.
+    Spark samples the borders of a sort, so the result is stored: all readers must see the same cut.
     """
-    return materialize(rows.repartitionByRange(*columns).withColumn(SLICE, F.spark_partition_id()))
+    number = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+    return materialize(rows.orderBy(*columns).withColumn(SLICE, number))
 
 
 def sliced_by_magnitude(rows: DataFrame, value: str) -> DataFrame:
@@ -53,7 +54,6 @@ def with_running_values(
     Each of `sums` is added up through the current row. Each of `previous` gives its last non-null
     value before the current row. `order` must not tie within a key.
     """
-    sums, previous = sums or {}, previous or {}
     direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*map(direction, order))
     through_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -62,17 +62,18 @@ def with_running_values(
     before_slice = slices.rowsBetween(Window.unboundedPreceding, -1)
 
     local, summary, carried, combined = {}, [], [], {}
-    for name, value in sums.items():
+    for name, value in (sums or {}).items():
         local[name] = F.sum(value).over(through_row)
         summary.append(F.sum(value).alias(name))
         carried.append(F.sum(name).over(before_slice).alias(f"_carried_{name}"))
         combined[name] = F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0))
-    for name, value in previous.items():
+    for name, value in (previous or {}).items():
         local[name] = F.last(value, ignorenulls=True).over(before_row)
         summary.append(last_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name))
         carried.append(F.last(name, ignorenulls=True).over(before_slice).alias(f"_carried_{name}"))
         combined[name] = F.coalesce(name, f"_carried_{name}")
 
+    # Most keys lie within one slice and have nothing to carry.
     carries = (
         sliced.groupBy(*keys, SLICE)
         .agg(*summary)
@@ -88,19 +89,22 @@ def with_running_values(
 
 def with_row_numbers(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number all rows from 1 along `order`, with one distributed sort."""
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-        )
-    )
+    places = {"_chunk": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    return numbered_through(materialize(rows.orderBy(*order).withColumns(places)), "_chunk", name)
+
+
+def numbered_through(rows: DataFrame, chunk: str, number: str) -> DataFrame:
+    """Turn a `number` that is consecutive within each `chunk` into one that runs from 1 over all.
+
+    A chunk is a file or a partition, so there are no more of them than a stage has tasks.
+    """
     offsets = (
-        placed.groupBy(SLICE)
-        .agg(F.count("*").alias("size"), F.max(name).alias("last"))
-        .select(SLICE, (F.sum("size").over(Window.orderBy(SLICE)) - F.col("last")).alias("_offset"))
+        rows.groupBy(chunk)
+        .agg(F.count("*").alias("size"), F.max(number).alias("last"))
+        .select(chunk, (F.sum("size").over(Window.orderBy(chunk)) - F.col("last")).alias("_offset"))
     )
-    # There is one offset per partition of the sort.
     return (
-        placed.join(F.broadcast(offsets), SLICE)
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop(SLICE, "_offset")
+        rows.join(F.broadcast(offsets), chunk)
+        .withColumn(number, F.col(number) + F.col("_offset"))
+        .drop(chunk, "_offset")
     )

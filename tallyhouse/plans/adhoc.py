@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.quality import row_counts
-from tallyhouse.operators.views import register_views
+from tallyhouse.analytics.quality import row_counts
+from tallyhouse.analytics.views import register_views, run_report_views
 from tallyhouse.sources.tables import load_tables
 
 # An example that mixes a table, a rollup and a report: how each month's revenue splits by status.
@@ -26,7 +26,8 @@ ORDER BY month, status
 
 def sql_report_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the twelve reports from SQL text, leave them as views, and return their row counts."""
-    return row_counts(register_views(load_tables(spark, data_dir)), "report")
+    register_views(load_tables(spark, data_dir))
+    return row_counts(run_report_views(spark), "report")
 
 
 def user_sql_over_views(

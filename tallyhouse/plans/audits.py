@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import audits, quality
+from tallyhouse.analytics import audits, quality
 from tallyhouse.runtime import output_folder, together, union_all
 from tallyhouse.sources.formats import write_datasets
 from tallyhouse.sources.tables import load_tables, write_tables

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import affinity
+from tallyhouse.analytics import affinity
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.sources.tables import load_tables
 

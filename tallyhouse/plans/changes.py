@@ -11,34 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import files
-from tallyhouse.functions.dates import MICROS_PER_DAY, parse_date, utc_day
-from tallyhouse.functions.money import AMOUNT, amount
-from tallyhouse.operators import history
-from tallyhouse.operators.reports import monthly_revenue
-from tallyhouse.runtime import materialize, output_folder, scratch_scope, together, union_all
-from tallyhouse.schema import CUSTOMERS, ITEMS, ORDERS, TEXT, WHOLE, SalesTables, struct_of
+from tallyhouse.analytics import history
+from tallyhouse.files import Note
+from tallyhouse.functions.dates import MICROS_PER_DAY, utc_day_number
+from tallyhouse.plans.restatement import RestatedReport
+from tallyhouse.runtime import output_folder, scratch_scope, together
+from tallyhouse.schema import CUSTOMERS, ITEMS, ORDERS
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.formats import write_dataset
 from tallyhouse.sources.replicas import Replica
-from tallyhouse.sources.stores import UNDATED, KeyedTable, month_partition
 from tallyhouse.sources.tables import load_tables
 
-# `opening_revenue` is the month's revenue before any change, and null if it had no lines then.
-RESTATED_MONTH = struct_of(
-    month=TEXT,
-    total_revenue=AMOUNT,
-    total_orders=WHOLE,
-    avg_order_value=AMOUNT,
-    opening_revenue=AMOUNT,
-)
-
 
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every customer's region and segment as versions with validity periods."""
     customers = load_tables(spark, data_dir).customers
-    versions = history.customer_history(customers, read_feed(spark, data_dir, CUSTOMERS))
-    return write_dataset(versions, output_folder(spark, out_dir), "customer_history")
+    with scratch_scope(spark):
+        versions = history.customer_history(customers, read_feed(spark, data_dir, CUSTOMERS))
+        return write_dataset(versions, output_folder(spark, out_dir), "customer_history")
 
 
 def regional_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,108 +42,45 @@ def merge_order_changes(
 ) -> DataFrame:
     """Merge the order feed into a stored order table, and return that table.
 
-    The days of arrival are merged in order, in up to `batches` batches. Each merged day is noted with
-    its number of deliveries, so a later run takes up only the days that are new or have grown.
+    The days of arrival are merged in order, in up to `batches` batches. Each merged day is noted
+    with its number of deliveries, so a later run takes up only the days that are new or have grown.
     """
-    folder = output_folder(spark, out_dir)
+    folder = f"{output_folder(spark, out_dir)}/merged_orders"
     feed = read_feed(spark, data_dir, ORDERS)
-    arrival_day = F.unix_date(utc_day(F.col("received_at")))
-    orders, arrivals = together(
+    orders, deliveries = together(
         spark,
-        lambda: Replica(spark, data_dir, folder, ORDERS),
-        lambda: sorted(feed.groupBy(arrival_day).count().collect()),
+        lambda: Replica(load_tables(spark, data_dir).orders, ORDERS, folder),
+        lambda: dict(feed.groupBy(_arrival_day()).count().collect()),
     )
-    note = f"{folder}/_state/merged_days"
-    merged = set(files.read_note(spark, note).split())
-    marks = {day: f"{day}:{deliveries}" for day, deliveries in arrivals}
-    pending = [day for day, mark in marks.items() if mark not in merged]
-    size = math.ceil(len(pending) / batches) or 1
-    for start in range(0, len(pending), size):
-        days = pending[start : start + size]
+    progress = Note(spark, f"{folder}/progress")
+    merged = dict(progress.get("deliveries", ()))
+    pending = sorted(day for day, count in deliveries.items() if merged.get(day) != count)
+    size = math.ceil(len(pending) / batches)
+    while pending:
+        days, pending = pending[:size], pending[size:]
         with scratch_scope(spark):
-            orders.merge(feed.where(_received_within(days[0], days[-1]) & arrival_day.isin(days)))
-        merged.update(marks[day] for day in days)
-        files.write_note(spark, note, " ".join(sorted(merged)))
+            orders.merge(_received_on(feed, days))
+        merged.update((day, deliveries[day]) for day in days)
+        progress.save(deliveries=list(merged.items()))
     return orders.rows()
 
 
 def incremental_monthly_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the order and line feeds, restate the months they touch, and show each month's change.
-
-    The touched months are noted before the tables change, and the note is cleared once the months are
-    rewritten. A run that stops in between is completed by the next.
-    """
-    folder = output_folder(spark, out_dir)
-    report = KeyedTable(
-        spark, folder, "monthly_revenue", RESTATED_MONTH, ["month"], F.coalesce("month", F.lit(UNDATED))
-    )
-    opening = monthly_revenue(load_tables(spark, data_dir))
-    orders, items, _ = together(
-        spark,
-        lambda: Replica(spark, data_dir, folder, ORDERS),
-        lambda: Replica(spark, data_dir, folder, ITEMS),
-        lambda: report.initialize(opening.withColumn("opening_revenue", F.col("total_revenue"))),
-    )
-    note = f"{folder}/_state/stale_months"
-
-    def restate_stale_months() -> None:
-        if months := files.read_note(spark, note).split():
-            report.upsert(_restated(report, orders.rows(), items.rows(), months))
-            files.write_note(spark, note, "")
-
+    """Merge the order and line feeds, restate the months they touch, and show what changed."""
+    folder = f"{output_folder(spark, out_dir)}/restated_revenue"
+    report = RestatedReport(load_tables(spark, data_dir), folder)
     with scratch_scope(spark):
-        restate_stale_months()
-        new_orders, new_items = together(
-            spark,
-            lambda: materialize(orders.pending(read_feed(spark, data_dir, ORDERS))),
-            lambda: materialize(items.pending(read_feed(spark, data_dir, ITEMS))),
-        )
-        # A change matters to the order that a row belonged to, and to the one it belongs to now.
-        changed = union_all([new_orders, new_items, items.lookup(new_items)])
-        order_ids = materialize(changed.select("order_id").dropna().distinct())
-        months = union_all([new_orders, orders.lookup(order_ids)]).select(_order_month()).distinct()
-        files.write_note(spark, note, " ".join(month for (month,) in months.collect()))
-        together(spark, lambda: orders.store(new_orders), lambda: items.store(new_items))
-        restate_stale_months()
-
-    return (
-        report.read()
-        .where((F.col("total_orders") > 0) | F.isnotnull("opening_revenue"))
-        .withColumn("revenue_change", F.col("total_revenue") - amount("opening_revenue"))
-        .drop("opening_revenue")
-        .orderBy("month")
-    )
-
-
-def _received_within(first_day: int, last_day: int) -> Column:
-    """A range on the stored column, so that files outside it are skipped."""
-    start, end = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in (first_day, last_day + 1))
-    return (F.col("received_at") >= start) & (F.col("received_at") < end)
+        report.apply(read_feed(spark, data_dir, ORDERS), read_feed(spark, data_dir, ITEMS))
+    return report.with_changes()
 
 
-def _order_month() -> Column:
-    return month_partition(parse_date(F.col("order_date")))
+def _arrival_day() -> Column:
+    return utc_day_number(F.col("received_at"))
 
 
-def _restated(
-    report: KeyedTable, orders: DataFrame, items: DataFrame, months: Sequence[str]
-) -> DataFrame:
-    """The report's rows for `months`, recomputed. A month that lost all its lines shows zeros."""
-    wanted = orders.sparkSession.tvf.explode(F.lit(list(months))).select(
-        F.nullif("col", F.lit(UNDATED)).alias("month")
-    )
-    headers = materialize(orders.where(_order_month().isin(*months)))
-    figures = monthly_revenue(SalesTables.of(sales_orders=headers, order_items=items))
-    opening = report.lookup(wanted).select("month", "opening_revenue")
-    return (
-        union_all([wanted, figures, opening])
-        .groupBy("month")
-        .agg(
-            amount(F.max("total_revenue")).alias("total_revenue"),
-            F.coalesce(F.max("total_orders"), F.lit(0)).alias("total_orders"),
-            F.max("avg_order_value").alias("avg_order_value"),
-            F.max("opening_revenue").alias("opening_revenue"),
-        )
-    )
+def _received_on(feed: DataFrame, days: Sequence[int]) -> DataFrame:
+    """The deliveries of some days. The range on the stored column lets the scan skip files."""
+    edges = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in (min(days), max(days) + 1))
+    return feed.where(F.col("received_at").between(*edges) & _arrival_day().isin(days))

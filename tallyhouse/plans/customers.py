@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import customers, identity
+from tallyhouse.analytics import customers, identity
 from tallyhouse.sources.tables import load_tables
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import quality
+from tallyhouse.analytics import quality
 from tallyhouse.runtime import output_folder, union_all
 from tallyhouse.schema import TABLES
 from tallyhouse.sources import synthetic

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import estimates
+from tallyhouse.analytics import estimates
 from tallyhouse.runtime import output_folder
 from tallyhouse.schema import ITEMS, ORDERS
 from tallyhouse.sources.formats import write_dataset
@@ -37,7 +37,7 @@ def sampled_revenue_estimate(
     share: float = 0.1,
     seed: int = 42,
 ) -> DataFrame:
-    """Store a repeatable sample of orders with their lines, and estimate monthly revenue from it."""
+    """Store a repeatable sample of whole orders, and estimate monthly revenue from it."""
     tables = load_tables(spark, data_dir)
     drawn = estimates.sample_orders(tables, share, seed)
     sample = write_tables(drawn, f"{output_folder(spark, out_dir)}/sample", only=(ORDERS, ITEMS))

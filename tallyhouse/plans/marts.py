@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import marts
+from tallyhouse.analytics import marts
 from tallyhouse.runtime import output_folder
 from tallyhouse.schema import SalesTables
 from tallyhouse.sources.formats import replace_partition, write_partitioned
@@ -25,6 +27,8 @@ def order_totals_table(
         return write_partitioned(marts.order_mart(tables), folder, "order_totals", "month")
     if month == UNDATED:
         return replace_partition(marts.order_mart(tables), folder, "order_totals", "month", None)
+    if not re.fullmatch("[0-9]{4}-[0-9]{2}", month):
+        raise ValueError(f"A month is yyyy-MM or {UNDATED!r}, not {month!r}.")
     # A filter on the stored text reaches the file scan; one on the parsed date would not.
     orders = tables.orders.where(F.col("order_date").startswith(month))
     rows = marts.order_mart(SalesTables.of(sales_orders=orders, order_items=tables.items))
@@ -33,5 +37,5 @@ def order_totals_table(
 
 def line_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one row per line with its order, customer, region and product, and return it."""
-    rows = marts.line_mart(load_tables(spark, data_dir))
-    return write_partitioned(rows, output_folder(spark, out_dir), "line_facts", "month").drop("month")
+    rows, folder = marts.line_mart(load_tables(spark, data_dir)), output_folder(spark, out_dir)
+    return write_partitioned(rows, folder, "line_facts", "month").drop("month")

@@ -6,18 +6,18 @@ Inside the output folder, tables go to `tables`, CSV to `reports` and panel data
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import dashboard, quality
+from tallyhouse.analytics.reports import EXPORTED_REPORTS, Report, named_reports
+from tallyhouse.analytics.rollups import SharedRollups
 from tallyhouse.functions.money import AMOUNT, total
-from tallyhouse.operators import dashboard, quality
-from tallyhouse.operators.reports import EXPORTED_REPORTS, report_bundle
-from tallyhouse.operators.rollups import shared_rollups
-from tallyhouse.runtime import materialize, output_folder, together, union_all
+from tallyhouse.runtime import concurrently, output_folder, scratch_scope, together, union_all
 from tallyhouse.schema import SalesTables
-from tallyhouse.sources.formats import write_datasets
+from tallyhouse.sources.formats import write_dataset
 from tallyhouse.sources.tables import load_tables, write_tables
 
 REVENUE_COLUMNS = ("total_revenue", "revenue", "monthly_revenue", "quarterly_revenue")
@@ -42,10 +42,10 @@ def export_report_bundle(
     out_dir: str | None = None,
     names: Sequence[str] = EXPORTED_REPORTS,
 ) -> DataFrame:
-    """Export the named reports as CSV, and return the rows and revenue that each file holds."""
-    tables = load_tables(spark, data_dir)
-    with shared_rollups(tables):
-        exports = _export_reports(tables, output_folder(spark, out_dir), names)
+    """Export the named reports as CSV, and return the rows and revenue that each export holds."""
+    tables, folder = SharedRollups(load_tables(spark, data_dir)), output_folder(spark, out_dir)
+    with scratch_scope(spark):
+        exports = _publish(tables, named_reports(names), f"{folder}/reports", "csv")
 
     def control_figures(name: str, rows: DataFrame) -> DataFrame:
         revenue = next((column for column in REVENUE_COLUMNS if column in rows.columns), None)
@@ -64,32 +64,25 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each table's files are listed once and all panels share one computation of the rollups, so they
     show the same state of the tables.
     """
-    tables = load_tables(spark, data_dir)
+    tables = SharedRollups(load_tables(spark, data_dir))
     folder = f"{output_folder(spark, out_dir)}/dashboard"
-    with shared_rollups(tables):
-        cards, panels = together(
-            spark,
-            lambda: materialize(dashboard.scorecards_with_amounts(tables)),
-            lambda: write_datasets(dashboard.dashboard_panels(tables), folder),
-        )
-    return dashboard.plotted_items(cards, panels)
+    with scratch_scope(spark):
+        panels = _publish(tables, dashboard.PANELS, folder, "parquet")
+        return write_dataset(dashboard.plotted_items(tables, panels), folder, "plotted_items")
 
 
 def run_pipeline(tables: SalesTables, out_dir: str) -> DataFrame:
     """The whole refresh for tables from any source. Returns the rows of each dataset as written."""
-    stored = _store_checked(tables, out_dir)
-
-    def publish_dashboard() -> dict[str, DataFrame]:
-        figures = {"kpi_summary": dashboard.kpi_summary(stored), **dashboard.dashboard_panels(stored)}
-        return write_datasets(figures, f"{out_dir}/dashboard")
-
-    with shared_rollups(stored):
-        reports, figures = together(
-            stored.items.sparkSession,
-            lambda: _export_reports(stored, out_dir, EXPORTED_REPORTS),
-            publish_dashboard,
+    spark = tables.items.sparkSession
+    stored = SharedRollups(_store_checked(tables, out_dir))
+    figures = {"kpi_summary": dashboard.kpi_summary, **dashboard.PANELS}
+    with scratch_scope(spark):
+        exports, panels = together(
+            spark,
+            lambda: _publish(stored, named_reports(), f"{out_dir}/reports", "csv"),
+            lambda: _publish(stored, figures, f"{out_dir}/dashboard", "parquet"),
         )
-    return quality.row_counts({**reports, **figures}, "dataset")
+    return quality.row_counts({**exports, **panels}, "dataset")
 
 
 def _store_checked(tables: SalesTables, out_dir: str) -> SalesTables:
@@ -97,5 +90,12 @@ def _store_checked(tables: SalesTables, out_dir: str) -> SalesTables:
     return write_tables(tables, f"{out_dir}/tables")
 
 
-def _export_reports(tables: SalesTables, out_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    return write_datasets(report_bundle(tables, names), f"{out_dir}/reports", "csv")
+def _publish(
+    tables: SalesTables, reports: Mapping[str, Report], folder: str, format: str
+) -> dict[str, DataFrame]:
+    """Derive and write reports side by side, and return them as stored."""
+
+    def publish(name: str) -> DataFrame:
+        return write_dataset(reports[name](tables), folder, name, format)
+
+    return dict(zip(reports, concurrently(tables.items.sparkSession, publish, reports)))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import dashboard, reports
+from tallyhouse.analytics import dashboard, reports
 from tallyhouse.sources.tables import load_tables
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import pricing, shipping, trends
+from tallyhouse.analytics import pricing, shipping, trends
 from tallyhouse.sources.tables import load_tables
 
 

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, reduce
+from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
 
@@ -17,7 +18,7 @@ from pyspark.util import inheritable_thread_target
 from tallyhouse.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -65,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free whatever is materialized inside a `with` block at its end, as a long-running job must."""
+    """Free whatever is materialized inside a `with` block at its end."""
     scratch = TemporaryFolder(spark, shared_folder(spark))
     token = _scoped_scratch.set(scratch)
     try:
@@ -76,15 +77,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep `frames` cached for the length of a `with` block. List inputs before their consumers."""
-    for frame in frames:
-        frame.persist()
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` cached for the length of a `with` block."""
     try:
-        yield
+        yield rows.persist()
     finally:
-        for frame in reversed(frames):
-            frame.unpersist()
+        rows.unpersist()
+
+
+def once_per_item(compute: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """Like `functools.cache`, except that a second thread waits for the first one's result."""
+    locks: dict[Item, Lock] = {}
+    remembered = cache(compute)
+
+    def result(item: Item) -> Result:
+        with locks.setdefault(item, Lock()):
+            return remembered(item)
+
+    return result
 
 
 def concurrently(

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from tallyhouse.runtime import once_per_item
 
 WHOLE = LongType()
 TEXT = StringType()
 MONEY = DecimalType(18, 2)
 FRACTION = DecimalType(5, 4)
+DAY = DateType()
+INSTANT = TimestampType()
 
 
 def struct_of(**columns: DataType) -> StructType:
@@ -91,10 +103,14 @@ TABLES = (REGIONS, CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 
 
 class SalesTables:
-    """One copy of the five tables. Each is opened on first use, so a job needs only what it reads."""
+    """One copy of the five tables.
+
+    Each is opened once, on first use. So a job needs only the tables that it reads, and all its
+    steps see the same list of files.
+    """
 
     def __init__(self, open_table: Callable[[Table], DataFrame]):
-        self._open = cache(open_table)
+        self._open = once_per_item(open_table)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> SalesTables:

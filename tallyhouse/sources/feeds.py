@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tallyhouse import files
-from tallyhouse.schema import CUSTOMERS, ITEMS, ORDERS, TEXT, WHOLE, Table, struct_of
+from tallyhouse.schema import CUSTOMERS, INSTANT, ITEMS, ORDERS, TEXT, WHOLE, Table, struct_of
 from tallyhouse.sources.formats import dataset_path, read_dataset
 
 FEED_NAMES = {CUSTOMERS: "customer_changes", ORDERS: "order_changes", ITEMS: "item_changes"}
 
 # Rows with the same `change_id` are deliveries of one change, and equal in every column.
-ENVELOPE = struct_of(
-    change_id=WHOLE, change_type=TEXT, changed_at=TimestampType(), received_at=TimestampType()
-)
+ENVELOPE = struct_of(change_id=WHOLE, change_type=TEXT, changed_at=INSTANT, received_at=INSTANT)
+
+# By default a stream ignores a new file that is dated over a week before the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def feed_schema(table: Table) -> StructType:
@@ -36,4 +37,5 @@ def stream_dataset(
         # A file stream must start from a folder or a pattern, so a lone file is given as a pattern.
         parent, _, file_name = path.rpartition("/")
         path = f"{parent}/{{{file_name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(path)

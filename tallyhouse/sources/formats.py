@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,14 @@ _READ_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"},
+    "csv": {
+        **_CSV_DIALECT,
+        # The default for this option is NUL, which the reader would then drop from quoted values.
+        "charToEscapeQuoteEscaping": '"',
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+        "multiLine": "true",
+    },
 }
 
 FORMATS = tuple(_READ_OPTIONS)
@@ -67,25 +74,35 @@ def write_datasets(
     frames: Mapping[str, DataFrame], folder: str, format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Replace several named datasets at the same time, and return them as stored."""
-    if not frames:
-        return {}
+
+    def write(name: str) -> DataFrame:
+        return write_dataset(frames[name], folder, name, format)
+
     spark = next(iter(frames.values())).sparkSession
-    stored = concurrently(spark, lambda name: write_dataset(frames[name], folder, name, format), frames)
-    return dict(zip(frames, stored))
+    return dict(zip(frames, concurrently(spark, write, frames)))
 
 
-def write_partitioned(rows: DataFrame, folder: str, name: str, partition: str) -> DataFrame:
-    """Replace a Parquet dataset partitioned by one column, and return it as stored.
+def overwrite_partitions(
+    rows: DataFrame, path: str, partitions: Sequence[str], keep_others: bool
+) -> None:
+    """Write partitioned Parquet in place of a whole table, or of just the partitions in `rows`.
 
     Rebalancing gives a small partition one file, and spreads a large one over many tasks.
     """
     (
-        rows.hint("rebalance", partition)
+        rows.hint("rebalance", partitions[0])
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition)
-        .parquet(dataset_path(folder, name))
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .partitionBy(*partitions)
+        .parquet(path)
     )
+
+
+def write_partitioned(
+    rows: DataFrame, folder: str, name: str, partition: str, keep_others: bool = False
+) -> DataFrame:
+    """Write a Parquet dataset partitioned by one column, and return all of it as stored."""
+    overwrite_partitions(rows, dataset_path(folder, name), [partition], keep_others)
     return read_dataset(rows.sparkSession, folder, name, rows.schema).select(*rows.columns)
 
 

@@ -1,7 +1,7 @@
 """Raw text lines from another system, parsed against the declared schemas.
 
-Input rows have `record_no`, `file_name` and `body`. Every record gets an `outcome`: `loaded`, or the
-first reason why it cannot be.
+Input rows have `record_no`, `file_name` and `body`. Every record gets an `outcome`: `loaded`, or
+the first reason why it cannot be.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.parsing import last_member, parse_json_object, parse_number
-from tallyhouse.operators.groups import later_copies
-from tallyhouse.runtime import materialize, union_all
+from tallyhouse.operators.groups import repeated_keys
+from tallyhouse.runtime import materialize, scratch_scope, union_all
 from tallyhouse.schema import ITEMS, ORDERS, TEXT, WHOLE, Table, struct_of
 from tallyhouse.sources.formats import read_dataset, write_datasets
 
@@ -47,7 +47,8 @@ def parse_order_records(records: DataFrame) -> DataFrame:
         return F.when(F.isnull(name), default).otherwise(F.col(name)["value"])
 
     ids = {name: parse_number(text(name), WHOLE) for name in ("order_id", "customer_id")}
-    values = {**ids, **{name: parse_date(text(name)) for name in ORDERS.dates}, "status": text("status")}
+    dates = {name: parse_date(text(name)) for name in ORDERS.dates}
+    values = {**ids, **dates, "status": text("status")}
     outcome = (
         F.when(F.col("malformed"), "malformed")
         .when(_any(text(name).isNull() for name in (ORDERS.key, *ORDERS.required)), "missing")
@@ -68,9 +69,10 @@ def parse_item_records(records: DataFrame) -> DataFrame:
             for index, name in enumerate(ITEMS.columns)
         }
     )
-    values = {column.name: parse_number(F.col(column.name), column.dataType) for column in ITEMS.schema}
+    values = {field.name: parse_number(F.col(field.name), field.dataType) for field in ITEMS.schema}
+    blank = F.isnull("body") | (F.trim("body") == "")
     outcome = (
-        F.when(F.isnull("body") | (F.trim("body") == "") | (F.col(ITEMS.key) == ITEMS.key), "skipped")
+        F.when(blank | (F.col(ITEMS.key) == ITEMS.key), "skipped")
         .when(F.size("fields") != len(ITEMS.columns), "field_count")
         .when(_any(F.isnotnull(name) & values[name].isNull() for name in values), "bad_number")
         .when(_any(F.isnull(name) for name in (ITEMS.key, *ITEMS.required)), "missing")
@@ -81,13 +83,13 @@ def parse_item_records(records: DataFrame) -> DataFrame:
 def mark_duplicates(parsed: DataFrame, table: Table) -> DataFrame:
     """Keep the first loadable record of each key, and turn the later ones into `duplicate`."""
     parsed = materialize(parsed)
-    loadable = parsed.where(F.col("outcome") == LOADED).select("record_no", table.key)
-    later = later_copies(loadable, [table.key], "record_no", first="first_record_no")
-    repeats = materialize(later.select("record_no", F.lit("duplicate").alias("verdict")))
+    loadable = F.col("outcome") == LOADED
+    firsts = repeated_keys(parsed.where(loadable), [table.key], "record_no", "first_record_no")
+    repeat = loadable & (F.col("record_no") > F.col("first_record_no"))
     return (
-        parsed.join(repeats, "record_no", "left")
-        .withColumn("outcome", F.coalesce("verdict", "outcome"))
-        .drop("verdict")
+        parsed.join(firsts, table.key, "left")
+        .withColumn("outcome", F.when(repeat, "duplicate").otherwise(F.col("outcome")))
+        .select(*parsed.columns)
     )
 
 
@@ -96,15 +98,15 @@ def load_records(parsed: DataFrame, table: Table, folder: str) -> DataFrame:
 
     Loaded rows keep their `record_no`, so each record can be traced to one of the two outputs.
     """
-    judged = mark_duplicates(parsed, table)
-    is_loaded = F.col("outcome") == LOADED
-    outputs = {
-        f"imported_{table.name}": judged.where(is_loaded).select("record_no", *table.columns),
-        f"rejected_{table.name}": judged.where(~is_loaded).select(
-            *RECORD.fieldNames(), F.col("outcome").alias("reason")
-        ),
-    }
-    return union_all(write_datasets(outputs, folder).values()).select(
+    is_loaded, reason = F.col("outcome") == LOADED, F.col("outcome").alias("reason")
+    with scratch_scope(parsed.sparkSession):
+        judged = mark_duplicates(parsed, table)
+        outputs = {
+            f"imported_{table.name}": judged.where(is_loaded).select("record_no", *table.columns),
+            f"rejected_{table.name}": judged.where(~is_loaded).select(*RECORD.fieldNames(), reason),
+        }
+        stored = write_datasets(outputs, folder)
+    return union_all(stored.values()).select(
         "record_no", F.coalesce("reason", F.lit(LOADED)).alias("outcome"), *table.columns
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
@@ -10,32 +10,23 @@ from tallyhouse.operators import changes
 from tallyhouse.runtime import materialize, together
 from tallyhouse.schema import Table
 from tallyhouse.sources.feeds import FEED_NAMES, feed_schema
-from tallyhouse.sources.formats import dataset_path
-from tallyhouse.sources.stores import KeyedTable, id_partition, month_partition
-from tallyhouse.sources.tables import load_tables
-
-
-def version_table(spark: SparkSession, data_dir: str, out_dir: str, table: Table) -> KeyedTable:
-    """Where the current versions of a table's rows are kept, tombstones included."""
-    partition = id_partition(spark, out_dir, table.key, dataset_path(data_dir, table.name))
-    schema = changes.version_schema(table)
-    return KeyedTable(spark, out_dir, f"{table.name}_versions", schema, [table.key], partition)
+from tallyhouse.sources.stores import KeyedTable, month_partition
 
 
 class Replica:
-    """A copy in `out_dir` of a table in `data_dir`, made on first use, that changes are merged into.
+    """A copy of `source` in `folder`, made on first use, that changes are merged into.
 
     Merging is idempotent and commutative: batches may be repeated and may come in any order.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, table: Table):
-        self._spark = spark
+    def __init__(self, source: DataFrame, table: Table, folder: str):
+        self._spark = source.sparkSession
         self._table = table
-        self._versions = version_table(spark, data_dir, out_dir, table)
-        self._versions.initialize(changes.initial_versions(load_tables(spark, data_dir)[table], table))
+        self._versions = KeyedTable.by_id(folder, table.name, changes.version_schema(table), source)
+        self._versions.initialize(changes.initial_versions(source, table))
         self._quarantine = KeyedTable(
-            spark,
-            out_dir,
+            self._spark,
+            folder,
             f"rejected_{FEED_NAMES[table]}",
             feed_schema(table),
             ["change_id"],
@@ -54,20 +45,26 @@ class Replica:
         """The current rows with the given keys."""
         return changes.live_rows(self._versions.lookup(keys), self._table)
 
-    def pending(self, feed: DataFrame) -> DataFrame:
-        """The versions that merging `feed` would put in place. Nothing is changed yet."""
-        offered = materialize(changes.changed_versions(feed, self._table))
-        return changes.newer_versions(offered, self._versions.lookup(offered), self._table)
-
     def merge(self, feed: DataFrame) -> None:
         """Apply the complete changes in `feed`, and quarantine the others."""
-        incomplete = feed.where(~changes.is_complete(self._table))
+        offered = changes.changed_versions(feed, self._table)
+        incomplete = feed.where(~changes.is_complete(self._table)).distinct()
+
+        def latest(versions: DataFrame) -> DataFrame:
+            return changes.latest_versions(versions, self._table)
+
         together(
             self._spark,
-            lambda: self.store(changes.changed_versions(feed, self._table)),
-            lambda: self._quarantine.upsert(incomplete.distinct()),
+            lambda: self._versions.upsert(offered, latest),
+            lambda: self._quarantine.upsert(incomplete),
         )
 
-    def store(self, versions: DataFrame) -> None:
-        """Put those of `versions` in place that are newer than the stored ones."""
-        self._versions.upsert(versions, lambda rows: changes.latest_versions(rows, self._table))
+    def pending(self, feed: DataFrame) -> DataFrame:
+        """The versions that `feed` would put in place, for a caller who must see them first."""
+        offered = materialize(changes.changed_versions(feed, self._table))
+        stored = self._versions.lookup(offered)
+        return materialize(changes.newer_versions(offered, stored, self._table))
+
+    def store(self, pending: DataFrame) -> None:
+        """Put in place what `pending` returned."""
+        self._versions.upsert(pending)

@@ -1,14 +1,13 @@
 """Partitioned Parquet tables that are kept up to date batch by batch.
 
-Both kinds are ordinary Parquet that any tool can read. A batch reads and writes only the partitions
-that it touches, through Spark's dynamic partition overwrite, and may be repeated after a crash at
-any point. A table must have one writer at a time.
+A batch reads and writes only the partitions that it touches, through Spark's dynamic partition
+overwrite, and may be repeated after a crash at any point. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from uuid import uuid4
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +17,15 @@ from tallyhouse import files
 from tallyhouse.functions.dates import month_label
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import TEXT, WHOLE
-from tallyhouse.sources.formats import dataset_path
+from tallyhouse.sources.formats import dataset_path, overwrite_partitions
 
-PART = "part"
 UNDATED = "undated"
 
-ID_BLOCK_BITS = 16
-BYTES_PER_BUCKET = 256 * 2**20
-MIN_BUCKETS = 8
-MAX_BUCKETS = 32_768
+# A table keyed by id starts with about this many blocks of ids, within the limits of their width.
+ID_BLOCKS = 16
+MIN_BLOCK_WIDTH = 2**14
+MAX_BLOCK_WIDTH = 2**24
+MAX_BUCKETS = 2**15
 
 
 def month_partition(day: Column) -> Column:
@@ -34,87 +33,67 @@ def month_partition(day: Column) -> Column:
     return F.coalesce(month_label(day), F.lit(UNDATED))
 
 
-def id_partition(spark: SparkSession, folder: str, key: str, sized_like: str) -> Column:
-    """Partition by blocks of consecutive ids, hashed into a fixed number of buckets.
-
-    Changes cluster on recent ids, so they touch few buckets, while ids of any size or spacing still
-    spread out. The number of buckets suits the dataset at `sized_like`. It is noted in `folder` on
-    first use, and never changes afterwards.
-    """
-    note = f"{folder}/_state/{key}.buckets"
-    buckets = int(files.read_note(spark, note) or 0)
-    if not buckets:
-        wanted = files.size_in_bytes(spark, sized_like) // BYTES_PER_BUCKET
-        buckets = min(max(wanted, MIN_BUCKETS), MAX_BUCKETS)
-        files.write_note(spark, note, str(buckets))
-    return F.pmod(F.xxhash64(F.shiftright(key, ID_BLOCK_BITS)), F.lit(buckets))
+def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
+    """The names of the partitions that `rows` fall in: days, months or buckets, never keys."""
+    names = rows.select(partition.alias("name")).select(F.col("name").cast(TEXT)).distinct()
+    return {name for (name,) in names.collect()}
 
 
-class _PartitionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partitions: list[str]):
-        self._spark = spark
-        self._path = path
-        self._stored_schema = schema
-        self._partitions = partitions
-
-    def _read_all(self) -> DataFrame:
-        return self._read([self._path] if files.exists(self._spark, self._path) else [])
-
-    def _stored_partitions(self, rows: DataFrame) -> list[str]:
-        """The existing partition folders that `rows` fall in. No other folder is even listed."""
-        if not files.exists(self._spark, self._path):
-            return []
-        column = self._partitions[0]
-        values = rows.select(F.col(column).cast("string")).distinct().collect()
-        names = (f"{column}={value}" for (value,) in values)
-        return files.existing_children(self._spark, self._path, names)
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self._spark.createDataFrame([], self._stored_schema).limit(0)
-        reader = self._spark.read.schema(self._stored_schema).option("basePath", self._path)
-        return reader.parquet(*paths)
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partitions).parquet(self._path)
-
-
-class Ledger(_PartitionedTable):
+class Ledger:
     """An append-only table, partitioned by a non-null column of its own and then by batch.
 
-    A repeated batch replaces what its first attempt wrote, and never sees it.
+    It is plain Parquet. A repeated batch replaces what its first attempt wrote, and never sees it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType, partition: str):
-        stored = StructType([*schema, StructField("batch_id", WHOLE)])
-        super().__init__(spark, dataset_path(folder, name), stored, [partition, "batch_id"])
-        self.columns = schema.fieldNames()
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: StructType, partition: str
+    ):
+        self._spark = spark
+        self._path = dataset_path(folder, name)
+        self._columns = schema.fieldNames()
+        self._stored_schema = StructType([*schema, StructField("batch_id", WHOLE)])
+        self._partition = partition
+
+    def partitions(self) -> set[str]:
+        return files.partition_values(self._spark, self._path)
 
     def read(self) -> DataFrame:
-        return self._read_all().select(*self.columns)
+        return self._read(self.partitions()).select(*self._columns)
+
+    def earlier(self, partitions: Iterable[str], batch_id: int) -> DataFrame:
+        """What the batches before `batch_id` wrote to some partitions. No others are listed."""
+        rows = self._read(self.partitions().intersection(partitions))
+        return rows.where(F.col("batch_id") < batch_id).select(*self._columns)
 
-    def earlier(self, near: DataFrame, batch_id: int) -> DataFrame:
-        """What the batches before `batch_id` wrote to the partitions that `near` names."""
-        rows = self._read(self._stored_partitions(near))
-        return rows.where(F.col("batch_id") < batch_id).select(*self.columns)
+    def around(self, rows: DataFrame, partition: Column, batch_id: int) -> DataFrame:
+        """What earlier batches wrote to the partitions that an expression over `rows` names."""
+        return self.earlier(partitions_of(rows, partition) if batch_id else (), batch_id)
+
+    def seen(self, rows: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+        """The keys of `rows` that an earlier batch wrote. A key must never change its partition."""
+        nearby = self.around(rows, F.col(self._partition), batch_id).select(*keys)
+        # Probing the ledger with the batch lets Spark scan it without shuffling it.
+        return nearby.join(rows.select(*keys).distinct(), keys)
 
     def unseen(self, rows: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-        """The rows whose keys no earlier batch wrote. A key must always fall in the same partition."""
-        # Probing the ledger with the batch first lets Spark scan it without shuffling it.
-        repeated = self.earlier(rows, batch_id).join(rows, keys, "left_semi")
-        return rows.join(repeated, keys, "left_anti")
+        """The rows whose keys no earlier batch wrote."""
+        return rows.join(self.seen(rows, keys, batch_id), keys, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        clustered = rows.select(*self.columns).hint("rebalance", self._partitions[0])
-        self._replace_partitions(clustered.withColumn("batch_id", F.lit(batch_id)))
+        batch = rows.select(*self._columns, F.lit(batch_id).alias("batch_id"))
+        overwrite_partitions(batch, self._path, [self._partition, "batch_id"], keep_others=True)
+
+    def _read(self, partitions: Iterable[str]) -> DataFrame:
+        folders = [f"{self._partition}={name}" for name in partitions]
+        return _read_folders(self._spark, self._path, folders, self._stored_schema)
 
 
-class KeyedTable(_PartitionedTable):
+class KeyedTable:
     """A table with one row per key, partitioned by a non-null expression over the key.
 
-    Replacing partitions is not atomic, and their new content depends on the old. So the new content
-    is staged in full first, and opening the table finishes a replacement that was interrupted.
+    A partition's new rows depend on its old ones, so it cannot safely be overwritten in place.
+    Instead it has two copies that take turns, and the table's `note` names the current one. An
+    update takes effect, in all partitions at once, when the note is saved.
     """
 
     def __init__(
@@ -126,81 +105,113 @@ class KeyedTable(_PartitionedTable):
         keys: Sequence[str],
         partition: Column,
     ):
-        stored = StructType([*schema, StructField(PART, TEXT)])
-        super().__init__(spark, dataset_path(folder, name), stored, [PART])
-        self.columns = schema.fieldNames()
+        self.note = files.Note(spark, f"{folder}/{name}/state")
+        self._spark = spark
+        self._path = f"{folder}/{name}/copies"
+        self._schema = schema
         self._keys = list(keys)
         self._typed = [F.col(column.name).cast(column.dataType) for column in schema]
-        self._part = partition.cast(TEXT).alias(PART)
-        self._state = f"{folder}/_state/{name}"
-        self._publish_staged()
+        self._part = partition.cast(TEXT)
+
+    @classmethod
+    def by_id(cls, folder: str, name: str, schema: StructType, sized_like: DataFrame) -> KeyedTable:
+        """A table keyed by its first column, laid out on first use for as many rows as a model has.
+
+        Blocks of consecutive ids are hashed into buckets. Changes cluster on recent ids, so they
+        touch few buckets, while ids of any size or spacing still spread out.
+        """
+        spark, key = sized_like.sparkSession, schema[0].name
+        layout = files.Note(spark, f"{folder}/{name}/layout")
+        if not layout.get("buckets"):
+            rows = sized_like.count()
+            width = min(max(rows // ID_BLOCKS, MIN_BLOCK_WIDTH), MAX_BLOCK_WIDTH)
+            layout.save(width=width, buckets=min(2 * max(rows // width, ID_BLOCKS), MAX_BUCKETS))
+        block = F.call_function("div", F.col(key), F.lit(layout.get("width")))
+        bucket = F.pmod(F.xxhash64(block), F.lit(layout.get("buckets")))
+        return cls(spark, folder, name, schema, [key], bucket)
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless that has been done before."""
-        if not self._note("initialized"):
-            self._write_whole(rows.select(*self._typed), self._path)
-            self._set_note("initialized", "yes")
+        if not self.note.get("initialized"):
+            self.upsert(rows, initialized=True)
 
     def read(self) -> DataFrame:
-        return self._read_all().drop(PART)
+        return self._read(self._current)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in `wanted`."""
-        return self._matching(self._partitions_of(wanted), wanted, "left_semi")
+        """The stored rows whose keys occur in `wanted`, which must not repeat a key often."""
+        touched = partitions_of(wanted, self._part) if self._current else ()
+        return self._matching(self._read(touched), wanted, "left_semi")
 
     def upsert(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        batch_id: int | None = None,
+        **progress: Any,
     ) -> None:
-        """Store `rows` in place of those with the same keys.
+        """Store `rows`, one per key, in place of those with the same keys.
 
-        If given, `combine` reduces the stored and the new rows of each key to the one to keep. An
-        update that would do harm if repeated passes its `batch_id`, and is then applied only once.
+        If given, `combine` reduces the stored and the new row of a key to the one to keep. Any
+        `progress` values are saved in the note together with the update.
         """
-        update = uuid4().hex if batch_id is None else f"batch {batch_id}"
-        if self._note("staged") == update:
-            return
-        rows = materialize(rows.select(*self._typed))
-        stored = self._partitions_of(rows)
-        untouched = self._matching(stored, rows, "left_anti")
-        if combine:
-            rows = combine(self._matching(stored, rows, "left_semi").unionByName(rows))
-        self._write_whole(untouched.unionByName(rows.select(*self._typed)), f"{self._state}/rows")
-        self._set_note("staged", update)
-        self._publish_staged()
+        rows = rows.select(*self._typed)
+        written = self._merge(materialize(rows), combine) if self._current else self._fill(rows)
+        self.note.save(current={**self._current, **written}, **progress)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add `increments` to the totals in all columns but the keys, once per batch."""
-        measures = [name for name in self.columns if name not in self._keys]
+        measures = [name for name in self._schema.fieldNames() if name not in self._keys]
 
         def summed(rows: DataFrame) -> DataFrame:
             sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures)
             return rows.groupBy(*self._keys).agg(*sums)
 
-        self.upsert(summed(increments), summed, batch_id)
-
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        return self._read(self._stored_partitions(rows.select(self._part))).drop(PART)
+        if batch_id > self.note.get("batch_id", -1):
+            self.upsert(summed(increments), summed, batch_id=batch_id)
+
+    @property
+    def _current(self) -> dict[str, int]:
+        """The current copy, 0 or 1, of each partition."""
+        return self.note.get("current", {})
+
+    def _fill(self, rows: DataFrame) -> dict[str, int]:
+        self._write(rows, F.lit(0), keep_others=False)
+        return dict.fromkeys(files.partition_values(self._spark, self._path), 0)
+
+    def _merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None
+    ) -> dict[str, int]:
+        spare = {part: 1 - self._current.get(part, 1) for part in partitions_of(rows, self._part)}
+        if spare:
+            stored = self._read(spare)
+            untouched = self._matching(stored, rows, "left_anti")
+            if combine:
+                rows = combine(self._matching(stored, rows, "left_semi").unionByName(rows))
+            copy = self._part.isin([part for part, number in spare.items() if number]).cast("int")
+            self._write(untouched.unionByName(rows), copy, keep_others=True)
+        return spare
 
     def _matching(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         wanted = rows.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
-        return stored.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys], how)
-
-    def _write_whole(self, rows: DataFrame, path: str) -> None:
-        writer = rows.select("*", self._part).hint("rebalance", PART).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path)
-
-    def _publish_staged(self) -> None:
-        update = self._note("staged")
-        if update and update != self._note("published"):
-            staged = self._spark.read.schema(self._stored_schema).parquet(f"{self._state}/rows")
-            self._replace_partitions(staged)
-            self._set_note("published", update)
-
-    def _note(self, name: str) -> str:
-        return files.read_note(self._spark, f"{self._state}/{name}")
-
-    def _set_note(self, name: str, text: str) -> None:
-        files.write_note(self._spark, f"{self._state}/{name}", text)
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+        return stored.join(wanted, same_key, how)
+
+    def _read(self, partitions: Iterable[str]) -> DataFrame:
+        current = self._current
+        folders = [f"part={part}/copy={current[part]}" for part in partitions if part in current]
+        rows = _read_folders(self._spark, self._path, folders, self._schema)
+        return rows.select(*self._schema.fieldNames())
+
+    def _write(self, rows: DataFrame, copy: Column, keep_others: bool) -> None:
+        placed = rows.select(*self._typed, self._part.alias("part"), copy.alias("copy"))
+        overwrite_partitions(placed, self._path, ["part", "copy"], keep_others)
+
+
+def _read_folders(
+    spark: SparkSession, path: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    if not folders:
+        # The limit tells the optimizer that the frame is empty, so joins with it cost nothing.
+        return spark.createDataFrame([], schema).limit(0)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders)))

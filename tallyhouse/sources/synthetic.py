@@ -98,10 +98,29 @@ def generate_orders(
 def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:
     """Priced lines for the given orders, each order with distinct products of the given catalogue.
 
-    Ids may be any 64-bit values, so orders are numbered to give their lines ids that cannot collide.
+    A line draws a position in the catalogue and joins it, so the catalogue may be of any size.
     """
-    numbered = with_row_numbers(orders.select("order_id"), "order_number", "order_id")
-    return _lines(numbered, products, seed)
+    shelf = with_row_numbers(products.select("product_id", "unit_price"), "position", "product_id")
+    shelf_size = products.count()
+    per_order, per_line = Draws(seed, "order_id"), Draws(seed, "order_id", "line")
+    picks = per_order.distinct_below("product", shelf_size, min(shelf_size, MAX_LINES_PER_ORDER))
+    line_count = per_order.between("lines", 1, MAX_LINES_PER_ORDER)
+    quantity, discount = F.col("quantity"), F.col("discount")
+    return (
+        _with_serial_numbers(orders.select("order_id"))
+        .withColumn("picks", F.slice(F.array(*picks).cast("array<bigint>"), 1, line_count))
+        .select("order_id", "serial", F.posexplode_outer("picks").alias("line", "pick"))
+        .join(shelf, F.col("position") == F.col("pick") + 1)
+        .withColumns(
+            {
+                "item_id": (F.col("serial") - 1) * MAX_LINES_PER_ORDER + F.col("line") + 1,
+                "quantity": per_line.between("quantity", 1, MAX_QUANTITY),
+                "discount": per_line.one_of("discount", [*map(Decimal, DISCOUNTS)]).cast(FRACTION),
+            }
+        )
+        .withColumn("revenue", line_revenue(F.col("unit_price"), quantity, discount))
+        .select(*ITEMS.columns)
+    )
 
 
 def generate_tables(
@@ -115,33 +134,20 @@ def generate_tables(
         CUSTOMERS: generate_customers(spark, customers, seed),
         PRODUCTS: products,
         ORDERS: headers,
-        ITEMS: _lines(headers.withColumn("order_number", F.col("order_id")), products, seed),
+        ITEMS: generate_order_items(headers, products, seed),
     }
     return SalesTables(lambda table: conform_table(generated[table], table))
 
 
-def _lines(numbered_orders: DataFrame, products: DataFrame, seed: int) -> DataFrame:
-    """Lines draw a position in the catalogue and join it, so the catalogue may be of any size."""
-    shelf = with_row_numbers(products.select("product_id", "unit_price"), "position", "product_id")
-    shelf_size = products.count()
-    per_order, per_line = Draws(seed, "order_id"), Draws(seed, "order_id", "line")
-    line_count = F.least(per_order.between("lines", 1, MAX_LINES_PER_ORDER), F.lit(shelf_size))
-    picks = F.when(line_count > 0, per_order.distinct_below("products", shelf_size, line_count))
-    discounts = [Decimal(discount) for discount in DISCOUNTS]
-    return (
-        numbered_orders.select("order_id", "order_number", F.posexplode(picks).alias("line", "pick"))
-        .join(shelf, F.col("position") == F.col("pick") + 1)
-        .select(
-            ((F.col("order_number") - 1) * MAX_LINES_PER_ORDER + F.col("line") + 1).alias("item_id"),
-            "order_id",
-            "product_id",
-            per_line.between("quantity", 1, MAX_QUANTITY).alias("quantity"),
-            per_line.one_of("discount", discounts).cast(FRACTION).alias("discount"),
-            "unit_price",
-        )
-        .withColumn("revenue", line_revenue(F.col("unit_price"), F.col("quantity"), F.col("discount")))
-        .drop("unit_price")
-    )
+def _with_serial_numbers(orders: DataFrame) -> DataFrame:
+    """Give each order a unique `serial` from 1 that leaves room for the ids of its lines.
+
+    Shifting the order ids will do, unless they are strewn over most of the 64-bit range.
+    """
+    lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    if lowest is not None and (highest - lowest + 1) * MAX_LINES_PER_ORDER < 2**63:
+        return orders.withColumn("serial", F.col("order_id") - lowest + 1)
+    return with_row_numbers(orders, "serial", "order_id")
 
 
 def _ids(spark: SparkSession, n: int) -> DataFrame:

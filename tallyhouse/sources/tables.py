@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse import files
@@ -56,8 +58,13 @@ def conform_table(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def from_rows(spark: SparkSession, table: Table, rows: Iterable[Sequence]) -> DataFrame:
-    """A table made of positional tuples, for small lists such as a catalogue."""
-    return spark.createDataFrame(list(rows), table.schema)
+    """A table made of positional tuples, for small lists such as a catalogue.
+
+    Going through Arrow makes the rows part of the plan, with a known size and no Python workers.
+    """
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    arrow = pa.Table.from_pylist(records, to_arrow_schema(table.schema))
+    return spark.createDataFrame(arrow, table.schema)
 
 
 def _schema_with_defaults(table: Table) -> StructType:
@@ -73,6 +80,6 @@ def _schema_with_defaults(table: Table) -> StructType:
 
 
 def _refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
-    """Spark empties a target before it reads the source, so writing in place would lose the data."""
+    """Spark empties a target before it reads the source, so writing in place loses the data."""
     if files.reads_from(rows, path):
         raise ValueError(f"{path} is also an input; store the tables in another folder.")

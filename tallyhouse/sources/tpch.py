@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sequences import with_row_numbers
+from tallyhouse.operators.sequences import numbered_through
 from tallyhouse.schema import (
     CUSTOMERS,
     FRACTION,
@@ -30,10 +30,12 @@ SOURCE_SCHEMAS = {
     "nation": "n_nationkey BIGINT, n_regionkey BIGINT",
     "customer": "c_custkey BIGINT, c_name STRING, c_nationkey BIGINT, c_mktsegment STRING",
     "part": "p_partkey BIGINT, p_name STRING, p_brand STRING, p_type STRING, p_retailprice DOUBLE",
-    "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_orderdate TIMESTAMP_NTZ",
+    "orders": (
+        "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_orderdate TIMESTAMP_NTZ"
+    ),
     "lineitem": (
-        "l_orderkey BIGINT, l_linenumber BIGINT, l_partkey BIGINT, l_quantity DOUBLE,"
-        " l_extendedprice DOUBLE, l_discount DOUBLE, l_shipdate TIMESTAMP_NTZ"
+        "l_orderkey BIGINT, l_partkey BIGINT, l_quantity DOUBLE, l_extendedprice DOUBLE,"
+        " l_discount DOUBLE, l_shipdate TIMESTAMP_NTZ"
     ),
 }
 
@@ -41,8 +43,9 @@ SOURCE_SCHEMAS = {
 def from_tpch(spark: SparkSession, folder: str, number_lines: bool = True) -> SalesTables:
     """The TPC-H tables in `folder`, seen as the five sales tables.
 
-    Source lines have no key, so giving them an `item_id` takes a sort of the largest table. No report
-    reads that id; with `number_lines` off it is null and the sort is saved.
+    Source lines have no key, so a line's `item_id` is its position in the files, taken in order of
+    name. That needs no shuffle, only a count per file. No report reads the id; with `number_lines`
+    off it is null and the count is saved.
     """
 
     def source(name: str) -> DataFrame:
@@ -92,13 +95,11 @@ def _orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 
 def _items(lineitem: DataFrame, number_lines: bool) -> DataFrame:
-    lines = lineitem.drop("l_shipdate")
     if number_lines:
-        # Equal lines are interchangeable. The extra column only lets the sort split a run of them.
-        told_apart = lines.withColumn("copy", F.monotonically_increasing_id())
-        lines = with_row_numbers(told_apart, "item_id", *told_apart.columns)
+        places = {"file": F.col("_metadata.file_path"), "item_id": F.col("_metadata.row_index")}
+        lines = numbered_through(lineitem.withColumns(places), "file", "item_id")
     else:
-        lines = lines.withColumn("item_id", F.lit(None))
+        lines = lineitem.withColumn("item_id", F.lit(None))
     discount = F.col("l_discount").try_cast(FRACTION)
     revenue = F.col("l_extendedprice").try_cast(MONEY) * (1 - discount)
     return lines.select(

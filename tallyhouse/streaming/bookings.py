@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, TimestampType
+from pyspark.sql.types import BooleanType, StructType
 
 from tallyhouse.functions.dates import add_hours, utc_day, utc_hour
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.operators.changes import is_complete, is_insert
-from tallyhouse.operators.sequences import sliced_by_range, with_running_values
+from tallyhouse.operators.sequences import sliced_in_order, with_running_values
 from tallyhouse.runtime import materialize, together, union_all
-from tallyhouse.schema import ITEMS, MONEY, ORDERS, TEXT, WHOLE, struct_of
+from tallyhouse.schema import DAY, INSTANT, ITEMS, MONEY, ORDERS, TEXT, WHOLE, struct_of
 from tallyhouse.sources.feeds import feed_schema
 from tallyhouse.sources.stores import KeyedTable, Ledger, month_partition
 from tallyhouse.streaming.job import StreamJob
@@ -23,26 +23,51 @@ TREND_SLIDE = "6 hours"
 CLOSE_HOURS_AFTER_MIDNIGHT = 2
 MATCH_HOURS = 1
 
+BOOKED_CHANGE = struct_of(change_id=WHOLE, booking_day=DAY)
+BOOKED_INSERT = struct_of(
+    is_order=BooleanType(),
+    change_id=WHOLE,
+    changed_at=INSTANT,
+    order_id=WHOLE,
+    customer_id=WHOLE,
+    revenue=MONEY,
+    booking_day=DAY,
+)
+WINDOW_TOTALS = struct_of(
+    window_start=INSTANT, category=TEXT, line_items=WHOLE, units_sold=WHOLE, total_revenue=AMOUNT
+)
+DAY_TOTALS = struct_of(
+    booking_day=DAY,
+    closed_lines=WHOLE,
+    closed_revenue=AMOUNT,
+    late_lines=WHOLE,
+    late_revenue=AMOUNT,
+)
+HOUR_TOTALS = struct_of(hour_start=INSTANT, region_id=WHOLE, line_items=WHOLE, total_revenue=AMOUNT)
+
 
 class _Bookings(StreamJob):
     """Books each change once. A ledger by `booking_day` tells first deliveries from later ones."""
 
     identity = ("change_id",)
-    remembered = struct_of(change_id=WHOLE, booking_day=DateType())
+    remembered = BOOKED_CHANGE
 
-    def open_tables(self) -> None:
-        self.booked = Ledger(self.spark, self.out_dir, "booked", self.remembered, "booking_day")
+    def open_books(self, totals: StructType, keys: list[str], day: Column) -> None:
+        """Open the ledger, and the totals, which are partitioned by the month of their `day`."""
+        spark, folder = self.spark, self.out_dir
+        self.booked = Ledger(spark, folder, "booked", self.remembered, "booking_day")
+        self.totals = KeyedTable(spark, folder, "totals", totals, keys, month_partition(day))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.withColumn("booking_day", utc_day(F.col("changed_at"))).distinct()
-        new = materialize(self.booked.unseen(delivered, list(self.identity), batch_id))
+        delivered = batch.withColumn("booking_day", utc_day(F.col("changed_at")))
+        new = materialize(self.booked.unseen(delivered, list(self.identity), batch_id).distinct())
         together(
             self.spark, lambda: self.booked.append(new, batch_id), lambda: self.book(new, batch_id)
         )
 
     @abstractmethod
     def book(self, new: DataFrame, batch_id: int) -> None:
-        """Add changes that have not been seen before to `self.totals`."""
+        """Add changes that have not been seen before to the totals."""
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -54,25 +79,14 @@ class CategoryTrend(_Bookings):
     name = "category_trend"
 
     def open_tables(self) -> None:
-        super().open_tables()
-        schema = struct_of(
-            window_start=TimestampType(),
-            category=TEXT,
-            line_items=WHOLE,
-            units_sold=WHOLE,
-            total_revenue=AMOUNT,
-        )
-        partition = month_partition(utc_day(F.col("window_start")))
-        self.totals = KeyedTable(
-            self.spark, self.out_dir, "totals", schema, ["window_start", "category"], partition
-        )
+        self.open_books(WINDOW_TOTALS, ["window_start", "category"], utc_day(F.col("window_start")))
 
     def source(self) -> DataFrame:
         inserts = self.stream_feed(ITEMS).where(is_insert() & is_complete(ITEMS))
         return inserts.select("change_id", "changed_at", "product_id", "quantity", "revenue")
 
     def book(self, new: DataFrame, batch_id: int) -> None:
-        # Lines are added up per slide first, so only those sums are copied into overlapping windows.
+        # Lines are added up per slide first, so only sums are copied into the overlapping windows.
         slides = (
             new.join(self.tables.products, "product_id")
             .groupBy("category", F.window("changed_at", TREND_SLIDE)["start"].alias("slide"))
@@ -92,17 +106,8 @@ class DailyClose(_Bookings):
     name = "daily_close"
 
     def open_tables(self) -> None:
-        super().open_tables()
-        schema = struct_of(
-            booking_day=DateType(),
-            closed_lines=WHOLE,
-            closed_revenue=AMOUNT,
-            late_lines=WHOLE,
-            late_revenue=AMOUNT,
-        )
-        partition = month_partition(F.col("booking_day"))
-        self.totals = KeyedTable(self.spark, self.out_dir, "totals", schema, ["booking_day"], partition)
-        late = feed_schema(ITEMS).add("booking_day", DateType())
+        self.open_books(DAY_TOTALS, ["booking_day"], F.col("booking_day"))
+        late = feed_schema(ITEMS).add("booking_day", DAY)
         self.adjustments = Ledger(self.spark, self.out_dir, "adjustments", late, "booking_day")
 
     def source(self) -> DataFrame:
@@ -135,25 +140,10 @@ class HourlyRegionRevenue(_Bookings):
 
     name = "hourly_region_revenue"
     identity = ("is_order", "change_id")
-    remembered = struct_of(
-        is_order=BooleanType(),
-        change_id=WHOLE,
-        changed_at=TimestampType(),
-        order_id=WHOLE,
-        customer_id=WHOLE,
-        revenue=MONEY,
-        booking_day=DateType(),
-    )
+    remembered = BOOKED_INSERT
 
     def open_tables(self) -> None:
-        super().open_tables()
-        schema = struct_of(
-            hour_start=TimestampType(), region_id=WHOLE, line_items=WHOLE, total_revenue=AMOUNT
-        )
-        partition = month_partition(utc_day(F.col("hour_start")))
-        self.totals = KeyedTable(
-            self.spark, self.out_dir, "totals", schema, ["hour_start", "region_id"], partition
-        )
+        self.open_books(HOUR_TOTALS, ["hour_start", "region_id"], utc_day(F.col("hour_start")))
 
     def source(self) -> DataFrame:
         shared = ("change_id", "changed_at", "order_id")
@@ -167,8 +157,8 @@ class HourlyRegionRevenue(_Bookings):
         )
 
     def book(self, new: DataFrame, batch_id: int) -> None:
-        days = F.sequence(F.date_sub("booking_day", 1), F.date_add("booking_day", 1))
-        nearby = self.booked.earlier(new.select(F.explode(days).alias("booking_day")), batch_id)
+        days = F.explode(F.sequence(F.date_sub("booking_day", 1), F.date_add("booking_day", 1)))
+        nearby = self.booked.around(new, days, batch_id)
         related = nearby.join(new.select("order_id").distinct(), "order_id", "left_semi")
         both_ways = union_all(
             [
@@ -203,7 +193,7 @@ def _matched_lines(inserts: DataFrame, keys: list[str]) -> DataFrame:
     )
     order = ["place", "is_order", "change_id"]
     return with_running_values(
-        sliced_by_range(placed, *keys, *order),
+        sliced_in_order(placed, *keys, *order),
         keys,
         order,
         previous={"order": F.when(is_order, F.struct(instant, "customer_id"))},

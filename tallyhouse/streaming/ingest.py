@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tallyhouse.functions.dates import utc_day
-from tallyhouse.operators.changes import is_complete, is_delete
-from tallyhouse.runtime import materialize, together, union_all
-from tallyhouse.schema import CUSTOMERS, ITEMS, TEXT
+from tallyhouse.operators.changes import CHANGE_TYPES, is_complete, is_delete
+from tallyhouse.runtime import together, union_all
+from tallyhouse.schema import CUSTOMERS, DAY, ITEMS, TEXT
 from tallyhouse.sources.feeds import feed_schema
 from tallyhouse.sources.replicas import Replica
 from tallyhouse.sources.stores import Ledger
@@ -25,8 +24,8 @@ class ItemIngest(StreamJob):
     name = "item_ingest"
 
     def open_tables(self) -> None:
-        landed = feed_schema(ITEMS).add("change_day", DateType())
-        rejected = feed_schema(ITEMS).add("reason", TEXT).add("change_day", DateType())
+        landed = feed_schema(ITEMS).add("change_day", DAY)
+        rejected = feed_schema(ITEMS).add("reason", TEXT).add("change_day", DAY)
         self.accepted = Ledger(self.spark, self.out_dir, "accepted", landed, "change_day")
         self.quarantine = Ledger(self.spark, self.out_dir, "quarantine", rejected, "change_day")
 
@@ -34,16 +33,18 @@ class ItemIngest(StreamJob):
         return self.stream_feed(ITEMS).withColumn("change_day", utc_day(F.col("changed_at")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        for ledger in (self.accepted, self.quarantine):
-            new = ledger.unseen(new, ["change_id"], batch_id)
         stocked = self.tables.products.select("product_id", F.lit(True).alias("stocked"))
+        unknown_product = F.isnotnull("product_id") & F.isnull("stocked")
         reason = (
-            F.when(~F.col("change_type").isin("insert", "update", "delete"), "bad_type")
+            F.when(~F.col("change_type").isin(*CHANGE_TYPES), "bad_type")
             .when(~is_complete(ITEMS), "missing")
-            .when(~is_delete() & F.isnotnull("product_id") & F.isnull("stocked"), "unknown_product")
+            .when(~is_delete() & unknown_product, "unknown_product")
         )
-        judged = materialize(new.join(stocked, "product_id", "left").withColumn("reason", reason))
+        # The catalogue may have changed since a first delivery, so both tables are consulted.
+        new = batch
+        for ledger in (self.accepted, self.quarantine):
+            new = new.join(ledger.seen(batch, ["change_id"], batch_id), "change_id", "left_anti")
+        judged = new.join(stocked, "product_id", "left").withColumn("reason", reason).distinct()
         together(
             self.spark,
             lambda: self.accepted.append(judged.where(F.isnull("reason")), batch_id),
@@ -67,7 +68,7 @@ class CustomerUpsert(StreamJob):
     name = "customer_upsert"
 
     def open_tables(self) -> None:
-        self.customers = Replica(self.spark, self.data_dir, self.out_dir, CUSTOMERS)
+        self.customers = Replica(self.tables.customers, CUSTOMERS, self.out_dir)
 
     def source(self) -> DataFrame:
         return self.stream_feed(CUSTOMERS)

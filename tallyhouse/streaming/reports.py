@@ -6,46 +6,74 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tallyhouse import files
+from tallyhouse.analytics import rollups
+from tallyhouse.analytics.reports import monthly_report
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.operators import changes, rollups
+from tallyhouse.operators.changes import live_rows
 from tallyhouse.operators.ranking import first_rows, top_ranked
-from tallyhouse.operators.reports import monthly_report
 from tallyhouse.runtime import materialize, together, union_all
-from tallyhouse.schema import CUSTOMERS, ITEMS, PRODUCTS, TEXT, WHOLE, SalesTables, Table, struct_of
+from tallyhouse.schema import DAY, ITEMS, TEXT, WHOLE, struct_of
 from tallyhouse.sources.formats import dataset_path, write_dataset
-from tallyhouse.sources.replicas import version_table
-from tallyhouse.sources.stores import KeyedTable, Ledger, id_partition, month_partition
+from tallyhouse.sources.replicas import Replica
+from tallyhouse.sources.stores import KeyedTable, Ledger, month_partition
 from tallyhouse.streaming.job import StreamJob
 
 BOARD_SIZE = 10
 
+COUNTED_ORDER = struct_of(order_id=WHOLE, month=TEXT)
+MONTH_TOTALS = struct_of(
+    month_start=DAY, total_revenue=AMOUNT, total_orders=WHOLE, line_items=WHOLE
+)
+CUSTOMER_TOTALS = struct_of(customer_id=WHOLE, total_revenue=AMOUNT, total_orders=WHOLE)
+PRODUCT_TOTALS = struct_of(
+    product_id=WHOLE, total_revenue=AMOUNT, units_sold=WHOLE, line_items=WHOLE
+)
 
-class _OrderCounting(StreamJob):
-    """Adds arriving lines to totals that also count orders.
+
+class _LiveReport(StreamJob):
+    """Keeps totals, and after each batch publishes a report on them as plain Parquet."""
+
+    @abstractmethod
+    def update_totals(self, batch: DataFrame, batch_id: int) -> None:
+        """Take a micro-batch into the totals."""
+
+    @abstractmethod
+    def report(self) -> DataFrame:
+        """The report on the totals as they now stand."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.update_totals(batch, batch_id)
+        write_dataset(self.report(), self.out_dir, "report")
+
+    def result(self) -> DataFrame:
+        path = dataset_path(self.out_dir, "report")
+        return self.spark.read.parquet(path) if files.exists(self.spark, path) else self.report()
+
+
+class _OrderReport(_LiveReport):
+    """A report on arriving lines that also counts their orders.
 
     An order is counted with the first of its lines to arrive. A ledger of the counted orders, by
     order month, keeps the count exact however late the other lines follow.
     """
 
     def open_tables(self) -> None:
-        schema = struct_of(order_id=WHOLE, month=TEXT)
-        self.counted = Ledger(self.spark, self.out_dir, "counted_orders", schema, "month")
+        self.counted = Ledger(self.spark, self.out_dir, "counted_orders", COUNTED_ORDER, "month")
 
     def source(self) -> DataFrame:
         return self.stream_table(ITEMS).select("order_id", "revenue")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = SalesTables.of(sales_orders=self.tables.orders, order_items=batch)
-        orders = materialize(
-            rollups.order_totals(arrived)
-            .withColumn("month", month_partition(F.col("order_date")))
-            .withColumnRenamed("revenue", "total_revenue")
+    def update_totals(self, batch: DataFrame, batch_id: int) -> None:
+        headers = rollups.typed_orders(self.tables.orders).select(
+            "order_id", "customer_id", F.trunc("order_date", "month").alias("month_start")
         )
-        new = self.counted.unseen(orders, ["order_id"], batch_id)
-        counts = new.select("customer_id", "order_date", F.lit(1).alias("total_orders"))
+        lines = rollups.lines_per_order(batch).withColumnRenamed("revenue", "total_revenue")
+        orders = materialize(lines.join(headers, "order_id"))
+        dated = orders.withColumn("month", month_partition(F.col("month_start")))
+        new = self.counted.unseen(dated, ["order_id"], batch_id)
+        counts = new.select("customer_id", "month_start", F.lit(1).alias("total_orders"))
         together(
             self.spark,
             lambda: self.counted.append(new, batch_id),
@@ -54,111 +82,84 @@ class _OrderCounting(StreamJob):
 
     @abstractmethod
     def add(self, increments: DataFrame, batch_id: int) -> None:
-        """Take in `total_revenue`, `line_items` and `total_orders`, by customer and order date."""
-
+        """Take in `total_revenue`, `line_items` and `total_orders`, by customer and month."""
 
-class _Board(StreamJob):
-    """Publishes the leaders among stored totals. All totals are kept, since a leader can fall back."""
 
-    def totals_per(self, table: Table, *counts: str) -> KeyedTable:
-        schema = struct_of(
-            **{table.key: WHOLE}, total_revenue=AMOUNT, **dict.fromkeys(counts, WHOLE)
-        )
-        source = dataset_path(self.data_dir, table.name)
-        partition = id_partition(self.spark, self.out_dir, table.key, source)
-        return KeyedTable(self.spark, self.out_dir, "totals", schema, [table.key], partition)
-
-    @abstractmethod
-    def leaders(self) -> DataFrame:
-        """The board, from the totals as they now stand."""
-
-    def publish(self) -> DataFrame:
-        return write_dataset(self.leaders(), self.out_dir, "board")
-
-    def result(self) -> DataFrame:
-        path = dataset_path(self.out_dir, "board")
-        return self.spark.read.parquet(path) if files.exists(self.spark, path) else self.publish()
-
-
-class MonthlyRevenue(_OrderCounting):
+class MonthlyRevenue(_OrderReport):
     """Keeps the monthly revenue report current while order lines arrive."""
 
     name = "monthly_revenue"
 
     def open_tables(self) -> None:
         super().open_tables()
-        schema = struct_of(
-            month_start=DateType(), total_revenue=AMOUNT, total_orders=WHOLE, line_items=WHOLE
-        )
         self.totals = KeyedTable(
-            self.spark, self.out_dir, "totals", schema, ["month_start"], partition=F.lit("all")
+            self.spark, self.out_dir, "totals", MONTH_TOTALS, ["month_start"], F.lit("all")
         )
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
-        self.totals.add(increments.withColumn("month_start", F.trunc("order_date", "month")), batch_id)
+        self.totals.add(increments, batch_id)
 
-    def result(self) -> DataFrame:
+    def report(self) -> DataFrame:
         return monthly_report(self.totals.read())
 
 
-class TopCustomers(_OrderCounting, _Board):
-    """Keeps every customer's totals and the top-ten board current while order lines arrive."""
+class TopCustomers(_OrderReport):
+    """Keeps the top-ten customers current. All totals are kept, since a leader can fall back."""
 
     name = "top_customers"
 
     def open_tables(self) -> None:
         super().open_tables()
-        self.totals = self.totals_per(CUSTOMERS, "total_orders")
+        customers = self.tables.customers
+        self.totals = KeyedTable.by_id(self.out_dir, "totals", CUSTOMER_TOTALS, customers)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         self.totals.add(increments.where(F.isnotnull("customer_id")), batch_id)
-        self.publish()
 
-    def leaders(self) -> DataFrame:
+    def report(self) -> DataFrame:
         located = rollups.located_customers(self.tables)
         ranked = self.totals.read().join(located, "customer_id", "left_semi")
-        return top_ranked(ranked, "total_revenue", "revenue_rank", BOARD_SIZE)
+        board = top_ranked(ranked, "total_revenue", "revenue_rank", BOARD_SIZE)
+        return board.orderBy("revenue_rank", "customer_id")
 
 
-class TopProducts(_Board):
+class TopProducts(_LiveReport):
     """Keeps the top-ten products correct while lines are inserted, amended and deleted.
 
-    The stored lines are never copied. Only changed lines get a version of their own, and each new
-    version takes back what the one before it had added to the product totals.
+    Each new version of a line takes back what the one before it had added to the product totals.
     """
 
     name = "top_products"
 
     def open_tables(self) -> None:
-        self.changed_lines = version_table(self.spark, self.data_dir, self.out_dir, ITEMS)
-        self.totals = self.totals_per(PRODUCTS, "units_sold", "line_items")
-        self.totals.initialize(_sales(changes.initial_versions(self.tables.items, ITEMS), 1))
+        self.totals = KeyedTable.by_id(self.out_dir, "totals", PRODUCT_TOTALS, self.tables.products)
+        self.lines, _ = together(
+            self.spark,
+            lambda: Replica(self.tables.items, ITEMS, self.out_dir),
+            lambda: self.totals.initialize(_sales(self.tables.items, 1)),
+        )
 
     def source(self) -> DataFrame:
         return self.stream_feed(ITEMS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        offered = materialize(changes.changed_versions(batch, ITEMS))
-        stored = self.tables.items.join(offered, "item_id", "left_semi")
-        known = [changes.initial_versions(stored, ITEMS), self.changed_lines.lookup(offered)]
-        before = materialize(changes.latest_versions(union_all(known), ITEMS))
-        after = changes.latest_versions(union_all([before, offered]), ITEMS)
+    def update_totals(self, batch: DataFrame, batch_id: int) -> None:
+        versions = self.lines.pending(batch)
+        after, before = live_rows(versions, ITEMS), self.lines.lookup(versions)
         # The totals go first: their increments can be worked out only from the old versions.
         self.totals.add(union_all([_sales(after, 1), _sales(before, -1)]), batch_id)
-        together(self.spark, lambda: self.changed_lines.upsert(after), self.publish)
+        self.lines.store(versions)
 
-    def leaders(self) -> DataFrame:
-        sold = self.totals.read().where(F.col("line_items") > 0)
-        return first_rows(
-            sold.join(self.tables.products, "product_id"), "total_revenue", "product_id", BOARD_SIZE
-        ).select("position", "product_id", "product_name", "units_sold", "total_revenue")
+    def report(self) -> DataFrame:
+        sold = self.totals.read().where("line_items > 0").join(self.tables.products, "product_id")
+        return first_rows(sold, "total_revenue", "product_id", BOARD_SIZE).select(
+            "position", "product_id", "product_name", "units_sold", "total_revenue"
+        )
 
 
-def _sales(versions: DataFrame, sign: int) -> DataFrame:
-    """What versions of lines add to the product totals, or with a negative sign take from them."""
+def _sales(lines: DataFrame, sign: int) -> DataFrame:
+    """What lines add to the product totals, or with a negative sign take from them."""
     return (
-        changes.live_rows(versions, ITEMS)
-        .where(F.isnotnull("product_id"))
+        lines.where(F.isnotnull("product_id"))
         .groupBy("product_id")
         .agg(
             (sign * F.sum("revenue")).alias("total_revenue"),

@@ -4,113 +4,115 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
 
-from tallyhouse import files
-from tallyhouse.functions.dates import add_hours, utc_day
-from tallyhouse.operators.changes import change_order, is_delete, is_insert
-from tallyhouse.operators.groups import with_group_values
+from tallyhouse.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, add_hours, utc_day_number
+from tallyhouse.operators.changes import is_delete, is_insert
 from tallyhouse.runtime import materialize, together, union_all
-from tallyhouse.schema import ORDERS, TEXT, WHOLE, struct_of
-from tallyhouse.sources.feeds import FEED_NAMES
-from tallyhouse.sources.formats import dataset_path
-from tallyhouse.sources.stores import KeyedTable, Ledger, id_partition
+from tallyhouse.schema import INSTANT, ORDERS, TEXT, WHOLE, struct_of
+from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.stores import KeyedTable, Ledger
 from tallyhouse.streaming.job import StreamJob
 
 HOURS_TO_SHIP = 168
 
+# A change that places an order has a `placed_at`, and one that closes it has an `ending`.
+MILESTONE = struct_of(
+    order_id=WHOLE,
+    change_id=WHOLE,
+    changed_at=INSTANT,
+    placed_at=INSTANT,
+    ending=TEXT,
+    day_number=WHOLE,
+)
+OUTCOME = struct_of(order_id=WHOLE, placed_at=INSTANT, outcome=TEXT, closed_at=INSTANT)
+
 
 class ShippingWatch(StreamJob):
     """Keeps each order's outcome: `shipped`, `cancelled`, `overdue` or still `open`.
 
-    Time is the feed's own: the latest `changed_at` so far. A late insert can move an order's deadline,
-    so all closing changes are kept by day, and every order that a batch names is judged afresh.
+    Time is the feed's own: the latest `changed_at` so far. A late insert can move a deadline, so
+    all milestones are kept by day. A batch judges afresh the orders that it names, and those whose
+    deadline it has carried the time past.
     """
 
     name = "shipping_watch"
 
     def open_tables(self) -> None:
-        instant = TimestampType()
-        closing = struct_of(
-            order_id=WHOLE, change_id=WHOLE, changed_at=instant, ending=TEXT, day=DateType()
-        )
-        self.closings = Ledger(self.spark, self.out_dir, "closing_changes", closing, "day")
-        outcome = struct_of(order_id=WHOLE, placed_at=instant, outcome=TEXT, closed_at=instant)
-        feed = dataset_path(self.data_dir, FEED_NAMES[ORDERS])
-        partition = id_partition(self.spark, self.out_dir, "order_id", feed)
-        self.outcomes = KeyedTable(
-            self.spark, self.out_dir, "outcomes", outcome, ["order_id"], partition
-        )
+        self.milestones = Ledger(self.spark, self.out_dir, "milestones", MILESTONE, "day_number")
+        feed = read_feed(self.spark, self.data_dir, ORDERS)
+        self.outcomes = KeyedTable.by_id(self.out_dir, "outcomes", OUTCOME, feed)
 
     def source(self) -> DataFrame:
-        status = F.col("status")
+        status, instant = F.col("status"), F.col("changed_at")
         ending = F.when(is_delete() | (status == "Cancelled"), "cancelled")
         return self.stream_feed(ORDERS).select(
             "order_id",
             "change_id",
-            "changed_at",
-            F.when(is_insert(), F.col("changed_at")).alias("placed_at"),
+            instant,
+            F.when(is_insert(), instant).alias("placed_at"),
             ending.when(status == "Completed", "shipped").alias("ending"),
-            utc_day(F.col("changed_at")).alias("day"),
+            utc_day_number(instant).alias("day_number"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Orders placed before this instant are past their deadline.
-        due = add_hours(self._advance_clock(batch, batch_id), -HOURS_TO_SHIP)
-        lapsed = self.outcomes.read().where((F.col("outcome") == "open") & (F.col("placed_at") < due))
-        orders = materialize(
-            union_all([batch, self.outcomes.lookup(batch), lapsed])
-            .groupBy("order_id")
-            .agg(F.min("placed_at").alias("placed_at"))
-            .dropna()
-        )
-        days = F.sequence(utc_day(F.col("placed_at")), utc_day(_deadline()))
-        earlier = self.closings.earlier(orders.select(F.explode(days).alias("day")), batch_id)
-        new = batch.where(F.isnotnull("ending")).drop("placed_at").distinct()
-        closings = union_all([earlier.join(orders, "order_id", "left_semi"), new])
-        together(
-            self.spark,
-            lambda: self.closings.append(new, batch_id),
-            lambda: self.outcomes.upsert(_outcomes(orders, closings, due)),
-        )
+        latest = batch.agg(F.max(F.unix_micros("changed_at"))).first()[0]
+        if latest is None:
+            return
+        # Orders placed before the instant `due`, in microseconds, are past their deadline.
+        reached = latest - HOURS_TO_SHIP * MICROS_PER_HOUR
+        was_due = self.outcomes.note.get("due", reached)
+        due = max(was_due, reached)
+        new = batch.dropna(how="all", subset=["placed_at", "ending"])
+
+        def judge() -> None:
+            orders = self._placed(new.unionByName(self._lapsed(was_due, due, batch_id)))
+            milestones = new.unionByName(self._in_their_time(orders, batch_id))
+            self.outcomes.upsert(_outcomes(orders, milestones, due), due=due)
+
+        together(self.spark, lambda: self.milestones.append(new, batch_id), judge)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> Column:
-        """The latest instant of the feed. Two notes take turns, so a crash cannot lose both."""
-        notes = [f"{self.out_dir}/_state/clock-{turn}" for turn in (0, 1)]
-        readings = [files.read_note(self.spark, note) or None for note in notes]
-        readings.append(batch.agg(F.max(F.unix_micros("changed_at"))).first()[0])
-        micros = max((int(reading) for reading in readings if reading is not None), default=None)
-        if micros is not None:
-            files.write_note(self.spark, notes[batch_id % 2], str(micros))
-        return F.timestamp_micros(F.lit(micros).cast(WHOLE))
+    def _lapsed(self, was_due: int, due: int, batch_id: int) -> DataFrame:
+        """The earlier inserts whose deadline has passed since the last batch."""
+        days = range(was_due // MICROS_PER_DAY, due // MICROS_PER_DAY + 1)
+        stored = self.milestones.earlier(map(str, days), batch_id)
+        return stored.where(F.unix_micros("placed_at").between(was_due, due))
+
+    def _placed(self, milestones: DataFrame) -> DataFrame:
+        """The inserted ones among the orders of some milestones, with their first `placed_at`."""
+        first = F.min("placed_at").alias("placed_at")
+        named = milestones.groupBy("order_id").agg(first)
+        known = union_all([named, self.outcomes.lookup(named)])
+        return materialize(known.groupBy("order_id").agg(first).where(F.isnotnull("placed_at")))
+
+    def _in_their_time(self, orders: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored for the days on which some orders could close."""
+        days = F.explode(F.sequence(*map(utc_day_number, (F.col("placed_at"), _deadline()))))
+        return self.milestones.around(orders, days, batch_id)
 
 
 def _deadline() -> Column:
     return add_hours(F.col("placed_at"), HOURS_TO_SHIP)
 
 
-def _outcomes(orders: DataFrame, closings: DataFrame, due: Column) -> DataFrame:
+def _outcomes(orders: DataFrame, milestones: DataFrame, due: int) -> DataFrame:
     """Judge each order by its first closing change between its placing and its deadline."""
-    events = with_group_values(
-        union_all([orders.withColumnRenamed("placed_at", "start"), closings]),
-        ["order_id"],
-        spread_by="change_id",
-        values={"placed_at": (F.min, "start")},
+    closings = (
+        milestones.where(F.isnotnull("ending"))
+        .select("order_id", F.struct("changed_at", "change_id", "ending").alias("closing"))
+        .join(orders, "order_id")
+        .where(F.col("closing.changed_at").between(F.col("placed_at"), _deadline()))
     )
-    in_time = F.col("changed_at").between(F.col("placed_at"), _deadline())
-    closing = F.min_by(F.struct("ending", "changed_at"), F.when(in_time, change_order()))
-    waiting = F.when(F.col("placed_at") < due, "overdue").otherwise("open")
+    first = F.min("closing")
+    waiting = F.when(F.unix_micros("placed_at") < due, "overdue").otherwise("open")
     return (
-        events.groupBy("order_id", "placed_at")
-        .agg(closing.alias("closing"))
-        .select(
-            "order_id",
-            "placed_at",
-            F.coalesce("closing.ending", waiting).alias("outcome"),
-            F.col("closing.changed_at").alias("closed_at"),
+        union_all([orders, closings])
+        .groupBy("order_id", "placed_at")
+        .agg(
+            F.coalesce(first["ending"], waiting).alias("outcome"),
+            first["changed_at"].alias("closed_at"),
         )
     )
 
