@@ -12,7 +12,8 @@ from tallyhouse.runtime import cached
 from tallyhouse.schema import SalesTables
 
 MEASURES = ("recency_days", "total_orders", "total_revenue")
-BUYERS_PER_TASK = 250_000
+MIN_TASKS = 8
+BUYERS_PER_TASK = 1_000_000
 MAX_STARTS = 5
 
 
@@ -30,7 +31,7 @@ def customer_clusters(tables: SalesTables, k: int = 5, seed: int = 42) -> DataFr
     points = (
         buyers.groupBy(*MEASURES)
         .count()
-        .repartition(1 + count // BUYERS_PER_TASK, *MEASURES)
+        .repartition(max(MIN_TASKS, count // BUYERS_PER_TASK), *MEASURES)
         .sortWithinPartitions(*MEASURES)
         .select("count", features.alias("features"))
     )

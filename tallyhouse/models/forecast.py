@@ -1,13 +1,14 @@
 """A forecast of daily revenue per region.
 
-A day's forecast is the region's typical day, times a weekday factor, times a season factor. The
-typical day is a median, since a few bulk orders would drag a mean far above most days. Both factors
-come from the order counts of the whole company, which are much steadier than one region's revenue.
+Revenue is erratic, but the company's number of orders is steady. So a day's forecast is the product
+of the orders in a current week, the weekday's share of a week's orders, and the revenue that the
+region makes per order of the company. All three are medians, which a promotion, a closed week or a
+bulk order does not move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import rollups
@@ -15,74 +16,63 @@ from tallyhouse.functions.money import amount, quotient
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
 
-# Fifty-two whole weeks, so that every weekday is seen equally often.
-HISTORY_DAYS = 364
+HISTORY_WEEKS = 52
+CURRENT_WEEKS = 4
 
 
 def revenue_forecast(tables: SalesTables, horizon: int = 28, held_out: int = 28) -> DataFrame:
     """Forecast `horizon` days for every region with sales, beside the actual revenue of those days.
 
-    The last `held_out` days of sales are hidden from the model, and the forecast starts on the first
-    of them. With none held out it starts on the day after the last sale.
+    The last `held_out` days of sales are hidden from the model, and the forecast starts on the
+    first of them. With none held out it starts on the day after the last sale.
     """
-    sales = materialize(rollups.region_day_totals(tables))
-    calendar = (
-        sales.groupBy("region_id")
-        .agg(F.min("order_date").alias("first_sale"))
-        .withColumn("origin", F.date_sub(sales.agg(F.max("order_date")).scalar(), held_out))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1 - HISTORY_DAYS), F.lit(horizon))))
-        .withColumn("order_date", F.date_add("origin", "ahead"))
-        .where((F.col("ahead") > 0) | (F.col("order_date") >= F.col("first_sale")))
-    )
-    days = materialize(
-        calendar.join(sales, ["region_id", "order_date"], "left").select(
-            "region_id",
-            "order_date",
-            "ahead",
-            F.weekday("order_date").alias("weekday"),
-            amount("revenue").alias("revenue"),
-            F.coalesce("total_orders", F.lit(0)).alias("orders"),
-        )
-    )
-    history = days.where(F.col("ahead") <= 0)
-    factors = _calendar_factors(history, horizon)
-    typical_days = (
-        history.join(factors, "weekday")
-        .groupBy("region_id")
-        .agg(F.median(quotient(F.col("revenue"), F.col("weekday_factor"))).alias("typical_day"))
-    )
-    forecast = F.col("typical_day") * F.coalesce(
-        F.col("weekday_factor") * F.col("season_factor"), F.lit(1.0)
-    )
+    age, day_orders, week_orders = F.col("age"), F.col("day_orders"), F.col("week_orders")
+    pace = F.col("pace")
+    region = Window.partitionBy("region_id")
+    week = Window.partitionBy("region_id", F.floor(age / 7))
+    weekday = Window.partitionBy("region_id", F.weekday("order_date"))
+
+    # Quiet times say little and count for less; a rush counts no more than a normal time.
+    weekday_share = _median(quotient(day_orders, week_orders), F.least(week_orders, pace))
+    per_order = _median(quotient(F.col("revenue"), day_orders), F.least(7 * day_orders, pace))
+    forecast = pace * weekday_share.over(weekday) * per_order.over(region)
+    known_orders = F.sum(F.when(age >= 0, F.col("orders")))
     return (
-        days.where(F.col("ahead") > 0)
-        .join(typical_days, "region_id", "left")
-        .join(factors, "weekday", "left")
+        _region_days(tables, horizon, held_out)
+        .withColumn("day_orders", known_orders.over(Window.partitionBy(age)))
+        .withColumn("week_orders", F.sum(day_orders).over(week))
+        .withColumn("pace", F.median(F.when(age < 7 * CURRENT_WEEKS, week_orders)).over(region))
+        .withColumn("forecast_revenue", F.coalesce(forecast, F.lit(0.0)))
+        .where(age < 0)
         .select(
-            "region_id",
-            "order_date",
-            F.col("revenue").alias("actual_revenue"),
-            F.coalesce(forecast, F.lit(0.0)).alias("forecast_revenue"),
+            "region_id", "order_date", amount("revenue").alias("actual_revenue"), "forecast_revenue"
         )
     )
 
 
-def _calendar_factors(history: DataFrame, horizon: int) -> DataFrame:
-    """Per weekday, how busy it is and how busy the coming season is, against an average day.
+def _region_days(tables: SalesTables, horizon: int, held_out: int) -> DataFrame:
+    """Each region's `orders` and `revenue` on every day of the history and the forecast.
 
-    The season is judged by the latest `horizon` days and by the forecast's own days a year before.
+    `age` counts back from 0 on the last known day. Revenue is null before a region's first sale.
     """
-    ahead, orders = F.col("ahead"), F.col("orders")
-    in_season = (ahead > -horizon) | (ahead <= horizon - HISTORY_DAYS)
-    year = Window.partitionBy()
+    sales = materialize(rollups.region_day_totals(tables))
+    trading = F.col("order_date") >= F.col("first_sale")
     return (
-        history.groupBy(ahead, "weekday")
-        .agg(F.sum(orders).alias("orders"))
-        .withColumn("average", F.avg(orders).over(year))
-        .withColumn("seasonal", F.avg(F.when(in_season, orders)).over(year))
-        .groupBy("weekday")
-        .agg(
-            F.try_divide(F.avg(orders), F.max("average")).alias("weekday_factor"),
-            F.try_divide(F.max("seasonal"), F.max("average")).alias("season_factor"),
+        sales.groupBy("region_id")
+        .agg(F.min("order_date").alias("first_sale"))
+        .withColumn("latest", sales.agg(F.max("order_date")).scalar())
+        .withColumn("age", F.explode(F.sequence(F.lit(-horizon), F.lit(7 * HISTORY_WEEKS - 1))))
+        .withColumn("order_date", F.date_sub("latest", F.col("age") + held_out))
+        .join(sales, ["region_id", "order_date"], "left")
+        .select(
+            "region_id",
+            "order_date",
+            "age",
+            F.coalesce("total_orders", F.lit(0)).alias("orders"),
+            F.when(trading, amount("revenue")).alias("revenue"),
         )
     )
+
+
+def _median(value: Column, weight: Column) -> Column:
+    return F.percentile(value, 0.5, F.ceil(weight))

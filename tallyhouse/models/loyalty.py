@@ -55,8 +55,8 @@ def customer_lifetime_value(
     """The revenue that each buyer is expected to bring next year and over `years`, and their rank.
 
     Next year's revenue is the orders predicted by a Poisson regression, times the customer's mean
-    order value. Each later year shrinks as the orders of existing customers shrank over the last year,
-    and is discounted to today.
+    order value. Each later year shrinks as the orders of existing customers shrank over the last
+    year, and is discounted to today.
     """
     snapshots = customer_snapshots(tables, [0, YEAR], YEAR)
     today, year_ago = (snapshots.where(F.col("days_back") == days) for days in (0, YEAR))
@@ -86,8 +86,8 @@ def customer_lifetime_value(
 def customer_snapshots(tables: SalesTables, days_back: Sequence[int], horizon: int) -> DataFrame:
     """Stored customers as they looked each of `days_back` days before the latest dated order.
 
-    `later_orders` counts their orders of the `horizon` days that followed. All other columns use only
-    what was known on the day. A customer appears from their first order on.
+    `later_orders` counts their orders of the `horizon` days that followed. All other columns use
+    only what was known on the day. A customer appears from their first order on.
     """
     daily = (
         rollups.dated_orders(tables.orders)
@@ -140,10 +140,10 @@ def _fit(snapshots: DataFrame, outcome: Column, family: str) -> Column | None:
         if lowest == highest:
             return None
         model = GeneralizedLinearRegression(family=family, regParam=1e-3).fit(examples)
-    weights = (round(float(weight), 5) for weight in model.coefficients)
-    return sum((weight * value for weight, value in zip(weights, features)), round(model.intercept, 5))
+    terms = (round(float(weight), 5) * value for weight, value in zip(model.coefficients, features))
+    return sum(terms, round(model.intercept, 5))
 
 
 def _orders_at_past_pace(days: int) -> Column:
-    """Orders expected in `days` at the customer's own repeat rate, for histories too short to learn."""
+    """Orders expected in `days` at the customer's own pace, when there is nothing to learn from."""
     return days * (F.col("orders") - 0.5) / (F.col("tenure_days") + F.col("recency_days") + QUARTER)

@@ -1,8 +1,9 @@
 """Product recommendations from families of products that are ordered together.
 
-An order's *anchor* is its most popular product, and a product joins the family of the anchor that it
-is ordered with most. A customer's score for a product is their number of purchases in its family,
-times the product's share of that family's buyers. Overall popularity breaks ties and fills up.
+An order's *anchor* is its most popular product, and a product joins the family of the anchor that
+it is ordered with most. A customer's score for a product is their number of purchases in its
+family, times the product's share of that family's buyers. Overall popularity breaks ties and fills
+up the list.
 
 No pair of products is ever formed, and no customer is scored against the catalogue. Within a family
 the score follows popularity, so a customer's best new products are among the first few that they do
@@ -37,14 +38,16 @@ def training_purchases(tables: SalesTables, held_out: int = 90) -> DataFrame:
 
 
 def recommend(purchases: DataFrame, n: int = 5, well_known: int = 10) -> DataFrame:
-    """For each buyer, `n` products that they have not bought, beyond the `well_known` best sellers."""
+    """For each buyer, `n` products that they have not bought, beyond the `well_known` best ones."""
     bought = materialize(purchases.groupBy("customer_id", "product_id").count())
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     ranked = with_row_numbers(buyers, "popularity", F.desc("buyers"), "product_id")
     candidates = materialize(ranked.where(F.col("popularity") > well_known))
 
     members = materialize(_with_families(candidates, purchases))
-    whole_range = candidates.withColumns({"family": F.lit(WHOLE_RANGE), "slot": F.col("popularity")})
+    whole_range = candidates.withColumns(
+        {"family": F.lit(WHOLE_RANGE), "slot": F.col("popularity")}
+    )
     shelves = union_all([members, whole_range])
     families = materialize(
         shelves.groupBy("family").agg(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.shipping import shipped_orders
 from tallyhouse.operators.linear import solve_symmetric
 from tallyhouse.runtime import materialize
-from tallyhouse.schema import SalesTables
+from tallyhouse.schema import TEXT, SalesTables
 
 # Normal equations with at most this many entries are solved directly, larger ones on the cluster.
 DIRECT_SOLVE_ENTRIES = 10_000
@@ -72,7 +73,7 @@ def shipping_days_model(tables: SalesTables, direct_up_to: int = DIRECT_SOLVE_EN
     weekday = (F.weekday("order_date") + 1).cast("bigint").alias("order_weekday")
     factors = ("region_id", "segment", "order_weekday")
     # A null segment gives the bare name of the factor, which no other segment can.
-    levels = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in factors))
+    levels = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast(TEXT)) for name in factors))
     cells = materialize(
         shipped_orders(tables)
         .groupBy("region_id", "segment", weekday)
@@ -88,9 +89,10 @@ def shipping_days_model(tables: SalesTables, direct_up_to: int = DIRECT_SOLVE_EN
         effects = _solve_directly(cells.sparkSession, entries)
     else:
         effects = _solve_on_cluster(materialize(normal_equations))
+    mean = F.col("days") / F.col("total_orders")
     return (
         cells.join(effects, "id")
-        .groupBy(*factors, "total_orders", (F.col("days") / F.col("total_orders")).alias("avg_days"))
+        .groupBy(*factors, "total_orders", mean.alias("avg_days"))
         .agg(F.sum("solution").alias("expected_days"))
     )
 
@@ -104,8 +106,9 @@ def _solve_directly(spark: SparkSession, entries: list[Row]) -> DataFrame:
             targets[index[level]] = days
     # Scaling to a unit diagonal keeps a rare level from being mistaken for a redundant one.
     scale = np.sqrt(np.diag(matrix))
-    solution = np.linalg.lstsq(matrix / np.outer(scale, scale), targets / scale, rcond=1e-12)[0] / scale
-    return spark.createDataFrame(list(zip(index, solution.tolist())), "id STRING, solution DOUBLE")
+    scaled, *_ = np.linalg.lstsq(matrix / np.outer(scale, scale), targets / scale, rcond=1e-12)
+    effects = {"id": pa.array(list(index), pa.string()), "solution": scaled / scale}
+    return spark.createDataFrame(pa.table(effects))
 
 
 def _solve_on_cluster(entries: DataFrame) -> DataFrame:

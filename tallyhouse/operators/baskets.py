@@ -103,7 +103,7 @@ class Baskets:
             qualified = frequent(tier.class_pairs, "class_a", "class_b")
             halves = qualified.join(tier.members("a"), "class_a")
             found.append(_tiled_join(halves, tier.members("b"), "class_b", "product_b"))
-        # A pair is found once per tier that it occurs in, and the lowest has counted the others too.
+        # A pair is found once per tier that it occurs in, and the lowest has the whole count.
         return (
             union_all(found)
             .where(F.col("product_a") < F.col("product_b"))

@@ -14,6 +14,10 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            # Thousands of tiny plans run faster when the JVM does not try to optimize them.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.driver.memory": "8g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "Australia/Adelaide",

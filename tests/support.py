@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import Job, expected_sql, with_shared_views
 
 
+def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of tuples."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in order, with timestamps as UTC instants."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -25,6 +33,11 @@ def lines_of(result: DataFrame) -> list[str]:
     return [", ".join(map(str, row)) for row in rows_of(result)]
 
 
+def data_files(folder: str | Path) -> set[str]:
+    """The data files below a folder. Every write gives its files new names."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each Parquet dataset in `folder`."""
     connection = duckdb.connect()
