@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.rollups import join_orders
 from tallyhouse.functions.fingerprints import multiset_fingerprint
 from tallyhouse.functions.money import line_revenue, total
 from tallyhouse.operators.groups import repeated_keys
@@ -83,7 +82,7 @@ def duplicate_orders(tables: SalesTables) -> DataFrame:
     fingerprints = tables.items.groupBy("order_id").agg(
         F.count("*").alias("line_items"), multiset_fingerprint(*LINE_CONTENT).alias("fingerprint")
     )
-    orders = materialize(join_orders(fingerprints, headers))
+    orders = materialize(fingerprints.join(headers, "order_id"))
     likeness = ["customer_id", "order_date", "line_items", "fingerprint"]
     suspects = materialize(
         orders.join(repeated_keys(orders, likeness, "order_id", "original_order_id"), likeness)

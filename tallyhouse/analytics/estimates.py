@@ -5,20 +5,24 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import amount, ratio, total
-from tallyhouse.runtime import union_all
+from tallyhouse.operators.ranking import standings
+from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import SalesTables
 
 # A theta sketch keeps 2^13 hashes (64 KB), for a standard error of about 1.1%.
 SKETCH_BITS = 13
 MERGE_GROUPS = 256
 
+QUANTILES = {"p50_value": Decimal("0.5"), "p90_value": Decimal("0.9"), "p99_value": Decimal("0.99")}
+FLOAT_SAFE_DOLLARS = 10**13
+
 
 def buyer_sketches(tables: SalesTables) -> DataFrame:
     """Per category and month, `line_items` and a mergeable sketch of the distinct `buyers`.
@@ -28,7 +32,8 @@ def buyer_sketches(tables: SalesTables) -> DataFrame:
     month = month_label(F.col("order_date")).alias("month")
     headers = rollups.typed_orders(tables.orders).select("order_id", "customer_id", month).dropna()
     return (
-        rollups.join_orders(tables.items.join(tables.products, "product_id"), headers)
+        tables.items.join(tables.products, "product_id")
+        .join(headers, "order_id")
         # A salt bounds the number of partial sketches that any one task has to merge.
         .groupBy("category", "month", F.spark_partition_id() % MERGE_GROUPS)
         .agg(
@@ -51,18 +56,42 @@ def approx_unique_customers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(tables: SalesTables, accuracy: int = 5000) -> DataFrame:
-    """Median and tail of order value per segment and year, within 1 / `accuracy` in rank."""
-    percentiles = (50, 90, 99)
-    values = F.percentile_approx("revenue", [rank / 100 for rank in percentiles], accuracy)
-    return (
+    """Median and tail of order value per segment and year, within 1 / `accuracy` in rank.
+
+    Each quantile is the value of a real order. The sketch holds floats, so should one be too large
+    for a float to hold its cents, the orders are ranked exactly instead.
+    """
+    group = ["segment", "year"]
+    orders = (
         rollups.dated_order_totals(tables)
         .join(tables.customers, "customer_id")
-        .groupBy("segment", F.year("order_date").cast("bigint").alias("year"))
-        .agg(
+        .select("segment", F.year("order_date").cast("bigint").alias("year"), "revenue")
+    )
+    values = F.percentile_approx("revenue", [*map(float, QUANTILES.values())], accuracy)
+    sketched = materialize(
+        orders.groupBy(*group).agg(
             F.count("*").alias("total_orders"),
-            *(amount(values[n]).alias(f"p{rank}_value") for n, rank in enumerate(percentiles)),
+            *(amount(values[index]).alias(name) for index, name in enumerate(QUANTILES)),
         )
     )
+    if sketched.where(F.greatest(*map(F.abs, QUANTILES)) >= FLOAT_SAFE_DOLLARS).isEmpty():
+        return sketched
+    return _exact_quantiles(orders.select(F.struct(*group).alias("group"), "revenue"))
+
+
+def _exact_quantiles(orders: DataFrame) -> DataFrame:
+    sizes = orders.groupBy("group").agg(F.count("*").alias("total_orders"))
+
+    def quantile(name: str) -> Column:
+        low_enough = F.col("rank") - 1 < F.col("total_orders") * QUANTILES[name]
+        return amount(F.max(F.when(low_enough, F.col("revenue")))).alias(name)
+
+    return (
+        standings(orders, "revenue", within=["group"], descending=False)
+        .join(materialize(sizes), "group")
+        .groupBy("group.segment", "group.year", "total_orders")
+        .agg(*map(quantile, QUANTILES))
+    )
 
 
 def approx_best_sellers(items: DataFrame, min_share: float = 0.002) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.rollups import join_orders, typed_orders
+from tallyhouse.analytics.rollups import typed_orders
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import amount
 from tallyhouse.schema import SalesTables
@@ -42,7 +42,7 @@ def line_mart(tables: SalesTables) -> DataFrame:
     """
     orders = typed_orders(tables.orders).join(tables.customers, "customer_id", "left")
     return (
-        join_orders(tables.items, orders, "left")
+        tables.items.join(orders, "order_id", "left")
         .join(tables.products, "product_id", "left")
         .join(tables.regions, "region_id", "left")
         .select(

@@ -58,15 +58,6 @@ def of_stored_customers(rows: DataFrame, tables: SalesTables) -> DataFrame:
     return rows.join(tables.customers.select("customer_id"), "customer_id")
 
 
-def join_orders(rows: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on `order_id` by shuffling both sides.
-
-    Order files compress so well that Spark takes millions of orders for a small table, and
-    broadcasting them is slower than the shuffle.
-    """
-    return rows.join(orders.hint("merge"), "order_id", how)
-
-
 def lines_per_order(items: DataFrame) -> DataFrame:
     """`line_items` and `revenue` for each order id that lines name."""
     return items.groupBy("order_id").agg(
@@ -78,7 +69,8 @@ def lines_per_order(items: DataFrame) -> DataFrame:
 def order_totals(tables: SalesTables) -> DataFrame:
     """One row per stored order that has lines: its customer, date, `line_items` and `revenue`."""
     headers = typed_orders(tables.orders).select("order_id", "customer_id", "order_date")
-    return join_orders(lines_per_order(tables.items), headers)
+    # Order files compress so well that Spark would broadcast millions of them, which is slower.
+    return lines_per_order(tables.items).join(headers.hint("merge"), "order_id")
 
 
 def dated_order_totals(tables: SalesTables) -> DataFrame:
@@ -176,7 +168,7 @@ def product_period_totals(tables: SalesTables, period: str) -> DataFrame:
         "order_id", F.trunc("order_date", period).alias("period_start")
     )
     return (
-        join_orders(tables.items, periods)
+        tables.items.join(periods, "order_id")
         .groupBy("product_id", "period_start")
         .agg(total("revenue").alias("revenue"), F.sum("quantity").alias("units"))
         .join(tables.products.select("product_id", "category"), "product_id")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import UnionType
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,21 +52,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    parameters = inspect.signature(job).parameters
+    parameters = inspect.signature(job, eval_str=True).parameters
     for name, parameter in list(parameters.items())[1:]:
         if name == "data_dir":
             command.add_argument(name, metavar="INPUT", help="folder of input tables")
         elif name == "out_dir":
             command.add_argument(name, metavar="OUTPUT", help="folder for what the job stores")
         else:
-            is_text = parameter.annotation.startswith("str")
             command.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=str if is_text else json.loads,
                 default=parameter.default,
-                metavar="TEXT" if is_text else "JSON",
                 help="default: %(default)s",
+                **_how_to_read(parameter.annotation),
             )
     if "out_dir" not in parameters:
         command.add_argument("result_dir", metavar="OUTPUT", nargs="?", help="folder for its rows")
         command.add_argument("--format", choices=FORMATS, default="csv", help="default: csv")
+
+
+def _how_to_read(annotation: Any) -> dict[str, Any]:
+    """A sequence is given as several values, and a mapping as a JSON object."""
+    kind, parts = get_origin(annotation), get_args(annotation)
+    if kind is UnionType:
+        return _how_to_read(parts[0])
+    if kind is Sequence:
+        return {"type": parts[0], "nargs": "+"}
+    if kind is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
+    return {"type": annotation}

@@ -52,6 +52,7 @@ class Note:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._system, location = _locate(spark, path)
         self._files = [location.suffix(f"-{turn}.json") for turn in (0, 1)]
         self._values = max(map(self._read, self._files), key=lambda values: values["revision"])

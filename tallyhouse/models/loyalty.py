@@ -7,6 +7,7 @@ went on to do. The fitted model is then applied to the latest snapshot.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -23,7 +24,18 @@ QUARTER = 90
 YEAR = 365
 
 # A customer's mean order value is pulled toward everyone's, as if by this many average orders.
-PRIOR_ORDERS = 5
+PRIOR_ORDERS = 2
+
+# What the model looks at, and the value beyond which more tells it nothing new. Without the caps a
+# walk-in account with a million orders would steer the fit.
+FEATURE_CAPS = {
+    "recency_days": 2 * YEAR,
+    "tenure_days": YEAR,
+    "orders": 100,
+    "orders_last_quarter": 15,
+    "orders_last_year": 50,
+    "missed_orders": 50,
+}
 
 
 def repeat_purchase_model(tables: SalesTables, horizon: int = 90, held_out: int = 90) -> DataFrame:
@@ -35,17 +47,12 @@ def repeat_purchase_model(tables: SalesTables, horizon: int = 90, held_out: int
     """
     lessons = {held_out + horizon, held_out + max(YEAR, horizon)}
     snapshots = customer_snapshots(tables, [held_out, *lessons], horizon)
-    bought_again = F.col("later_orders") > 0
-    log_odds = _fit(snapshots.where(F.col("days_back") > held_out), bought_again, "binomial")
-    if log_odds is None:
-        probability = 1 - F.exp(-_orders_at_past_pace(horizon))
-    else:
-        probability = 1 / (1 + F.exp(-log_odds))
+    chance = _chance_of_ordering(snapshots.where(F.col("days_back") > held_out), horizon)
     return snapshots.where(F.col("days_back") == held_out).select(
         "customer_id",
         "recency_days",
-        bought_again.alias("bought_again"),
-        probability.alias("probability"),
+        (F.col("later_orders") > 0).alias("bought_again"),
+        chance.alias("probability"),
     )
 
 
@@ -54,26 +61,27 @@ def customer_lifetime_value(
 ) -> DataFrame:
     """The revenue that each buyer is expected to bring next year and over `years`, and their rank.
 
-    Next year's revenue is the orders predicted by a Poisson regression, times the customer's mean
-    order value. Each later year shrinks as the orders of existing customers shrank over the last
-    year, and is discounted to today.
+    Next year's revenue is the chance that the customer stays active, times their recent pace of
+    orders, times their mean order value. The past year tells how much of that pace active customers
+    keep, and how much each later year shrinks. Later years are discounted to today.
     """
     snapshots = customer_snapshots(tables, [0, YEAR], YEAR)
     today, year_ago = (snapshots.where(F.col("days_back") == days) for days in (0, YEAR))
-    log_orders = _fit(year_ago, F.col("later_orders"), "poisson")
-    expected_orders = _orders_at_past_pace(YEAR) if log_orders is None else F.exp(log_orders)
-
-    usual_value = today.agg(quotient(F.sum("revenue"), F.sum("orders"))).scalar()
-    order_value = (F.col("revenue") + PRIOR_ORDERS * usual_value) / (F.col("orders") + PRIOR_ORDERS)
-    order_value = F.greatest(order_value, F.lit(0.0))
-    kept = quotient(F.sum("later_orders"), F.sum("orders_last_year"))
-    retention = year_ago.agg(F.least(kept, F.lit(1.0))).first()[0]
+    pace, later_orders = _orders_at_recent_pace(YEAR), F.col("later_orders")
+    pace_kept, retention = year_ago.agg(
+        _share_kept(later_orders, F.when(later_orders > 0, pace).otherwise(0)),
+        _share_kept(later_orders, pace),
+    ).first()
     multiple = sum((retention / (1 + discount_rate)) ** year for year in range(years))
 
+    prior = PRIOR_ORDERS * today.agg(quotient(F.sum("revenue"), F.sum("orders"))).scalar()
+    order_value = F.greatest(F.col("revenue") + prior, F.lit(0)) / (F.col("orders") + PRIOR_ORDERS)
+    expected_orders = F.col("chance_active") * pace * pace_kept
     values = materialize(
-        today.select(
+        today.withColumn("chance_active", _chance_of_ordering(year_ago, YEAR)).select(
             "customer_id",
             F.col("revenue").alias("past_revenue"),
+            "chance_active",
             expected_orders.alias("expected_orders"),
             amount(order_value).alias("expected_order_value"),
             amount(expected_orders * order_value).alias("next_year_revenue"),
@@ -98,6 +106,7 @@ def customer_snapshots(tables: SalesTables, days_back: Sequence[int], horizon: i
     daily = materialize(rollups.of_stored_customers(daily, tables))
     age = F.datediff("latest", "order_date") - F.col("days_back")
     known = age >= 0
+    orders_per_day = F.col("orders") / (F.col("tenure_days") + 30)
 
     def orders_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("placed")).otherwise(0))
@@ -116,34 +125,38 @@ def customer_snapshots(tables: SalesTables, days_back: Sequence[int], horizon: i
             orders_where(~known & (age >= -horizon)).alias("later_orders"),
         )
         .where(F.col("orders") > 0)
+        .withColumn("missed_orders", F.col("recency_days") * orders_per_day)
     )
 
 
-def _features() -> list[Column]:
-    missed_orders = F.col("recency_days") * F.col("orders") / (F.col("tenure_days") + 30)
-    order_value = F.greatest(quotient(F.col("revenue"), F.col("orders")), F.lit(0.0))
-    measures = ("recency_days", "tenure_days", "orders", "orders_last_quarter", "orders_last_year")
-    return [F.log1p(value) for value in (*measures, missed_orders, order_value)]
-
-
-def _fit(snapshots: DataFrame, outcome: Column, family: str) -> Column | None:
-    """A generalized linear model's predictor as an expression, or None if outcomes never differ.
+def _chance_of_ordering(lessons: DataFrame, horizon: int) -> Column:
+    """Fit a logistic regression to past snapshots, and return its prediction as an expression.
 
+    If they teach nothing, orders are taken to go on at random at the customer's recent pace.
     Coefficients are rounded, because their last digits depend on how the rows were partitioned.
     """
-    features = _features()
-    examples = snapshots.select(
-        array_to_vector(F.array(*features)).alias("features"), outcome.cast("double").alias("label")
-    )
-    with cached(examples):
-        lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return None
-        model = GeneralizedLinearRegression(family=family, regParam=1e-3).fit(examples)
-    terms = (round(float(weight), 5) * value for weight, value in zip(model.coefficients, features))
-    return sum(terms, round(model.intercept, 5))
-
-
-def _orders_at_past_pace(days: int) -> Column:
-    """Orders expected in `days` at the customer's own pace, when there is nothing to learn from."""
-    return days * (F.col("orders") - 0.5) / (F.col("tenure_days") + F.col("recency_days") + QUARTER)
+    ordered = (F.col("later_orders") > 0).cast("double")
+    logs = [F.log1p(F.least(F.col(name), F.lit(cap))) for name, cap in FEATURE_CAPS.items()]
+    spreads = lessons.agg(*(F.min(value) < F.max(value) for value in (ordered, *logs)))
+    outcomes_differ, *varying = spreads.first()
+    features = list(compress(logs, varying))
+    if not (outcomes_differ and features):
+        return 1 - F.exp(-_orders_at_recent_pace(horizon))
+
+    examples = lessons.select(array_to_vector(F.array(*features)), ordered)
+    with cached(examples.toDF("features", "label")) as training:
+        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3).fit(training)
+    terms = (round(float(factor), 5) * value for factor, value in zip(model.coefficients, features))
+    return 1 / (1 + F.exp(-sum(terms, round(model.intercept, 5))))
+
+
+def _orders_at_recent_pace(days: int) -> Column:
+    """Orders in `days` at the pace of the customer's last year, damped for short histories."""
+    observed_days = F.least("tenure_days", F.lit(YEAR - QUARTER)) + QUARTER
+    return days * F.greatest("orders_last_year", F.lit(0.5)) / observed_days
+
+
+def _share_kept(orders: Column, pace: Column) -> Column:
+    """An aggregate: orders placed as a share of those foreseen. No account outweighs the rest."""
+    cap = F.lit(FEATURE_CAPS["orders_last_year"])
+    return F.least(quotient(F.sum(F.least(orders, cap)), F.sum(F.least(pace, cap))), F.lit(1.0))

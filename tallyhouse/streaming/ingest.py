@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.operators.changes import CHANGE_TYPES, is_complete, is_delete
-from tallyhouse.runtime import together, union_all
+from tallyhouse.runtime import materialize, together, union_all
 from tallyhouse.schema import CUSTOMERS, DAY, ITEMS, TEXT
 from tallyhouse.sources.feeds import feed_schema
 from tallyhouse.sources.replicas import Replica
@@ -44,7 +44,8 @@ class ItemIngest(StreamJob):
         new = batch
         for ledger in (self.accepted, self.quarantine):
             new = new.join(ledger.seen(batch, ["change_id"], batch_id), "change_id", "left_anti")
-        judged = new.join(stocked, "product_id", "left").withColumn("reason", reason).distinct()
+        once = new.distinct().join(stocked, "product_id", "left")
+        judged = materialize(once.withColumn("reason", reason))
         together(
             self.spark,
             lambda: self.accepted.append(judged.where(F.isnull("reason")), batch_id),

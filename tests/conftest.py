@@ -63,3 +63,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return datasets.sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return datasets.sample_folder("sf0.1")

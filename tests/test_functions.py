@@ -27,7 +27,8 @@ def evaluate(spark, settings, request):
     settings({"spark.sql.ansi.enabled": request.param})
 
     def run(expression, schema, rows):
-        arguments = frame(spark, schema, [row if isinstance(row, tuple) else (row,) for row in rows])
+        tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+        arguments = frame(spark, schema, tuples)
         results = arguments.select(expression(*map(F.col, arguments.columns)))
         return [value for (value,) in rows_of(results)]
 

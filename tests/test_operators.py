@@ -93,7 +93,8 @@ def test_group_values_equal_a_plain_window(skewed):
 def test_components_follow_long_chains_and_large_stars(spark):
     nodes = Random(0).sample(range(-500, 500), 400)
     chain, star, pair = nodes[:150], nodes[150:398], nodes[398:]
-    links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), pair, pair[::-1], (900, 900)]
+    spokes = [(star[0], node) for node in star]
+    links = [*zip(chain, chain[1:]), *spokes, pair, pair[::-1], (900, 900)]
     result = connected_components(frame(spark, "a BIGINT, b BIGINT", links))
     expected = [(node, min(part)) for part in (chain, star, pair) for node in sorted(part)[1:]]
     assert_same_rows(rows_of(result), expected)
@@ -103,7 +104,7 @@ def test_the_solver_reaches_its_tolerance_or_says_that_it_did_not(spark):
     matrix, targets = np.array([[4.0, 1, 0], [1, 3, -1], [0, -1, 2]]), [1.0, 2.0, 3.0]
     diagonal = zip(range(3), matrix.diagonal(), targets)
     equations = frame(spark, "id INT, diagonal DOUBLE, target DOUBLE", diagonal)
-    rest = [(row, column, entry) for (row, column), entry in np.ndenumerate(matrix) if row != column]
+    rest = [(*place, entry) for place, entry in np.ndenumerate(matrix) if place[0] != place[1]]
 
     def multiply(vector):
         terms = frame(spark, "row INT, id INT, entry DOUBLE", rest).join(vector, "id")

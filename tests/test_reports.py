@@ -139,7 +139,8 @@ def test_unusable_band_edges_are_refused(tiny, edges):
 
 def test_leaderboard_takes_its_size_width_and_series(tiny):
     board = dashboard.product_leaderboard(tiny, n=2, width=5, series=["Furniture"])
-    assert lines_of(board.select("product_label", "series")) == ["Lapto…, Other", "Chair, Furniture"]
+    labels = board.select("product_label", "series")
+    assert lines_of(labels) == ["Lapto…, Other", "Chair, Furniture"]
 
 
 def test_undated_sales_come_first_and_count_as_a_fourth_quarter(spark, tmp_path):

@@ -41,7 +41,8 @@ def test_csv_keeps_every_mix_of_special_characters_for_other_readers_too(spark,
     records = {}
     for part in tmp_path.glob("x.csv/part-*"):
         with part.open(newline="", encoding="utf-8") as file:
-            records.update((int(row["region_id"]), row["region_name"]) for row in csv.DictReader(file))
+            _, *rows = csv.reader(file)
+            records.update((int(number), text) for number, text in rows)
     assert records == dict(enumerate(texts))
 
 
@@ -69,7 +70,8 @@ def test_an_omitted_column_takes_its_default_but_a_null_stays(spark, tiny_dir, t
 
 
 def test_conforming_casts_fills_and_drops_columns(spark):
-    rows = frame(spark, "revenue STRING, note STRING, quantity INT, item_id INT", [("1.5", "", 2, 3)])
+    columns = "revenue STRING, note STRING, quantity INT, item_id INT"
+    rows = frame(spark, columns, [("1.5", "", 2, 3)])
     conformed = conform_table(rows, ITEMS)
     assert conformed.schema.simpleString() == ITEMS.schema.simpleString()
     assert rows_of(conformed) == [(3, None, None, 2, 0, Decimal("1.50"))]
@@ -97,7 +99,8 @@ def test_a_repeated_import_puts_each_record_in_one_output(
     spark, awkward_dir, tmp_path, job, raw, table
 ):
     for _ in range(2):
-        outcomes = dict(rows_of(job(spark, awkward_dir, str(tmp_path)).select("record_no", "outcome")))
+        result = job(spark, awkward_dir, str(tmp_path))
+    outcomes = dict(rows_of(result.select("record_no", "outcome")))
     records = [(*record, outcomes[record[0]]) for record in query(awkward_dir, f"FROM {raw}")]
     rejected = spark.read.parquet(f"{tmp_path}/rejected_{table.name}.parquet")
     loaded = spark.read.parquet(f"{tmp_path}/imported_{table.name}.parquet")

@@ -77,8 +77,8 @@ def test_lines_depend_on_the_seed_but_not_on_the_partitioning(spark, request, da
     tables = load_tables(spark, request.getfixturevalue(dataset))
 
     def lines(partitions, seed):
-        orders, products = (rows.repartition(partitions) for rows in (tables.orders, tables.products))
-        return sorted(rows_of(synthetic.generate_order_items(orders, products, seed)))
+        inputs = (rows.repartition(partitions) for rows in (tables.orders, tables.products))
+        return sorted(rows_of(synthetic.generate_order_items(*inputs, seed)))
 
     assert lines(1, seed=42) == lines(7, seed=42) != lines(1, seed=43)
 
