@@ -35,20 +35,22 @@ def product_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
 
 
 def frequent_product_sets(
-    baskets: Baskets, min_orders: int = 5, min_share: float = 0.001
+    items: DataFrame, min_orders: int = 5, min_share: float = 0.001
 ) -> DataFrame:
     """All sets of two or more products that are in `min_orders` baskets and `min_share` of all.
 
-    Baskets are cut down to the products that are frequent on their own before parallel FP-growth
-    mines them. There are at most (mean basket size / `min_share`) such products, at any volume.
+    Baskets are cut down to the products on that many lines before parallel FP-growth mines them.
+    There are at most (mean lines per order / `min_share`) such products, at any volume, so even an
+    order of the whole catalogue becomes a short list.
     """
-    needed = max(min_orders, math.ceil(baskets.count() * Fraction(str(min_share))))
-    frequent = materialize(baskets.product_counts().where(F.col("baskets") >= needed))
+    lines = items.select("order_id", "product_id").dropna()
+    baskets = lines.select("order_id").distinct().count()
+    needed = max(min_orders, math.ceil(baskets * Fraction(str(min_share))))
+    common = materialize(lines.groupBy("product_id").count().where(F.col("count") >= needed))
     candidates = materialize(
-        baskets.members()
-        .join(frequent, "product_id", "left_semi")
+        lines.join(common, "product_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
+        .agg(F.collect_set("product_id").alias("items"))
         .where(F.size("items") > 1)
         .select("items")
     )

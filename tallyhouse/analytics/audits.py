@@ -1,10 +1,12 @@
-"""Checks on the money: mispriced lines, revenue lost to broken links, and orders entered twice."""
+"""Checks on the money: wrong prices, broken links, unsettled orders and orders entered twice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import rollups
+from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.fingerprints import multiset_fingerprint
 from tallyhouse.functions.money import line_revenue, total
 from tallyhouse.operators.groups import repeated_keys
@@ -12,6 +14,7 @@ from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import SalesTables
 
 LINE_CONTENT = ("product_id", "quantity", "discount", "revenue")
+UNSETTLED_STATUSES = ("cancelled", "returned", "pending")
 
 
 def line_revenue_audit(tables: SalesTables) -> DataFrame:
@@ -72,6 +75,28 @@ def revenue_reconciliation(tables: SalesTables) -> DataFrame:
     )
 
 
+def net_revenue(tables: SalesTables) -> DataFrame:
+    """Each month's reported revenue, and what is left without the orders that did not go through.
+
+    The reports count orders of every status. Here a status is read whatever its case and spaces.
+    """
+    status = F.lower(F.trim("status"))
+    deductions = {f"{name}_revenue": status == name for name in UNSETTLED_STATUSES}
+    return (
+        rollups.lines_per_order(tables.items)
+        .join(rollups.typed_orders(tables.orders), "order_id")
+        .groupBy(F.trunc("order_date", "month").alias("month_start"), "status")
+        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy(month_label(F.col("month_start")).alias("month"))
+        .agg(
+            total("revenue").alias("reported_revenue"),
+            *(total(F.when(met, F.col("revenue"))).alias(name) for name, met in deductions.items()),
+        )
+        .withColumn("net_revenue", F.col("reported_revenue") - sum(map(F.col, deductions)))
+        .orderBy("month")
+    )
+
+
 def duplicate_orders(tables: SalesTables) -> DataFrame:
     """Orders that repeat the customer, date text and lines of an order with a lower id.
 

@@ -132,6 +132,27 @@ def daily_region_revenue(tables: SalesTables) -> DataFrame:
     )
 
 
+def unusual_sales_days(tables: SalesTables, weeks: int = 8, deviations: float = 4.0) -> DataFrame:
+    """Days on which a region took far more or fewer orders than usual: promotions, or outages.
+
+    Usual is the median of the same weekday in the `weeks` before. Independent orders scatter around
+    it by about its square root, and a day is listed when it is more than `deviations` of those off.
+    """
+    same_weekday = Window.partitionBy("region_id", F.weekday("order_date")).orderBy("order_date")
+    earlier = F.array(*(F.lag("total_orders", n + 1).over(same_weekday) for n in range(weeks)))
+    middle = (F.sort_array("earlier")[index] for index in ((weeks - 1) // 2, weeks // 2))
+    usual = F.col("usual_orders")
+    return (
+        daily_region_revenue(tables)
+        .select("region_id", "order_date", "revenue", "total_orders", earlier.alias("earlier"))
+        .where(F.col("earlier")[weeks - 1].isNotNull())
+        .withColumn("usual_orders", sum(middle) / 2)
+        .withColumn("deviation", (F.col("total_orders") - usual) / F.sqrt(usual + 1))
+        .where(F.abs("deviation") > deviations)
+        .drop("earlier")
+    )
+
+
 def top_products_per_category_quarter(tables: SalesTables, n: int = 3) -> DataFrame:
     """Each category's products of rank `n` or better per quarter, and their previous rank."""
     start = F.col("period_start")

@@ -67,14 +67,11 @@ class Baskets:
     def count(self) -> int:
         return self.ordinary.count() + sum(self._tier_sizes.values())
 
-    def members(self) -> DataFrame:
-        """One row per `order_id` and `product_id`, for baskets of every size."""
-        listed = self.ordinary.select("order_id", F.explode("products").alias("product_id"))
-        return listed.unionByName(self.bulk.drop("tier"))
-
     def product_counts(self) -> DataFrame:
         """The number of `baskets` that hold each product."""
-        return self.members().groupBy("product_id").agg(F.count("*").alias("baskets"))
+        listed = self.ordinary.select(F.explode("products").alias("product_id"))
+        members = listed.union(self.bulk.select("product_id"))
+        return members.groupBy("product_id").agg(F.count("*").alias("baskets"))
 
     def ordinary_pairs(self) -> DataFrame:
         """Each `product_a` < `product_b` that share an ordinary basket.

@@ -96,15 +96,13 @@ def with_row_numbers(rows: DataFrame, name: str, *order: Column | str) -> DataFr
 def numbered_through(rows: DataFrame, chunk: str, number: str) -> DataFrame:
     """Turn a `number` that is consecutive within each `chunk` into one that runs from 1 over all.
 
-    A chunk is a file or a partition, so there are no more of them than a stage has tasks.
+    A chunk is a file or a partition, so there are no more of them than a stage has tasks. Their
+    offsets are stored, so that Spark sees their size and can join them without a shuffle.
     """
-    offsets = (
+    offsets = materialize(
         rows.groupBy(chunk)
         .agg(F.count("*").alias("size"), F.max(number).alias("last"))
         .select(chunk, (F.sum("size").over(Window.orderBy(chunk)) - F.col("last")).alias("_offset"))
     )
-    return (
-        rows.join(F.broadcast(offsets), chunk)
-        .withColumn(number, F.col(number) + F.col("_offset"))
-        .drop(chunk, "_offset")
-    )
+    through = F.col(number) + F.col("_offset")
+    return rows.join(offsets, chunk).withColumn(number, through).drop(chunk, "_offset")

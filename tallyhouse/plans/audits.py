@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import audits, quality
-from tallyhouse.runtime import output_folder, together, union_all
+from tallyhouse.runtime import output_folder, scratch_scope, together, union_all
+from tallyhouse.sources.feeds import FEED_NAMES, read_feed
 from tallyhouse.sources.formats import write_datasets
 from tallyhouse.sources.tables import load_tables, write_tables
 
@@ -21,16 +22,32 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_constraints(load_tables(spark, data_dir))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of segments, categories and statuses, each with the usual one."""
+    return quality.label_variants(load_tables(spark, data_dir))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, incomplete and late changes per feed and day, to judge when a day is settled."""
+    return union_all(
+        quality.feed_health(read_feed(spark, data_dir, table), table).select(
+            F.lit(name).alias("feed"), "*"
+        )
+        for table, name in FEED_NAMES.items()
+    )
+
+
 def quarantine_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a `clean` copy without dangling links and a `quarantine`; return the rows set aside."""
     folder = output_folder(spark, out_dir)
-    clean, orphans = quality.split_orphans(load_tables(spark, data_dir))
-    named = {table.name: rows for table, rows in orphans.items()}
-    _, quarantine = together(
-        spark,
-        lambda: write_tables(clean, f"{folder}/clean"),
-        lambda: write_datasets(named, f"{folder}/quarantine"),
-    )
+    with scratch_scope(spark):
+        clean, orphans = quality.split_orphans(load_tables(spark, data_dir))
+        named = {table.name: rows for table, rows in orphans.items()}
+        _, quarantine = together(
+            spark,
+            lambda: write_tables(clean, f"{folder}/clean"),
+            lambda: write_datasets(named, f"{folder}/quarantine"),
+        )
     return union_all(
         quarantine[table.name].select(
             F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "reason"
@@ -49,6 +66,11 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.revenue_reconciliation(load_tables(spark, data_dir))
 
 
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue as reported, and net of cancelled, returned and pending orders."""
+    return audits.net_revenue(load_tables(spark, data_dir))
+
+
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders submitted again under another id, and the revenue that they add."""
     return audits.duplicate_orders(load_tables(spark, data_dir))

@@ -14,9 +14,11 @@ def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> Da
     return affinity.product_pairs(Baskets(load_tables(spark, data_dir).items), min_orders)
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(
+    spark: SparkSession, data_dir: str, min_orders: int = 5, min_share: float = 0.001
+) -> DataFrame:
     """Product sets of any size that are often ordered together, as candidates for bundles."""
-    return affinity.frequent_product_sets(Baskets(load_tables(spark, data_dir).items))
+    return affinity.frequent_product_sets(load_tables(spark, data_dir).items, min_orders, min_share)
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def daily_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_region_revenue(load_tables(spark, data_dir))
 
 
+def unusual_sales_days(spark: SparkSession, data_dir: str, deviations: float = 4.0) -> DataFrame:
+    """Days on which a region's orders were far off those of the same weekday in earlier weeks."""
+    return trends.unusual_sales_days(load_tables(spark, data_dir), deviations=deviations)
+
+
 def top_products_per_category_quarter(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each category's leading products per quarter, and their rank a quarter before."""
     return trends.top_products_per_category_quarter(load_tables(spark, data_dir), n)

@@ -38,7 +38,7 @@ class Table:
 
     `required` lists the other columns that may not be null, and `links` maps each foreign key to
     its parent table. `defaults` holds SQL literals for columns that an input leaves out. `dates`
-    lists text columns that are meant to hold a `yyyy-MM-dd` day.
+    lists text columns that are meant to hold a `yyyy-MM-dd` day, and `labels` those that classify.
     """
 
     name: str
@@ -47,6 +47,7 @@ class Table:
     links: Mapping[str, Table] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     dates: tuple[str, ...] = ()
+    labels: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -64,6 +65,7 @@ CUSTOMERS = Table(
     struct_of(customer_id=WHOLE, customer_name=TEXT, email=TEXT, region_id=WHOLE, segment=TEXT),
     required=("customer_name",),
     links={"region_id": REGIONS},
+    labels=("segment",),
 )
 
 PRODUCTS = Table(
@@ -72,6 +74,7 @@ PRODUCTS = Table(
         product_id=WHOLE, product_name=TEXT, category=TEXT, sub_category=TEXT, unit_price=MONEY
     ),
     required=("product_name", "category", "sub_category", "unit_price"),
+    labels=("category", "sub_category"),
 )
 
 ORDERS = Table(
@@ -81,6 +84,7 @@ ORDERS = Table(
     links={"customer_id": CUSTOMERS},
     defaults={"status": "'Completed'"},
     dates=("order_date", "ship_date"),
+    labels=("status",),
 )
 
 ITEMS = Table(
