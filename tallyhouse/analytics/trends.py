@@ -22,58 +22,64 @@ def revenue_cube(tables: SalesTables) -> DataFrame:
 
     `rolled_up` adds 8, 4, 2 and 1 for those dimensions, in turn, that a row sums over.
 
-    A plain cube with two distinct counts would copy every line 48 times. Instead each dimension is
-    rolled up at the coarsest grain that still has the ids to be counted: category per order, year
-    per customer, and region and segment, which belong to the customer, on the small final totals.
+    A plain cube with two distinct counts would copy every line 48 times. Instead the counts are
+    made to add up: an order is marked in just one of its categories, and a buyer in just one of
+    their categories and years. A subtotal counts those marks, so only the finest cells are cubed.
     """
+    dimensions = ("year", "region_id", "segment", "category")
     revenue = total("total_revenue").alias("total_revenue")
-    sums = (
-        revenue,
-        F.sum("total_orders").alias("total_orders"),
-        F.sum("unique_customers").alias("unique_customers"),
-    )
-    per_order = (
-        tables.items.join(tables.products, "product_id")
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(total("revenue").alias("total_revenue"), F.grouping("category").alias("any_category"))
-    )
     headers = rollups.typed_orders(tables.orders).select(
         "order_id", "customer_id", year_label(F.col("order_date")).alias("year")
     )
-    buyer = ["customer_id", "category", "any_category"]
-    per_customer = (
-        per_order.join(headers, "order_id")
-        .groupingSets([[*buyer, "year"], buyer], *buyer, "year")
-        .agg(revenue, F.count("*").alias("total_orders"), F.grouping("year").alias("any_year"))
-        .withColumn("unique_customers", F.lit(1))
+    marks = {
+        "buyers_overall": _first_of("customer_id"),
+        "buyers_in_year": _first_of("customer_id", "year"),
+        "buyers_in_category": _first_of("customer_id", "category"),
+        "buyers_in_cell": F.lit(True),
+    }
+    cells = (
+        tables.items.join(tables.products, "product_id")
+        .groupBy("order_id", "category")
+        .agg(F.sum("revenue").alias("total_revenue"))
+        .join(headers, "order_id")
+        .withColumn("once", _first_of("order_id"))
+        .groupBy("customer_id", "year", "category")
+        .agg(revenue, F.count("*").alias("orders"), F.count_if("once").alias("orders_once"))
+        .withColumns(marks)
+        .join(rollups.located_customers(tables), "customer_id")
+        .groupBy(*dimensions)
+        .agg(
+            revenue,
+            *(F.sum(name).alias(name) for name in ("orders", "orders_once")),
+            *(F.count_if(name).alias(name) for name in marks),
+        )
     )
-    cell = ["year", "any_year", "category", "any_category"]
-    subsets = [["region_id", "segment"], ["region_id"], ["segment"], []]
-    rolled_up = (
-        8 * F.col("any_year")
-        + 4 * F.grouping("region_id")
-        + 2 * F.grouping("segment")
-        + F.col("any_category")
+    any_year, any_category = (F.grouping(name) == 1 for name in ("year", "category"))
+    orders = F.when(any_category, F.sum("orders_once")).otherwise(F.sum("orders"))
+    buyers = (
+        F.when(any_year & any_category, F.sum("buyers_overall"))
+        .when(any_category, F.sum("buyers_in_year"))
+        .when(any_year, F.sum("buyers_in_category"))
+        .otherwise(F.sum("buyers_in_cell"))
     )
     return (
-        per_customer.join(rollups.located_customers(tables), "customer_id")
-        .groupBy(*cell, "region_id", "segment")
-        .agg(*sums)
-        .groupingSets([[*cell, *subset] for subset in subsets], *cell, "region_id", "segment")
-        .agg(*sums, rolled_up.cast("bigint").alias("rolled_up"))
-        .select(
-            "rolled_up",
-            "year",
-            "region_id",
-            "segment",
-            "category",
-            "total_revenue",
-            "total_orders",
-            "unique_customers",
+        cells.cube(*dimensions)
+        .agg(
+            F.grouping_id().alias("rolled_up"),
+            revenue,
+            orders.alias("total_orders"),
+            buyers.alias("unique_customers"),
         )
+        .select("rolled_up", *dimensions, "total_revenue", "total_orders", "unique_customers")
     )
 
 
+def _first_of(key: str, *within: str) -> Column:
+    """True on one row of each key, or of each key and value of `within`."""
+    rows = Window.partitionBy(key).orderBy(*within, key)
+    return F.row_number().over(rows) == F.rank().over(rows)
+
+
 def category_yoy_growth(tables: SalesTables) -> DataFrame:
     """Monthly revenue per category against the same month a year earlier, and year to date."""
     start, revenue = F.col("period_start"), F.col("revenue")

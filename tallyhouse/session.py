@@ -14,8 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let cached results be coalesced and skew-split like any other stage.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Sales rows compress to a few bytes, so the default of 1 MB leaves cores idle on small inputs.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -117,17 +117,19 @@ class KeyedTable:
     def by_id(cls, folder: str, name: str, schema: StructType, sized_like: DataFrame) -> KeyedTable:
         """A table keyed by its first column, laid out on first use for as many rows as a model has.
 
-        Blocks of consecutive ids are hashed into buckets. Changes cluster on recent ids, so they
-        touch few buckets, while ids of any size or spacing still spread out.
+        Blocks of consecutive ids are dealt out to buckets in turn. Changes cluster on recent ids,
+        so they touch few buckets, while ids of any size or spacing still spread out.
         """
         spark, key = sized_like.sparkSession, schema[0].name
         layout = files.Note(spark, f"{folder}/{name}/layout")
         if not layout.get("buckets"):
             rows = sized_like.count()
             width = min(max(rows // ID_BLOCKS, MIN_BLOCK_WIDTH), MAX_BLOCK_WIDTH)
-            layout.save(width=width, buckets=min(2 * max(rows // width, ID_BLOCKS), MAX_BUCKETS))
+            blocks = max(rows // width, ID_BLOCKS)
+            # The number of buckets is odd, so that ids in round steps do not share one.
+            layout.save(width=width, buckets=min(2 * blocks, MAX_BUCKETS) - 1)
         block = F.call_function("div", F.col(key), F.lit(layout.get("width")))
-        bucket = F.pmod(F.xxhash64(block), F.lit(layout.get("buckets")))
+        bucket = F.pmod(block, F.lit(layout.get("buckets")))
         return cls(spark, folder, name, schema, [key], bucket)
 
     def initialize(self, rows: DataFrame) -> None:

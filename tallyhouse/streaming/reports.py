@@ -11,12 +11,11 @@ from tallyhouse import files
 from tallyhouse.analytics import rollups
 from tallyhouse.analytics.reports import monthly_report
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.operators.changes import live_rows
+from tallyhouse.operators import changes
 from tallyhouse.operators.ranking import first_rows, top_ranked
 from tallyhouse.runtime import materialize, together, union_all
 from tallyhouse.schema import DAY, ITEMS, TEXT, WHOLE, struct_of
 from tallyhouse.sources.formats import dataset_path, write_dataset
-from tallyhouse.sources.replicas import Replica
 from tallyhouse.sources.stores import KeyedTable, Ledger, month_partition
 from tallyhouse.streaming.job import StreamJob
 
@@ -126,28 +125,35 @@ class TopCustomers(_OrderReport):
 class TopProducts(_LiveReport):
     """Keeps the top-ten products correct while lines are inserted, amended and deleted.
 
-    Each new version of a line takes back what the one before it had added to the product totals.
+    The stored lines are never copied. Only changed lines get a version of their own, and each new
+    version takes back what the one before it had added to the product totals.
     """
 
     name = "top_products"
 
     def open_tables(self) -> None:
-        self.totals = KeyedTable.by_id(self.out_dir, "totals", PRODUCT_TOTALS, self.tables.products)
-        self.lines, _ = together(
-            self.spark,
-            lambda: Replica(self.tables.items, ITEMS, self.out_dir),
-            lambda: self.totals.initialize(_sales(self.tables.items, 1)),
-        )
+        items, products = self.tables.items, self.tables.products
+        self.changed = KeyedTable.by_id(self.out_dir, "lines", changes.version_schema(ITEMS), items)
+        self.totals = KeyedTable.by_id(self.out_dir, "totals", PRODUCT_TOTALS, products)
+        self.totals.initialize(_sales(changes.initial_versions(items, ITEMS), 1))
 
     def source(self) -> DataFrame:
         return self.stream_feed(ITEMS)
 
     def update_totals(self, batch: DataFrame, batch_id: int) -> None:
-        versions = self.lines.pending(batch)
-        after, before = live_rows(versions, ITEMS), self.lines.lookup(versions)
+        offered = materialize(changes.changed_versions(batch, ITEMS))
+        known = union_all([self._originals(offered), self.changed.lookup(offered)])
+        before = materialize(changes.latest_versions(known, ITEMS))
+        after = changes.latest_versions(union_all([before, offered]), ITEMS)
         # The totals go first: their increments can be worked out only from the old versions.
         self.totals.add(union_all([_sales(after, 1), _sales(before, -1)]), batch_id)
-        self.lines.store(versions)
+        self.changed.upsert(after)
+
+    def _originals(self, offered: DataFrame) -> DataFrame:
+        """The lines as first stored. Changes are to recent ids, so their range skips most files."""
+        lowest, highest = offered.agg(F.min("item_id"), F.max("item_id")).first()
+        in_range = self.tables.items.where(F.col("item_id").between(lowest, highest))
+        return changes.initial_versions(in_range.join(offered, "item_id", "left_semi"), ITEMS)
 
     def report(self) -> DataFrame:
         sold = self.totals.read().where("line_items > 0").join(self.tables.products, "product_id")
@@ -156,10 +162,11 @@ class TopProducts(_LiveReport):
         )
 
 
-def _sales(lines: DataFrame, sign: int) -> DataFrame:
-    """What lines add to the product totals, or with a negative sign take from them."""
+def _sales(versions: DataFrame, sign: int) -> DataFrame:
+    """What versions of lines add to the product totals, or with a negative sign take from them."""
     return (
-        lines.where(F.isnotnull("product_id"))
+        changes.live_rows(versions, ITEMS)
+        .where(F.isnotnull("product_id"))
         .groupBy("product_id")
         .agg(
             (sign * F.sum("revenue")).alias("total_revenue"),
