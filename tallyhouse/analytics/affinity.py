@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.groups import with_group_values
+from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.linear import solve_symmetric
 from tallyhouse.runtime import materialize
 
@@ -39,30 +39,13 @@ def frequent_product_sets(
 ) -> DataFrame:
     """All sets of two or more products that are in `min_orders` baskets and `min_share` of all.
 
-    Baskets are cut down to the products on that many lines before parallel FP-growth mines them.
-    There are at most (mean lines per order / `min_share`) such products, at any volume, so even an
-    order of the whole catalogue becomes a short list.
+    At most (mean lines per order / `min_share`) products can be that frequent, at any volume, so
+    even an order of the whole catalogue is a bounded amount of work.
     """
-    lines = items.select("order_id", "product_id").dropna()
-    baskets = lines.select("order_id").distinct().count()
+    members = items.select("order_id", "product_id").dropna().toDF("basket", "item")
+    baskets = members.select("basket").distinct().count()
     needed = max(min_orders, math.ceil(baskets * Fraction(str(min_share))))
-    common = materialize(lines.groupBy("product_id").count().where(F.col("count") >= needed))
-    candidates = materialize(
-        lines.join(common, "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    # FP-growth rounds its share up to a count; aiming half a basket low keeps that count exact.
-    support = (needed - 0.5) / max(candidates.count(), needed)
-    tasks = candidates.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=support, numPartitions=tasks).fit(candidates).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
-        F.size("items").cast("bigint").alias("set_size"),
-        F.col("freq").alias("total_orders"),
-    )
+    return frequent_sets(members, needed).toDF("product_ids", "set_size", "total_orders")
 
 
 def product_centrality(

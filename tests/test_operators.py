@@ -15,6 +15,7 @@ from tallyhouse.analytics import affinity
 from tallyhouse.operators import groups, ranking, sequences
 from tallyhouse.operators.baskets import TIER_LIMITS, Baskets
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.linear import solve_symmetric
 from tallyhouse.plans import baskets as basket_jobs
 from tests.scoring import exact_page_rank
@@ -167,3 +168,16 @@ def test_an_order_of_the_whole_catalogue_is_never_expanded_into_pairs(spark):
     assert rows_of(baskets.frequent_pairs(3)) == [(0, 1, 3)]
     figures = baskets.companions(baskets.ordinary_pairs()).groupBy("neighbours", "weight").count()
     assert_same_rows(rows_of(figures), [(size - 1, size - 1, size - 2), (size - 1, size + 1, 2)])
+
+
+def test_frequent_sets_of_any_size_are_found_beside_a_very_long_basket(spark):
+    bundle = (-3, 2, 10, 11, 200)
+    members = [(basket, item) for basket in range(4) for item in bundle]
+    members += [(99, item) for item in range(-3, 1500)] * 5
+    expected = [
+        (",".join(map(str, items)), size, 5)
+        for size in range(2, 6)
+        for items in combinations(bundle, size)
+    ]
+    result = frequent_sets(frame(spark, "basket BIGINT, item BIGINT", members), min_baskets=5)
+    assert_same_rows(rows_of(result), expected)
