@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DecimalType
 
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,6 +19,11 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(form), text.try_cast(data_type))
 
 
+def quote_number(text: Column, member: str) -> Column:
+    """Put quotes around a JSON member's number, which `from_json` would turn from 1.50 into 1.5."""
+    return F.regexp_replace(text, rf'("{member}"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
+
+
 def parse_json_object(text: Column) -> Column:
     """The members of a text that is one JSON object, as an array of `key` and `value` texts.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.parsing import last_member, parse_json_object, parse_number
+from tallyhouse.functions.parsing import last_member, parse_json_object, parse_number, quote_number
 from tallyhouse.operators.groups import repeated_keys
 from tallyhouse.runtime import materialize, scratch_scope, union_all
 from tallyhouse.schema import ITEMS, ORDERS, TEXT, WHOLE, Table, struct_of
@@ -35,8 +35,8 @@ def parse_order_records(records: DataFrame) -> DataFrame:
     Values count by their text, quoted or not. An invalid date loads as null. An absent status takes
     the column's default, while an explicit null stays null.
     """
-    members = F.col("members")
-    texts = records.withColumn("members", parse_json_object(F.col("body"))).select(
+    members, body = F.col("members"), quote_number(F.col("body"), "status")
+    texts = records.withColumn("members", parse_json_object(body)).select(
         *records.columns,
         members.isNull().alias("malformed"),
         *(last_member(members, name).alias(name) for name in ORDERS.columns),

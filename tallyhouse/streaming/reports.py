@@ -14,14 +14,14 @@ from tallyhouse.functions.money import AMOUNT
 from tallyhouse.operators import changes
 from tallyhouse.operators.ranking import first_rows, top_ranked
 from tallyhouse.runtime import materialize, together, union_all
-from tallyhouse.schema import DAY, ITEMS, TEXT, WHOLE, struct_of
+from tallyhouse.schema import DAY, ITEMS, WHOLE, struct_of
 from tallyhouse.sources.formats import dataset_path, write_dataset
-from tallyhouse.sources.stores import KeyedTable, Ledger, month_partition
+from tallyhouse.sources.stores import KeyedTable
 from tallyhouse.streaming.job import StreamJob
 
 BOARD_SIZE = 10
 
-COUNTED_ORDER = struct_of(order_id=WHOLE, month=TEXT)
+COUNTED_ORDER = struct_of(order_id=WHOLE, first_batch=WHOLE)
 MONTH_TOTALS = struct_of(
     month_start=DAY, total_revenue=AMOUNT, total_orders=WHOLE, line_items=WHOLE
 )
@@ -54,12 +54,12 @@ class _LiveReport(StreamJob):
 class _OrderReport(_LiveReport):
     """A report on arriving lines that also counts their orders.
 
-    An order is counted with the first of its lines to arrive. A ledger of the counted orders, by
-    order month, keeps the count exact however late the other lines follow.
+    An order is counted with the first of its lines to arrive. A table of the counted orders keeps
+    the count exact however late the other lines follow.
     """
 
     def open_tables(self) -> None:
-        self.counted = Ledger(self.spark, self.out_dir, "counted_orders", COUNTED_ORDER, "month")
+        self.counted = KeyedTable.by_id(self.out_dir, "counted", COUNTED_ORDER, self.tables.orders)
 
     def source(self) -> DataFrame:
         return self.stream_table(ITEMS).select("order_id", "revenue")
@@ -70,12 +70,13 @@ class _OrderReport(_LiveReport):
         )
         lines = rollups.lines_per_order(batch).withColumnRenamed("revenue", "total_revenue")
         orders = materialize(lines.join(headers, "order_id"))
-        dated = orders.withColumn("month", month_partition(F.col("month_start")))
-        new = self.counted.unseen(dated, ["order_id"], batch_id)
+        # A repeated batch must not take the orders of its own first attempt for earlier ones.
+        earlier = self.counted.lookup(orders).where(F.col("first_batch") < batch_id)
+        new = orders.join(earlier, "order_id", "left_anti")
         counts = new.select("customer_id", "month_start", F.lit(1).alias("total_orders"))
         together(
             self.spark,
-            lambda: self.counted.append(new, batch_id),
+            lambda: self.counted.upsert(new.withColumn("first_batch", F.lit(batch_id))),
             lambda: self.add(union_all([orders, counts]), batch_id),
         )
 

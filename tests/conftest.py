@@ -14,11 +14,10 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            # Thousands of tiny plans run faster when the JVM does not try to optimize them.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-            ),
-            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            # Without checksum files, the many small writes take half as long.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.shuffle.partitions": "8",

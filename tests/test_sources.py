@@ -109,6 +109,7 @@ def test_a_repeated_import_puts_each_record_in_one_output(
 
 
 def test_a_rejected_record_does_not_make_a_later_one_a_duplicate(spark, tmp_path):
+    # The damaged lines are made up for the test.
     bodies = ["1,1,1,two,0,5", " 1 ,,,2,,5.005", "01,9,9,9,0,9", "item_id,x", "1,1", "2,1,1,,0,5"]
     records = [(number, "a.csv", body) for number, body in enumerate(bodies)]
     result = loads.load_items_csv(spark, datasets.write(tmp_path, {"raw_items": records}))
@@ -122,6 +123,17 @@ def test_a_rejected_record_does_not_make_a_later_one_a_duplicate(spark, tmp_path
     ]
 
 
+def test_a_status_keeps_its_text_and_has_a_default_only_when_absent(spark, tmp_path):
+    endings = ["", ',"status":null', ',"status": 1.50', ',"status":" x "', ',"box":{"status":1}']
+    records = [
+        (number, "a.json", f'{{"order_id":"{number}","order_date":"","ship_date":""{ending}}}')
+        for number, ending in enumerate(endings)
+    ]
+    result = loads.load_orders_json(spark, datasets.write(tmp_path, {"raw_orders": records}))
+    statuses = [status for (status,) in rows_of(result.orderBy("order_id").select("status"))]
+    assert statuses == ["Completed", None, "1.50", " x ", "Completed"]
+
+
 def test_adapted_lines_are_numbered_through_their_files(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1k"})
     for order_id, copies in enumerate((3, 0, 2)):

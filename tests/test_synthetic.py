@@ -102,3 +102,11 @@ def test_a_demo_dataset_replaces_the_last_and_is_consistent(spark, tiny_dir, tmp
 def test_without_customers_there_are_no_orders(spark, tiny_dir):
     figures = demo.generate_demo_dataset(spark, tiny_dir, customers=0)
     assert lines_of(figures) == ["5, 0, 20, 0, 0, 0"]
+
+
+def test_a_rehearsal_refreshes_a_shop_as_large_as_the_input(spark, sample_dir, tmp_path):
+    counts = dict(rows_of(demo.demo_refresh_run(spark, sample_dir, str(tmp_path))))
+    sizes = {"monthly_revenue": 24, "regional_sales": 5, "category_mix": 3, "top_products": 10}
+    assert len(counts) == 14 and sizes.items() <= counts.items()
+    orders = "SELECT count(*) FROM sales_orders"
+    assert query(tmp_path / "tables", orders) == query(sample_dir, orders)
