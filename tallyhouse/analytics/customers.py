@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label, month_number
 from tallyhouse.functions.money import amount, quotient, total
-from tallyhouse.operators.ranking import standings
+from tallyhouse.operators.ranking import standings, top_ranked
 from tallyhouse.operators.sequences import sliced_in_order, with_running_values
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
@@ -76,10 +76,7 @@ def customer_running_total(tables: SalesTables) -> DataFrame:
 
 
 def top_customers_per_region_year(tables: SalesTables, n: int = 10) -> DataFrame:
-    """The customers of rank `n` or better in each region and year, with their share of its revenue.
-
-    Spark applies the rank limit in every task before the shuffle, so only contenders meet.
-    """
+    """The customers of rank `n` or better in each region and year, with their share of it."""
     group = ["region_id", "year"]
     buyers = materialize(
         _customer_periods(tables, "year")
@@ -92,16 +89,11 @@ def top_customers_per_region_year(tables: SalesTables, n: int = 10) -> DataFrame
             "total_orders",
         )
     )
-    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc("total_revenue")))
+    share = quotient(F.col("total_revenue"), F.col("region_revenue"))
     return (
-        buyers.withColumn("rank", rank)
-        .where(F.col("rank") <= n)
+        top_ranked(buyers, "total_revenue", "revenue_rank", n, within=group)
         .join(buyers.groupBy(*group).agg(F.sum("total_revenue").alias("region_revenue")), group)
-        .select(
-            *buyers.columns,
-            F.col("rank").cast("bigint").alias("revenue_rank"),
-            quotient(F.col("total_revenue"), F.col("region_revenue")).alias("region_share"),
-        )
+        .select(*buyers.columns, "revenue_rank", share.alias("region_share"))
     )
 
 

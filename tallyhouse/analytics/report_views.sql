@@ -92,7 +92,8 @@ ORDER BY total_revenue DESC, category;
 -- Orders, buyers, revenue and revenue per order for each customer segment.
 CREATE OR REPLACE TEMPORARY VIEW segment_kpis AS
 SELECT segment, sum(orders) AS total_orders, count(*) AS unique_customers,
-       sum(revenue) AS total_revenue, per(sum(revenue), sum(orders))::DECIMAL(38, 2) AS avg_order_value
+       sum(revenue) AS total_revenue,
+       per(sum(revenue), sum(orders))::DECIMAL(38, 2) AS avg_order_value
 FROM sales_by_customer
 GROUP BY segment
 ORDER BY total_revenue DESC, segment;
@@ -119,7 +120,7 @@ ORDER BY 1;
 -- distinct amounts are ranked within narrow bands, and the sizes of the higher bands are added.
 CREATE OR REPLACE TEMPORARY VIEW region_product_rank AS
 WITH sold AS (
-  SELECT region_id, product_name, category, total_revenue
+  SELECT region_id, product_id, product_name, category, total_revenue
   FROM (
     SELECT region_id, product_id, sum(revenue)::DECIMAL(38, 2) AS total_revenue
     FROM sales_orders JOIN customers USING (customer_id) JOIN order_items USING (order_id)
@@ -146,7 +147,7 @@ FROM places
 JOIN bands USING (region_id, band)
 JOIN sold USING (region_id, total_revenue)
 JOIN regions USING (region_id)
-ORDER BY region_name, region_rank;
+ORDER BY region_name, region_rank, region_id, product_id;
 
 -- Customers ranked tenth or better, ties kept. Only the ten highest totals have to be ranked.
 CREATE OR REPLACE TEMPORARY VIEW top_customers AS

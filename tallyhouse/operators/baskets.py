@@ -51,6 +51,7 @@ class Baskets:
         bulk_orders = materialize(tiered.where(F.col("tier") > 0))
         self._tier_sizes = dict(bulk_orders.groupBy("tier").count().collect())
         if not self.has_bulk:
+            # Knowing the table to be empty, the optimizer drops both joins with it.
             bulk_orders = bulk_orders.limit(0)
         small = lines.join(bulk_orders, "order_id", "left_anti")
         products = F.sort_array(F.collect_set("product_id")).alias("products")

@@ -38,17 +38,21 @@ def with_rank(
     return rows.join(ranks.select(*within, value, F.col("rank").alias(name)), [*within, value])
 
 
-def top_ranked(rows: DataFrame, value: str, name: str, n: int) -> DataFrame:
+def top_ranked(
+    rows: DataFrame, value: str, name: str, n: int, within: Sequence[str] = ()
+) -> DataFrame:
     """The rows ranked `n` or better by descending `value`. Ties can make them more than `n`.
 
-    Every value of such a rank occurs among the first `n` rows, so only those are ranked, and their
-    ties are then fetched by a join.
+    Every value of such a rank occurs among a group's first `n` rows, and Spark cuts each task's
+    rows to those before it shuffles. Their ties, however many, are then fetched by a join.
     """
     # Sorting on every column keeps both uses of `rows` alike, so Spark runs their shuffles once.
-    leaders = rows.orderBy(F.desc(value), *rows.columns).limit(n)
-    rank = F.rank().over(Window.orderBy(F.desc(value))).cast("bigint")
-    ranks = leaders.select(value, rank.alias(name)).distinct()
-    return rows.join(F.broadcast(ranks), value).select(*rows.columns, name)
+    best_first = Window.partitionBy(*within).orderBy(F.desc(value), *rows.columns)
+    leaders = rows.withColumn(name, F.row_number().over(best_first)).where(F.col(name) <= n)
+    ranks = leaders.groupBy(*within, value).agg(F.min(name).cast("bigint").alias(name))
+    # Without groups there are at most `n` ranks.
+    ranks = ranks if within else F.broadcast(ranks)
+    return rows.join(ranks, [*within, value]).select(*rows.columns, name)
 
 
 def first_rows(rows: DataFrame, value: str, tie_breaker: str, n: int) -> DataFrame:

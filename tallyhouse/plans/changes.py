@@ -6,18 +6,14 @@ Give them the same output folder on every run: they carry on from what is stored
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import history
-from tallyhouse.files import Note
-from tallyhouse.functions.dates import MICROS_PER_DAY, utc_day_number
 from tallyhouse.plans.restatement import RestatedReport
 from tallyhouse.runtime import output_folder, scratch_scope, together
 from tallyhouse.schema import CUSTOMERS, ITEMS, ORDERS
-from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.feeds import Arrivals, read_feed
 from tallyhouse.sources.formats import write_dataset
 from tallyhouse.sources.replicas import Replica
 from tallyhouse.sources.tables import load_tables
@@ -42,26 +38,20 @@ def merge_order_changes(
 ) -> DataFrame:
     """Merge the order feed into a stored order table, and return that table.
 
-    The days of arrival are merged in order, in up to `batches` batches. Each merged day is noted
-    with its number of deliveries, so a later run takes up only the days that are new or have grown.
+    The days of arrival that are still pending are merged in order, in up to `batches` batches.
     """
     folder = f"{output_folder(spark, out_dir)}/merged_orders"
-    feed = read_feed(spark, data_dir, ORDERS)
-    orders, deliveries = together(
+    orders, arrivals = together(
         spark,
         lambda: Replica(load_tables(spark, data_dir).orders, ORDERS, folder),
-        lambda: dict(feed.groupBy(_arrival_day()).count().collect()),
+        lambda: Arrivals(spark, data_dir, ORDERS, folder),
     )
-    progress = Note(spark, f"{folder}/progress")
-    merged = dict(progress.get("deliveries", ()))
-    pending = sorted(day for day, count in deliveries.items() if merged.get(day) != count)
-    size = math.ceil(len(pending) / batches)
-    while pending:
-        days, pending = pending[:size], pending[size:]
+    size = max(math.ceil(len(arrivals.pending) / batches), 1)
+    for start in range(0, len(arrivals.pending), size):
+        days = arrivals.pending[start : start + size]
         with scratch_scope(spark):
-            orders.merge(_received_on(feed, days))
-        merged.update((day, deliveries[day]) for day in days)
-        progress.save(deliveries=list(merged.items()))
+            orders.merge(arrivals.on(days))
+        arrivals.mark_taken(days)
     return orders.rows()
 
 
@@ -70,17 +60,14 @@ def incremental_monthly_revenue(
 ) -> DataFrame:
     """Merge the order and line feeds, restate the months they touch, and show what changed."""
     folder = f"{output_folder(spark, out_dir)}/restated_revenue"
-    report = RestatedReport(load_tables(spark, data_dir), folder)
+    report, orders, items = together(
+        spark,
+        lambda: RestatedReport(load_tables(spark, data_dir), folder),
+        lambda: Arrivals(spark, data_dir, ORDERS, folder),
+        lambda: Arrivals(spark, data_dir, ITEMS, folder),
+    )
     with scratch_scope(spark):
-        report.apply(read_feed(spark, data_dir, ORDERS), read_feed(spark, data_dir, ITEMS))
+        report.apply(orders.on(orders.pending), items.on(items.pending))
+    for arrivals in (orders, items):
+        arrivals.mark_taken(arrivals.pending)
     return report.with_changes()
-
-
-def _arrival_day() -> Column:
-    return utc_day_number(F.col("received_at"))
-
-
-def _received_on(feed: DataFrame, days: Sequence[int]) -> DataFrame:
-    """The deliveries of some days. The range on the stored column lets the scan skip files."""
-    edges = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in (min(days), max(days) + 1))
-    return feed.where(F.col("received_at").between(*edges) & _arrival_day().isin(days))

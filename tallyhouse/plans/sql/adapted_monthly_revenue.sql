@@ -8,6 +8,7 @@ WITH priced AS (
 )
 SELECT left(o_orderdate::VARCHAR, 7) AS month, sum(revenue) AS total_revenue,
        count(DISTINCT o_orderkey) AS total_orders,
-       round((1000 * total_revenue)::HUGEINT // nullif(count(revenue), 0) * 0.001, 2) AS avg_order_value
+       round((1000 * total_revenue)::HUGEINT // nullif(count(revenue), 0) * 0.001, 2)
+         AS avg_order_value
 FROM priced JOIN orders ON o_orderkey = l_orderkey
 GROUP BY month

@@ -7,7 +7,8 @@ WITH months AS (
 )
 SELECT this.category, this.month, this.revenue, prior.revenue AS prior_year_revenue,
        100 * (this.revenue - prior.revenue)::DOUBLE / nullif(prior.revenue, 0) AS yoy_growth_pct,
-       sum(this.revenue) OVER (PARTITION BY this.category, this.year ORDER BY this.month) AS ytd_revenue
+       sum(this.revenue) OVER (PARTITION BY this.category, this.year ORDER BY this.month)
+         AS ytd_revenue
 FROM months AS this
 LEFT JOIN months AS prior
   ON prior.category = this.category AND prior.year = this.year - 1

@@ -9,7 +9,8 @@ WITH counted AS (
          count(*) - unnest([count(DISTINCT customer_id), count(customer_name)])
   FROM customers
   UNION ALL
-  SELECT 'products', unnest(['product_id', 'product_name', 'category', 'sub_category', 'unit_price']),
+  SELECT 'products',
+         unnest(['product_id', 'product_name', 'category', 'sub_category', 'unit_price']),
          unnest(['primary_key', 'not_null', 'not_null', 'not_null', 'not_null']),
          count(*) - unnest([count(DISTINCT product_id), count(product_name), count(category),
                             count(sub_category), count(unit_price)])

@@ -1,6 +1,7 @@
 -- Lines, revenue and mean revenue per unit in each discount band. per_unit counts in 1e-8 dollars.
 SELECT discount_band, count(*) AS line_items, sum(revenue) AS total_revenue,
-       round(sum(per_unit) // nullif(100000 * count(per_unit), 0) * 0.001, 2) AS avg_revenue_per_unit
+       round(sum(per_unit) // nullif(100000 * count(per_unit), 0) * 0.001, 2)
+         AS avg_revenue_per_unit
 FROM (
   SELECT revenue,
          round((100 * revenue::DECIMAL(38, 2))::HUGEINT * 10000000 // nullif(quantity, 0) * 0.1)

@@ -1,6 +1,7 @@
 -- The rows and the revenue of each exported report.
 WITH report_rows AS (
-  SELECT unnest(['monthly_revenue', 'mom_growth', 'running_total']) AS report, sum(revenue) AS amount
+  SELECT unnest(['monthly_revenue', 'mom_growth', 'running_total']) AS report,
+         sum(revenue) AS amount
   FROM wide_lines WHERE has_order GROUP BY month
   UNION ALL
   SELECT 'category_revenue', sum(revenue) FROM wide_lines WHERE has_product GROUP BY category

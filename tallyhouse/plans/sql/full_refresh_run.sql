@@ -3,7 +3,8 @@ SELECT unnest(datasets) AS dataset, row_count
 FROM (VALUES
   (['monthly_revenue', 'mom_growth', 'running_total', 'revenue_trend'],
    (SELECT count(DISTINCT [month]) FROM wide_lines WHERE has_order)),
-  (['top_products'], (SELECT least(count(DISTINCT product_id), 10) FROM wide_lines WHERE has_product)),
+  (['top_products'], (SELECT least(count(DISTINCT product_id), 10)
+                      FROM wide_lines WHERE has_product)),
   (['product_leaderboard'],
    (SELECT least(count(DISTINCT product_id), 8) FROM wide_lines WHERE has_product)),
   (['regional_sales', 'region_leaderboard'],

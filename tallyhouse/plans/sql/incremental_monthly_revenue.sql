@@ -21,7 +21,8 @@ WITH order_winners AS (
   UNION ALL SELECT month, NULL, NULL, revenue FROM wide_lines WHERE has_order
 )
 SELECT month, coalesce(sum(revenue), 0) AS total_revenue, count(DISTINCT order_id) AS total_orders,
-       round((1000 * total_revenue)::HUGEINT // nullif(count(revenue), 0) * 0.001, 2) AS avg_order_value,
+       round((1000 * total_revenue)::HUGEINT // nullif(count(revenue), 0) * 0.001, 2)
+         AS avg_order_value,
        total_revenue - coalesce(sum(revenue_before), 0) AS revenue_change
 FROM both_states
 GROUP BY month

@@ -11,7 +11,8 @@ SELECT unnest([1, 2, 3, 4])::BIGINT AS position,
        unnest([
          format('${:,}', dollars),
          format('{:,}', orders),
-         if(mean < 0, '$-', '$') || format('{:,}', trunc(abs(mean))::HUGEINT) || right(mean::VARCHAR, 3),
+         if(mean < 0, '$-', '$') || format('{:,}', trunc(abs(mean))::HUGEINT)
+           || right(mean::VARCHAR, 3),
          (SELECT region_name FROM wide_lines WHERE has_region GROUP BY region_id, region_name
           ORDER BY sum(revenue) DESC, region_id LIMIT 1)
        ]) AS value

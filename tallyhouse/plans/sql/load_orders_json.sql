@@ -4,7 +4,8 @@ WITH objects AS (
   FROM raw_orders
   WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END
 ), members AS (
-  SELECT record_no, unnest(json_keys(body)) AS name, unnest(json_extract_string(body, '$.*')) AS text,
+  SELECT record_no, unnest(json_keys(body)) AS name,
+         unnest(json_extract_string(body, '$.*')) AS text,
          generate_subscripts(json_keys(body), 1) AS place
   FROM objects
 ), texts AS (
@@ -13,7 +14,8 @@ WITH objects AS (
          arg_max_null(text, place) FILTER (name = 'customer_id') AS buyer,
          arg_max_null(text, place) FILTER (name = 'order_date') AS ordered,
          arg_max_null(text, place) FILTER (name = 'ship_date') AS shipped,
-         if(bool_or(name = 'status'), arg_max_null(text, place) FILTER (name = 'status'), 'Completed')
+         if(bool_or(name = 'status'), arg_max_null(text, place) FILTER (name = 'status'),
+            'Completed')
            AS status
   FROM objects LEFT JOIN members USING (record_no)
   GROUP BY record_no
@@ -34,7 +36,8 @@ WITH objects AS (
   FROM typed WHERE verdict = 'valid' QUALIFY record_no = min(record_no) OVER (PARTITION BY order_id)
 )
 SELECT record_no,
-       CASE WHEN loaded.verdict = 'valid' THEN 'loaded' WHEN typed.verdict = 'valid' THEN 'duplicate'
+       CASE WHEN loaded.verdict = 'valid' THEN 'loaded'
+            WHEN typed.verdict = 'valid' THEN 'duplicate'
             ELSE coalesce(typed.verdict, 'malformed') END AS outcome,
        loaded.* EXCLUDE (record_no, verdict)
 FROM raw_orders LEFT JOIN typed USING (record_no) LEFT JOIN loaded USING (record_no)

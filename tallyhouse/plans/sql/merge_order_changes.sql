@@ -6,4 +6,5 @@ WITH winners AS (
 )
 FROM sales_orders ANTI JOIN winners USING (order_id)
 UNION ALL
-SELECT order_id, customer_id, order_date, ship_date, status FROM winners WHERE change_type <> 'delete'
+SELECT order_id, customer_id, order_date, ship_date, status
+FROM winners WHERE change_type <> 'delete'

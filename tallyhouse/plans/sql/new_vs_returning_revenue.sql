@@ -4,7 +4,8 @@ WITH numbered AS (
 ), kinds AS (
   SELECT *,
          CASE WHEN serial = min(serial) OVER life THEN 'new'
-              WHEN count(*) OVER (life RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) > 0 THEN 'retained'
+              WHEN count(*) OVER (life RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) > 0
+              THEN 'retained'
               ELSE 'reactivated' END AS buyer_type
   FROM numbered
   WINDOW life AS (PARTITION BY customer_id ORDER BY serial)

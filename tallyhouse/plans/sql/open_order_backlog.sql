@@ -1,6 +1,7 @@
 -- The open orders of each region and day.
 WITH open_days AS (
-  SELECT region_id, order_day, unnest(range(order_day, ship_day, INTERVAL 1 DAY))::DATE AS backlog_date,
+  SELECT region_id, order_day,
+         unnest(range(order_day, ship_day, INTERVAL 1 DAY))::DATE AS backlog_date,
          (SELECT coalesce(sum(revenue), 0) FROM order_items WHERE order_id = wide_orders.order_id)
            AS revenue
   FROM wide_orders

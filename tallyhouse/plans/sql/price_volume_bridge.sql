@@ -1,6 +1,7 @@
 -- Each category's yearly revenue change, split by cause.
 WITH yearly AS (
-  SELECT category, product_id, year(order_day) AS year, sum(revenue) AS revenue, sum(quantity) AS units
+  SELECT category, product_id, year(order_day) AS year, sum(revenue) AS revenue,
+         sum(quantity) AS units
   FROM wide_lines
   WHERE has_product AND order_day IS NOT NULL
   GROUP BY ALL
@@ -23,5 +24,6 @@ WITH yearly AS (
   GROUP BY ALL
 )
 SELECT category, year, revenue_change, volume_effect,
-       revenue_change - volume_effect - new_effect - lost_effect AS price_effect, new_effect, lost_effect
+       revenue_change - volume_effect - new_effect - lost_effect AS price_effect, new_effect,
+       lost_effect
 FROM effects

@@ -1,6 +1,7 @@
 -- Growth, running total and trailing mean of every product's monthly revenue.
 SELECT *,
-       100 * (revenue - lag(revenue) OVER life)::DOUBLE / nullif(lag(revenue) OVER life, 0) AS growth_pct,
+       100 * (revenue - lag(revenue) OVER life)::DOUBLE / nullif(lag(revenue) OVER life, 0)
+         AS growth_pct,
        sum(revenue) OVER life AS running_total,
        (avg(revenue) OVER (life ROWS 2 PRECEDING))::DOUBLE AS rolling_avg
 FROM (

@@ -14,6 +14,7 @@ WITH lost_customers AS (
               THEN 'parent_set_aside' END AS reason
   FROM wide_lines
 )
-SELECT 'customers' AS table_name, customer_id AS row_id, 'unknown_region' AS reason FROM lost_customers
+SELECT 'customers' AS table_name, customer_id AS row_id, 'unknown_region' AS reason
+FROM lost_customers
 UNION ALL SELECT 'sales_orders', * FROM lost_orders WHERE reason IS NOT NULL
 UNION ALL SELECT 'order_items', * FROM lost_lines WHERE reason IS NOT NULL

@@ -4,7 +4,8 @@ WITH placed AS (
          CASE WHEN change_id IS NULL THEN sale.region_id
               WHEN change_type <> 'delete' THEN change.region_id END AS region_id
   FROM wide_orders AS sale
-  LEFT JOIN (FROM customer_changes WHERE change_type = 'delete' OR customer_name IS NOT NULL) AS change
+  LEFT JOIN (FROM customer_changes WHERE change_type = 'delete' OR customer_name IS NOT NULL)
+    AS change
     ON change.customer_id = sale.customer_id AND epoch_us(changed_at) < epoch_us(order_day)
   WHERE order_day IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1

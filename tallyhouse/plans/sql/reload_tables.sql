@@ -16,5 +16,6 @@ SELECT 'sales_orders', count(*), min(order_id), max(order_id),
 FROM sales_orders
 UNION ALL
 SELECT 'order_items', count(*), min(item_id), max(item_id),
-       3 * count(*) - count(order_id) - count(product_id) - count(discount), coalesce(sum(revenue), 0)
+       3 * count(*) - count(order_id) - count(product_id) - count(discount),
+       coalesce(sum(revenue), 0)
 FROM order_items

@@ -2,7 +2,8 @@
 WITH visits AS (
   SELECT DISTINCT customer_id, order_day FROM wide_orders WHERE has_customer
 ), calendar AS (
-  SELECT unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS report_date
+  SELECT unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE
+           AS report_date
   FROM visits
 )
 SELECT report_date,

@@ -1,6 +1,7 @@
 -- Each category's three leading products per quarter, and their rank a quarter before.
 WITH ranked AS (
-  SELECT *, rank() OVER (PARTITION BY category, quarter ORDER BY total_revenue DESC) AS category_rank
+  SELECT *, rank() OVER (PARTITION BY category, quarter ORDER BY total_revenue DESC)
+           AS category_rank
   FROM (
     SELECT left(month, 4) || '-Q' || quarter(order_day) AS quarter, category, product_id,
            sum(revenue) AS total_revenue, 4 * year(order_day) + quarter(order_day) AS serial

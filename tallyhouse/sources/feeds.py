@@ -1,11 +1,15 @@
-"""Change feeds, read as tables or as streams."""
+"""Change feeds, read whole, in batches or as streams."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import files
+from tallyhouse.functions.dates import MICROS_PER_DAY, utc_day_number
 from tallyhouse.schema import CUSTOMERS, INSTANT, ITEMS, ORDERS, TEXT, WHOLE, Table, struct_of
 from tallyhouse.sources.formats import dataset_path, read_dataset
 
@@ -28,6 +32,31 @@ def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_dataset(spark, folder, FEED_NAMES[table], feed_schema(table))
 
 
+class Arrivals:
+    """How far a batch job has got through a feed, by UTC day of arrival.
+
+    Each day is noted with its number of deliveries, so a day that has grown is `pending` again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: Table, out_dir: str):
+        self._feed = read_feed(spark, data_dir, table)
+        self._day = utc_day_number(F.col("received_at"))
+        self._note = files.Note(spark, f"{out_dir}/{FEED_NAMES[table]}_taken")
+        self._taken = dict(self._note.get("deliveries", ()))
+        self._arrived = dict(self._feed.groupBy(self._day).count().collect())
+        self.pending = sorted(day for day, _ in self._arrived.items() - self._taken.items())
+
+    def on(self, days: Sequence[int]) -> DataFrame:
+        """The deliveries of some days. The range on the stored column lets the scan skip files."""
+        edges = (min(days, default=0), max(days, default=0) + 1)
+        start, end = (F.timestamp_micros(F.lit(day * MICROS_PER_DAY)) for day in edges)
+        return self._feed.where(F.col("received_at").between(start, end) & self._day.isin(days))
+
+    def mark_taken(self, days: Sequence[int]) -> None:
+        self._taken.update((day, self._arrived[day]) for day in days)
+        self._note.save(deliveries=list(self._taken.items()))
+
+
 def stream_dataset(
     spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:

@@ -6,4 +6,5 @@ WITH winners AS (
 )
 FROM customers ANTI JOIN winners USING (customer_id)
 UNION ALL
-SELECT customer_id, customer_name, email, region_id, segment FROM winners WHERE change_type <> 'delete'
+SELECT customer_id, customer_name, email, region_id, segment
+FROM winners WHERE change_type <> 'delete'

@@ -13,7 +13,8 @@ WITH placed AS (
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at, change_id) = 1
 )
 SELECT order_id, placed_at,
-       coalesce(ending, if(deadline < (SELECT max(changed_at) FROM order_changes), 'overdue', 'open'))
+       coalesce(ending,
+                if(deadline < (SELECT max(changed_at) FROM order_changes), 'overdue', 'open'))
          AS outcome,
        closed_at
 FROM placed LEFT JOIN closed USING (order_id)

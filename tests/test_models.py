@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -63,7 +65,7 @@ def test_a_forecast_beats_the_recent_mean_in_any_season(spark, sample_dir, held_
 def test_a_forecast_cannot_see_its_own_days(spark, sample_dir):
     tables = load_tables(spark, sample_dir)
     first = rows_of(forecast.revenue_forecast(tables).drop("actual_revenue"))
-    altered = with_other_lines_after(tables, min(row[1] for row in first) - pd.Timedelta(days=1))
+    altered = with_other_lines_after(tables, min(row[1] for row in first) - timedelta(days=1))
     assert_same_rows(rows_of(forecast.revenue_forecast(altered).drop("actual_revenue")), first)
 
 
@@ -102,7 +104,7 @@ def test_the_chances_beat_recency_and_ignore_the_future(spark, sample_dir):
     assert np.mean(chances) == pytest.approx(np.mean(bought), abs=0.05)
 
     [(latest,)] = query(sample_dir, "SELECT max(order_day) FROM wide_orders WHERE has_customer")
-    hidden = F.col("order_date").between(*(str(latest - pd.Timedelta(days=n)) for n in (89, 1)))
+    hidden = F.col("order_date").between(*(str(latest - timedelta(days=n)) for n in (89, 1)))
     blind = loyalty.repeat_purchase_model(replacing(tables, ORDERS, tables.orders.where(~hidden)))
     assert_same_rows(rows_of(blind.select("customer_id", "probability")), zip(ids, chances))
 

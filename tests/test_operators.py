@@ -75,10 +75,12 @@ def test_ranks_equal_a_plain_window(skewed, descending):
     assert_same_rows(rows_of(result.select("id", "rank")), rows_of(expected))
 
 
-def test_top_ranks_keep_a_tie_of_any_size(skewed):
+@pytest.mark.parametrize("within", [[], ["key"]])
+def test_top_ranks_keep_a_tie_of_any_size(skewed, within):
     rows = skewed.where("value <= 0 OR value > 9900")
-    expected = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value"))))
-    result = rows_of(ranking.top_ranked(rows, "value", "rank", 10))
+    window = Window.partitionBy(*within).orderBy(F.desc("value"))
+    expected = rows.withColumn("rank", F.rank().over(window))
+    result = rows_of(ranking.top_ranked(rows, "value", "rank", 10, within))
     assert len(result) > 300
     assert_same_rows(result, rows_of(expected.where("rank <= 10")))
 

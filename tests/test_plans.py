@@ -54,6 +54,12 @@ def test_lines_are_added_up_before_their_first_shuffle(spark, tiny_dir, plan_of,
     assert "partial_sum(revenue" in above_the_scan.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize("name", ["top_products", "top_customers", "top_customers_per_region_year"])
+def test_each_task_cuts_its_rows_to_the_leaders(spark, tiny_dir, plan_of, name):
+    plan = plan_of(JOBS[name](spark, tiny_dir))
+    assert re.search("TakeOrderedAndProject|WindowGroupLimit.*Partial", plan)
+
+
 def test_a_join_with_repeated_keys_is_split_when_one_key_is_hot(spark, settings, plan_of):
     settings(
         {

@@ -8,7 +8,7 @@ from tallyhouse import load_tables
 from tallyhouse.analytics.reports import REPORTS
 from tallyhouse.analytics.views import register_views
 from tallyhouse.plans import adhoc
-from tests.support import assert_same_rows, lines_of, rows_of
+from tests.support import lines_of, rows_of
 
 
 @pytest.fixture(scope="class", params=["awkward_dir", "sample_dir"])
@@ -23,11 +23,7 @@ class TestScript:
     def test_view_equals_report(self, spark, registered, name):
         view, report = spark.table(name), REPORTS[name](registered)
         assert view.dtypes == report.dtypes
-        if name == "region_product_rank":
-            # Products of the same rank may come in any order.
-            assert_same_rows(rows_of(view), rows_of(report))
-        else:
-            assert rows_of(view) == rows_of(report)
+        assert rows_of(view) == rows_of(report)
 
 
 def test_the_script_leaves_its_results_for_further_sql(spark, tiny_dir):
