@@ -85,5 +85,5 @@ def product_centrality(
 def _bulk_inflow(bulk: DataFrame, vector: DataFrame) -> DataFrame:
     """What a product receives through a bulk order: the order's total less its own value."""
     members = bulk.withColumnRenamed("product_id", "id").join(vector, "id")
-    pooled = with_group_values(members, ["order_id"], "id", {"pool": (F.sum, "value")})
+    pooled = with_group_values(members, ["basket"], "id", {"pool": (F.sum, "value")})
     return pooled.select("id", (F.col("pool") - F.col("value")).alias("value"))

@@ -9,6 +9,14 @@ BEGIN
 CREATE OR REPLACE TEMPORARY FUNCTION valid_date(text STRING) RETURNS DATE
 RETURN if(text RLIKE r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z', try_cast(text AS DATE), NULL);
 
+-- Two date functions for analysts' statements in the SQLite style. The pattern may use %Y, %m, %d.
+CREATE OR REPLACE TEMPORARY FUNCTION strftime(pattern STRING, text STRING) RETURNS STRING
+RETURN replace(replace(replace(pattern, '%Y', left(valid_date(text)::STRING, 4)),
+                       '%m', substr(text, 6, 2)), '%d', substr(text, 9, 2));
+
+CREATE OR REPLACE TEMPORARY FUNCTION julianday(text STRING) RETURNS DOUBLE
+RETURN unix_date(valid_date(text)) + 2440587.5D;
+
 -- A quotient cut off after three places, so that rounding it to one or two places rounds only once.
 CREATE OR REPLACE TEMPORARY FUNCTION per(part DECIMAL(38, 8), whole DECIMAL(32, 2))
 RETURNS DECIMAL(38, 3)

@@ -5,8 +5,8 @@ counted exactly without listing theirs: products found in the very same bulk ord
 and it is enough to know how many orders two classes share.
 
 Bulk orders are sorted into *tiers* by size, and a tier's classes take no account of smaller orders.
-The larger the orders, the fewer they are and the coarser their classes. An order that holds the
-whole catalogue is alone in its tier, with all its products in one class.
+The larger the orders, the fewer they are and the coarser their classes. An order far larger than
+all others is alone in its tier, and has one class even if it holds the whole catalogue.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tallyhouse.functions.fingerprints import multiset_fingerprint
 from tallyhouse.runtime import materialize, together, union_all
 
 # An order with more lines than the first limit is a bulk order. Each limit starts a tier.
-TIER_LIMITS = (512, 8192)
+TIER_LIMITS = tuple(512 * 16**step for step in range(6))
 TILES = 64
 
 
@@ -41,7 +41,7 @@ class Baskets:
     """The distinct products of each order id. Ids need not match other tables.
 
     `ordinary` has a sorted array of `products` for each ordinary order. `bulk` has one row for each
-    `order_id` and `product_id` of the other orders, with the order's `tier`.
+    `basket` and `product_id` of the other orders, with the order's `tier`.
     """
 
     def __init__(self, items: DataFrame, tier_limits: Sequence[int] = TIER_LIMITS):
@@ -53,12 +53,16 @@ class Baskets:
         if not self.has_bulk:
             # Knowing the table to be empty, the optimizer drops both joins with it.
             bulk_orders = bulk_orders.limit(0)
+
+        # Spark does not split a hot join key that is grouped by next, so baskets get another id.
+        lines = lines.withColumn("basket", F.bitwise_not("order_id"))
         small = lines.join(bulk_orders, "order_id", "left_anti")
+        large = lines.join(bulk_orders, "order_id").drop("order_id")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
         self.ordinary, self.bulk = together(
             items.sparkSession,
-            lambda: materialize(small.groupBy("order_id").agg(products)),
-            lambda: materialize(lines.join(bulk_orders, "order_id").distinct()),
+            lambda: materialize(small.groupBy("basket").agg(products).drop("basket")),
+            lambda: materialize(large.distinct()),
         )
 
     @property
@@ -144,7 +148,7 @@ class Baskets:
             classes = materialize(
                 self.bulk.where(F.col("tier") >= number)
                 .groupBy("product_id")
-                .agg(multiset_fingerprint("order_id").alias("class"))
+                .agg(multiset_fingerprint("basket").alias("class"))
             )
             class_pairs = _class_pairs(self.bulk.where(F.col("tier") == number), classes)
             tiers.append(_Tier(classes, materialize(_with_larger_orders(class_pairs, tiers))))
@@ -159,13 +163,13 @@ def _class_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
     """
     present = materialize(
         members.join(classes, "product_id")
-        .groupBy("order_id", "class")
+        .groupBy("basket", "class")
         .agg(F.min("product_id"), F.count("*"))
     )
-    sides = (present.toDF("order_id", f"class_{s}", f"product_{s}", f"size_{s}") for s in "ab")
+    sides = (present.toDF("basket", f"class_{s}", f"product_{s}", f"size_{s}") for s in "ab")
     others = F.col("size_b") - (F.col("class_a") == F.col("class_b")).cast("int")
     return (
-        _tiled_join(*sides, "order_id", "product_b")
+        _tiled_join(*sides, "basket", "product_b")
         .groupBy("class_a", "class_b", "product_a", "product_b", others.alias("others"))
         .agg(F.count("*").alias("orders"))
     )

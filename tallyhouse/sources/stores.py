@@ -75,10 +75,6 @@ class Ledger:
         # Probing the ledger with the batch lets Spark scan it without shuffling it.
         return nearby.join(rows.select(*keys).distinct(), keys)
 
-    def unseen(self, rows: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-        """The rows whose keys no earlier batch wrote."""
-        return rows.join(self.seen(rows, keys, batch_id), keys, "left_anti")
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         batch = rows.select(*self._columns, F.lit(batch_id).alias("batch_id"))
         overwrite_partitions(batch, self._path, [self._partition, "batch_id"], keep_others=True)
@@ -88,6 +84,16 @@ class Ledger:
         return _read_folders(self._spark, self._path, folders, self._stored_schema)
 
 
+def first_deliveries(
+    rows: DataFrame, keys: list[str], ledgers: Iterable[Ledger], batch_id: int
+) -> DataFrame:
+    """One copy of each of the rows whose keys no earlier batch wrote to any of the ledgers."""
+    new = rows.distinct()
+    for ledger in ledgers:
+        new = new.join(ledger.seen(rows, keys, batch_id), keys, "left_anti")
+    return new
+
+
 class KeyedTable:
     """A table with one row per key, partitioned by a non-null expression over the key.
 

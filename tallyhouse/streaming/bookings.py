@@ -15,7 +15,7 @@ from tallyhouse.operators.sequences import sliced_in_order, with_running_values
 from tallyhouse.runtime import materialize, together, union_all
 from tallyhouse.schema import DAY, INSTANT, ITEMS, MONEY, ORDERS, TEXT, WHOLE, struct_of
 from tallyhouse.sources.feeds import feed_schema
-from tallyhouse.sources.stores import KeyedTable, Ledger, month_partition
+from tallyhouse.sources.stores import KeyedTable, Ledger, first_deliveries, month_partition
 from tallyhouse.streaming.job import StreamJob
 
 TREND_WINDOW = "24 hours"
@@ -60,7 +60,7 @@ class _Bookings(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivered = batch.withColumn("booking_day", utc_day(F.col("changed_at")))
-        new = materialize(self.booked.unseen(delivered, list(self.identity), batch_id).distinct())
+        new = materialize(first_deliveries(delivered, [*self.identity], [self.booked], batch_id))
         together(
             self.spark, lambda: self.booked.append(new, batch_id), lambda: self.book(new, batch_id)
         )

@@ -11,7 +11,7 @@ from tallyhouse.runtime import materialize, together, union_all
 from tallyhouse.schema import CUSTOMERS, DAY, ITEMS, TEXT
 from tallyhouse.sources.feeds import feed_schema
 from tallyhouse.sources.replicas import Replica
-from tallyhouse.sources.stores import Ledger
+from tallyhouse.sources.stores import Ledger, first_deliveries
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -41,11 +41,8 @@ class ItemIngest(StreamJob):
             .when(~is_delete() & unknown_product, "unknown_product")
         )
         # The catalogue may have changed since a first delivery, so both tables are consulted.
-        new = batch
-        for ledger in (self.accepted, self.quarantine):
-            new = new.join(ledger.seen(batch, ["change_id"], batch_id), "change_id", "left_anti")
-        once = new.distinct().join(stocked, "product_id", "left")
-        judged = materialize(once.withColumn("reason", reason))
+        new = first_deliveries(batch, ["change_id"], [self.accepted, self.quarantine], batch_id)
+        judged = materialize(new.join(stocked, "product_id", "left").withColumn("reason", reason))
         together(
             self.spark,
             lambda: self.accepted.append(judged.where(F.isnull("reason")), batch_id),

@@ -1,7 +1,8 @@
 -- Inserted lines by the hour and region of the earliest order insert within an hour of them.
 WITH matched AS (
   SELECT line.revenue, header.changed_at, header.customer_id
-  FROM item_changes AS line JOIN order_changes AS header USING (order_id)
+  FROM (SELECT DISTINCT * FROM item_changes) AS line
+  JOIN (SELECT DISTINCT * FROM order_changes) AS header USING (order_id)
   WHERE line.change_type = 'insert' AND header.change_type = 'insert' AND line.revenue IS NOT NULL
     AND abs(epoch_us(header.changed_at) - epoch_us(line.changed_at)) <= 3600000000
   QUALIFY row_number() OVER (PARTITION BY line.change_id

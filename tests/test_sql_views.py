@@ -47,6 +47,15 @@ def test_a_statement_takes_parameters_as_values_and_never_as_sql(spark, tiny_dir
     assert run("' OR '' = '") == []
 
 
+def test_statements_may_use_dates_in_the_sqlite_style(spark, tiny_dir):
+    statement = """
+        SELECT strftime('%d.%m.%Y', order_date), julianday(ship_date) - julianday(order_date),
+               julianday('2000-01-01'), strftime('%m', '2024-02-30')
+        FROM sales_orders WHERE order_id = 3"""
+    result = adhoc.user_sql_over_views(spark, tiny_dir, statement)
+    assert rows_of(result) == [("28.02.2024", 2.0, 2451544.5, None)]
+
+
 def test_a_result_stays_with_its_dataset_when_the_views_move_on(spark, tiny_dir, empty_dir):
     first = adhoc.user_sql_over_views(spark, tiny_dir, "SELECT count(*) FROM monthly_revenue")
     second = adhoc.user_sql_over_views(spark, empty_dir, "SELECT count(*) FROM monthly_revenue")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.files import Note
 from tallyhouse.schema import TEXT, WHOLE, struct_of
-from tallyhouse.sources.stores import KeyedTable, Ledger
+from tallyhouse.sources.stores import KeyedTable, Ledger, first_deliveries
 from tests.crashes import Crash
 from tests.support import assert_same_rows, data_files, frame, rows_of
 
@@ -84,7 +84,7 @@ def test_a_ledger_batch_may_be_repeated_and_never_sees_itself(spark, tmp_path):
     assert rows_of(ledger.read()) == []
     batches = [[(1, "mon"), (2, "tue")], [(2, "tue"), (3, "tue"), (4, "wed")]]
     for batch_id in (0, 0, 1, 1):
-        new = ledger.unseen(frame(spark, ENTRIES, batches[batch_id]), ["key"], batch_id)
-        ledger.append(new, batch_id)
+        delivered = frame(spark, ENTRIES, batches[batch_id] * 2)
+        ledger.append(first_deliveries(delivered, ["key"], [ledger], batch_id), batch_id)
     assert sorted(rows_of(ledger.read())) == [(1, "mon"), (2, "tue"), (3, "tue"), (4, "wed")]
     assert rows_of(ledger.earlier(["tue", "sun"], batch_id=1)) == [(2, "tue")]
