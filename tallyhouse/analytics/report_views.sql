@@ -23,7 +23,8 @@ RETURNS DECIMAL(38, 3)
 RETURN try_divide(1000 * part - try_mod(1000 * part, whole), whole) / 1000;
 
 CREATE OR REPLACE TEMPORARY VIEW sales_by_order AS
-SELECT order_id, customer_id, valid_date(order_date) AS order_day, line_items, revenue
+SELECT /*+ MERGE(sales_orders) */ order_id, customer_id, valid_date(order_date) AS order_day,
+       line_items, revenue
 FROM (
   SELECT order_id, count(*) AS line_items, sum(revenue) AS revenue FROM order_items GROUP BY ALL
 )
@@ -130,7 +131,8 @@ CREATE OR REPLACE TEMPORARY VIEW region_product_rank AS
 WITH sold AS (
   SELECT region_id, product_id, product_name, category, total_revenue
   FROM (
-    SELECT region_id, product_id, sum(revenue)::DECIMAL(38, 2) AS total_revenue
+    SELECT /*+ MERGE(order_items) */ region_id, product_id,
+           sum(revenue)::DECIMAL(38, 2) AS total_revenue
     FROM sales_orders JOIN customers USING (customer_id) JOIN order_items USING (order_id)
     GROUP BY ALL
   )

@@ -110,7 +110,8 @@ def running_total(tables: SalesTables) -> DataFrame:
 
 def region_product_rank(tables: SalesTables) -> DataFrame:
     """Every product sold in each region, ranked by its revenue there."""
-    order_regions = tables.orders.join(tables.customers, "customer_id")
+    # Spark overestimates this join, and without the hint would rather broadcast the lines.
+    order_regions = tables.orders.join(tables.customers, "customer_id").hint("merge")
     sold = (
         tables.items.join(order_regions, "order_id")
         .groupBy("region_id", "product_id")
@@ -127,9 +128,11 @@ def region_product_rank(tables: SalesTables) -> DataFrame:
 
 def top_customers(tables: SalesTables, n: int = 10) -> DataFrame:
     """Customers ranked `n` or better by revenue, ties kept. Those without a region take no rank."""
-    buyers = (
-        rollups.customer_totals(tables)
-        .join(rollups.located_customers(tables), "customer_id")
+    customers = rollups.located_customers(tables).drop("email")
+    buyers = rollups.customer_totals(tables).join(customers, "customer_id")
+    return (
+        top_ranked(buyers, "total_revenue", "revenue_rank", n)
+        .join(tables.regions, "region_id")
         .select(
             "customer_id",
             "customer_name",
@@ -137,10 +140,10 @@ def top_customers(tables: SalesTables, n: int = 10) -> DataFrame:
             "region_name",
             "total_revenue",
             "total_orders",
+            "revenue_rank",
         )
+        .orderBy("revenue_rank", "customer_id")
     )
-    leaders = top_ranked(buyers, "total_revenue", "revenue_rank", n)
-    return leaders.orderBy("revenue_rank", "customer_id")
 
 
 def discount_impact(tables: SalesTables, edges: Sequence[float] = (0.10, 0.20)) -> DataFrame:

@@ -49,13 +49,17 @@ def dated_orders(orders: DataFrame) -> DataFrame:
 
 
 def located_customers(tables: SalesTables) -> DataFrame:
-    """The customers of a stored region, with its name."""
-    return tables.customers.join(tables.regions, "region_id")
+    """The customers of a stored region.
+
+    Spark sizes an inner join as the product of its sides, and would then broadcast the wrong side
+    of the next one. A semi-join keeps the size of the customer table.
+    """
+    return tables.customers.join(tables.regions, "region_id", "left_semi")
 
 
 def of_stored_customers(rows: DataFrame, tables: SalesTables) -> DataFrame:
     """The rows whose `customer_id` is in the customer table."""
-    return rows.join(tables.customers.select("customer_id"), "customer_id")
+    return rows.join(tables.customers, "customer_id", "left_semi")
 
 
 def lines_per_order(items: DataFrame) -> DataFrame:

@@ -51,9 +51,10 @@ def _mean_and_spread(value: Column) -> Column:
 
 
 def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Fit weighted k-means, and start again from another seed if a cluster ends up empty."""
+    """Fit weighted k-means, and start again from another seed if a cluster is missing or empty."""
+    wanted = min(k, points.count())
     for start in range(MAX_STARTS):
         model = KMeans(k=k, seed=seed + start, weightCol="count", maxIter=100, tol=0.01).fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     return model

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import line_revenue
 from tallyhouse.operators.sequences import with_row_numbers
+from tallyhouse.runtime import materialize
 from tallyhouse.schema import CUSTOMERS, FRACTION, ITEMS, ORDERS, PRODUCTS, REGIONS, SalesTables
 from tallyhouse.sources.tables import conform_table, from_rows
 
@@ -100,7 +101,8 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42)
 
     A line draws a position in the catalogue and joins it, so the catalogue may be of any size.
     """
-    shelf = with_row_numbers(products.select("product_id", "unit_price"), "position", "product_id")
+    prices = products.select("product_id", "unit_price")
+    shelf = materialize(with_row_numbers(prices, "position", "product_id"))
     shelf_size = products.count()
     per_order, per_line = Draws(seed, "order_id"), Draws(seed, "order_id", "line")
     picks = per_order.distinct_below("product", shelf_size, min(shelf_size, MAX_LINES_PER_ORDER))

@@ -16,7 +16,7 @@ def spark():
         {
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
-            # Without checksum files, the many small writes take half as long.
+            # Spare the many small writes their checksum files.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "Australia/Adelaide",

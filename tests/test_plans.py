@@ -60,6 +60,23 @@ def test_each_task_cuts_its_rows_to_the_leaders(spark, tiny_dir, plan_of, name):
     assert re.search("TakeOrderedAndProject|WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "largest"),
+    [
+        ("region_product_rank", "order_items"),
+        ("shipping_percentiles", "sales_orders"),
+        ("generate_order_items", "sales_orders"),
+    ],
+)
+def test_the_largest_table_is_not_the_one_broadcast(
+    spark, large_dir, settings, plan_of, name, largest
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plan = plan_of(JOBS[name](spark, large_dir))
+    broadcast_scans = re.findall(r"BroadcastExchange(?s:.*?)FileScan(.*)", plan)
+    assert broadcast_scans and not any(largest in scan for scan in broadcast_scans)
+
+
 def test_a_join_with_repeated_keys_is_split_when_one_key_is_hot(spark, settings, plan_of):
     settings(
         {
