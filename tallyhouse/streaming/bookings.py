@@ -61,13 +61,19 @@ class _Bookings(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivered = batch.withColumn("booking_day", utc_day(F.col("changed_at")))
         new = materialize(first_deliveries(delivered, [*self.identity], [self.booked], batch_id))
+        increments = self.increments(new, batch_id)
         together(
-            self.spark, lambda: self.booked.append(new, batch_id), lambda: self.book(new, batch_id)
+            self.spark,
+            lambda: self.record(new, batch_id),
+            lambda: self.totals.add(increments, batch_id),
         )
 
     @abstractmethod
-    def book(self, new: DataFrame, batch_id: int) -> None:
-        """Add changes that have not been seen before to the totals."""
+    def increments(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """What the changes that have not been seen before add to the totals."""
+
+    def record(self, new: DataFrame, batch_id: int) -> None:
+        self.booked.append(new, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -85,7 +91,7 @@ class CategoryTrend(_Bookings):
         inserts = self.stream_feed(ITEMS).where(is_insert() & is_complete(ITEMS))
         return inserts.select("change_id", "changed_at", "product_id", "quantity", "revenue")
 
-    def book(self, new: DataFrame, batch_id: int) -> None:
+    def increments(self, new: DataFrame, batch_id: int) -> DataFrame:
         # Lines are added up per slide first, so only sums are copied into the overlapping windows.
         slides = (
             new.join(self.tables.products, "product_id")
@@ -97,7 +103,7 @@ class CategoryTrend(_Bookings):
             )
         )
         start = F.window("slide", TREND_WINDOW, TREND_SLIDE)["start"]
-        self.totals.add(slides.withColumn("window_start", start), batch_id)
+        return slides.withColumn("window_start", start)
 
 
 class DailyClose(_Bookings):
@@ -113,23 +119,30 @@ class DailyClose(_Bookings):
     def source(self) -> DataFrame:
         return self.stream_feed(ITEMS).where(is_insert() & F.isnotnull("revenue"))
 
-    def book(self, new: DataFrame, batch_id: int) -> None:
-        open_day = utc_day(add_hours(F.col("received_at"), -CLOSE_HOURS_AFTER_MIDNIGHT))
-        late = open_day > F.col("booking_day")
-        increments = new.select(
+    def increments(self, new: DataFrame, batch_id: int) -> DataFrame:
+        late = _after_close()
+        return new.select(
             "booking_day",
             F.when(~late, 1).alias("closed_lines"),
             F.when(~late, F.col("revenue")).alias("closed_revenue"),
             F.when(late, 1).alias("late_lines"),
             F.when(late, F.col("revenue")).alias("late_revenue"),
         )
+
+    def record(self, new: DataFrame, batch_id: int) -> None:
         together(
             self.spark,
-            lambda: self.totals.add(increments, batch_id),
-            lambda: self.adjustments.append(new.where(late), batch_id),
+            lambda: self.booked.append(new, batch_id),
+            lambda: self.adjustments.append(new.where(_after_close()), batch_id),
         )
 
 
+def _after_close() -> Column:
+    """Whether a change arrived when its booking day had already been closed."""
+    oldest_open_day = utc_day(add_hours(F.col("received_at"), -CLOSE_HOURS_AFTER_MIDNIGHT))
+    return F.col("booking_day") < oldest_open_day
+
+
 class HourlyRegionRevenue(_Bookings):
     """Matches inserted lines with inserted orders, and totals them per hour and region.
 
@@ -156,7 +169,7 @@ class HourlyRegionRevenue(_Bookings):
             ]
         )
 
-    def book(self, new: DataFrame, batch_id: int) -> None:
+    def increments(self, new: DataFrame, batch_id: int) -> DataFrame:
         days = F.explode(F.sequence(F.date_sub("booking_day", 1), F.date_add("booking_day", 1)))
         nearby = self.booked.around(new, days, batch_id)
         related = nearby.join(new.select("order_id").distinct(), "order_id", "left_semi")
@@ -166,7 +179,7 @@ class HourlyRegionRevenue(_Bookings):
                 new.withColumn("sign", F.lit(1)),
             ]
         )
-        increments = (
+        return (
             _matched_lines(both_ways, ["sign", "order_id"])
             .groupBy(utc_hour(F.col("order.changed_at")).alias("hour_start"), "order.customer_id")
             .agg(
@@ -175,7 +188,6 @@ class HourlyRegionRevenue(_Bookings):
             )
             .join(self.tables.customers, "customer_id", "left")
         )
-        self.totals.add(increments, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("line_items") > 0)

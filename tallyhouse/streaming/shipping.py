@@ -63,13 +63,13 @@ class ShippingWatch(StreamJob):
         was_due = self.outcomes.note.get("due", reached)
         due = max(was_due, reached)
         new = batch.dropna(how="all", subset=["placed_at", "ending"])
-
-        def judge() -> None:
-            orders = self._placed(new.unionByName(self._lapsed(was_due, due, batch_id)))
-            milestones = new.unionByName(self._in_their_time(orders, batch_id))
-            self.outcomes.upsert(_outcomes(orders, milestones, due), due=due)
-
-        together(self.spark, lambda: self.milestones.append(new, batch_id), judge)
+        orders = self._placed(new.unionByName(self._lapsed(was_due, due, batch_id)))
+        outcomes = _outcomes(orders, new.unionByName(self._in_their_time(orders, batch_id)), due)
+        together(
+            self.spark,
+            lambda: self.milestones.append(new, batch_id),
+            lambda: self.outcomes.upsert(outcomes, due=due),
+        )
 
     def result(self) -> DataFrame:
         return self.outcomes.read()

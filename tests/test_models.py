@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,8 @@ from tallyhouse.analytics.rollups import dated_orders
 from tallyhouse.models import forecast, loyalty, recommendations, regression
 from tallyhouse.plans import predictions
 from tallyhouse.schema import ITEMS, ORDERS
-from tests import scoring
+from tests import datasets, scoring
+from tests.datasets import TINY
 from tests.support import assert_same_rows, query, rows_of
 
 
@@ -69,6 +70,19 @@ def test_a_forecast_cannot_see_its_own_days(spark, sample_dir):
     assert_same_rows(rows_of(forecast.revenue_forecast(altered).drop("actual_revenue")), first)
 
 
+def test_a_forecast_repeats_a_steady_week_whatever_one_wild_day_did(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(84)]
+    # Customer 1 orders twice on Mondays and once otherwise; customer 3's region starts last of all.
+    sales = [(1, day) for day in (*days, *days[::7], *[days[50]] * 300)] + [(3, days[-1])]
+    orders = [(number, buyer, str(day), "", None) for number, (buyer, day) in enumerate(sales)]
+    items = [(number, number, 1, 1, "0", "10") for number in range(len(sales))]
+    folder = datasets.write(tmp_path, {**TINY, "sales_orders": orders, "order_items": items})
+    expected = [(1, day, 10.0 if day.weekday() else 20.0) for day in days[-28:]]
+    expected += [(2, day, 0.0) for day in days[-28:]]
+    result = predictions.revenue_forecast(spark, folder).drop("actual_revenue")
+    assert_same_rows(rows_of(result), expected)
+
+
 def test_clusters_cover_every_buyer(spark, folder):
     profiles = """SELECT customer_id, (SELECT max(order_day) FROM purchases) - max(order_day),
                          count(*), sum(revenue) FROM purchases GROUP BY 1"""

@@ -42,6 +42,17 @@ def test_shuffled_arrivals_with_a_crash_after_every_write(spark, tmp_path, job):
         assert_matches_sql(run_through_crashes(run) if third == 1 else run(), job, folder)
 
 
+def test_a_backlog_of_files_is_taken_in_several_batches(spark, tmp_path):
+    dataset = datasets.awkward(seed=4)
+    changes = sorted(dataset.pop("order_changes"), key=lambda change: change[3])
+    folder = datasets.write(tmp_path / "in", dataset)
+    for start in range(0, len(changes), 150):
+        datasets.add_file(folder, "order_changes", changes[start : start + 150])
+    stream = shipping.ShippingWatch(spark, folder, str(tmp_path), files_per_batch=1)
+    assert_matches_sql(stream.run(), shipping.stream_shipping_watch, folder)
+    assert (tmp_path / "shipping_watch/_checkpoint/commits/4").exists()
+
+
 def test_a_first_start_may_crash_too(spark, awkward_dir, tmp_path):
     job = reports.stream_top_products
     result = run_through_crashes(lambda: job(spark, awkward_dir, str(tmp_path)))
