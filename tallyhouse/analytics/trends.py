@@ -120,21 +120,29 @@ def product_monthly_trend(tables: SalesTables, periods: int = 3) -> DataFrame:
 def daily_region_revenue(tables: SalesTables) -> DataFrame:
     """Revenue and orders for every region and day without gaps, with 7-day and 28-day totals."""
     sales = materialize(rollups.region_day_totals(tables))
-    calendar = tables.regions.select(
-        "region_id",
-        sales.agg(F.min("order_date")).scalar().alias("first_day"),
-        sales.agg(F.max("order_date")).scalar().alias("last_day"),
-    ).select("region_id", F.explode(F.sequence("first_day", "last_day")).alias("order_date"))
+    # The regions are spread out first, since each is about to become a whole calendar.
+    calendar = (
+        tables.regions.repartition(sales.sparkSession.sparkContext.defaultParallelism, "region_id")
+        .withColumn("first_day", sales.agg(F.min("order_date")).scalar())
+        .withColumn("last_day", sales.agg(F.max("order_date")).scalar())
+        .select("region_id", F.explode(F.sequence("first_day", "last_day")).alias("order_date"))
+    )
     days = Window.partitionBy("region_id").orderBy("order_date")
-    return calendar.join(sales, ["region_id", "order_date"], "left").select(
-        "region_id",
-        "order_date",
-        amount("revenue").alias("revenue"),
-        F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
-        *(
-            amount(F.sum("revenue").over(days.rowsBetween(1 - span, 0))).alias(f"revenue_{span}d")
-            for span in (7, 28)
-        ),
+    to_date = F.sum("revenue").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def trailing(span: int) -> Column:
+        return (F.col("to_date") - F.lag("to_date", span, 0).over(days)).alias(f"revenue_{span}d")
+
+    return (
+        calendar.join(sales, ["region_id", "order_date"], "left")
+        .withColumn("to_date", amount(to_date))
+        .select(
+            "region_id",
+            "order_date",
+            amount("revenue").alias("revenue"),
+            F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
+            *map(trailing, (7, 28)),
+        )
     )
 
 
