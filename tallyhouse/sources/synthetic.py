@@ -54,10 +54,12 @@ CATALOGUE = (
 
 
 def generate_regions(spark: SparkSession) -> DataFrame:
+    """The five regions of the demo shop."""
     return from_rows(spark, REGIONS, enumerate(REGION_NAMES, 1))
 
 
 def generate_products(spark: SparkSession) -> DataFrame:
+    """The twenty products of the demo shop."""
     numbered = enumerate(CATALOGUE, 1)
     rows = ((number, *labels, Decimal(price)) for number, (*labels, price) in numbered)
     return from_rows(spark, PRODUCTS, rows)
