@@ -18,6 +18,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _write(system, location, content: bytes) -> None:
+    stream = system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    _write(*_locate(spark, path), content)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -63,11 +75,7 @@ class Note:
     def save(self, **changes: Any) -> None:
         """Set some of the values, all at once."""
         values = {**self._values, **changes, "revision": self._values["revision"] + 1}
-        stream = self._system.create(self._files[values["revision"] % 2])
-        try:
-            stream.write(json.dumps(values).encode())
-        finally:
-            stream.close()
+        _write(self._system, self._files[values["revision"] % 2], json.dumps(values).encode())
         self._values = values
 
     def _read(self, file) -> dict[str, Any]:

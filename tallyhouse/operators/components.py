@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import with_group_values
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import LatestPass
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That lowest id has no row of its own.
     """
-    ends = links.columns
+    ends, passes = links.columns, LatestPass()
     links = _links(links, F.greatest(*ends), F.least(*ends))
-    links = materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
+    links = passes.store(links.where(F.col("node") != F.col("neighbour")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = passes.store(_small_star(_large_star(links)).distinct())
     return links.withColumnRenamed("neighbour", "component")
 
 

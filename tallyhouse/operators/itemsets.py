@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import materialize, union_all
+from tallyhouse.runtime import LatestPass, materialize, union_all
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -28,9 +28,9 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set("item")).alias("tail"))
         .withColumns({"prefix": F.lit(None).cast("string"), "baskets": F.lit(1)})
     )
-    found = []
+    found, tail_passes, extension_passes = [], LatestPass(), LatestPass()
     while True:
-        grown = _grown(materialize(_counted(tails.where(F.size("tail") > 1), "tail")))
+        grown = _grown(tail_passes.store(_counted(tails.where(F.size("tail") > 1), "tail")))
         extended = _counted(grown.withColumn("item", F.explode("tail")), "item")
         frequent = materialize(extended.where(F.col("baskets") >= min_baskets))
         size = F.lit(len(found) + 2).cast("bigint").alias("size")
@@ -41,7 +41,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
         extensions = extensions.where(F.size("kept") > 1)
         if extensions.isEmpty():
             return union_all(found)
-        tails = grown.join(materialize(extensions), "prefix").withColumn(
+        tails = grown.join(extension_passes.store(extensions), "prefix").withColumn(
             "tail", F.sort_array(F.array_intersect("kept", "tail"))
         )
 

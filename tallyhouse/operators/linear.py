@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import materialize, union_all
+from tallyhouse.runtime import LatestPass, union_all
 
 
 def solve_symmetric(
@@ -36,10 +36,11 @@ def solve_symmetric(
         *(F.lit(0.0).alias(name) for name in ("solution", "direction", "direction_image")),
     )
     previous_size = step = float("inf")
+    passes = LatestPass()
     for _ in range(max_steps):
         terms = union_all([state, off_diagonal(state.select("id", scaled.alias("value")))])
         sums = (F.sum(name).alias(name) for name in terms.columns if name != "id")
-        state = materialize(terms.groupBy("id").agg(*sums))
+        state = passes.store(terms.groupBy("id").agg(*sums))
         worst, size, curvature = state.agg(
             F.max(F.abs(residual)), F.sum(scaled * residual), F.sum(scaled * scaled_image)
         ).first()

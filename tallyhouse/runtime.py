@@ -47,21 +47,44 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 @cache
-def _session_scratch(spark: SparkSession) -> TemporaryFolder:
+def session_scratch(spark: SparkSession) -> TemporaryFolder:
+    """A folder inside the shared one that lasts as long as the application."""
     return TemporaryFolder(spark, shared_folder(spark))
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder of the enclosing `scratch_scope`, or else that of the application."""
+    return (_scoped_scratch.get() or session_scratch(spark)).path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, into a table in the shared folder, and return that table.
 
     This cuts the lineage, survives the loss of executors and gives the optimizer the true size of
     the result. The table lasts until the enclosing `scratch_scope`, or else the application, ends.
     """
-    spark = rows.sparkSession
-    scratch = _scoped_scratch.get() or _session_scratch(spark)
-    path = f"{scratch.path}/{uuid4().hex}"
+    return _stored(rows, f"{scratch_folder(rows.sparkSession)}/{uuid4().hex}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class LatestPass:
+    """The working table of a loop. Storing a pass frees the one before, so they do not pile up."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. `rows` may read the previous pass, which nothing may do afterwards."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, scratch_folder(spark))
+        stored = _stored(rows, f"{self._folder.path}/rows")
+        if previous:
+            previous.remove()
+        return stored
 
 
 @contextmanager

@@ -61,7 +61,10 @@ SCHEMAS = {
 
 def sample_folder(scale: str) -> str:
     """One of the sample datasets, such as `sf0.01`."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return f"{folder}/{scale}"
 
 
 def utc(text: str) -> datetime:

@@ -45,6 +45,15 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = runtime.LatestPass()
+    first = passes.store(spark.range(3))
+    first_file = Path(urlsplit(first.inputFiles()[0]).path)
+    second = passes.store(first.selectExpr("2 * id AS id"))
+    assert not first_file.exists()
+    assert sorted(row.id for row in second.collect()) == [0, 2, 4]
+
+
 def test_threads_that_need_the_same_result_compute_it_once(spark):
     calls = []
 
