@@ -30,6 +30,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     _write(*_locate(spark, path), content)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all its folders, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -49,9 +55,8 @@ def partition_values(spark: SparkSession, path: str) -> set[str]:
 
 def reads_from(rows: DataFrame, path: str) -> bool:
     """Whether computing `rows` reads the file at `path`, or any file below it."""
-    system, location = _locate(rows.sparkSession, path)
-    target = urlsplit(system.makeQualified(location).toUri().toString())
-    return system.exists(location) and any(
+    target = urlsplit(as_uri(rows.sparkSession, path))
+    return exists(rows.sparkSession, path) and any(
         source[:2] == target[:2] and f"{source.path}/".startswith(f"{target.path}/")
         for source in map(urlsplit, rows.inputFiles())
     )
