@@ -56,3 +56,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     one_each = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = materialize(one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+
+
+def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: str) -> DataFrame:
+    """The rows of `docs`, unchanged, for which the columns that `judge` adds to `text` meet a condition."""
+    whole_row = F.struct(*map(quoted, docs.columns)).alias("row")
+    return judge(docs.select("text", whole_row)).where(verdict).select("row.*")

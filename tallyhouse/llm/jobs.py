@@ -7,7 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, language
+from tallyhouse.llm import (
+    bpe,
+    capture_index,
+    chat,
+    duplicates,
+    language,
+    mixing,
+    quality_rules,
+    toxicity,
+    warc,
+    weak_labels,
+)
+from tallyhouse.llm.frames import labelled_sample
+from tallyhouse.llm.shingles import BitMinHash
+from tallyhouse.operators.sequences import with_row_numbers
+from tallyhouse.runtime import output_folder
 from tallyhouse.sources.formats import dataset_path
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +42,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def rotating_weights(docs: DataFrame) -> DataFrame:
+    """The weights 1, 2, 3, 1, ... for the sources in order of their names, with null last."""
+    sources = docs.select("source").distinct()
+    numbered = with_row_numbers(sources, "number", F.asc_nulls_last("source"))
+    return numbered.select("source", ((F.col("number") - 1) % 3 + 1).alias("weight"))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and a digest of either result."""
     compiled = load_tokenizer(tokenizer)
@@ -39,9 +61,63 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     )
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles overlap by 80%, and keep one of each."""
+    docs = read_table(spark, data_dir, "documents")
+    return duplicates.near_duplicate_groups(docs, BitMinHash(shingle_words=4))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from three quarters of the documents, and predict that of every document."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
     model = language.fit_languages(docs.where(~F.col("held_out")))
     verdicts = language.identify_languages(docs, model)
     return verdicts.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a quality scorer from heuristics alone, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = weak_labels.score_quality(docs, weak_labels.fit_quality(docs))
+    return scored.select("doc_id", "score", "kept")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str, trusted_texts: int = 20_000) -> DataFrame:
+    """Hold every document against the base rules, and against a sample of texts labelled as good."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(1).alias("label"))
+    ratios = quality_rules.fit_ngram_ratios(labelled_sample(docs, good, trusted_texts), docs)
+    return quality_rules.apply_quality_rules(docs.select("doc_id", "text"), ratios).drop("text")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as ChatML, with loss flags and the verdict on its turn order."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive and index all pages, then find each by its URL and describe the record read back."""
+    pages, folder = read_table(spark, data_dir, "pages"), output_folder(spark, out_dir)
+    archives, index = f"{folder}/archives", f"{folder}/index"
+    capture_index.build_index(warc.write_archives(pages, archives), index)
+
+    records = warc.read_records(capture_index.look_up(pages, index), archives)
+    sized = records.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload")
+    return warc.resolve_revisits(sized, "payload_bytes").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to rotating weights at the corpus's own size; return each document's share."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.plan_mix(docs, rotating_weights(docs)).usage()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    verdicts = toxicity.score_toxicity(docs, model)
+    return verdicts.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")

@@ -4,22 +4,23 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain, islice
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyhouse.files import write_bytes
 from tallyhouse.runtime import session_scratch
 
-# Results leave a worker in pieces of this many rows, so it never holds those of a whole batch.
-ROWS_PER_REPLY = 512
+# A worker holds this many rows as Python objects at a time, never those of a whole batch.
+ROWS_AT_ONCE = 256
 
 
 @cache
@@ -48,14 +49,38 @@ def per_value(
     arrow_type = to_arrow_type(returns)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_REPLY):
-                values = batch.slice(start, ROWS_PER_REPLY).to_pylist()
-                yield pa.array(list(map(shared.value, values)), arrow_type)
+        for values in _in_pieces(batches):
+            yield pa.array(list(map(shared.value, values)), arrow_type)
 
     return F.arrow_udf(apply, returns)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Stream the rows of each partition, as dictionaries, through a generator."""
+    ship_package(rows.sparkSession)
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(chain.from_iterable(_in_pieces(batches)))
+        while piece := list(islice(results, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(piece, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows over all shuffle partitions. Spark would merge small ones, whatever work they mean."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _in_pieces(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE).to_pylist()
+
+
 def as_matrix(column: pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of lists of equal length, with one row per list."""
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
