@@ -18,6 +18,7 @@ from pyspark.util import inheritable_thread_target
 from tallyhouse.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 16
 
 Item = TypeVar("Item")
@@ -81,7 +82,13 @@ class LatestPass:
         """Like `materialize`. `rows` may read the previous pass, which nothing may do afterwards."""
         spark, previous = rows.sparkSession, self._folder
         self._folder = TemporaryFolder(spark, scratch_folder(spark))
-        stored = _stored(rows, f"{self._folder.path}/rows")
+        # Spark would keep the pass's shuffle files until the next garbage collection.
+        before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+        try:
+            stored = _stored(rows, f"{self._folder.path}/rows")
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
         if previous:
             previous.remove()
         return stored
