@@ -12,8 +12,10 @@ from tallyhouse.llm import (
     capture_index,
     chat,
     duplicates,
+    graph_search,
     language,
     mixing,
+    nn_descent,
     quality_rules,
     toxicity,
     warc,
@@ -121,3 +123,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     verdicts = toxicity.score_toxicity(docs, model)
     return verdicts.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10, every: int = 100) -> DataFrame:
+    """Index all embeddings, and find the nearest others for each id that is a multiple of `every`."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % every == 0)
+    result = graph_search.nearest_neighbours(nn_descent.build_graph(embeddings), queries, k)
+    return result.neighbours.withColumn("measured_recall", F.lit(result.recall))
