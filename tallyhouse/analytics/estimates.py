@@ -12,7 +12,6 @@ from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import amount, ratio, total
-from tallyhouse.operators.ranking import standings
 from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import SalesTables
 
@@ -20,8 +19,8 @@ from tallyhouse.schema import SalesTables
 SKETCH_BITS = 13
 MERGE_GROUPS = 256
 
-QUANTILES = {"p50_value": Decimal("0.5"), "p90_value": Decimal("0.9"), "p99_value": Decimal("0.99")}
-FLOAT_SAFE_DOLLARS = 10**13
+QUANTILES = {"p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}
+TIE_STEPS = 1000
 
 
 def buyer_sketches(tables: SalesTables) -> DataFrame:
@@ -58,39 +57,35 @@ def approx_unique_customers(sketches: DataFrame) -> DataFrame:
 def approx_order_value_quantiles(tables: SalesTables, accuracy: int = 5000) -> DataFrame:
     """Median and tail of order value per segment and year, within 1 / `accuracy` in rank.
 
-    Each quantile is the value of a real order. The sketch holds floats, so should one be too large
-    for a float to hold its cents, the orders are ranked exactly instead.
+    Each quantile is the value of a real order. A sketch holds floats, which cannot tell very large
+    amounts apart, so a second sketch picks among the orders that equal the estimate as floats. Where
+    they differ, that adds up to 1 / `TIE_STEPS` to the error.
     """
-    group = ["segment", "year"]
-    orders = (
-        rollups.dated_order_totals(tables)
-        .join(tables.customers, "customer_id")
-        .select("segment", F.year("order_date").cast("bigint").alias("year"), "revenue")
-    )
-    values = F.percentile_approx("revenue", [*map(float, QUANTILES.values())], accuracy)
-    sketched = materialize(
-        orders.groupBy(*group).agg(
-            F.count("*").alias("total_orders"),
-            *(amount(values[index]).alias(name) for index, name in enumerate(QUANTILES)),
-        )
-    )
-    if sketched.where(F.greatest(*map(F.abs, QUANTILES)) >= FLOAT_SAFE_DOLLARS).isEmpty():
-        return sketched
-    return _exact_quantiles(orders.select(F.struct(*group).alias("group"), "revenue"))
-
-
-def _exact_quantiles(orders: DataFrame) -> DataFrame:
-    sizes = orders.groupBy("group").agg(F.count("*").alias("total_orders"))
-
-    def quantile(name: str) -> Column:
-        low_enough = F.col("rank") - 1 < F.col("total_orders") * QUANTILES[name]
-        return amount(F.max(F.when(low_enough, F.col("revenue")))).alias(name)
+    group = F.struct("segment", F.year("order_date").cast("bigint").alias("year")).alias("group")
+    totals = rollups.dated_order_totals(tables).join(tables.customers, "customer_id")
+    orders = materialize(totals.select(group, "revenue"))
+    value = F.col("revenue").cast("double")
+    sketch = F.percentile_approx(value, list(QUANTILES.values()), accuracy).alias("estimates")
+    sketched = materialize(orders.groupBy("group").agg(sketch))
+    steps = F.expr(f"array({', '.join(f'{step / TIE_STEPS}D' for step in range(TIE_STEPS + 1))})")
+
+    def quantile(estimate: Column, share: float) -> Column:
+        cents_off = F.when(value == estimate, 100 * (F.col("revenue") - amount(estimate)))
+        ties = F.percentile_approx(cents_off.cast("bigint"), steps, accuracy)
+        place = (share * F.count("*") - F.count_if(value < estimate)) / F.count(cents_off)
+        step = F.round(TIE_STEPS * F.greatest(F.least(place, F.lit(1)), F.lit(0))).cast("int")
+        return amount(amount(F.max(estimate)) + ties[step] * F.lit(Decimal("0.01")))
 
     return (
-        standings(orders, "revenue", within=["group"], descending=False)
-        .join(materialize(sizes), "group")
-        .groupBy("group.segment", "group.year", "total_orders")
-        .agg(*map(quantile, QUANTILES))
+        orders.join(sketched, "group")
+        .groupBy("group.segment", "group.year")
+        .agg(
+            F.count("*").alias("total_orders"),
+            *(
+                quantile(F.col("estimates")[index], share).alias(name)
+                for index, (name, share) in enumerate(QUANTILES.items())
+            ),
+        )
     )
 
 

@@ -56,5 +56,5 @@ def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
     for start in range(MAX_STARTS):
         model = KMeans(k=k, seed=seed + start, weightCol="count", maxIter=100, tol=0.01).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model
+            return model
+    raise ArithmeticError(f"A cluster was left empty from each of {MAX_STARTS} starts.")

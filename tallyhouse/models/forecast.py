@@ -3,7 +3,7 @@
 Revenue is erratic, but the company's number of orders is steady. So a day's forecast is the product
 of the orders in a current week, the weekday's share of a week's orders, and the revenue that the
 region makes per order of the company. All three are medians, which a promotion, a closed week or a
-bulk order does not move.
+bulk order does not move. The last two learn from all earlier days, whose weight fades with age.
 """
 
 from __future__ import annotations
@@ -16,26 +16,49 @@ from tallyhouse.functions.money import amount, quotient
 from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
 
-HISTORY_WEEKS = 52
 CURRENT_WEEKS = 4
+# A weighted median takes whole weights, so they are counted in steps this much finer than an order.
+WEIGHT_STEPS = 1024
 
 
-def revenue_forecast(tables: SalesTables, horizon: int = 28, held_out: int = 28) -> DataFrame:
+def revenue_forecast(
+    tables: SalesTables,
+    horizon: int = 28,
+    held_out: int = 28,
+    half_life_days: float = 180,
+    estimate: str = "median",
+) -> DataFrame:
     """Forecast `horizon` days for every region with sales, beside the actual revenue of those days.
 
     The last `held_out` days of sales are hidden from the model, and the forecast starts on the
     first of them. With none held out it starts on the day after the last sale.
+
+    The `median` estimate has the least error day by day, but is 0 for a region that sells nothing on
+    most days. The `mean` gives every region its long-run rate, and suits totals and budgets.
     """
     age, day_orders, week_orders = F.col("age"), F.col("day_orders"), F.col("week_orders")
-    pace = F.col("pace")
+    pace, revenue = F.col("pace"), F.col("revenue")
     region = Window.partitionBy("region_id")
     week = Window.partitionBy("region_id", F.floor(age / 7))
     weekday = Window.partitionBy("region_id", F.weekday("order_date"))
+    fading = F.when(age >= 0, F.pow(0.5, age / half_life_days))
+
+    def median(value: Column, busyness: Column) -> Column:
+        """Quiet times say little and count for less; a rush counts no more than a normal time."""
+        weight = F.ceil(WEIGHT_STEPS * fading * F.least(busyness, pace))
+        return F.percentile(value, 0.5, weight)
 
-    # Quiet times say little and count for less; a rush counts no more than a normal time.
-    weekday_share = _median(quotient(day_orders, week_orders), F.least(week_orders, pace))
-    per_order = _median(quotient(F.col("revenue"), day_orders), F.least(7 * day_orders, pace))
-    forecast = pace * weekday_share.over(weekday) * per_order.over(region)
+    rates = {
+        "median": median(quotient(revenue, day_orders), 7 * day_orders).over(region),
+        "mean": quotient(
+            F.sum(fading * revenue).over(region),
+            F.sum(F.when(revenue.isNotNull(), fading * day_orders)).over(region),
+        ),
+    }
+    if estimate not in rates:
+        raise ValueError(f"Unknown estimate {estimate!r}; choose from {', '.join(rates)}.")
+    weekday_share = median(quotient(day_orders, week_orders), week_orders).over(weekday)
+    forecast = pace * weekday_share * rates[estimate]
     known_orders = F.sum(F.when(age >= 0, F.col("orders")))
     return (
         _region_days(tables, horizon, held_out)
@@ -51,17 +74,23 @@ def revenue_forecast(tables: SalesTables, horizon: int = 28, held_out: int = 28)
 
 
 def _region_days(tables: SalesTables, horizon: int, held_out: int) -> DataFrame:
-    """Each region's `orders` and `revenue` on every day of the history and the forecast.
+    """Each region's `orders` and `revenue` by day, in recent, forecast and all other trading weeks.
 
     `age` counts back from 0 on the last known day. Revenue is null before a region's first sale.
     """
     sales = materialize(rollups.region_day_totals(tables))
     trading = F.col("order_date") >= F.col("first_sale")
+    latest = sales.agg(F.max("order_date")).scalar()
+    week = F.floor((F.datediff("latest", "order_date") - held_out) / 7).cast("int")
+    trading_weeks = sales.withColumn("latest", latest).agg(F.collect_set(week)).scalar()
+    recent_weeks = F.sequence(F.lit(-horizon // 7), F.lit(CURRENT_WEEKS - 1))
     return (
         sales.groupBy("region_id")
         .agg(F.min("order_date").alias("first_sale"))
-        .withColumn("latest", sales.agg(F.max("order_date")).scalar())
-        .withColumn("age", F.explode(F.sequence(F.lit(-horizon), F.lit(7 * HISTORY_WEEKS - 1))))
+        .withColumns({"latest": latest, "weeks": F.array_union(trading_weeks, recent_weeks)})
+        .withColumn("week", F.explode("weeks"))
+        .withColumn("age", F.explode(F.sequence(7 * F.col("week"), 7 * F.col("week") + 6)))
+        .where(F.col("age") >= -horizon)
         .withColumn("order_date", F.date_sub("latest", F.col("age") + held_out))
         .join(sales, ["region_id", "order_date"], "left")
         .select(

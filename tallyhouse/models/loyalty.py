@@ -1,58 +1,54 @@
 """Who will buy again, and what they will be worth.
 
-Both models learn from *snapshots*: each customer as they looked on some past day, next to what they
-went on to do. The fitted model is then applied to the latest snapshot.
+Both models start from a plain estimate, which takes a customer to order at a steady pace until they
+leave unannounced. They correct it by what *snapshots* teach: customers as they looked on past days,
+next to what they went on to do. The less history there is, the smaller the correction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import compress
+import math
+from itertools import product
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import rollups
+from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import amount, quotient, total
 from tallyhouse.operators.ranking import with_rank
-from tallyhouse.runtime import cached, materialize
+from tallyhouse.runtime import materialize
 from tallyhouse.schema import SalesTables
 
+MONTH = 30
 QUARTER = 90
 YEAR = 365
 
+# Before their own orders tell otherwise, a customer is taken to have ordered on this many days of a
+# month, and to stay for this many days on average.
+PRIOR_ORDER_DAYS = 0.7
+PRIOR_LIFETIME = 500
+# The precision of the belief that the plain estimate needs no correction.
+PRIOR_PRECISION = 100
 # A customer's mean order value is pulled toward everyone's, as if by this many average orders.
 PRIOR_ORDERS = 2
-
-# What the model looks at, and the value beyond which more tells it nothing new. Without the caps a
-# walk-in account with a million orders would steer the fit.
-FEATURE_CAPS = {
-    "recency_days": 2 * YEAR,
-    "tenure_days": YEAR,
-    "orders": 100,
-    "orders_last_quarter": 15,
-    "orders_last_year": 50,
-    "missed_orders": 50,
-}
+# In pooled rates, an account with this many orders counts half as much per order as a small one.
+LARGE_ACCOUNT_ORDERS = 100
 
 
 def repeat_purchase_model(tables: SalesTables, horizon: int = 90, held_out: int = 90) -> DataFrame:
     """Each customer's `probability` of ordering within `horizon` days after a cutoff.
 
     The cutoff lies `held_out` days before the latest order, and `bought_again` tells what happened.
-    The model trains on the period that ends at the cutoff and on the same season a year before, so
-    nothing after the cutoff reaches it.
+    Nothing after the cutoff reaches the model.
     """
-    lessons = {held_out + horizon, held_out + max(YEAR, horizon)}
-    snapshots = customer_snapshots(tables, [held_out, *lessons], horizon)
-    chance = _chance_of_ordering(snapshots.where(F.col("days_back") > held_out), horizon)
-    return snapshots.where(F.col("days_back") == held_out).select(
+    days = _order_days(tables, tables.orders.withColumn("revenue", F.lit(0)), held_out)
+    return _snapshots(days, F.lit([0]), F.lit(horizon)).select(
         "customer_id",
         "recency_days",
         (F.col("later_orders") > 0).alias("bought_again"),
-        chance.alias("probability"),
+        _chance_of_ordering(days.where(F.col("age") >= 0), horizon).alias("probability"),
     )
 
 
@@ -65,9 +61,11 @@ def customer_lifetime_value(
     orders, times their mean order value. The past year tells how much of that pace active customers
     keep, and how much each later year shrinks. Later years are discounted to today.
     """
-    snapshots = customer_snapshots(tables, [0, YEAR], YEAR)
-    today, year_ago = (snapshots.where(F.col("days_back") == days) for days in (0, YEAR))
-    pace, later_orders = _orders_at_recent_pace(YEAR), F.col("later_orders")
+    priced = tables.orders.join(rollups.lines_per_order(tables.items), "order_id", "left")
+    days = _order_days(tables, priced, held_out=0)
+    snapshots = materialize(_snapshots(days, F.lit([0, YEAR]), F.lit(YEAR)))
+    today, year_ago = (snapshots.where(F.col("days_back") == back) for back in (0, YEAR))
+    pace, later_orders = F.col("yearly_pace"), F.col("later_orders")
     pace_kept, retention = year_ago.agg(
         _share_kept(later_orders, F.when(later_orders > 0, pace).otherwise(0)),
         _share_kept(later_orders, pace),
@@ -78,7 +76,7 @@ def customer_lifetime_value(
     order_value = F.greatest(F.col("revenue") + prior, F.lit(0)) / (F.col("orders") + PRIOR_ORDERS)
     expected_orders = F.col("chance_active") * pace * pace_kept
     values = materialize(
-        today.withColumn("chance_active", _chance_of_ordering(year_ago, YEAR)).select(
+        today.withColumn("chance_active", _chance_of_ordering(days, YEAR)).select(
             "customer_id",
             F.col("revenue").alias("past_revenue"),
             "chance_active",
@@ -91,72 +89,118 @@ def customer_lifetime_value(
     return with_rank(values, "lifetime_value", "value_rank").select(*values.columns, "value_rank")
 
 
-def customer_snapshots(tables: SalesTables, days_back: Sequence[int], horizon: int) -> DataFrame:
-    """Stored customers as they looked each of `days_back` days before the latest dated order.
-
-    `later_orders` counts their orders of the `horizon` days that followed. All other columns use
-    only what was known on the day. A customer appears from their first order on.
-    """
+def _order_days(tables: SalesTables, orders: DataFrame, held_out: int) -> DataFrame:
+    """What each stored customer `placed` and `spent` per day, with its `age` at the cutoff."""
     daily = (
-        rollups.dated_orders(tables.orders)
-        .join(rollups.lines_per_order(tables.items), "order_id", "left")
+        rollups.dated_orders(orders)
         .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("placed"), F.sum("revenue").alias("spent"))
     )
     daily = materialize(rollups.of_stored_customers(daily, tables))
-    age = F.datediff("latest", "order_date") - F.col("days_back")
-    known = age >= 0
-    orders_per_day = F.col("orders") / (F.col("tenure_days") + 30)
+    latest = daily.agg(F.max("order_date")).scalar()
+    return daily.withColumn("age", F.datediff(latest, "order_date") - held_out)
 
-    def orders_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("placed")).otherwise(0))
 
-    return materialize(
-        daily.withColumn("latest", daily.agg(F.max("order_date")).scalar())
-        .withColumn("days_back", F.explode(F.lit(list(days_back))))
-        .groupBy("customer_id", "days_back")
+def _snapshots(days: DataFrame, days_back: Column, exposure: Column) -> DataFrame:
+    """Customers as they looked each of `days_back` days before the cutoff, from their first order on.
+
+    `later_orders` counts their orders of the `exposure` days that followed. All other columns use
+    only what was known on the day. In `yearly_pace`, a day's weight halves with each year of its age.
+    """
+    age, placed = F.col("age") - F.col("days_back"), F.col("placed")
+    known = age >= 0
+    faded_orders = F.sum(F.when(known, placed * 0.5 ** (age / YEAR)))
+    faded_days = YEAR / math.log(2) * (1 - 0.5 ** (F.max(age) / YEAR))
+    return (
+        days.withColumn("days_back", F.explode(days_back))
+        .withColumn("exposure", exposure)
+        .groupBy("customer_id", "days_back", "exposure")
         .agg(
             F.min(F.when(known, age)).cast("bigint").alias("recency_days"),
             F.max(age).alias("tenure_days"),
-            orders_where(known).alias("orders"),
-            orders_where(known & (age < QUARTER)).alias("orders_last_quarter"),
-            orders_where(known & (age < YEAR)).alias("orders_last_year"),
+            F.count_if(known).alias("order_days"),
+            F.sum(F.when(known, placed)).alias("orders"),
             total(F.when(known, F.col("spent"))).alias("revenue"),
-            orders_where(~known & (age >= -horizon)).alias("later_orders"),
+            F.try_divide(YEAR * faded_orders, faded_days + QUARTER).alias("yearly_pace"),
+            F.sum(placed * age.between(-F.col("exposure"), -1).cast("int")).alias("later_orders"),
         )
-        .where(F.col("orders") > 0)
-        .withColumn("missed_orders", F.col("recency_days") * orders_per_day)
+        .where(F.col("order_days") > 0)
+    )
+
+
+def _chance_of_ordering(days: DataFrame, horizon: int) -> Column:
+    """Fit a logistic correction to past snapshots, and return the corrected chance as an expression.
+
+    Each customer is seen at a random distance from the cutoff, and at every doubling of it. So all
+    past days serve, and recent ones most. A lesson that the cutoff ends early counts for less.
+    """
+    nearest = Draws(0, "customer_id").between("lesson", horizon // 4 + 1, horizon // 2 + 1)
+    doublings = F.log2((F.col("age") + horizon) / nearest).cast("int")
+    days_back = F.transform(F.sequence(F.lit(0), doublings), lambda times: nearest * 2**times)
+    lessons = _snapshots(days, days_back, F.least("days_back", F.lit(horizon)))
+
+    plain = _plain_log_odds()
+    features = [
+        F.lit(1.0),
+        plain,
+        F.log1p(F.col("recency_days") / MONTH),
+        1 / F.col("order_days"),
+        QUARTER / (F.col("tenure_days") + QUARTER),
+    ]
+    examples = lessons.select(
+        plain.alias("offset"),
+        F.array(*features).alias("features"),
+        (F.col("later_orders") > 0).cast("double").alias("outcome"),
+        (F.col("exposure") / horizon).alias("weight"),
     )
+    factors = _shrunk_logistic_fit(materialize(examples), len(features))
+    return _logistic(sum(map(Column.__mul__, features, factors), plain))
 
 
-def _chance_of_ordering(lessons: DataFrame, horizon: int) -> Column:
-    """Fit a logistic regression to past snapshots, and return its prediction as an expression.
+def _plain_log_odds() -> Column:
+    """The log-odds of an order within `exposure` days, from pace and recency alone.
 
-    If they teach nothing, orders are taken to go on at random at the customer's recent pace.
-    Coefficients are rounded, because their last digits depend on how the rows were partitioned.
+    The longer a customer has been silent against their own pace, the likelier it is that they have
+    left. Nobody is ever taken as wholly certain, so no account can steer the fit.
     """
-    ordered = (F.col("later_orders") > 0).cast("double")
-    logs = [F.log1p(F.least(F.col(name), F.lit(cap))) for name, cap in FEATURE_CAPS.items()]
-    spreads = lessons.agg(*(F.min(value) < F.max(value) for value in (ordered, *logs)))
-    outcomes_differ, *varying = spreads.first()
-    features = list(compress(logs, varying))
-    if not (outcomes_differ and features):
-        return 1 - F.exp(-_orders_at_recent_pace(horizon))
+    recency, exposure = F.col("recency_days"), F.col("exposure")
+    repeats, watched = F.col("order_days") - 1 + PRIOR_ORDER_DAYS, F.col("tenure_days") + MONTH
+    silence = repeats * F.log(watched / (watched - recency)) + recency / PRIOR_LIFETIME
+    odds_gone = (watched - recency) / repeats / PRIOR_LIFETIME * F.expm1(silence)
+    orders_in_time = 1 - (watched / (watched + exposure)) ** repeats
+    wait = exposure / (2 + exposure * repeats / watched)
+    chance = orders_in_time * F.exp(-wait / PRIOR_LIFETIME) / (1 + odds_gone)
+    return F.log((chance + 1e-3) / (1 - chance + 1e-3))
 
-    examples = lessons.select(array_to_vector(F.array(*features)), ordered)
-    with cached(examples.toDF("features", "label")) as training:
-        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3).fit(training)
-    terms = (round(float(factor), 5) * value for factor, value in zip(model.coefficients, features))
-    return 1 / (1 + F.exp(-sum(terms, round(model.intercept, 5))))
+
+def _shrunk_logistic_fit(examples: DataFrame, size: int, max_steps: int = 100) -> list[float]:
+    """The factors of `features` that best add to `offset`, by Newton steps of one aggregate each.
+
+    They are rounded, because their last digits depend on how the rows were partitioned.
+    """
+    values, weight = [F.col("features")[index] for index in range(size)], F.col("weight")
+    chance, factors = F.col("chance"), np.zeros(size)
+    slopes = [F.sum(weight * (F.col("outcome") - chance) * value) for value in values]
+    bends = [F.sum(weight * chance * (1 - chance) * a * b) for a, b in product(values, values)]
+    for _ in range(max_steps):
+        log_odds = sum(map(Column.__mul__, values, factors.tolist()), F.col("offset"))
+        sums = examples.withColumn("chance", _logistic(log_odds)).agg(*slopes, *bends).first()
+        slope, bend = np.split(np.array([value or 0.0 for value in sums]), [size])
+        step = np.linalg.solve(
+            bend.reshape(size, size) + PRIOR_PRECISION * np.eye(size),
+            slope - PRIOR_PRECISION * factors,
+        )
+        factors += step / math.hypot(1, *step)
+        if np.abs(step).max() < 0.01:
+            return factors.round(5).tolist()
+    raise ArithmeticError(f"The fit did not settle in {max_steps} steps.")
 
 
-def _orders_at_recent_pace(days: int) -> Column:
-    """Orders in `days` at the pace of the customer's last year, damped for short histories."""
-    observed_days = F.least("tenure_days", F.lit(YEAR - QUARTER)) + QUARTER
-    return days * F.greatest("orders_last_year", F.lit(0.5)) / observed_days
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _share_kept(orders: Column, pace: Column) -> Column:
-    """An aggregate: orders placed as a share of those foreseen. No account outweighs the rest."""
-    cap = F.lit(FEATURE_CAPS["orders_last_year"])
-    return F.least(quotient(F.sum(F.least(orders, cap)), F.sum(F.least(pace, cap))), F.lit(1.0))
+    """An aggregate: the share of foreseen orders that were placed. No account outweighs the rest."""
+    weight = 1 / (LARGE_ACCOUNT_ORDERS + orders + pace)
+    return F.least(quotient(F.sum(weight * orders), F.sum(weight * pace)), F.lit(1.0))

@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.shipping import shipped_orders
-from tallyhouse.operators.linear import solve_symmetric
-from tallyhouse.runtime import materialize
-from tallyhouse.schema import TEXT, SalesTables
-
-# Normal equations with at most this many entries are solved directly, larger ones on the cluster.
-DIRECT_SOLVE_ENTRIES = 10_000
+from tallyhouse.runtime import materialize, union_all
+from tallyhouse.schema import SalesTables
 
 
 def discount_response(tables: SalesTables) -> DataFrame:
@@ -65,61 +60,71 @@ def discount_response(tables: SalesTables) -> DataFrame:
     )
 
 
-def shipping_days_model(tables: SalesTables, direct_up_to: int = DIRECT_SOLVE_ENTRIES) -> DataFrame:
+def shipping_days_model(tables: SalesTables) -> DataFrame:
     """Expected shipping days as the sum of a region, a segment and a weekday effect.
 
     Orders that agree in all three are one weighted cell, so the fit never revisits the orders.
+    Segments are free text and may be many, so their effects are absorbed: everything is measured
+    from its segment's mean. That leaves one equation per region and weekday, at any volume.
     """
+    orders, days = F.col("total_orders"), F.col("days")
     weekday = (F.weekday("order_date") + 1).cast("bigint").alias("order_weekday")
-    factors = ("region_id", "segment", "order_weekday")
-    # A null segment gives the bare name of the factor, which no other segment can.
-    levels = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast(TEXT)) for name in factors))
+    segment = Window.partitionBy("segment")
     cells = materialize(
         shipped_orders(tables)
         .groupBy("region_id", "segment", weekday)
         .agg(F.count("*").alias("total_orders"), F.sum("days_to_ship").alias("days"))
-    ).withColumn("id", F.explode(levels))
-    normal_equations = (
-        cells.withColumn("other", F.explode(levels))
-        .groupBy("id", "other")
-        .agg(F.sum("total_orders").alias("orders"), F.sum("days").alias("days"))
-    )
-    entries = normal_equations.limit(direct_up_to + 1).collect()
-    if len(entries) <= direct_up_to:
-        effects = _solve_directly(cells.sparkSession, entries)
-    else:
-        effects = _solve_on_cluster(materialize(normal_equations))
-    mean = F.col("days") / F.col("total_orders")
-    return (
-        cells.join(effects, "id")
-        .groupBy(*factors, "total_orders", mean.alias("avg_days"))
-        .agg(F.sum("solution").alias("expected_days"))
+        .withColumn("segment_orders", F.sum(orders).over(segment))
     )
 
-
-def _solve_directly(spark: SparkSession, entries: list[Row]) -> DataFrame:
-    index = {level: number for number, level in enumerate(sorted({entry.id for entry in entries}))}
-    matrix, targets = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for level, other, orders, days in entries:
-        matrix[index[level], index[other]] = orders
-        if level == other:
-            targets[index[level]] = days
-    # Scaling to a unit diagonal keeps a rare level from being mistaken for a redundant one.
-    scale = np.sqrt(np.diag(matrix))
-    scaled, *_ = np.linalg.lstsq(matrix / np.outer(scale, scale), targets / scale, rcond=1e-12)
-    effects = {"id": pa.array(list(index), pa.string()), "solution": scaled / scale}
-    return spark.createDataFrame(pa.table(effects))
+    def segment_mean(total: Column) -> Column:
+        return F.sum(total).over(segment) / F.col("segment_orders")
+
+    levels = [F.format_string(f"{name}=%d", name) for name in ("region_id", "order_weekday")]
+    centred = cells.withColumn("excess", days - orders * segment_mean(days))
+    solved = _solve(_normal_equations(centred, F.array(*levels)).collect())
+    effects = F.create_map(*(F.lit(part) for pair in solved.items() for part in pair))
+    effect = sum(effects.cast("map<string, double>")[level] for level in levels)
+    return cells.select(
+        "region_id",
+        "segment",
+        "order_weekday",
+        orders,
+        (days / orders).alias("avg_days"),
+        (effect + segment_mean(days - orders * effect)).alias("expected_days"),
+    )
 
 
-def _solve_on_cluster(entries: DataFrame) -> DataFrame:
-    on_diagonal = F.col("id") == F.col("other")
-    equations = entries.where(on_diagonal).select(
-        "id", F.col("orders").alias("diagonal"), F.col("days").alias("target")
+def _normal_equations(cells: DataFrame, levels: Column) -> DataFrame:
+    """For each two levels, their shared `orders` and `excess`, and what segments have `absorbed`."""
+    by_level = cells.withColumn("level", F.explode(levels))
+    fellows = F.collect_list(F.struct("level", "orders")).over(Window.partitionBy("segment"))
+    absorbed = F.col("orders") / F.col("segment_orders") * F.col("other_orders")
+    through_segments = (
+        by_level.groupBy("segment", "segment_orders", "level")
+        .agg(F.sum("total_orders").alias("orders"))
+        .withColumn("fellows", fellows)
+        .select("*", F.inline("fellows").alias("other", "other_orders"))
+        .select("level", "other", absorbed.alias("absorbed"))
+    )
+    return (
+        union_all([by_level.withColumn("other", F.explode(levels)), through_segments])
+        .groupBy("level", "other")
+        .agg(*map(F.sum, ("total_orders", "absorbed", "excess")))
     )
 
-    def off_diagonal(vector: DataFrame) -> DataFrame:
-        terms = entries.where(~on_diagonal).join(vector.withColumnRenamed("id", "other"), "other")
-        return terms.select("id", (F.col("orders") * F.col("value")).alias("value"))
 
-    largest = equations.agg(F.max(F.abs("target"))).first()[0]
-    return solve_symmetric(equations, off_diagonal, tolerance=1e-13 * largest)
+def _solve(entries: list[Row]) -> dict[str, float]:
+    levels = sorted({entry.level for entry in entries})
+    index = {level: number for number, level in enumerate(levels)}
+    matrix = np.zeros((len(levels), len(levels)))
+    targets, scale = np.zeros((2, len(levels)))
+    for level, other, orders, absorbed, excess in entries:
+        matrix[index[level], index[other]] = (orders or 0) - absorbed
+        if level == other:
+            targets[index[level]], scale[index[level]] = excess, orders**0.5
+    # Scaling by their orders keeps a rare level from being mistaken for a redundant one.
+    strengths, directions = np.linalg.eigh(matrix / np.outer(scale, scale))
+    strengths, directions = strengths[strengths > 1e-12], directions[:, strengths > 1e-12]
+    effects = directions @ (directions.T @ (targets / scale) / strengths) / scale
+    return dict(zip(levels, effects.tolist()))

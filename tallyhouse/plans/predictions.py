@@ -12,9 +12,12 @@ from tallyhouse.models import clusters, forecast, loyalty, recommendations, regr
 from tallyhouse.sources.tables import load_tables
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, held_out: int = 28) -> DataFrame:
-    """Daily revenue per region, forecast four weeks ahead."""
-    return forecast.revenue_forecast(load_tables(spark, data_dir), held_out=held_out)
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, held_out: int = 28, estimate: str = "median"
+) -> DataFrame:
+    """Daily revenue per region, forecast four weeks ahead as a `median` or a `mean`."""
+    tables = load_tables(spark, data_dir)
+    return forecast.revenue_forecast(tables, held_out=held_out, estimate=estimate)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

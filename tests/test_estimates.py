@@ -9,6 +9,7 @@ import pytest
 from tallyhouse import SalesTables, load_tables
 from tallyhouse.analytics import estimates
 from tallyhouse.plans import estimates as jobs
+from tests import datasets
 from tests.support import assert_same_rows, query, rows_of
 
 
@@ -41,6 +42,17 @@ def test_repeating_lines_moves_no_buyer_estimate(spark, large_dir):
 
 
 def test_order_value_quantiles(spark, folder):
+    assert_quantiles(spark, folder)
+
+
+def test_quantiles_of_amounts_that_floats_cannot_tell_apart(spark, tmp_path):
+    orders = [(number, 1, "2024-01-01", "", None) for number in range(3000)]
+    items = [(n, n, 1, 1, "0", f"{9 * 10**17 + n // 4}e-2") for n in range(3000)]
+    tables = {**datasets.TINY, "sales_orders": orders, "order_items": items}
+    assert_quantiles(spark, datasets.write(tmp_path, tables))
+
+
+def assert_quantiles(spark, folder):
     exact = "SELECT segment, year(order_day), count(*), list(revenue) FROM purchases GROUP BY ALL"
     groups = {row[:3]: row[3] for row in query(folder, exact)}
     estimated = rows_of(jobs.approx_order_value_quantiles(spark, folder))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -83,6 +84,24 @@ def test_a_forecast_repeats_a_steady_week_whatever_one_wild_day_did(spark, tmp_p
     assert_same_rows(rows_of(result), expected)
 
 
+def test_a_forecast_learns_from_sales_of_any_age(spark, tmp_path):
+    # Customer 1 orders daily. Customer 3's region has not sold anything for three years.
+    sales = [(1, date(2024, 1, 1) + timedelta(n)) for n in range(56)] + [(3, date(2021, 1, 1))]
+    orders = [(number, buyer, str(day), "", None) for number, (buyer, day) in enumerate(sales)]
+    items = [(number, number, 1, 1, "0", "10") for number in range(len(sales))]
+    folder = datasets.write(tmp_path, {**TINY, "sales_orders": orders, "order_items": items})
+    rows = rows_of(predictions.revenue_forecast(spark, folder, estimate="mean"))
+    assert all(0 < value < 0.1 for region, _, _, value in rows if region == 2)
+
+
+def test_a_mean_forecast_covers_small_regions_and_the_total(spark, sample_dir):
+    result = predictions.revenue_forecast(spark, sample_dir, estimate="mean")
+    totals = rows_of(result.groupBy("region_id").sum("actual_revenue", "forecast_revenue"))
+    assert all(predicted > 0 for _, actual, predicted in totals if actual > 0)
+    _, actual, predicted = np.array(totals, dtype=float).sum(axis=0)
+    assert predicted == pytest.approx(actual, rel=0.25)
+
+
 def test_clusters_cover_every_buyer(spark, folder):
     profiles = """SELECT customer_id, (SELECT max(order_day) FROM purchases) - max(order_day),
                          count(*), sum(revenue) FROM purchases GROUP BY 1"""
@@ -123,6 +142,29 @@ def test_the_chances_beat_recency_and_ignore_the_future(spark, sample_dir):
     assert_same_rows(rows_of(blind.select("customer_id", "probability")), zip(ids, chances))
 
 
+@pytest.mark.parametrize(
+    ("first_day", "last_day"),
+    [
+        ("2022-01-01", "2023-05-31"),
+        ("2022-01-01", "2023-06-30"),
+        ("2024-01-01", "2024-05-31"),
+        ("2024-07-01", "2024-12-31"),
+        ("2024-09-01", "2025-03-31"),
+        ("2023-04-01", "2024-03-31"),
+        ("2023-06-01", "2024-12-31"),
+        ("2023-01-01", "2025-12-31"),
+    ],
+)
+def test_the_chances_hold_on_histories_of_any_length(spark, large_dir, first_day, last_day):
+    tables = load_tables(spark, large_dir)
+    orders = tables.orders.where(F.col("order_date").between(first_day, last_day))
+    result = loyalty.repeat_purchase_model(replacing(tables, ORDERS, orders))
+    _, recency, bought, chances = zip(*rows_of(result))
+    by_recency = scoring.area_under_curve(bought, -np.array(recency))
+    assert scoring.area_under_curve(bought, chances) > by_recency
+    assert np.mean(chances) == pytest.approx(np.mean(bought), abs=0.08)
+
+
 def test_every_buyer_gets_a_lifetime_value_and_its_rank(spark, folder):
     buyers = "SELECT DISTINCT customer_id FROM wide_orders WHERE has_customer AND month IS NOT NULL"
     values = predictions.customer_lifetime_value(spark, folder).toArrow().to_pandas()
@@ -131,18 +173,20 @@ def test_every_buyer_gets_a_lifetime_value_and_its_rank(spark, folder):
     assert (values.value_rank == values.lifetime_value.rank(method="min", ascending=False)).all()
 
 
-def test_expected_revenue_beats_repeating_last_year(spark, large_dir):
-    [(cutoff,)] = query(large_dir, "SELECT max(order_day) - 365 FROM purchases")
+@pytest.mark.parametrize(("days_back", "error_share"), [(365, 0.8), (500, 0.9), (640, 0.9)])
+def test_expected_revenue_beats_repeating_last_year(spark, large_dir, days_back, error_share):
+    [(cutoff,)] = query(large_dir, f"SELECT max(order_day) - {days_back} FROM purchases")
     predicted = loyalty.customer_lifetime_value(until(load_tables(spark, large_dir), cutoff))
     expected = dict(rows_of(predicted.select("customer_id", "next_year_revenue")))
     years = f"""
-        SELECT customer_id, sum(if(age BETWEEN 0 AND 364, revenue, 0)), sum(if(age < 0, revenue, 0))
+        SELECT customer_id, sum(if(age BETWEEN 0 AND 364, revenue, 0)),
+               sum(if(age BETWEEN -365 AND -1, revenue, 0))
         FROM (SELECT *, DATE '{cutoff}' - order_day AS age FROM purchases)
         GROUP BY 1 HAVING max(age) >= 0"""
     model, last_year, actual = np.array(
         [(expected[buyer], *revenues) for buyer, *revenues in query(large_dir, years)], dtype=float
     ).T
-    assert np.abs(model - actual).sum() < 0.8 * np.abs(last_year - actual).sum()
+    assert np.abs(model - actual).sum() < error_share * np.abs(last_year - actual).sum()
     assert model.sum() == pytest.approx(actual.sum(), rel=0.25)
 
 
@@ -185,6 +229,12 @@ def test_shipping_days_are_the_least_squares_fit(spark, folder):
     assert_least_squares(predictions.shipping_days_model(spark, folder), folder)
 
 
-def test_too_many_effects_to_gather_are_fitted_on_the_cluster(spark, awkward_dir):
-    result = regression.shipping_days_model(load_tables(spark, awkward_dir), direct_up_to=10)
-    assert_least_squares(result, awkward_dir)
+def test_shipping_days_are_fitted_over_hundreds_of_segments(spark, tmp_path):
+    random = Random(0)
+    customers = [(n, "C", None, random.randint(1, 3), f"segment {n % 500}") for n in range(1000)]
+    orders = [
+        (n, n % 1000, f"2024-01-0{random.randint(1, 7)}", f"2024-01-1{random.randint(0, 9)}", None)
+        for n in range(2000)
+    ]
+    folder = datasets.write(tmp_path, {**TINY, "customers": customers, "sales_orders": orders})
+    assert_least_squares(predictions.shipping_days_model(spark, folder), folder)
