@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import quality
-from tallyhouse.plans.refresh import run_pipeline
 from tallyhouse.runtime import output_folder, union_all
 from tallyhouse.schema import TABLES
 from tallyhouse.sources import synthetic
@@ -59,12 +58,3 @@ def generate_demo_dataset(
         for table in TABLES
     )
     return figures.agg(*sizes, (F.sum("null_cells") + F.sum("violations")).alias("violations"))
-
-
-def demo_refresh_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42
-) -> DataFrame:
-    """Rehearse the full refresh on a synthetic shop as large as the input, without its data."""
-    model = load_tables(spark, data_dir)
-    shop = synthetic.generate_tables(spark, model.customers.count(), model.orders.count(), seed)
-    return run_pipeline(shop, output_folder(spark, out_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import line_revenue
 from tallyhouse.operators.sequences import with_row_numbers
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, together
 from tallyhouse.schema import CUSTOMERS, FRACTION, ITEMS, ORDERS, PRODUCTS, REGIONS, SalesTables
 from tallyhouse.sources.tables import conform_table, from_rows
 
@@ -28,29 +28,34 @@ MAX_LINES_PER_ORDER = 5
 MAX_QUANTITY = 10
 MAX_DAYS_TO_SHIP = 7
 
-# The demo catalogue in order of product id: name, category, sub-category and list price.
-CATALOGUE = (
-    ("Business Notebook", "Technology", "Computers", "1299.99"),
-    ("Cordless Mouse", "Technology", "Accessories", "29.99"),
-    ("Multiport Adapter", "Technology", "Accessories", "49.99"),
-    ("Widescreen Display", "Technology", "Computers", "399.99"),
-    ("Typist's Keyboard", "Technology", "Accessories", "89.99"),
-    ("Conference Camera", "Technology", "Accessories", "69.99"),
-    ("Portable Drive", "Technology", "Storage", "109.99"),
-    ("Phone Cradle", "Technology", "Accessories", "19.99"),
-    ("Task Chair", "Furniture", "Chairs", "349.99"),
-    ("Height-Adjustable Workstation Desk", "Furniture", "Tables", "599.99"),
-    ("Tall Bookcase", "Furniture", "Bookcases", "149.99"),
-    ("Drawer Unit", "Furniture", "Storage", "199.99"),
-    ("Reading Light", "Furniture", "Furnishings", "39.99"),
-    ("Box of Pens", "Office Supplies", "Pens", "8.99"),
-    ("Memo Pads", "Office Supplies", "Paper", "5.99"),
-    ("Desk Stapler", "Office Supplies", "Fasteners", "14.99"),
-    ("Copy Paper", "Office Supplies", "Paper", "12.99"),
-    ("Dry-Erase Pens", "Office Supplies", "Pens", "9.99"),
-    ("Ring Folder", "Office Supplies", "Binders", "6.99"),
-    ("Adding Machine", "Office Supplies", "Machines", "24.99"),
-)
+# The demo shop fits out mail rooms and meeting rooms. Its list prices, by category and sub-category.
+CATALOGUE = {
+    ("Office Supplies", "Mailing"): {
+        "Parcel Tape, Six Rolls": "17.40",
+        "Padded Envelopes": "23.75",
+        "Fragile Stickers": "5.99",
+        "Poster Tubes": "31.20",
+    },
+    ("Office Supplies", "Visitors"): {"Lanyards": "11.50", "Guest Book": "27.00"},
+    ("Office Supplies", "Safety"): {"First-Aid Kit": "46.80"},
+    ("Technology", "Shipping"): {
+        "Parcel Scale": "84.00",
+        "Barcode Scanner": "128.50",
+        "Thermal Label Printer": "215.00",
+        "Franking Machine": "940.00",
+    },
+    ("Technology", "Presentation"): {"Short-Throw Projector": "765.00", "Laser Pointer": "36.25"},
+    ("Technology", "Access"): {"Badge Reader": "172.00", "Door Intercom": "289.00"},
+    ("Furniture", "Acoustics"): {
+        "Soundproof One-Person Phone Booth": "1299.99",
+        "Felt Room Divider": "244.00",
+    },
+    ("Furniture", "Reception"): {
+        "Umbrella Stand": "42.60",
+        "Waiting Bench": "418.00",
+        "Brochure Rack": "97.30",
+    },
+}
 
 
 def generate_regions(spark: SparkSession) -> DataFrame:
@@ -60,9 +65,12 @@ def generate_regions(spark: SparkSession) -> DataFrame:
 
 def generate_products(spark: SparkSession) -> DataFrame:
     """The twenty products of the demo shop."""
-    numbered = enumerate(CATALOGUE, 1)
-    rows = ((number, *labels, Decimal(price)) for number, (*labels, price) in numbered)
-    return from_rows(spark, PRODUCTS, rows)
+    goods = (
+        (name, *kind, Decimal(price))
+        for kind, prices in CATALOGUE.items()
+        for name, price in prices.items()
+    )
+    return from_rows(spark, PRODUCTS, ((number, *good) for number, good in enumerate(goods, 1)))
 
 
 def generate_customers(spark: SparkSession, n: int = 500, seed: int = 42) -> DataFrame:
@@ -101,30 +109,15 @@ def generate_orders(
 def generate_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:
     """Priced lines for the given orders, each order with distinct products of the given catalogue.
 
-    A line draws a position in the catalogue and joins it, so the catalogue may be of any size.
+    Orders and products are first numbered by id, so their ids may be anything.
     """
     prices = products.select("product_id", "unit_price")
-    shelf = materialize(with_row_numbers(prices, "position", "product_id"))
-    shelf_size = products.count()
-    per_order, per_line = Draws(seed, "order_id"), Draws(seed, "order_id", "line")
-    picks = per_order.distinct_below("product", shelf_size, min(shelf_size, MAX_LINES_PER_ORDER))
-    line_count = per_order.between("lines", 1, MAX_LINES_PER_ORDER)
-    quantity, discount = F.col("quantity"), F.col("discount")
-    return (
-        _with_serial_numbers(orders.select("order_id"))
-        .withColumn("picks", F.slice(F.array(*picks).cast("array<bigint>"), 1, line_count))
-        .select("order_id", "serial", F.posexplode_outer("picks").alias("line", "pick"))
-        .join(shelf, F.col("position") == F.col("pick") + 1)
-        .withColumns(
-            {
-                "item_id": (F.col("serial") - 1) * MAX_LINES_PER_ORDER + F.col("line") + 1,
-                "quantity": per_line.between("quantity", 1, MAX_QUANTITY),
-                "discount": per_line.one_of("discount", [*map(Decimal, DISCOUNTS)]).cast(FRACTION),
-            }
-        )
-        .withColumn("revenue", line_revenue(F.col("unit_price"), quantity, discount))
-        .select(*ITEMS.columns)
+    numbered, shelf = together(
+        orders.sparkSession,
+        lambda: with_row_numbers(orders.select("order_id"), "serial", "order_id"),
+        lambda: materialize(with_row_numbers(prices, "position", "product_id")),
     )
+    return _lines(numbered, shelf, seed)
 
 
 def generate_tables(
@@ -133,25 +126,40 @@ def generate_tables(
     """A complete and consistent dataset with the given numbers of customers and orders."""
     headers = generate_orders(spark, orders, customers, seed=seed)
     products = generate_products(spark)
+    # Generated ids run from 1 without gaps, so they are their own numbers.
+    numbered = headers.withColumn("serial", F.col("order_id"))
+    shelf = F.broadcast(products.withColumn("position", F.col("product_id")))
     generated = {
         REGIONS: generate_regions(spark),
         CUSTOMERS: generate_customers(spark, customers, seed),
         PRODUCTS: products,
         ORDERS: headers,
-        ITEMS: generate_order_items(headers, products, seed),
+        ITEMS: _lines(numbered, shelf, seed),
     }
     return SalesTables(lambda table: conform_table(generated[table], table))
 
 
-def _with_serial_numbers(orders: DataFrame) -> DataFrame:
-    """Give each order a unique `serial` from 1 that leaves room for the ids of its lines.
-
-    Shifting the order ids will do, unless they are strewn over most of the 64-bit range.
-    """
-    lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
-    if lowest is not None and (highest - lowest + 1) * MAX_LINES_PER_ORDER < 2**63:
-        return orders.withColumn("serial", F.col("order_id") - lowest + 1)
-    return with_row_numbers(orders, "serial", "order_id")
+def _lines(orders: DataFrame, shelf: DataFrame, seed: int) -> DataFrame:
+    """Lines for orders with a `serial` from 1. Each draws a `position` on the shelf and joins it."""
+    shelf_size = shelf.count()
+    per_order, per_line = Draws(seed, "order_id"), Draws(seed, "order_id", "line")
+    picks = per_order.distinct_below("product", shelf_size, min(shelf_size, MAX_LINES_PER_ORDER))
+    line_count = per_order.between("lines", 1, MAX_LINES_PER_ORDER)
+    quantity, discount = F.col("quantity"), F.col("discount")
+    return (
+        orders.withColumn("picks", F.slice(F.array(*picks).cast("array<bigint>"), 1, line_count))
+        .select("order_id", "serial", F.posexplode_outer("picks").alias("line", "pick"))
+        .join(shelf, F.col("position") == F.col("pick") + 1)
+        .withColumns(
+            {
+                "item_id": (F.col("serial") - 1) * MAX_LINES_PER_ORDER + F.col("line") + 1,
+                "quantity": per_line.between("quantity", 1, MAX_QUANTITY),
+                "discount": per_line.one_of("discount", [*map(Decimal, DISCOUNTS)]).cast(FRACTION),
+            }
+        )
+        .withColumn("revenue", line_revenue(F.col("unit_price"), quantity, discount))
+        .select(*ITEMS.columns)
+    )
 
 
 def _ids(spark: SparkSession, n: int) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from tallyhouse import load_tables
 from tallyhouse.plans import demo
 from tallyhouse.sources import synthetic
-from tests.support import assert_same_rows, lines_of, query, rows_of
+from tests.support import assert_same_rows, frame, lines_of, query, rows_of
 
 
 def assert_drawn_from(values, choices):
@@ -104,9 +104,24 @@ def test_without_customers_there_are_no_orders(spark, tiny_dir):
     assert lines_of(figures) == ["5, 0, 20, 0, 0, 0"]
 
 
-def test_a_rehearsal_refreshes_a_shop_as_large_as_the_input(spark, sample_dir, tmp_path):
-    counts = dict(rows_of(demo.demo_refresh_run(spark, sample_dir, str(tmp_path))))
-    sizes = {"monthly_revenue": 24, "regional_sales": 5, "category_mix": 3, "top_products": 10}
-    assert len(counts) == 14 and sizes.items() <= counts.items()
-    orders = "SELECT count(*) FROM sales_orders"
-    assert query(tmp_path / "tables", orders) == query(sample_dir, orders)
+def test_the_catalogue_spans_its_price_range(spark):
+    ids, names, categories, _, prices = zip(*rows_of(synthetic.generate_products(spark)))
+    assert ids == tuple(range(1, 21)) and len(set(names)) == 20
+    assert Counter(categories) == {"Technology": 8, "Furniture": 5, "Office Supplies": 7}
+    assert (min(prices), max(prices)) == (Decimal("5.99"), Decimal("1299.99"))
+
+
+def test_a_far_off_order_id_leaves_the_lines_of_earlier_orders_alone(spark):
+    def lines(*order_ids):
+        orders = frame(spark, "order_id BIGINT", zip(order_ids))
+        return set(rows_of(synthetic.generate_order_items(orders, products)))
+
+    products = synthetic.generate_products(spark)
+    assert lines(-(2**63), 5, 9) < lines(-(2**63), 5, 9, 2**63 - 1)
+    assert lines(5, 9) < lines(5, 9, 2**63 - 1)
+
+
+def test_a_demo_shop_has_the_lines_that_its_orders_would_get_anyway(spark):
+    shop = synthetic.generate_tables(spark, customers=5, orders=40)
+    lines = synthetic.generate_order_items(shop.orders, shop.products)
+    assert_same_rows(rows_of(shop.items), rows_of(lines))
