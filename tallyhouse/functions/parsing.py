@@ -8,9 +8,15 @@ from pyspark.sql.types import DataType, DecimalType
 
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
-JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The tokens of JSON (RFC 8259). Possessive repeats keep long texts from overflowing the stack.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = f"{_NUMBER}|true|false|null"
+_SPACE = r"[ \t\r\n]++"
+
+# An array or object without another inside, once strings are written as `"` and other values as 0.
+_FLAT_CONTAINER = r'\[(?:["0](?:,["0])*+)?\]|\{(?:":["0](?:,":["0])*+)?\}'
 
 
 def parse_number(text: Column, data_type: DataType) -> Column:
@@ -19,29 +25,51 @@ def parse_number(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(form), text.try_cast(data_type))
 
 
-def quote_number(text: Column, member: str) -> Column:
-    """Put quotes around a JSON member's number, which `from_json` would turn from 1.50 into 1.5."""
-    return F.regexp_replace(text, rf'("{member}"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
-
-
 def parse_json_object(text: Column) -> Column:
     """The members of a text that is one JSON object, as an array of `key` and `value` texts.
 
-    `from_json` stops reading after the first complete value, and would accept two lines that have
-    run together. So the text is parsed as the first element of an array that ends in a marker. The
-    marker is a hash of the text, and is reached only if nothing else follows the object.
+    Numbers, arrays and objects come exactly as written, however long or deep. `from_json` would
+    reformat or refuse them, so it gets them as strings. It would also ignore what follows the object.
     """
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", STANDARD_JSON)
-
-    def members(objects: Column) -> Column:
-        return F.when(F.get(objects, 1)["end"] == marker, F.map_entries(F.get(objects, 0)))
-
-    # Binding the parsed array to a lambda argument parses the text once instead of once per use.
-    return F.get(F.transform(F.array(parsed), members), 0)
+    members = F.from_json(_quote_numbers(_quote_containers(text)), "map<string, string>")
+    return F.when(_is_json_object(text), F.map_entries(members))
 
 
 def last_member(members: Column, name: str) -> Column:
     """The last member with this name, or null if there is none. Its `value` may itself be null."""
     return F.try_element_at(F.filter(members, lambda member: member["key"] == name), F.lit(-1))
+
+
+def _is_json_object(text: Column) -> Column:
+    """Reduce the text to its outline, and that from the inside out, to a single value."""
+    outline = text
+    for token, mark in ((_STRING, '"'), (_SCALAR, "0"), (_SPACE, "")):
+        outline = F.regexp_replace(outline, token, mark)
+    containers = F.regexp_extract_all(text, F.lit(r"[\]}]"), 0)
+    rest = F.aggregate(containers, outline, lambda rest, _: F.regexp_replace(rest, _FLAT_CONTAINER, "0"))
+    only_tokens = text.rlike(rf"\A\s*+\{{(?:{_STRING}|{_SCALAR}|{_SPACE}|[\[\]{{}}:,])*+\z")
+    return only_tokens & (rest == "0")
+
+
+def _quote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})', '$1"$2"')
+
+
+def _quote_containers(text: Column) -> Column:
+    """Turn each member that is an array or an object into a string of its own text."""
+
+    def progress(done: Column, nested: Column, depth: Column) -> Column:
+        return F.struct(done.alias("done"), nested.alias("nested"), depth.alias("depth"))
+
+    def take(state: Column, piece: Column) -> Column:
+        done, nested = state["done"], F.concat(state["nested"], piece)
+        depth = state["depth"] + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        as_string = F.btrim(F.to_json(F.array(nested)), F.lit("[]"))
+        return (
+            F.when(depth > 1, progress(done, nested, depth))
+            .when(state["depth"] > 1, progress(F.concat(done, as_string), F.lit(""), depth))
+            .otherwise(progress(F.concat(done, piece), F.lit(""), depth))
+        )
+
+    pieces = F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|.'), 0)
+    return F.aggregate(pieces, progress(F.lit(""), F.lit(""), F.lit(0)), take)["done"]

@@ -7,7 +7,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.runtime import concurrently
 
@@ -39,7 +39,6 @@ _READ_OPTIONS = {
         "charToEscapeQuoteEscaping": '"',
         "enforceSchema": "false",
         "mode": "FAILFAST",
-        "multiLine": "true",
     },
 }
 
@@ -60,7 +59,12 @@ def read_dataset(
 ) -> DataFrame:
     """Open a dataset with a declared schema. Nothing is inferred, so no job runs yet."""
     path = dataset_path(folder, name, format)
-    return spark.read.format(format).schema(schema).options(**_READ_OPTIONS[format]).load(path)
+    reader = spark.read.format(format).schema(schema).options(**_READ_OPTIONS[format])
+    if format == "csv":
+        # Only text can hold a line break. A file without any can be split among many tasks.
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        reader.option("multiLine", any(column.dataType == StringType() for column in columns))
+    return reader.load(path)
 
 
 def write_dataset(rows: DataFrame, folder: str, name: str, format: str = "parquet") -> DataFrame:

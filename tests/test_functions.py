@@ -129,7 +129,13 @@ def test_a_json_text_must_be_one_whole_object(evaluate):
     # The damaged texts are made up for the test.
     readings = {
         ' {"a": 1, "a": "last"} ': "last",
-        '{"a": {"b": [1]}}': '{"b":[1]}',
+        '{"a": {"b": [1]}}': '{"b": [1]}',
+        '{"a": "[1.50, \\"}"}': '[1.50, "}',
+        '{"a": 1, "b": [1,]}': None,
+        '{"a": 1, "b": [01]}': None,
+        '{"a": 1, "b": {1: 2}}': None,
+        '{"a": 1, "b": [{]}}': None,
+        '{"a": 1, "b": ["\\x"]}': None,
         '{"a": 1}{"a": 2}': None,
         '{"a": 1},{"a": 2}': None,
         '{"a": 1}]': None,

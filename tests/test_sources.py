@@ -134,6 +134,39 @@ def test_a_status_keeps_its_text_and_has_a_default_only_when_absent(spark, tmp_p
     assert statuses == ["Completed", None, "1.50", " x ", "Completed"]
 
 
+def test_json_members_of_any_length_or_depth_count_by_their_text(spark, tmp_path):
+    # The extreme members are made up for the test.
+    outcomes = {
+        f'"note": {"9" * 1200}': ("loaded", "Completed"),
+        f'"note": {"[" * 1100}{"]" * 1100}': ("loaded", "Completed"),
+        f'"note": {"[" * 1100}{"]" * 1099}': ("malformed", None),
+        f'"note": "{"a" * 10**6}"': ("loaded", "Completed"),
+        f'"order_id": {"9" * 1200}': ("bad_id", None),
+        '"status": {"status":1.50}': ("loaded", '{"status":1.50}'),
+        '"status": [1.50, 2]': ("loaded", "[1.50, 2]"),
+        '"status": "\\"status\\": 1.50,"': ("loaded", '"status": 1.50,'),
+        '"status": -0E+01': ("loaded", "-0E+01"),
+        '"status": true': ("loaded", "true"),
+    }
+    records = [
+        (number, "a.json", f'{{"order_id": {number}, "order_date": "", "ship_date": "", {last}}}')
+        for number, last in enumerate(outcomes)
+    ]
+    result = loads.load_orders_json(spark, datasets.write(tmp_path, {"raw_orders": records}))
+    assert rows_of(result.orderBy("record_no").select("outcome", "status")) == [*outcomes.values()]
+
+
+def test_a_large_csv_file_of_lines_is_read_by_several_tasks(spark, tmp_path, settings):
+    lines = (f"{number},1,1,1,0.1,9.50" for number in range(20_000))
+    (tmp_path / "order_items.csv").write_text("\n".join([",".join(ITEMS.columns), *lines]))
+    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    items = load_tables(spark, str(tmp_path), "csv").items
+    [(tasks, revenue)] = rows_of(
+        items.withColumn("task", F.spark_partition_id()).agg(F.max("task") + 1, F.sum("revenue"))
+    )
+    assert tasks > 3 and revenue == 190_000
+
+
 def test_adapted_lines_are_numbered_through_their_files(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1k"})
     for order_id, copies in enumerate((3, 0, 2)):
