@@ -9,10 +9,26 @@ BEGIN
 CREATE OR REPLACE TEMPORARY FUNCTION valid_date(text STRING) RETURNS DATE
 RETURN if(text RLIKE r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z', try_cast(text AS DATE), NULL);
 
--- Two date functions for analysts' statements in the SQLite style. The pattern may use %Y, %m, %d.
+-- Two date functions for analysts' statements in the SQLite style. A date's time of day is midnight.
+CREATE OR REPLACE TEMPORARY FUNCTION format_day(pattern STRING, day DATE) RETURNS STRING
+RETURN array_join(transform(regexp_extract_all(pattern, '(?s)%.?|[^%]+', 0), piece ->
+  CASE piece
+    WHEN '%Y' THEN format_string('%04d', year(day))
+    WHEN '%m' THEN format_string('%02d', month(day))
+    WHEN '%d' THEN format_string('%02d', dayofmonth(day))
+    WHEN '%F' THEN day::STRING
+    WHEN '%j' THEN format_string('%03d', dayofyear(day))
+    WHEN '%w' THEN (dayofweek(day) - 1)::STRING
+    WHEN '%W' THEN format_string('%02d', (dayofyear(day) + 6 - weekday(day)) DIV 7)
+    WHEN '%H' THEN '00'
+    WHEN '%M' THEN '00'
+    WHEN '%S' THEN '00'
+    WHEN '%%' THEN '%'
+    ELSE if(startswith(piece, '%'), raise_error('strftime does not support ' || piece), piece)
+  END), '');
+
 CREATE OR REPLACE TEMPORARY FUNCTION strftime(pattern STRING, text STRING) RETURNS STRING
-RETURN replace(replace(replace(pattern, '%Y', left(valid_date(text)::STRING, 4)),
-                       '%m', substr(text, 6, 2)), '%d', substr(text, 9, 2));
+RETURN if(valid_date(text) IS NULL, NULL, format_day(pattern, valid_date(text)));
 
 CREATE OR REPLACE TEMPORARY FUNCTION julianday(text STRING) RETURNS DOUBLE
 RETURN unix_date(valid_date(text)) + 2440587.5D;

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +12,50 @@ from tallyhouse.analytics.reports import REPORTS
 from tallyhouse.runtime import concurrently, materialize
 from tallyhouse.schema import TABLES, SalesTables
 
-# The views of the script that several reports read. Each group builds on the one before it.
-SHARED_VIEWS = (("sales_by_order", "sales_by_product"), ("sales_by_month", "sales_by_customer"))
+# The views of the script that read nothing but tables, and the shared ones that build on those.
+FIRST_VIEWS = (
+    "sales_by_order",
+    "sales_by_product",
+    "region_product_rank",
+    "discount_impact",
+    "shipping_days_by_region",
+)
+SECOND_VIEWS = ("sales_by_month", "sales_by_customer")
 
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 
-def register_views(tables: SalesTables) -> None:
+
+def register_views(tables: SalesTables, orders_as: str | None = None) -> None:
     """Make the five tables and the twelve reports available to SQL under their names.
 
-    The views are lazy: a statement computes only what it reads.
+    The views are lazy: a statement computes only what it reads. `orders_as` gives `sales_orders` a
+    second name. It is not `orders` by default, as that would hide the TPC-H table of that name.
     """
     for table in TABLES:
         tables[table].createOrReplaceTempView(table.name)
+    if orders_as:
+        tables.orders.createOrReplaceTempView(orders_as)
     script = resources.files(__package__).joinpath("report_views.sql").read_text("utf-8")
     tables.items.sparkSession.sql(script)
 
 
 def run_report_views(spark: SparkSession) -> dict[str, DataFrame]:
     """Compute all registered reports now, and leave the stored results under the same names."""
-    for names in (*SHARED_VIEWS, REPORTS):
+    for names in (FIRST_VIEWS, SECOND_VIEWS, [name for name in REPORTS if name not in FIRST_VIEWS]):
         _store_views(spark, names)
     return {name: spark.table(name) for name in REPORTS}
 
 
+def run_statements(
+    spark: SparkSession, script: str, parameters: Mapping[str, object] | None = None
+) -> Iterator[DataFrame]:
+    """The result of each statement in turn. They end at semicolons outside quotes and comments."""
+    for statement in re.findall(f"(?s)(?:{_COMMENT}|{_QUOTED}|[^;])+", script):
+        if re.sub(f"(?s){_COMMENT}", "", statement).strip():
+            yield spark.sql(statement, args=dict(parameters or {}))
+
+
 def _store_views(spark: SparkSession, names: Iterable[str]) -> None:
     results = concurrently(spark, lambda name: materialize(spark.table(name)), names)
     for name, rows in zip(names, results):

@@ -6,16 +6,20 @@ import argparse
 import inspect
 import json
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.analytics.quality import row_counts
+from tallyhouse.analytics.views import register_views, run_statements
 from tallyhouse.catalog import JOBS, Job
 from tallyhouse.plans.refresh import run_pipeline
 from tallyhouse.session import build_session
 from tallyhouse.sources.formats import FORMATS, dataset_path, write_dataset
 from tallyhouse.sources.synthetic import generate_tables
+from tallyhouse.sources.tables import load_tables
 
 ROWS_SHOWN = 50
 
@@ -28,11 +32,30 @@ def demo(
     return spark.read.parquet(dataset_path(f"{out_dir}/dashboard", "kpi_summary"))
 
 
+def sql_file(
+    spark: SparkSession,
+    script: Path,
+    data_dir: str,
+    out_dir: str,
+    parameters: Mapping[str, object] | None = None,
+    orders_as: str | None = "orders",
+    result_format: str = "csv",
+) -> DataFrame:
+    """Run the statements of a SQL file over the tables and reports, and store each one's result."""
+    register_views(load_tables(spark, data_dir), orders_as)
+    results = enumerate(run_statements(spark, script.read_text("utf-8"), parameters), 1)
+    named = ((f"statement_{number}", rows) for number, rows in results if rows.columns)
+    stored = {name: write_dataset(rows, out_dir, name, result_format) for name, rows in named}
+    if not stored:
+        raise ValueError(f"{script} holds no query.")
+    return row_counts(stored, "result")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with the job's own parameters as its options."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Revenue reporting on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (demo, *JOBS.values()):
+    for job in (demo, sql_file, *JOBS.values()):
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0]
         _add_arguments(commands.add_parser(job.__name__, help=summary, description=purpose), job)
@@ -58,6 +81,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(name, metavar="INPUT", help="folder of input tables")
         elif name == "out_dir":
             command.add_argument(name, metavar="OUTPUT", help="folder for what the job stores")
+        elif parameter.default is parameter.empty:
+            command.add_argument(name, metavar=name.upper(), type=parameter.annotation)
         else:
             command.add_argument(
                 f"--{name.replace('_', '-')}",

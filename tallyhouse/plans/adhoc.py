@@ -35,7 +35,8 @@ def user_sql_over_views(
     data_dir: str,
     statement: str = REVENUE_BY_STATUS,
     parameters: Mapping[str, object] | None = None,
+    orders_as: str | None = None,
 ) -> DataFrame:
     """Run a SQL `statement`, with optional `:named` parameters, over the tables and reports."""
-    register_views(load_tables(spark, data_dir))
+    register_views(load_tables(spark, data_dir), orders_as)
     return spark.sql(statement, args=dict(parameters or {}))

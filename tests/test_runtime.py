@@ -96,6 +96,18 @@ def test_the_demo_needs_no_input(command, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"tables", "reports", "dashboard"}
 
 
+def test_a_sql_file_yields_one_result_per_query(command, tiny_dir, tmp_path):
+    script = tmp_path / "mine.sql"
+    script.write_text(
+        """CREATE OR REPLACE TEMP VIEW dropped AS SELECT * FROM orders WHERE status = 'Cancelled';
+           SELECT order_id, strftime('%Y-%m', order_date) AS month FROM dropped;
+           SELECT count(*) AS regions FROM regions"""
+    )
+    command("sql_file", script, tiny_dir, tmp_path / "out")
+    stored = {path.parent.stem: path.read_text() for path in tmp_path.glob("out/*/part-*")}
+    assert stored == {"statement_2": "order_id,month\n4,2024-04\n", "statement_3": "regions\n3\n"}
+
+
 def test_the_help_lists_every_job():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in JOBS)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import sqlite3
+from contextlib import closing
+from datetime import date, timedelta
+
 import pytest
 
 from tallyhouse import load_tables
 from tallyhouse.analytics.reports import REPORTS
-from tallyhouse.analytics.views import register_views
+from tallyhouse.analytics.views import register_views, run_statements
 from tallyhouse.plans import adhoc
 from tests.support import lines_of, rows_of
 
@@ -60,3 +64,39 @@ def test_a_result_stays_with_its_dataset_when_the_views_move_on(spark, tiny_dir,
     first = adhoc.user_sql_over_views(spark, tiny_dir, "SELECT count(*) FROM monthly_revenue")
     second = adhoc.user_sql_over_views(spark, empty_dir, "SELECT count(*) FROM monthly_revenue")
     assert (rows_of(first), rows_of(second)) == ([(6,)], [(0,)])
+
+
+def test_strftime_agrees_with_sqlite_or_refuses(spark, tiny_dir):
+    pattern = "%Y-%W, %w %j %F %H:%M:%S 100%%Y"
+    days = [str(date(2022, 12, 20) + timedelta(number)) for number in range(400)]
+    with closing(sqlite3.connect(":memory:")) as sqlite:
+        plain = pattern.replace("%F", "%Y-%m-%d")
+        expected = [sqlite.execute("SELECT strftime(?, ?)", (plain, day)).fetchone() for day in days]
+
+    def formatted(pattern):
+        statement = "SELECT strftime(:pattern, col) FROM explode(split(:days, ' '))"
+        values = {"pattern": pattern, "days": " ".join(days)}
+        return adhoc.user_sql_over_views(spark, tiny_dir, statement, values)
+
+    assert rows_of(formatted(pattern)) == expected
+    with pytest.raises(Exception, match="strftime does not support %Q"):
+        formatted("%Y-%Q").collect()
+
+
+def test_the_orders_get_a_second_name_only_on_request(spark, tiny_dir):
+    session, statement = spark.newSession(), "SELECT count(*) FROM orders"
+    register_views(load_tables(session, tiny_dir))
+    assert not session.catalog.tableExists("orders")
+    result = adhoc.user_sql_over_views(session, tiny_dir, statement, orders_as="orders")
+    assert rows_of(result) == [(load_tables(spark, tiny_dir).orders.count(),)]
+
+
+def test_a_script_is_split_at_semicolons_outside_quotes_and_comments(spark):
+    script = """
+        -- The first; it's short.
+        SELECT 'a;\\'' AS `b;`;;
+        /* The second;
+           on two lines. */ SELECT :number
+        ; -- The end;"""
+    results = run_statements(spark, script, {"number": 2})
+    assert list(map(rows_of, results)) == [[("a;'",)], [(2,)]]
