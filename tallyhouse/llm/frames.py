@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.runtime import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is the blank and the controls from tab to return.
+WORD = r"\S+"
 
 
 def text_or_empty(column: str) -> Column:

@@ -41,19 +41,21 @@ class NgramRatios:
         # One literal that the optimizer folds to an array, instead of an expression per bucket.
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<bigint>")
 
-        def mean(buckets: Column) -> Column:
-            total = _total(buckets, lambda bucket: table[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1)) / UNITS_PER_NAT
+        def mean(hashes: Column) -> Column:
+            total = _total(hashes, lambda hashed: table[hashed.bitwiseAND(len(self.log_ratios) - 1)])
+            return total / F.greatest(F.size(hashes), F.lit(1)) / UNITS_PER_NAT
 
-        return let(ngram_buckets(text, len(self.log_ratios)), mean)
+        return let(ngram_hashes(text), mean)
 
 
 def fit_ngram_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14) -> NgramRatios:
     """Count the n-grams of every `text` in both tables. Without trusted text all ratios are even."""
+    if buckets.bit_count() != 1:
+        raise ValueError("The number of buckets must be a power of two.")
 
     def counts(docs: DataFrame) -> list[int]:
-        bucket = F.explode(ngram_buckets(text_or_empty("text"), buckets)).alias("bucket")
-        found = dict(docs.select(bucket).groupBy("bucket").count().collect())
+        hashes = docs.select(F.explode(ngram_hashes(text_or_empty("text"))).alias("hash"))
+        found = dict(hashes.groupBy(F.col("hash").bitwiseAND(buckets - 1)).count().collect())
         return [found.get(bucket, 0) for bucket in range(buckets)]
 
     in_trusted, in_raw = concurrently(raw.sparkSession, counts, (trusted, raw))
@@ -100,56 +102,68 @@ def text_statistics(text: Column) -> Column:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": let(lines, _surplus),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
     return let(words_of(text), statistics)
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The hash buckets of each token, and of each token with the next or with the end of the text."""
+def ngram_hashes(text: Column) -> Column:
+    """A hash of each token, and one of each token with the next or with the end of the text."""
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN), 0)
+    unigrams = F.transform(tokens, lambda token: F.hash(token))
+    return let(unigrams, lambda hashes: F.concat(hashes, _with_later(hashes, 1, F.hash)))
 
-    def hashed(tokens: Column) -> Column:
-        def bucket(*parts: Column) -> Column:
-            return F.pmod(F.hash(*parts), F.lit(buckets))
 
-        def with_next(token: Column, place: Column) -> Column:
-            return bucket(token, F.coalesce(F.get(tokens, place + 1), F.lit("")))
+def _words_in_repeats(words: Column) -> Column:
+    """Windows are compared by hash first, and only those that have a twin there word for word."""
 
-        unigrams = F.transform(tokens, lambda token: bucket(token))
-        return F.concat(unigrams, F.transform(tokens, with_next))
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    return let(F.regexp_extract_all(text, F.lit(TOKEN), 0), hashed)
+    def covered(starts: Column) -> Column:
+        gaps = _with_later(starts, 1, lambda start, following: following - start)
+        return _total(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
 
+    def count(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda hashed, start: hashed.cast("bigint") * 2**32 + start)
+        suspects = _with_twins(packed, lambda entry: F.shiftright(entry, 32))
+        windows = F.transform(suspects, lambda entry: spelled(entry.bitwiseAND(2**32 - 1)))
+        repeated = _with_twins(windows, lambda window: window["words"])
+        starts = F.sort_array(repeated["start"])
+        return F.when(_surplus(hashes) > 0, let(starts, covered)).otherwise(0)
 
-def _windows(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+    return let(_window_hashes(words), count)
 
-    last = F.size(words) - REPEAT_WINDOW
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window)).otherwise(F.array())
 
+def _window_hashes(words: Column) -> Column:
+    """Each round joins two runs of words into one up to twice as long."""
+    runs, length = words, 1
+    while length < REPEAT_WINDOW:
+        step = min(length, REPEAT_WINDOW - length)
+        runs, length = let(runs, lambda shorter: _with_later(shorter, step, F.hash)), length + step
+    return F.slice(runs, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together. Each then covers the words up to the next one's start."""
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(in_order, place + step)["words"] for step in (-1, 1))
-            return entry["words"].eqNullSafe(before) | entry["words"].eqNullSafe(after)
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, by which they sort, another has too."""
 
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+    def beside_equals(in_order: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(in_order, place + step)) for step in (-1, 1))
+            return key(item).eqNullSafe(before) | key(item).eqNullSafe(after)
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(items), beside_equals)
 
-    def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
-        return _total(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
 
-    entries = F.transform(
-        windows, lambda words, start: F.struct(words.alias("words"), start.alias("start"))
-    )
-    repeats = let(let(F.sort_array(entries), repeated_starts), covered)
-    return F.when(_surplus(windows) > 0, repeats).otherwise(0)
+def _with_later(items: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item combined with the one `step` places on, which is null past the end."""
+    later = F.slice(items, step + 1, F.size(items))
+    return F.zip_with(items, later, lambda item, other: combine(item, other))
 
 
 def _surplus(items: Column) -> Column:
