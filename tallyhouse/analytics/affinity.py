@@ -17,7 +17,7 @@ from tallyhouse.runtime import materialize
 
 def product_pairs(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_orders` baskets, with confidence and lift."""
-    counts = materialize(baskets.product_counts())
+    counts = baskets.product_counts
     together, with_a, with_b = F.col("orders_together"), F.col("with_a"), F.col("with_b")
     return (
         baskets.frequent_pairs(min_orders)

@@ -1,8 +1,9 @@
 """Orders as sets of products, and how often two products share one.
 
-Pairs of products are listed only within ordinary baskets, whose size is bounded. Bulk orders are
-counted exactly without listing theirs: products found in the very same bulk orders form a *class*,
-and it is enough to know how many orders two classes share.
+Pairs of products are listed within ordinary baskets, whose size is bounded. In bulk orders, products
+found in the very same orders form a *class*, and it is enough to pair each order's classes. That
+saves most where bulk orders are few or alike. Where many overlap at random, a class is often one
+product, and the work is that of listing each pair once, in tiles of bounded size.
 
 Bulk orders are sorted into *tiers* by size, and a tier's classes take no account of smaller orders.
 The larger the orders, the fewer they are and the coarser their classes. An order far larger than
@@ -15,27 +16,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.fingerprints import multiset_fingerprint
-from tallyhouse.runtime import materialize, together, union_all
+from tallyhouse.operators.groups import with_group_values
+from tallyhouse.runtime import materialize, union_all
 
 # An order with more lines than the first limit is a bulk order. Each limit starts a tier.
 TIER_LIMITS = tuple(512 * 16**step for step in range(6))
-TILES = 64
+# About this many rows of each side meet in one tile.
+TILE_ROWS = 256
 
 
 @dataclass(frozen=True)
 class _Tier:
-    """Each product's `class`, and the `orders` and `larger_orders` that two classes share."""
+    """A class is named after its lowest product.
+
+    `classes` has each product's `class` and that class's `size`. `class_pairs` has the `orders` and
+    `larger_orders` that the classes `product_a` <= `product_b` share, with `size_a` and `size_b`.
+    """
 
     classes: DataFrame
     class_pairs: DataFrame
 
-    def members(self, side: str) -> DataFrame:
-        return self.classes.toDF(f"product_{side}", f"class_{side}")
-
 
 class Baskets:
     """The distinct products of each order id. Ids need not match other tables.
@@ -51,18 +55,21 @@ class Baskets:
         bulk_orders = materialize(tiered.where(F.col("tier") > 0))
         self._tier_sizes = dict(bulk_orders.groupBy("tier").count().collect())
         if not self.has_bulk:
-            # Knowing the table to be empty, the optimizer drops both joins with it.
+            # Knowing the table to be empty, the optimizer drops the join with it.
             bulk_orders = bulk_orders.limit(0)
 
         # Spark does not split a hot join key that is grouped by next, so baskets get another id.
-        lines = lines.withColumn("basket", F.bitwise_not("order_id"))
-        small = lines.join(bulk_orders, "order_id", "left_anti")
-        large = lines.join(bulk_orders, "order_id").drop("order_id")
+        placed = lines.join(bulk_orders, "order_id", "left").withColumns(
+            {
+                "basket": F.bitwise_not("order_id"),
+                "bulk_product": F.when(F.isnotnull("tier"), F.col("product_id")),
+            }
+        )
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        self.ordinary, self.bulk = together(
-            items.sparkSession,
-            lambda: materialize(small.groupBy("basket").agg(products).drop("basket")),
-            lambda: materialize(large.distinct()),
+        stored = materialize(placed.groupBy("basket", "tier", "bulk_product").agg(products))
+        self.ordinary = stored.where(F.isnull("tier")).select("products")
+        self.bulk = stored.where(F.isnotnull("tier")).select(
+            F.col("bulk_product").alias("product_id"), "basket", "tier"
         )
 
     @property
@@ -72,43 +79,37 @@ class Baskets:
     def count(self) -> int:
         return self.ordinary.count() + sum(self._tier_sizes.values())
 
+    @cached_property
     def product_counts(self) -> DataFrame:
         """The number of `baskets` that hold each product."""
         listed = self.ordinary.select(F.explode("products").alias("product_id"))
         members = listed.union(self.bulk.select("product_id"))
-        return members.groupBy("product_id").agg(F.count("*").alias("baskets"))
+        return materialize(members.groupBy("product_id").agg(F.count("*").alias("baskets")))
 
     def ordinary_pairs(self) -> DataFrame:
         """Each `product_a` < `product_b` that share an ordinary basket.
 
         `orders` counts the ordinary baskets that hold both, and `larger_orders` the bulk ones.
         """
-        later = F.slice("products", F.col("index") + 2, F.size("products"))
-        pairs = (
-            self.ordinary.select("products", F.posexplode("products").alias("index", "product_a"))
-            .select("product_a", F.explode(later).alias("product_b"))
-            .groupBy("product_a", "product_b")
-            .agg(F.count("*").alias("orders"))
-        )
-        return _with_larger_orders(pairs, self._tiers)
+        return _with_larger_orders(self._listed_pairs(), self._all_tiers)
 
     def frequent_pairs(self, min_orders: int) -> DataFrame:
-        """Each `product_a` < `product_b` with at least `min_orders` `orders_together`."""
+        """Each `product_a` < `product_b` with at least `min_orders` `orders_together`.
 
-        def frequent(pairs: DataFrame, *sides: str) -> DataFrame:
+        A product in fewer baskets than that is in no such pair, and is struck from bulk orders first.
+        """
+
+        def frequent(pairs: DataFrame) -> DataFrame:
             shared = F.col("orders") + F.col("larger_orders")
-            return pairs.where(shared >= min_orders).select(*sides, shared.alias("orders_together"))
-
-        found = [frequent(self.ordinary_pairs(), "product_a", "product_b")]
-        for tier in self._tiers:
-            # These classes qualify as a whole, so every pair of their members is in the result.
-            qualified = frequent(tier.class_pairs, "class_a", "class_b")
-            halves = qualified.join(tier.members("a"), "class_a")
-            found.append(_tiled_join(halves, tier.members("b"), "class_b", "product_b"))
+            return pairs.where(shared >= min_orders).withColumn("orders_together", shared)
+
+        common = self.product_counts.where(F.col("baskets") >= min_orders)
+        tiers = self._tiers(self.bulk.join(common, "product_id", "left_semi"))
+        found = [frequent(_with_larger_orders(self._listed_pairs(), tiers))]
+        found += [_member_pairs(frequent(tier.class_pairs), tier.classes) for tier in tiers]
         # A pair is found once per tier that it occurs in, and the lowest has the whole count.
         return (
             union_all(found)
-            .where(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b")
             .agg(F.max("orders_together").alias("orders_together"))
         )
@@ -131,9 +132,14 @@ class Baskets:
             F.sum(F.col("others") * first_met).alias("neighbours"),
             F.sum(F.col("others") * F.col("orders")).alias("weight"),
         )
-        for tier in self._tiers:
-            per_class = materialize(tier.class_pairs.groupBy("class_a").agg(*sums))
-            figures.append(tier.classes.join(per_class, F.col("class") == F.col("class_a")))
+        # A product meets all of another class, and all of its own but itself.
+        own = F.col("product_a") == F.col("product_b")
+        met_by_a, met_by_b = F.col("size_b") - own.cast("int"), F.when(~own, F.col("size_a"))
+        sides = F.stack(F.lit(2), "product_a", met_by_a, "product_b", met_by_b)
+        for tier in self._all_tiers:
+            meetings = tier.class_pairs.select("*", sides.alias("class", "others"))
+            per_class = materialize(meetings.groupBy("class").agg(*sums))
+            figures.append(tier.classes.join(per_class, "class"))
         return (
             union_all(figures)
             .groupBy("product_id")
@@ -141,63 +147,105 @@ class Baskets:
             .where(F.col("neighbours") > 0)
         )
 
+    def _listed_pairs(self) -> DataFrame:
+        later = F.slice("products", F.col("index") + 2, F.size("products"))
+        return (
+            self.ordinary.select("products", F.posexplode("products").alias("index", "product_a"))
+            .select("product_a", F.explode(later).alias("product_b"))
+            .groupBy("product_a", "product_b")
+            .agg(F.count("*").alias("orders"))
+        )
+
     @cached_property
-    def _tiers(self) -> list[_Tier]:
+    def _all_tiers(self) -> list[_Tier]:
+        return self._tiers(self.bulk)
+
+    def _tiers(self, bulk: DataFrame) -> list[_Tier]:
         tiers: list[_Tier] = []
+        figures = {"class": (F.min, "product_id"), "size": (F.sum, F.lit(1))}
         for number in sorted(self._tier_sizes, reverse=True):
-            classes = materialize(
-                self.bulk.where(F.col("tier") >= number)
+            prints = materialize(
+                bulk.where(F.col("tier") >= number)
                 .groupBy("product_id")
-                .agg(multiset_fingerprint("basket").alias("class"))
+                .agg(multiset_fingerprint("basket").alias("print"))
             )
-            class_pairs = _class_pairs(self.bulk.where(F.col("tier") == number), classes)
+            classes = with_group_values(prints, ["print"], "product_id", figures).drop("print")
+            classes = materialize(classes)
+            class_pairs = _class_pairs(bulk.where(F.col("tier") == number), classes)
             tiers.append(_Tier(classes, materialize(_with_larger_orders(class_pairs, tiers))))
         return tiers
 
 
 def _class_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The `orders` that `class_a` and `class_b` share, in both directions and also with itself.
+    """Each basket's classes are cut into parts, and each pair of parts is a tile."""
+    present = members.join(classes, "product_id").where(F.col("product_id") == F.col("class"))
+    counted = with_group_values(present, ["basket"], "class", {"classes": (F.sum, F.lit(1))})
+    parts = _parts("classes")
+    cut = materialize(counted.select("basket", "class", "size", _part("class", parts), parts))
 
-    `product_a` and `product_b` stand in for their classes. `others` is the number of products in
-    `class_b` that a product of `class_a` meets.
-    """
-    present = materialize(
-        members.join(classes, "product_id")
-        .groupBy("basket", "class")
-        .agg(F.min("product_id"), F.count("*"))
+    left, right = (
+        cut.toDF("basket", f"product_{side}", f"size_{side}", f"part_{side}", "parts") for side in "ab"
+    )
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    tiles = _join_in_tiles(
+        left.withColumn("part_b", every_part),
+        right.withColumn("part_a", every_part),
+        ["basket", "part_a", "part_b"],
     )
-    sides = (present.toDF("basket", f"class_{s}", f"product_{s}", f"size_{s}") for s in "ab")
-    others = F.col("size_b") - (F.col("class_a") == F.col("class_b")).cast("int")
     return (
-        _tiled_join(*sides, "basket", "product_b")
-        .groupBy("class_a", "class_b", "product_a", "product_b", others.alias("others"))
+        tiles.where(F.col("product_a") <= F.col("product_b"))
+        .groupBy("product_a", "product_b", "size_a", "size_b")
         .agg(F.count("*").alias("orders"))
     )
 
 
+def _member_pairs(class_pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each `product_a` < `product_b` of the given pairs of classes, with their `orders_together`."""
+    left = class_pairs.join(classes.drop("size").toDF("one", "product_a"), "product_a")
+    right = classes.select("product_id", "class", _part("product_id", _parts("size")))
+    tiles = _join_in_tiles(
+        left.withColumn("part", F.explode(F.sequence(F.lit(0), _parts("size_b") - 1))),
+        right.toDF("other", "product_b", "part"),
+        ["product_b", "part"],
+    )
+    return tiles.where(F.col("one") != F.col("other")).select(
+        F.least("one", "other").alias("product_a"),
+        F.greatest("one", "other").alias("product_b"),
+        "orders_together",
+    )
+
+
 def _with_larger_orders(pairs: DataFrame, tiers: Sequence[_Tier]) -> DataFrame:
     """Add `larger_orders`: how many orders of the given tiers hold `product_a` and `product_b`."""
     counted = pairs.withColumn("larger_orders", F.lit(0))
+    swapped = F.col("_a") > F.col("_b")
+    in_order = {
+        "_a": F.when(swapped, F.col("_b")).otherwise(F.col("_a")),
+        "_b": F.when(swapped, F.col("_a")).otherwise(F.col("_b")),
+    }
     for tier in tiers:
-        shared = tier.class_pairs.select("class_a", "class_b", "orders").toDF("_a", "_b", "_orders")
+        classes = tier.classes.drop("size")
+        shared = tier.class_pairs.select("product_a", "product_b", "orders").toDF("_a", "_b", "_n")
         counted = (
-            counted.join(tier.classes.toDF("product_a", "_a"), "product_a", "left")
-            .join(tier.classes.toDF("product_b", "_b"), "product_b", "left")
+            counted.join(classes.toDF("product_a", "_a"), "product_a", "left")
+            .join(classes.toDF("product_b", "_b"), "product_b", "left")
+            .withColumns(in_order)
             .join(shared, ["_a", "_b"], "left")
-            .withColumn("larger_orders", F.col("larger_orders") + F.coalesce("_orders", F.lit(0)))
+            .withColumn("larger_orders", F.col("larger_orders") + F.coalesce("_n", F.lit(0)))
             .drop(*shared.columns)
         )
     return counted
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """A many-to-many join in which the output of one key is shared among several tasks."""
-    spark = left.sparkSession
-    tile = F.pmod(F.hash(spread_by), F.lit(TILES))
-    copies = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(TILES - 1))))
-    # A fixed number of partitions keeps Spark from merging the tiles because their input is small.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (
-        side.repartition(tasks, key, "_tile") for side in (copies, right.withColumn("_tile", tile))
-    )
-    return left.join(right, [key, "_tile"]).drop("_tile")
+def _parts(rows: str) -> Column:
+    return F.ceil(F.col(rows) / TILE_ROWS)
+
+
+def _part(product: str, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(product), parts)
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:
+    """A fixed number of partitions keeps Spark from merging the tiles because their input is small."""
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)

@@ -18,6 +18,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.linear import solve_symmetric
 from tallyhouse.plans import baskets as basket_jobs
+from tallyhouse.runtime import materialize
 from tests.scoring import exact_page_rank
 from tests.support import assert_same_rows, frame, query, rows_of
 
@@ -172,6 +173,27 @@ def test_an_order_of_the_whole_catalogue_is_never_expanded_into_pairs(spark):
     assert_same_rows(rows_of(figures), [(size - 1, size - 1, size - 2), (size - 1, size + 1, 2)])
 
 
+def test_overlapping_bulk_orders_store_each_possible_pair_at_most_once(spark, monkeypatch):
+    random = Random(1)
+    orders = [sorted(random.sample(range(2000), 520)) for _ in range(6)]
+    stored = []
+
+    def materialize_and_count(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("tallyhouse.operators.baskets.materialize", materialize_and_count)
+    monkeypatch.setattr("tallyhouse.operators.baskets.TILE_ROWS", 8)
+    lines = [(number, product) for number, order in enumerate(orders) for product in order]
+    result = Baskets(frame(spark, "order_id BIGINT, product_id BIGINT", lines)).frequent_pairs(3)
+
+    counts = Counter(pair for order in orders for pair in combinations(order, 2))
+    assert_same_rows(rows_of(result), [(*pair, n) for pair, n in counts.items() if n >= 3])
+    # There are 42 ways to be in three or more of six orders.
+    assert stored[-1] <= 42 * 43 / 2 and max(stored) <= len(lines)
+
+
 def test_frequent_sets_of_any_size_are_found_beside_a_very_long_basket(spark):
     bundle = (-3, 2, 10, 11, 200)
     members = [(basket, item) for basket in range(4) for item in bundle]
