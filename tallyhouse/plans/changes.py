@@ -66,8 +66,9 @@ def incremental_monthly_revenue(
         lambda: Arrivals(spark, data_dir, ORDERS, folder),
         lambda: Arrivals(spark, data_dir, ITEMS, folder),
     )
-    with scratch_scope(spark):
-        report.apply(orders.on(orders.pending), items.on(items.pending))
-    for arrivals in (orders, items):
-        arrivals.mark_taken(arrivals.pending)
+    if orders.pending or items.pending:
+        with scratch_scope(spark):
+            report.apply(orders.on(orders.pending), items.on(items.pending))
+        for arrivals in (orders, items):
+            arrivals.mark_taken(arrivals.pending)
     return report.with_changes()

@@ -5,41 +5,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import rollups
-from tallyhouse.analytics.reports import monthly_report, monthly_revenue
 from tallyhouse.files import Note
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.money import AMOUNT, total
+from tallyhouse.functions.money import AMOUNT, ratio, total
+from tallyhouse.operators import changes
 from tallyhouse.runtime import materialize, together, union_all
 from tallyhouse.schema import ITEMS, ORDERS, TEXT, WHOLE, SalesTables, struct_of
-from tallyhouse.sources.formats import read_dataset, write_dataset, write_partitioned
+from tallyhouse.sources.formats import (
+    read_dataset,
+    write_dataset,
+    write_datasets,
+    write_partitioned,
+)
 from tallyhouse.sources.replicas import Replica
-from tallyhouse.sources.stores import UNDATED, month_partition, partitions_of
+from tallyhouse.sources.stores import UNDATED, KeyedTable, month_partition
 
-REPORT = struct_of(month=TEXT, total_revenue=AMOUNT, total_orders=WHOLE, avg_order_value=AMOUNT)
+REPORT = struct_of(
+    month=TEXT, total_revenue=AMOUNT, total_orders=WHOLE, avg_order_value=AMOUNT, line_items=WHOLE
+)
+# Lines may come before their order, or outlive it. Their totals then have no month.
+ORDER_TOTALS = struct_of(order_id=WHOLE, month=TEXT, line_items=WHOLE, total_revenue=AMOUNT)
 
 # The report as it stood before any change, and as it stands now, partitioned by month.
 OPENING = "opening_report"
 CURRENT = "monthly_revenue"
 
+# The new rows that a batch has for each table.
+STAGED = {
+    "orders": changes.version_schema(ORDERS),
+    "items": changes.version_schema(ITEMS),
+    "totals": ORDER_TOTALS,
+    "months": REPORT,
+}
+
 
 class RestatedReport:
     """The monthly report in `folder`, with its own copy of the orders and lines behind it.
 
-    Stale months are noted before the tables change, and the note is cleared once those months are
-    rewritten. So a run that stops at any point is completed by the next.
+    Totals are kept per order. A batch takes a touched order's old totals from its old month and adds
+    the new ones to its new month, so it never looks at other orders. All its new rows are staged
+    before any table changes, and a run that stops at any point is completed by the next.
     """
 
     def __init__(self, tables: SalesTables, folder: str):
-        self._spark = tables.orders.sparkSession
-        self._folder = folder
-        self._note = Note(self._spark, f"{folder}/progress")
+        self._spark = spark = tables.orders.sparkSession
+        self._folder, self._staging = folder, f"{folder}/staged"
+        self._note = Note(spark, f"{folder}/progress")
+        self._totals = KeyedTable(spark, folder, "order_totals", ORDER_TOTALS, ["order_id"])
         self._orders, self._items, _ = together(
-            self._spark,
+            spark,
             lambda: Replica(tables.orders, ORDERS, folder),
             lambda: Replica(tables.items, ITEMS, folder),
             lambda: self._store_opening_report(tables),
         )
+        self._store_staged()
 
     def apply(self, order_feed: DataFrame, item_feed: DataFrame) -> None:
         """Merge the changes that are new, and rewrite the months that they touch."""
@@ -48,16 +67,23 @@ class RestatedReport:
             lambda: self._orders.pending(order_feed),
             lambda: self._items.pending(item_feed),
         )
-        # A change matters to the order and month that a row was in, and to those it is in now.
-        changed = union_all([orders, items, self._items.lookup(items)])
-        order_ids = materialize(changed.select("order_id").dropna().distinct())
-        headers = union_all([orders, self._orders.lookup(order_ids)])
-        stale = sorted(partitions_of(headers, _order_month()).union(self._note.get("stale", ())))
-        self._note.save(stale=stale)
-        together(self._spark, lambda: self._orders.store(orders), lambda: self._items.store(items))
-        if stale:
-            self._rewrite(stale)
-            self._note.save(stale=[])
+        added, replaced = changes.live_rows(items, ITEMS), self._items.lookup(items)
+        differences = materialize(
+            _per_order([_headers(orders), _lines(added, 1), _lines(replaced, -1)])
+        )
+        before = materialize(self._totals.lookup(differences))
+        after = _per_order([before, differences])
+
+        moves = union_all([_contributions(after, 1), _contributions(before, -1)])
+        months = (
+            union_all([self._read(CURRENT), moves.withColumn("moved", F.lit(True))])
+            .groupBy("month")
+            .agg(*_figures(), F.max("moved").alias("moved"))
+            .where("moved")
+        )
+        write_datasets(dict(zip(STAGED, (orders, items, after, months))), self._staging)
+        self._note.save(staged=True)
+        self._store_staged()
 
     def with_changes(self) -> DataFrame:
         """The report, with each month's `revenue_change` since before the first change."""
@@ -67,39 +93,84 @@ class RestatedReport:
             .where((F.col("total_orders") > 0) | F.isnotnull("opening"))
             .groupBy("month")
             .agg(*_figures(), (total("total_revenue") - total("opening")).alias("revenue_change"))
+            .drop("line_items")
             .orderBy("month")
         )
 
     def _store_opening_report(self, tables: SalesTables) -> None:
         if not self._note.get("opened"):
-            opening = write_dataset(monthly_revenue(tables), self._folder, OPENING)
+            headers = _headers(changes.initial_versions(tables.orders, ORDERS))
+            self._totals.initialize(_per_order([headers, _lines(tables.items, 1)]))
+            report = _contributions(self._totals.read(), 1).groupBy("month").agg(*_figures())
+            opening = write_dataset(report, self._folder, OPENING)
             write_partitioned(opening, self._folder, CURRENT, "month")
             self._note.save(opened=True)
 
-    def _rewrite(self, months: list[str]) -> None:
-        """Recompute some months. One that has lost all its lines gets a row of zeros."""
-        in_months = rollups.typed_orders(self._orders.rows().where(_order_month().isin(months)))
-        orders = materialize(in_months.select("order_id", "order_date"))
-        # When the orders are few, Spark applies this semi-join before it adds up the lines.
-        lines = rollups.lines_per_order(self._items.rows()).join(orders, "order_id", "left_semi")
-        totals = rollups.totals_by_month(lines.join(orders, "order_id"))
-        named = self._spark.tvf.explode(F.lit(months))
-        blanks = named.select(F.nullif("col", F.lit(UNDATED)).alias("month"))
-        rows = union_all([monthly_report(totals), blanks]).groupBy("month").agg(*_figures())
-        write_partitioned(rows, self._folder, CURRENT, "month", keep_others=True)
+    def _store_staged(self) -> None:
+        """Staged rows are whole values, not differences, so storing them twice does no harm."""
+        if self._note.get("staged"):
+            orders, items, totals, months = (
+                read_dataset(self._spark, self._staging, *named) for named in STAGED.items()
+            )
+            together(
+                self._spark,
+                lambda: self._orders.store(orders),
+                lambda: self._items.store(items),
+                lambda: self._totals.upsert(totals),
+                lambda: write_partitioned(months, self._folder, CURRENT, "month", keep_others=True),
+            )
+            self._note.save(staged=False)
 
     def _read(self, name: str) -> DataFrame:
         return read_dataset(self._spark, self._folder, name, REPORT)
 
 
-def _order_month() -> Column:
-    return month_partition(parse_date(F.col("order_date")))
+def _headers(versions: DataFrame) -> DataFrame:
+    """The month that each version of an order puts it in; none if it is deleted."""
+    month = F.when(~F.col("deleted"), month_partition(parse_date(F.col("order_date"))))
+    return versions.select("order_id", month.alias("month"), F.lit(True).alias("new_header"))
+
+
+def _lines(items: DataFrame, sign: int) -> DataFrame:
+    revenue = (sign * F.col("revenue")).alias("total_revenue")
+    return items.dropna(subset="order_id").select("order_id", F.lit(sign).alias("line_items"), revenue)
+
+
+def _per_order(parts: list[DataFrame]) -> DataFrame:
+    """Add up each order's figures. Its month is that of a new header, or else the one that it had."""
+    month, renewed = F.col("month"), F.max("new_header")
+    return (
+        union_all(parts)
+        .groupBy("order_id")
+        .agg(
+            F.when(renewed, F.max(F.when(F.col("new_header"), month)))
+            .otherwise(F.max(month))
+            .alias("month"),
+            renewed.alias("new_header"),
+            _count("line_items").alias("line_items"),
+            total("total_revenue").alias("total_revenue"),
+        )
+    )
+
+
+def _contributions(totals: DataFrame, sign: int) -> DataFrame:
+    """What orders add to their months, or with a negative sign take from them."""
+    return totals.where(F.isnotnull("month") & (F.col("line_items") > 0)).select(
+        F.nullif("month", F.lit(UNDATED)).alias("month"),
+        F.lit(sign).alias("total_orders"),
+        *((sign * F.col(name)).alias(name) for name in ("line_items", "total_revenue")),
+    )
 
 
 def _figures() -> tuple[Column, ...]:
-    """Aggregates that give a month's one row of the report, or zeros if it has none."""
+    """Aggregates that give a month's one row of the report, with zeros if it has no lines."""
     return (
         total("total_revenue").alias("total_revenue"),
-        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
-        F.max("avg_order_value").alias("avg_order_value"),
+        _count("total_orders").alias("total_orders"),
+        ratio(total("total_revenue"), _count("line_items"), 2).alias("avg_order_value"),
+        _count("line_items").alias("line_items"),
     )
+
+
+def _count(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_day
 from tallyhouse.operators import changes
 from tallyhouse.runtime import materialize, together
 from tallyhouse.schema import Table
 from tallyhouse.sources.feeds import FEED_NAMES, feed_schema
-from tallyhouse.sources.stores import KeyedTable, month_partition
+from tallyhouse.sources.stores import KeyedTable
 
 
 class Replica:
@@ -20,18 +18,12 @@ class Replica:
     """
 
     def __init__(self, source: DataFrame, table: Table, folder: str):
-        self._spark = source.sparkSession
+        self._spark = spark = source.sparkSession
         self._table = table
-        self._versions = KeyedTable.by_id(folder, table.name, changes.version_schema(table), source)
+        versions, rejected = changes.version_schema(table), f"rejected_{FEED_NAMES[table]}"
+        self._versions = KeyedTable(spark, folder, table.name, versions, [table.key])
         self._versions.initialize(changes.initial_versions(source, table))
-        self._quarantine = KeyedTable(
-            self._spark,
-            folder,
-            f"rejected_{FEED_NAMES[table]}",
-            feed_schema(table),
-            ["change_id"],
-            month_partition(utc_day(F.col("changed_at"))),
-        )
+        self._quarantine = KeyedTable(spark, folder, rejected, feed_schema(table), ["change_id"])
 
     def rows(self) -> DataFrame:
         """The table as it now stands."""

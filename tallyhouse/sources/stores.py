@@ -1,7 +1,7 @@
-"""Partitioned Parquet tables that are kept up to date batch by batch.
+"""Parquet tables that are kept up to date batch by batch.
 
-A batch reads and writes only the partitions that it touches, through Spark's dynamic partition
-overwrite, and may be repeated after a crash at any point. A table has one writer at a time.
+A batch writes only its own rows, reads only what lies near them, and may be repeated after a crash
+at any point. Compaction is a step of its own. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,17 +15,16 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhouse import files
 from tallyhouse.functions.dates import month_label
-from tallyhouse.runtime import materialize
+from tallyhouse.functions.fingerprints import multiset_fingerprint
+from tallyhouse.runtime import concurrently, materialize, union_all
 from tallyhouse.schema import TEXT, WHOLE
 from tallyhouse.sources.formats import dataset_path, overwrite_partitions
+from tallyhouse.sources.pruning import near_ids
 
 UNDATED = "undated"
 
-# A table keyed by id starts with about this many blocks of ids, within the limits of their width.
-ID_BLOCKS = 16
-MIN_BLOCK_WIDTH = 2**14
-MAX_BLOCK_WIDTH = 2**24
-MAX_BUCKETS = 2**15
+# A keyed table with more layers than this merges its newest ones.
+MAX_LAYERS = 8
 
 
 def month_partition(day: Column) -> Column:
@@ -34,7 +33,7 @@ def month_partition(day: Column) -> Column:
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    """The names of the partitions that `rows` fall in: days, months or buckets, never keys."""
+    """The names of the partitions that `rows` fall in: days or months, never keys."""
     names = rows.select(partition.alias("name")).select(F.col("name").cast(TEXT)).distinct()
     return {name for (name,) in names.collect()}
 
@@ -53,6 +52,9 @@ class Ledger:
         self._columns = schema.fieldNames()
         self._stored_schema = StructType([*schema, StructField("batch_id", WHOLE)])
         self._partition = partition
+        self._staging = f"{folder}/{name}_compaction/rows"
+        self._note = files.Note(spark, f"{folder}/{name}_compaction/state")
+        self._finish_compaction()
 
     def partitions(self) -> set[str]:
         return files.partition_values(self._spark, self._path)
@@ -79,9 +81,39 @@ class Ledger:
         batch = rows.select(*self._columns, F.lit(batch_id).alias("batch_id"))
         overwrite_partitions(batch, self._path, [self._partition, "batch_id"], keep_others=True)
 
+    def compact(self, next_batch: int) -> None:
+        """In each partition, merge the batches before `next_batch`, which will never be repeated.
+
+        Their rows are set aside first, so a compaction that is cut off ends when the ledger is opened.
+        """
+        scattered = [
+            name
+            for name in sorted(self.partitions())
+            if len(files.partition_values(self._spark, self._folder(self._path, name))) > 1
+        ]
+        if scattered:
+            batch = F.when(F.col("batch_id") < next_batch, 0).otherwise(F.col("batch_id"))
+            rows = self._read(scattered).withColumn("batch_id", batch)
+            overwrite_partitions(rows, self._staging, [self._partition], keep_others=False)
+            self._note.save(staged=scattered)
+            self._finish_compaction()
+
+    def _finish_compaction(self) -> None:
+        def replace(name: str) -> None:
+            rows = self._spark.read.parquet(self._folder(self._staging, name))
+            overwrite_partitions(rows, self._folder(self._path, name), ["batch_id"], False)
+
+        if staged := self._note.get("staged"):
+            concurrently(self._spark, replace, staged)
+            self._note.save(staged=[])
+
+    def _folder(self, path: str, name: str) -> str:
+        return f"{path}/{self._partition}={name}"
+
     def _read(self, partitions: Iterable[str]) -> DataFrame:
-        folders = [f"{self._partition}={name}" for name in partitions]
-        return _read_folders(self._spark, self._path, folders, self._stored_schema)
+        folders = [self._folder(self._path, name) for name in sorted(partitions)]
+        reader = self._spark.read.schema(self._stored_schema).option("basePath", self._path)
+        return reader.parquet(*folders) if folders else _no_rows(self._spark, self._stored_schema)
 
 
 def first_deliveries(
@@ -95,48 +127,22 @@ def first_deliveries(
 
 
 class KeyedTable:
-    """A table with one row per key, partitioned by a non-null expression over the key.
+    """A table with one row per key, stored as a few layers of Parquet that are sorted by key.
 
-    A partition's new rows depend on its old ones, so it cannot safely be overwritten in place.
-    Instead it has two copies that take turns, and the table's `note` names the current one. An
-    update takes effect, in all partitions at once, when the note is saved.
+    An update adds a layer, whose rows hide those with the same keys below it. It takes effect when
+    the table's `note`, which lists the layers, is saved. Every layer is cut into key ranges by its
+    own size, so there is no layout that a table could outgrow.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        partition: Column,
+        self, spark: SparkSession, folder: str, name: str, schema: StructType, keys: Sequence[str]
     ):
         self.note = files.Note(spark, f"{folder}/{name}/state")
         self._spark = spark
-        self._path = f"{folder}/{name}/copies"
+        self._path = f"{folder}/{name}/layers"
         self._schema = schema
         self._keys = list(keys)
         self._typed = [F.col(column.name).cast(column.dataType) for column in schema]
-        self._part = partition.cast(TEXT)
-
-    @classmethod
-    def by_id(cls, folder: str, name: str, schema: StructType, sized_like: DataFrame) -> KeyedTable:
-        """A table keyed by its first column, laid out on first use for as many rows as a model has.
-
-        Blocks of consecutive ids are dealt out to buckets in turn. Changes cluster on recent ids,
-        so they touch few buckets, while ids of any size or spacing still spread out.
-        """
-        spark, key = sized_like.sparkSession, schema[0].name
-        layout = files.Note(spark, f"{folder}/{name}/layout")
-        if not layout.get("buckets"):
-            rows = sized_like.count()
-            width = min(max(rows // ID_BLOCKS, MIN_BLOCK_WIDTH), MAX_BLOCK_WIDTH)
-            blocks = max(rows // width, ID_BLOCKS)
-            # The number of buckets is odd, so that ids in round steps do not share one.
-            layout.save(width=width, buckets=min(2 * blocks, MAX_BUCKETS) - 1)
-        block = F.call_function("div", F.col(key), F.lit(layout.get("width")))
-        bucket = F.pmod(block, F.lit(layout.get("buckets")))
-        return cls(spark, folder, name, schema, [key], bucket)
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless that has been done before."""
@@ -144,12 +150,16 @@ class KeyedTable:
             self.upsert(rows, initialized=True)
 
     def read(self) -> DataFrame:
-        return self._read(self._current)
+        return self._visible(self._layers, F.lit(True))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in `wanted`, which must not repeat a key often."""
-        touched = partitions_of(wanted, self._part) if self._current else ()
-        return self._matching(self._read(touched), wanted, "left_semi")
+        """The stored rows whose keys occur in `wanted`, which must not repeat a key often.
+
+        If the first key is an id, only the pages around the wanted ids are read.
+        """
+        by_id = self._layers and self._schema[self._keys[0]].dataType == WHOLE
+        nearby = near_ids(wanted, self._keys[0]) if by_id else F.lit(True)
+        return self._matching(self._visible(self._layers, nearby), wanted, "left_semi")
 
     def upsert(
         self,
@@ -163,8 +173,21 @@ class KeyedTable:
         `progress` values are saved in the note together with the update.
         """
         rows = rows.select(*self._typed)
-        written = self._merge(materialize(rows), combine) if self._current else self._fill(rows)
-        self.note.save(current={**self._current, **written}, **progress)
+        if combine and self._layers:
+            rows = materialize(rows)
+            rows = combine(self.lookup(rows).unionByName(rows))
+        layer = self._write(rows)
+        # A batch that is repeated after a crash must not pile up layers.
+        content = self._fingerprint(layer) if self._layers else None
+        is_new = layer["rows"] and not (content and content == self.note.get("last_update"))
+        layers = [*self._layers, layer] if is_new else self._layers
+        self.note.save(layers=layers, last_update=content, **progress)
+
+        if len(self._layers) > MAX_LAYERS:
+            # A layer is rewritten only once as many rows lie above it, so each row is seldom copied.
+            sizes = [layer["rows"] for layer in self._layers]
+            outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            self.compact(keep=next(outgrown, len(sizes) - 2))
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add `increments` to the totals in all columns but the keys, once per batch."""
@@ -177,49 +200,48 @@ class KeyedTable:
         if batch_id > self.note.get("batch_id", -1):
             self.upsert(summed(increments), summed, batch_id=batch_id)
 
+    def compact(self, keep: int = 0) -> None:
+        """Merge all layers but the `keep` oldest into one, with key ranges that suit its size."""
+        kept, merged = self._layers[:keep], self._layers[keep:]
+        self.note.save(layers=[*kept, self._write(self._visible(merged, F.lit(True)))])
+
     @property
-    def _current(self) -> dict[str, int]:
-        """The current copy, 0 or 1, of each partition."""
-        return self.note.get("current", {})
-
-    def _fill(self, rows: DataFrame) -> dict[str, int]:
-        self._write(rows, F.lit(0), keep_others=False)
-        return dict.fromkeys(files.partition_values(self._spark, self._path), 0)
-
-    def _merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None
-    ) -> dict[str, int]:
-        spare = {part: 1 - self._current.get(part, 1) for part in partitions_of(rows, self._part)}
-        if spare:
-            stored = self._read(spare)
-            untouched = self._matching(stored, rows, "left_anti")
-            if combine:
-                rows = combine(self._matching(stored, rows, "left_semi").unionByName(rows))
-            copy = self._part.isin([part for part, number in spare.items() if number]).cast("int")
-            self._write(untouched.unionByName(rows), copy, keep_others=True)
-        return spare
+    def _layers(self) -> list[dict[str, int]]:
+        """The `folder` and the number of `rows` of each layer, oldest first."""
+        return self.note.get("layers", [])
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write a layer over the first folder that is not in use."""
+        in_use = {layer["folder"] for layer in self._layers}
+        folder = min(set(range(len(in_use) + 1)) - in_use)
+        in_order = rows.select(*self._typed).orderBy(*self._keys)
+        in_order.write.mode("overwrite").parquet(f"{self._path}/{folder}")
+        return {"folder": folder, "rows": self._open(folder).count()}
+
+    def _fingerprint(self, layer: dict[str, int]) -> str:
+        fingerprint = multiset_fingerprint(*self._schema.names).cast(TEXT)
+        return self._open(layer["folder"]).agg(fingerprint).first()[0]
+
+    def _open(self, folder: int) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{folder}")
+
+    def _visible(self, layers: Sequence[dict[str, int]], wanted: Column) -> DataFrame:
+        if not layers:
+            return _no_rows(self._spark, self._schema)
+        oldest, *newer = (self._open(layer["folder"]).where(wanted) for layer in layers)
+        if not newer:
+            return oldest
+        stacked = union_all(rows.withColumn("_height", F.lit(n)) for n, rows in enumerate(newer))
+        topmost = F.max_by(F.struct(*self._schema.names), "_height").alias("row")
+        changed = stacked.groupBy(*self._keys).agg(topmost).select("row.*")
+        return self._matching(oldest, stacked, "left_anti").unionByName(changed)
 
     def _matching(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         wanted = rows.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
         return stored.join(wanted, same_key, how)
 
-    def _read(self, partitions: Iterable[str]) -> DataFrame:
-        current = self._current
-        folders = [f"part={part}/copy={current[part]}" for part in partitions if part in current]
-        rows = _read_folders(self._spark, self._path, folders, self._schema)
-        return rows.select(*self._schema.fieldNames())
 
-    def _write(self, rows: DataFrame, copy: Column, keep_others: bool) -> None:
-        placed = rows.select(*self._typed, self._part.alias("part"), copy.alias("copy"))
-        overwrite_partitions(placed, self._path, ["part", "copy"], keep_others)
-
-
-def _read_folders(
-    spark: SparkSession, path: str, folders: Sequence[str], schema: StructType
-) -> DataFrame:
-    if not folders:
-        # The limit tells the optimizer that the frame is empty, so joins with it cost nothing.
-        return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders)))
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """The limit tells the optimizer that the frame is empty, so joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)

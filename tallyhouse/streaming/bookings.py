@@ -15,7 +15,7 @@ from tallyhouse.operators.sequences import sliced_in_order, with_running_values
 from tallyhouse.runtime import materialize, together, union_all
 from tallyhouse.schema import DAY, INSTANT, ITEMS, MONEY, ORDERS, TEXT, WHOLE, struct_of
 from tallyhouse.sources.feeds import feed_schema
-from tallyhouse.sources.stores import KeyedTable, Ledger, first_deliveries, month_partition
+from tallyhouse.sources.stores import KeyedTable, Ledger, first_deliveries
 from tallyhouse.streaming.job import StreamJob
 
 TREND_WINDOW = "24 hours"
@@ -52,11 +52,11 @@ class _Bookings(StreamJob):
     identity = ("change_id",)
     remembered = BOOKED_CHANGE
 
-    def open_books(self, totals: StructType, keys: list[str], day: Column) -> None:
-        """Open the ledger, and the totals, which are partitioned by the month of their `day`."""
+    def open_books(self, totals: StructType, keys: list[str]) -> None:
+        """Open the ledger and the totals."""
         spark, folder = self.spark, self.out_dir
         self.booked = Ledger(spark, folder, "booked", self.remembered, "booking_day")
-        self.totals = KeyedTable(spark, folder, "totals", totals, keys, month_partition(day))
+        self.totals = KeyedTable(spark, folder, "totals", totals, keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delivered = batch.withColumn("booking_day", utc_day(F.col("changed_at")))
@@ -85,7 +85,7 @@ class CategoryTrend(_Bookings):
     name = "category_trend"
 
     def open_tables(self) -> None:
-        self.open_books(WINDOW_TOTALS, ["window_start", "category"], utc_day(F.col("window_start")))
+        self.open_books(WINDOW_TOTALS, ["window_start", "category"])
 
     def source(self) -> DataFrame:
         inserts = self.stream_feed(ITEMS).where(is_insert() & is_complete(ITEMS))
@@ -112,7 +112,7 @@ class DailyClose(_Bookings):
     name = "daily_close"
 
     def open_tables(self) -> None:
-        self.open_books(DAY_TOTALS, ["booking_day"], F.col("booking_day"))
+        self.open_books(DAY_TOTALS, ["booking_day"])
         late = feed_schema(ITEMS).add("booking_day", DAY)
         self.adjustments = Ledger(self.spark, self.out_dir, "adjustments", late, "booking_day")
 
@@ -156,7 +156,7 @@ class HourlyRegionRevenue(_Bookings):
     remembered = BOOKED_INSERT
 
     def open_tables(self) -> None:
-        self.open_books(HOUR_TOTALS, ["hour_start", "region_id"], utc_day(F.col("hour_start")))
+        self.open_books(HOUR_TOTALS, ["hour_start", "region_id"])
 
     def source(self) -> DataFrame:
         shared = ("change_id", "changed_at", "order_id")

@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.runtime import output_folder, scratch_scope
 from tallyhouse.schema import Table
 from tallyhouse.sources.feeds import FEED_NAMES, feed_schema, stream_dataset
+from tallyhouse.sources.stores import Ledger
 from tallyhouse.sources.tables import load_tables
 
 FILES_PER_BATCH = 1000
+BATCHES_PER_COMPACTION = 64
 
 
 class StreamJob(ABC):
@@ -85,5 +87,9 @@ class StreamJob(ABC):
         )
 
     def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id % BATCHES_PER_COMPACTION == 0:
+            for table in vars(self).values():
+                if isinstance(table, Ledger):
+                    table.compact(batch_id)
         with scratch_scope(self.spark):
             self.process(batch, batch_id)

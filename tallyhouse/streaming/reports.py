@@ -6,6 +6,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import files
 from tallyhouse.analytics import rollups
@@ -16,6 +17,7 @@ from tallyhouse.operators.ranking import first_rows, top_ranked
 from tallyhouse.runtime import materialize, together, union_all
 from tallyhouse.schema import DAY, ITEMS, WHOLE, struct_of
 from tallyhouse.sources.formats import dataset_path, write_dataset
+from tallyhouse.sources.pruning import near_ids
 from tallyhouse.sources.stores import KeyedTable
 from tallyhouse.streaming.job import StreamJob
 
@@ -42,6 +44,10 @@ class _LiveReport(StreamJob):
     def report(self) -> DataFrame:
         """The report on the totals as they now stand."""
 
+    def keyed_table(self, name: str, schema: StructType) -> KeyedTable:
+        """One of the job's tables, keyed by its first column."""
+        return KeyedTable(self.spark, self.out_dir, name, schema, schema.names[:1])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.update_totals(batch, batch_id)
         write_dataset(self.report(), self.out_dir, "report")
@@ -59,16 +65,18 @@ class _OrderReport(_LiveReport):
     """
 
     def open_tables(self) -> None:
-        self.counted = KeyedTable.by_id(self.out_dir, "counted", COUNTED_ORDER, self.tables.orders)
+        self.counted = self.keyed_table("counted", COUNTED_ORDER)
 
     def source(self) -> DataFrame:
         return self.stream_table(ITEMS).select("order_id", "revenue")
 
     def update_totals(self, batch: DataFrame, batch_id: int) -> None:
-        headers = rollups.typed_orders(self.tables.orders).select(
+        lines = rollups.lines_per_order(batch).withColumnRenamed("revenue", "total_revenue")
+        lines = materialize(lines)
+        nearby = self.tables.orders.where(near_ids(lines, "order_id"))
+        headers = rollups.typed_orders(nearby).select(
             "order_id", "customer_id", F.trunc("order_date", "month").alias("month_start")
         )
-        lines = rollups.lines_per_order(batch).withColumnRenamed("revenue", "total_revenue")
         orders = materialize(lines.join(headers, "order_id"))
         # A repeated batch must not take the orders of its own first attempt for earlier ones.
         earlier = self.counted.lookup(orders).where(F.col("first_batch") < batch_id)
@@ -92,9 +100,7 @@ class MonthlyRevenue(_OrderReport):
 
     def open_tables(self) -> None:
         super().open_tables()
-        self.totals = KeyedTable(
-            self.spark, self.out_dir, "totals", MONTH_TOTALS, ["month_start"], F.lit("all")
-        )
+        self.totals = self.keyed_table("totals", MONTH_TOTALS)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         self.totals.add(increments, batch_id)
@@ -110,16 +116,17 @@ class TopCustomers(_OrderReport):
 
     def open_tables(self) -> None:
         super().open_tables()
-        customers = self.tables.customers
-        self.totals = KeyedTable.by_id(self.out_dir, "totals", CUSTOMER_TOTALS, customers)
+        self.totals = self.keyed_table("totals", CUSTOMER_TOTALS)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
-        self.totals.add(increments.where(F.isnotnull("customer_id")), batch_id)
+        """Customers without a stored region are left out here, so the board needs no join."""
+        sums = (F.sum(name).alias(name) for name in ("total_revenue", "total_orders"))
+        buyers = materialize(increments.groupBy("customer_id").agg(*sums))
+        located = rollups.located_customers(self.tables).where(near_ids(buyers, "customer_id"))
+        self.totals.add(buyers.join(located, "customer_id", "left_semi"), batch_id)
 
     def report(self) -> DataFrame:
-        located = rollups.located_customers(self.tables)
-        ranked = self.totals.read().join(located, "customer_id", "left_semi")
-        board = top_ranked(ranked, "total_revenue", "revenue_rank", BOARD_SIZE)
+        board = top_ranked(self.totals.read(), "total_revenue", "revenue_rank", BOARD_SIZE)
         return board.orderBy("revenue_rank", "customer_id")
 
 
@@ -133,10 +140,9 @@ class TopProducts(_LiveReport):
     name = "top_products"
 
     def open_tables(self) -> None:
-        items, products = self.tables.items, self.tables.products
-        self.changed = KeyedTable.by_id(self.out_dir, "lines", changes.version_schema(ITEMS), items)
-        self.totals = KeyedTable.by_id(self.out_dir, "totals", PRODUCT_TOTALS, products)
-        self.totals.initialize(_sales(changes.initial_versions(items, ITEMS), 1))
+        self.changed = self.keyed_table("lines", changes.version_schema(ITEMS))
+        self.totals = self.keyed_table("totals", PRODUCT_TOTALS)
+        self.totals.initialize(_sales(changes.initial_versions(self.tables.items, ITEMS), 1))
 
     def source(self) -> DataFrame:
         return self.stream_feed(ITEMS)
@@ -151,10 +157,9 @@ class TopProducts(_LiveReport):
         self.changed.upsert(after)
 
     def _originals(self, offered: DataFrame) -> DataFrame:
-        """The lines as first stored. Changes are to recent ids, so their range skips most files."""
-        lowest, highest = offered.agg(F.min("item_id"), F.max("item_id")).first()
-        in_range = self.tables.items.where(F.col("item_id").between(lowest, highest))
-        return changes.initial_versions(in_range.join(offered, "item_id", "left_semi"), ITEMS)
+        """The lines as first stored."""
+        nearby = self.tables.items.where(near_ids(offered, "item_id"))
+        return changes.initial_versions(nearby.join(offered, "item_id", "left_semi"), ITEMS)
 
     def report(self) -> DataFrame:
         sold = self.totals.read().where("line_items > 0").join(self.tables.products, "product_id")

@@ -9,7 +9,6 @@ from tallyhouse.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, add_hour
 from tallyhouse.operators.changes import is_delete, is_insert
 from tallyhouse.runtime import materialize, together, union_all
 from tallyhouse.schema import INSTANT, ORDERS, TEXT, WHOLE, struct_of
-from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.stores import KeyedTable, Ledger
 from tallyhouse.streaming.job import StreamJob
 
@@ -39,8 +38,7 @@ class ShippingWatch(StreamJob):
 
     def open_tables(self) -> None:
         self.milestones = Ledger(self.spark, self.out_dir, "milestones", MILESTONE, "day_number")
-        feed = read_feed(self.spark, self.data_dir, ORDERS)
-        self.outcomes = KeyedTable.by_id(self.out_dir, "outcomes", OUTCOME, feed)
+        self.outcomes = KeyedTable(self.spark, self.out_dir, "outcomes", OUTCOME, ["order_id"])
 
     def source(self) -> DataFrame:
         status, instant = F.col("status"), F.col("changed_at")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 from threading import Lock
 from typing import TypeVar
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.files import Note
 
 MESSAGE = "a crash staged by the test"
+MAX_ATTEMPTS = 60
 
 Result = TypeVar("Result")
 
@@ -29,7 +29,7 @@ def run_through_crashes(job: Callable[[], Result]) -> Result:
     the job has to recover once from each of its lasting steps.
     """
     survived: set[str] = set()
-    for attempt in count():
+    for attempt in range(MAX_ATTEMPTS):
         with pytest.MonkeyPatch.context() as patch:
             _stop_after_a_new_write(patch, survived)
             try:
@@ -39,6 +39,7 @@ def run_through_crashes(job: Callable[[], Result]) -> Result:
             else:
                 assert attempt, "The job wrote nothing."
                 return result
+    pytest.fail(f"The job still made new writes after {MAX_ATTEMPTS} attempts.")
 
 
 def _stop_after_a_new_write(patch: pytest.MonkeyPatch, survived: set[str]) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -38,6 +39,23 @@ def data_files(folder: str | Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yield a function that tells how many rows tasks have read from files within the block."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages_after(last: int) -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
+            yield stage
+
+    last_before, counts = next((stage.stageId() for stage in stages_after(-1)), -1), []
+    yield lambda: sum(counts)
+    counts += [stage.inputRecords() for stage in stages_after(last_before)]
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each Parquet dataset in `folder`."""
     connection = duckdb.connect()

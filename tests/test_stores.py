@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.files import Note
 from tallyhouse.schema import TEXT, WHOLE, struct_of
+from tallyhouse.sources import stores
+from tallyhouse.sources.pruning import near_ids
 from tallyhouse.sources.stores import KeyedTable, Ledger, first_deliveries
-from tests.crashes import Crash
-from tests.support import assert_same_rows, data_files, frame, rows_of
+from tests.crashes import Crash, run_through_crashes
+from tests.support import assert_same_rows, data_files, frame, rows_of, rows_read
 
 COUNTS = struct_of(key=WHOLE, count=WHOLE)
 ENTRIES = struct_of(key=WHOLE, day=TEXT)
+MILLION = 1_000_000
+
+
+def zeros(spark, size):
+    return spark.range(size).selectExpr("id AS key", "0 AS count")
 
 
 @pytest.fixture
 def reopen(spark, tmp_path):
     """Open the same keyed table anew, as a restarted job does."""
-    tens = F.coalesce(F.expr("key DIV 10"), F.lit(0))
-    return lambda: KeyedTable(spark, str(tmp_path), "counts", COUNTS, ["key"], tens)
+    return lambda: KeyedTable(spark, str(tmp_path), "counts", COUNTS, ["key"])
 
 
 def test_a_note_falls_back_on_its_earlier_values_when_cut_off(spark, tmp_path):
@@ -32,21 +38,36 @@ def test_a_note_falls_back_on_its_earlier_values_when_cut_off(spark, tmp_path):
     assert [Note(spark, note.path).get(name) for name in ("first", "second")] == [1, None]
 
 
-def test_an_upsert_replaces_rows_by_key_and_leaves_other_partitions_alone(spark, reopen, tmp_path):
+def test_an_upsert_replaces_rows_by_key_and_leaves_earlier_files_alone(spark, reopen, tmp_path):
     reopen().initialize(frame(spark, COUNTS, [(1, 1), (2, 2), (None, 3), (11, 4)]))
     reopen().initialize(frame(spark, COUNTS, [(99, 99)]))
-    untouched = data_files(tmp_path / "counts/copies/part=1")
+    untouched = data_files(tmp_path)
     for rows in ([(1, 10), (25, 50)], [(None, 30)], [], [(25, 51)]):
         reopen().upsert(frame(spark, COUNTS, rows))
     assert_same_rows(rows_of(reopen().read()), [(1, 10), (2, 2), (None, 30), (11, 4), (25, 51)])
-    assert data_files(tmp_path / "counts/copies/part=1") == untouched
+    assert untouched < data_files(tmp_path)
+
+
+def test_a_repeated_upsert_adds_no_layer_but_a_return_to_older_values_does(spark, reopen):
+    reopen().initialize(zeros(spark, 1))
+    for count in (1, 1, 1, 2, 1):
+        reopen().upsert(frame(spark, COUNTS, [(0, count)]))
+    assert rows_of(reopen().read()) == [(0, 1)] and len(reopen().note.get("layers")) == 4
+
+
+def test_a_lookup_reads_only_the_pages_around_its_keys(spark, reopen):
+    reopen().initialize(zeros(spark, MILLION))
+    with rows_read(spark) as read:
+        found = rows_of(reopen().lookup(frame(spark, "key BIGINT", [(2,), (999_999,), (-77,)])))
+    assert sorted(found) == [(2, 0), (999_999, 0)]
+    assert read() < MILLION / 20
 
 
-def test_a_lookup_opens_only_the_partitions_of_its_keys(spark, reopen):
-    reopen().initialize(frame(spark, COUNTS, [(1, 1), (2, 2), (11, 4)]))
-    found = reopen().lookup(frame(spark, "key BIGINT", [(2,), (77,)]))
-    assert rows_of(found) == [(2, 2)]
-    assert all("/part=0/" in path for path in found.inputFiles())
+def test_id_ranges_hold_every_id_however_they_are_strewn(spark):
+    strewn = spark.range(10_000).select(F.xxhash64("id").alias("key"))
+    ids = strewn.union(frame(spark, "key BIGINT", [(None,), (-(2**63),), (2**63 - 1,)]))
+    assert ids.where(near_ids(ids, "key")).count() == 10_003
+    assert ids.where(near_ids(ids.limit(0), "key")).isEmpty()
 
 
 def test_an_interrupted_batch_shows_nothing_and_a_repeated_one_counts_once(spark, reopen):
@@ -66,17 +87,48 @@ def test_an_interrupted_batch_shows_nothing_and_a_repeated_one_counts_once(spark
     assert_same_rows(rows_of(reopen().read()), [(1, 6), (11, 0)])
 
 
-def test_changes_to_recent_ids_rewrite_a_small_part_of_a_table(spark, tmp_path):
-    rows = spark.range(400_000).selectExpr("id AS key", "0 AS count")
-    table = KeyedTable.by_id(str(tmp_path), "counts", COUNTS, sized_like=rows)
-    table.initialize(rows)
+def test_scattered_changes_write_only_their_own_rows(spark, reopen, tmp_path):
+    reopen().initialize(zeros(spark, MILLION))
     before = data_files(tmp_path)
-    # The layout stays as it was first chosen, whatever the size of the model by now.
-    table = KeyedTable.by_id(str(tmp_path), "counts", COUNTS, sized_like=spark.range(1))
-    table.upsert(spark.range(399_000, 401_000).selectExpr("id AS key", "1 AS count"))
-    rewritten = [f"{tmp_path}/{name}" for name in data_files(tmp_path) - before]
-    assert spark.read.parquet(*rewritten).count() < 400_000 / 3
-    assert rows_of(table.read().agg(F.count("*"), F.sum("count"))) == [(401_000, 2000)]
+    reopen().add(spark.range(0, MILLION, 10_000).selectExpr("id AS key", "1 AS count"), batch_id=0)
+    written = [f"{tmp_path}/{name}" for name in data_files(tmp_path) - before]
+    assert spark.read.parquet(*written).count() == 100
+    assert rows_of(reopen().read().agg(F.count("*"), F.sum("count"))) == [(MILLION, 100)]
+
+
+def test_small_layers_are_merged_without_copying_a_large_one(spark, reopen, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_LAYERS", 2)
+    reopen().initialize(zeros(spark, 100))
+    large = data_files(tmp_path)
+    for batch_id in range(4):
+        increments = frame(spark, COUNTS, [(7, 1), (batch_id, 10)])
+        run_through_crashes(lambda: reopen().add(increments, batch_id))
+    assert large < data_files(tmp_path)
+    reopen().upsert(frame(spark, COUNTS, [(0, 0)]))
+    assert len(reopen().note.get("layers")) == 2
+    assert_same_rows(rows_of(reopen().read().where("count > 0")), [(1, 10), (2, 10), (3, 10), (7, 4)])
+
+
+def test_a_table_that_started_empty_is_cut_anew_as_it_grows(spark, reopen):
+    reopen().initialize(zeros(spark, 0))
+    for size in (10, MILLION):
+        reopen().upsert(zeros(spark, size))
+    run_through_crashes(lambda: reopen().compact())
+    assert reopen().read().count() == MILLION
+    assert len(reopen().note.get("layers")) == 1 < len(reopen().read().inputFiles())
+
+
+def test_a_ledger_is_compacted_through_crashes(spark, tmp_path):
+    def ledger():
+        return Ledger(spark, str(tmp_path), "entries", ENTRIES, "day")
+
+    batches = [[(1, "mon")], [(2, "mon"), (3, "tue")], [(4, "mon")], [(5, "mon")]]
+    for batch_id, rows in enumerate(batches):
+        ledger().append(frame(spark, ENTRIES, rows), batch_id)
+    run_through_crashes(lambda: ledger().compact(next_batch=3))
+    assert sorted(rows_of(ledger().read())) == sum(batches, [])
+    assert sorted(rows_of(ledger().earlier(["mon"], 3).select("key"))) == [(1,), (2,), (4,)]
+    assert len(data_files(tmp_path / "entries.parquet/day=mon")) == 2
 
 
 def test_a_ledger_batch_may_be_repeated_and_never_sees_itself(spark, tmp_path):

@@ -42,7 +42,8 @@ def test_shuffled_arrivals_with_a_crash_after_every_write(spark, tmp_path, job):
         assert_matches_sql(run_through_crashes(run) if third == 1 else run(), job, folder)
 
 
-def test_a_backlog_of_files_is_taken_in_several_batches(spark, tmp_path):
+def test_a_backlog_is_taken_in_several_batches_with_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.job.BATCHES_PER_COMPACTION", 2)
     dataset = datasets.awkward(seed=4)
     changes = sorted(dataset.pop("order_changes"), key=lambda change: change[3])
     folder = datasets.write(tmp_path / "in", dataset)
