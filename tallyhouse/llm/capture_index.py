@@ -1,8 +1,8 @@
 """A two-level index from URLs to the places of their WARC records.
 
-The lower level has a CDXJ line per capture, sorted by reversed-host key and compressed in blocks. The
-upper level is a sparse directory with the first key and the byte range of each block. A lookup is a
-binary search in the directory, and then a range read of just the blocks that can hold the key.
+The lower level has a CDXJ line per capture, sorted by reversed-host key and compressed in blocks.
+The upper level is a sparse directory with the first key and the byte range of each block. A lookup
+is a binary search in the directory, and then a range read of just the blocks that can hold the key.
 
 Both levels are cut into shards, one per task of the sort, so no machine needs a whole directory.
 """
@@ -50,7 +50,8 @@ def look_up(urls: DataFrame, folder: str, match: str = "exact") -> DataFrame:
     """The `CAPTURE`s for the `url` column of `urls`, after the key prefix that `matched`.
 
     `match` is `exact`, `prefix` (of the path), `host` or `domain` (with its subdomains). URLs with
-    the same key ask once, a null URL finds the pages that had none, and an unknown one finds nothing.
+    the same key ask once, a null URL finds the pages that had none, and an unknown one finds
+    nothing.
     """
     spark = urls.sparkSession
     uri = as_uri(spark, folder)
@@ -119,7 +120,8 @@ def _locate(rows: Iterable[dict], uri: str, shards: Sequence[dict]) -> Iterator[
 
 
 def _search(reads: Iterable[dict], uri: str) -> Iterator[dict]:
-    for (name, offset, length), in_block in groupby(reads, itemgetter("blocks", "offset", "length")):
+    block = itemgetter("blocks", "offset", "length")
+    for (name, offset, length), in_block in groupby(reads, block):
         with Folder(uri).open(name) as file:
             lines = gzip.decompress(file.read_at(length, offset)).splitlines()
         for prefix in map(itemgetter("prefix"), in_block):

@@ -2,8 +2,8 @@
 
 A template declares a finite-state machine whose states are the roles. Its transitions say who may
 speak after whom, and entering a state emits the turn's segments, each flagged for whether a model
-should learn from it. What is emitted depends on the state alone, so the order of turns is checked on
-roles only, and no text is shuffled before whole conversations are asked for.
+should learn from it. What is emitted depends on the state alone, so the order of turns is checked
+on roles only, and no text is shuffled before whole conversations are asked for.
 """
 
 from __future__ import annotations
@@ -147,7 +147,9 @@ def check_turn_order(turns: DataFrame, template: ChatTemplate = CHATML) -> DataF
         F.min(F.when(error.isNotNull(), F.struct(turn, error.alias("error")))).alias("first"),
         F.max(F.struct(turn, role)).alias("last"),
     )
-    finished = F.col("last.role").isin([name for name, state in template.roles.items() if state.final])
+    finished = F.col("last.role").isin(
+        [name for name, state in template.roles.items() if state.final]
+    )
     unfinished = F.struct("last.turn", F.lit("unfinished").alias("error"))
     fault = F.coalesce("first", F.when(~finished, unfinished))
     return verdicts.select(
@@ -162,9 +164,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
     `check_turn_order`. Invalid conversations are formatted too, so that nothing is lost unseen. For
     conversations too large for one row, use `emit_segments`.
 
-    Null roles and texts count as empty, and the rows without a `conv_id` form one conversation. Rows
-    without a number come first, and those with equal numbers in the order of their written form;
-    repeated rows are repeated. Other columns are ignored, and an empty table gives no row.
+    Null roles and texts count as empty, and the rows without a `conv_id` form one conversation.
+    Rows without a number come first, and those with equal numbers in the order of their written
+    form; repeated rows are repeated. Other columns are ignored, and an empty table gives no row.
     """
     in_order = F.sort_array(F.collect_list(F.struct("turn", "segments")))
     conversations = (
@@ -188,7 +190,9 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = CHATML) -
     read_back = formatted.withColumns(
         {"turns": template.parse(F.col("text")), "learned": template.unescaped(learned)}
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read_back.select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),

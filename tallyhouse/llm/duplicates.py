@@ -6,8 +6,9 @@ No list of pairs is ever made, however large a bucket or a group of copies is:
 2. Each node that shares a band bucket gets an anchor: the most central node of its largest bucket.
    The nodes of an anchor meet it, and each other, in blocks of bounded size. This takes linear time
    and settles every group whose members resemble one original.
-3. Buckets that still span several groups are compared in tiles, by signatures alone, leaving out the
-   pairs within a bucket's main group. Nodes that may have a link then meet, two blocks at a time.
+3. Buckets that still span several groups are compared in tiles, by signatures alone, leaving out
+   the pairs within a bucket's main group. Nodes that may have a link then meet, two blocks at a
+   time.
 
 Wherever texts meet, the pairs with a high enough estimate are confirmed on their full sets, unless
 they are connected already. Only a spanning forest leaves a task.
@@ -39,10 +40,10 @@ def near_duplicate_groups(docs: DataFrame, scheme: BitMinHash = BitMinHash()) ->
     """For each row of `docs` (`doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the lowest id that a chain of near duplicates leads to, and only that document
-    is `kept`. A text that is null or has no word is linked with nothing. Repeated rows give repeated
-    results, and different texts under one id share their links. A row without an id joins a document
-    with the same shingles if there is one; otherwise it is kept, with a null `component_id`. Other
-    columns are ignored, and an empty table gives an empty result.
+    is `kept`. A text that is null or has no word is linked with nothing. Repeated rows give
+    repeated results, and different texts under one id share their links. A row without an id joins
+    a document with the same shingles if there is one; otherwise it is kept, with a null
+    `component_id`. Other columns are ignored, and an empty table gives an empty result.
     """
     sketch = per_value(docs.sparkSession, scheme.sketch, SKETCH)
     sketches = materialize(docs.select("doc_id", F.inline(F.array(sketch(utf8("text"))))))
@@ -117,7 +118,7 @@ def _anchors(members: DataFrame) -> DataFrame:
 
 
 def _in_blocks(nodes: DataFrame, *keys: str) -> DataFrame:
-    """Deal the nodes that agree in `keys` over as many values of `block` as their size calls for."""
+    """Deal the nodes that agree in `keys` over as many blocks as their size calls for."""
     load = F.greatest(F.lit(BLOCK_SHINGLES // BLOCK_NODES), "n_shingles")
     counts = nodes.groupBy(*keys).agg(F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("blocks"))
     block = F.xxhash64(*keys, F.pmod(F.xxhash64("node"), "blocks"))
@@ -172,8 +173,8 @@ def _links_between_blocks(
 def _tiles(members: DataFrame, blocked: DataFrame) -> DataFrame:
     """The members of unsettled buckets, each in every `tile` of its `part` of the bucket.
 
-    A bucket's strays fill the parts from 0, and its main label those after them. A tile is a part of
-    strays with itself or with a later part.
+    A bucket's strays fill the parts from 0, and its main label those after them. A tile is a part
+    of strays with itself or with a later part.
     """
 
     def parts_for(count: Column) -> Column:

@@ -50,8 +50,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """The `text` and `label` of the documents under at most `size` of the ids in `labels`.
 
-    `labels` has `doc_id` and `label`. Null ids and labels are ignored, and an id with several labels
-    gets the greatest. The ids are chosen by hash and broadcast, so no text is shuffled.
+    `labels` has `doc_id` and `label`. Null ids and labels are ignored, and an id with several
+    labels gets the greatest. The ids are chosen by hash and broadcast, so no text is shuffled.
     """
     known = labels.dropna(subset=["doc_id", "label"])
     one_each = known.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -60,6 +60,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: str) -> DataFrame:
-    """The rows of `docs`, unchanged, for which the columns that `judge` adds to `text` meet a condition."""
+    """The rows of `docs`, unchanged, where `verdict` holds for what `judge` makes of `text`."""
     whole_row = F.struct(*map(quoted, docs.columns)).alias("row")
     return judge(docs.select("text", whole_row)).where(verdict).select("row.*")

@@ -52,7 +52,7 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode every document, and return its token count and a digest of either result."""
+    """Encode and decode every document, and return its token count and two digests."""
     compiled = load_tokenizer(tokenizer)
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), compiled, packed=True)
     return bpe.decode(encoded, compiled).select(
@@ -64,7 +64,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of four-word shingles overlap by 80%, and keep one of each."""
+    """Group the documents whose four-word shingles overlap by 0.8, and keep one of each group."""
     docs = read_table(spark, data_dir, "documents")
     return duplicates.near_duplicate_groups(docs, BitMinHash(shingle_words=4))
 
@@ -85,11 +85,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str, trusted_texts: int = 20_000) -> DataFrame:
-    """Hold every document against the base rules, and against a sample of texts labelled as good."""
+    """Hold every document against the base rules and a sample of texts labelled as good."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(1).alias("label"))
     ratios = quality_rules.fit_ngram_ratios(labelled_sample(docs, good, trusted_texts), docs)
-    return quality_rules.apply_quality_rules(docs.select("doc_id", "text"), ratios).drop("text")
+    verdicts = quality_rules.apply_quality_rules(docs.select("doc_id", "text"), ratios)
+    return verdicts.select(*verdicts.drop("text", "log_ratio").columns, "log_ratio")
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to rotating weights at the corpus's own size; return each document's share."""
+    """Mix the sources to rotating weights at the same size, and return each document's share."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.plan_mix(docs, rotating_weights(docs)).usage()
 
@@ -126,8 +127,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10, every: int = 100) -> DataFrame:
-    """Index all embeddings, and find the nearest others for each id that is a multiple of `every`."""
+    """Index all embeddings, and find the neighbours of each id that is a multiple of `every`."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % every == 0)
     result = graph_search.nearest_neighbours(nn_descent.build_graph(embeddings), queries, k)
     return result.neighbours.withColumn("measured_recall", F.lit(result.recall))
+
+
+JOBS = (
+    token_digests,
+    duplicate_groups,
+    document_languages,
+    quality_scores,
+    rule_verdicts,
+    formatted_chats,
+    archived_pages,
+    source_mix,
+    toxicity_scores,
+    nearest_vectors,
+)

@@ -1,7 +1,7 @@
 """Language identification by compression.
 
-Each language has a Zstandard raw-content dictionary of its own words. A text belongs to the language
-whose dictionary compresses it best, and is rejected if the runner-up does nearly as well.
+Each language has a Zstandard raw-content dictionary of its own words. A text belongs to the
+language whose dictionary compresses it best, and is rejected if the runner-up does nearly as well.
 """
 
 from __future__ import annotations
@@ -132,7 +132,7 @@ def _distinct_words(text: bytes) -> list[bytes]:
 
 
 def _pieces(words: list[bytes]) -> list[bytes]:
-    """Runs of words. A word comes once in each, as repeats shrink equally under all dictionaries."""
+    """Runs of distinct words. Repeats would shrink equally under all dictionaries."""
     return [
         b" ".join([PADDING, *dict.fromkeys(words[start : start + PIECE_WORDS]), PADDING])
         for start in range(0, len(words), PIECE_WORDS)

@@ -2,8 +2,8 @@
 
 Each source is a queue that goes through its shuffled documents a few times. A document's virtual
 finish time is its source's running size divided by the source's weight. Sorting all queues by that
-time interleaves them so that every prefix has the target proportions, and the mix is the prefix that
-fits the budget. When a queue runs out, the others share its place by weight.
+time interleaves them so that every prefix has the target proportions, and the mix is the prefix
+that fits the budget. When a queue runs out, the others share its place by weight.
 """
 
 from __future__ import annotations
@@ -61,9 +61,9 @@ def plan_mix(
     Documents are taken whole and at most `epochs` times. The mix stops before the first that would
     exceed the budget, so a source misses its target by about one document. Reruns agree.
 
-    The null source is a source like any other. One without a positive weight is not used, and nor is
-    a null or empty text. Repeated rows are separate documents. Equal finish times go to the first
-    source by name. Other columns are ignored, and an empty table gives an empty mix.
+    The null source is a source like any other. One without a positive weight is not used, and nor
+    is a null or empty text. Repeated rows are separate documents. Equal finish times go to the
+    first source by name. Other columns are ignored, and an empty table gives an empty mix.
     """
     if epochs < 1:
         raise ValueError("A mix needs at least one epoch.")

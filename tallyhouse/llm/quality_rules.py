@@ -1,8 +1,8 @@
 """Quality rules in plain Spark SQL: fixed counts, and a likelihood ratio of hashed n-grams.
 
 The ratio follows Xie et al., "Data Selection for Language Models via Importance Resampling" (2023).
-Trusted texts and the raw corpus each give a multinomial over hashed unigrams and bigrams. Instead of
-being resampled, every document is held against one threshold on its mean log-ratio.
+Trusted texts and the raw corpus each give a multinomial over hashed unigrams and bigrams. Instead
+of being resampled, every document is held against one threshold on its mean log-ratio.
 """
 
 from __future__ import annotations
@@ -42,14 +42,16 @@ class NgramRatios:
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<bigint>")
 
         def mean(hashes: Column) -> Column:
-            total = _total(hashes, lambda hashed: table[hashed.bitwiseAND(len(self.log_ratios) - 1)])
+            total = _total(
+                hashes, lambda hashed: table[hashed.bitwiseAND(len(self.log_ratios) - 1)]
+            )
             return total / F.greatest(F.size(hashes), F.lit(1)) / UNITS_PER_NAT
 
         return let(ngram_hashes(text), mean)
 
 
 def fit_ngram_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**14) -> NgramRatios:
-    """Count the n-grams of every `text` in both tables. Without trusted text all ratios are even."""
+    """Count the n-grams of every `text` in both tables. Without trusted text, ratios are even."""
     if buckets.bit_count() != 1:
         raise ValueError("The number of buckets must be a power of two.")
 
@@ -91,8 +93,9 @@ def apply_quality_rules(
 def text_statistics(text: Column) -> Column:
     """A struct of five counts. Words are the runs between ASCII white space.
 
-    `n_words`; `word_chars`, the characters in them; `n_symbols`; `n_dup_lines`, the lines with a word
-    that equal an earlier line; `n_repeat_words`, the words in five-word windows that occur again.
+    `n_words`; `word_chars`, the characters in them; `n_symbols`; `n_dup_lines`, the lines with a
+    word that equal an earlier line; `n_repeat_words`, the words in five-word windows that occur
+    again.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 

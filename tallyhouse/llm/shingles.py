@@ -73,7 +73,7 @@ class BitMinHash:
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or not 0 < self.bits <= 32:
             raise ValueError("Give at least one word, 1 to 100 percent and 1 to 32 bits.")
         if self.permutations % 64 or not self.band_rows:
-            raise ValueError("Give a multiple of 64 permutations, enough for this chance of a miss.")
+            raise ValueError("Give a multiple of 64 permutations, enough for so few misses.")
 
     @cached_property
     def band_rows(self) -> int:
@@ -93,7 +93,7 @@ class BitMinHash:
         return self._corrected(sum(chance <= self.miss for chance in accumulate(chances)))
 
     def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None, np.ndarray | None]:
-        """The size and digest of a text's set, its packed signature, and its bucket in each band."""
+        """The size and digest of a text's set, its packed signature, and its band buckets."""
         shingles = shingle_hashes(text, self.shingle_words)
         if not len(shingles):
             return 0, None, None, None

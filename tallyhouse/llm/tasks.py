@@ -71,7 +71,7 @@ def map_rows(
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows over all shuffle partitions. Spark would merge small ones, whatever work they mean."""
+    """Deal rows over all shuffle partitions, which Spark would merge as the rows are small."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

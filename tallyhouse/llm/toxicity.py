@@ -1,10 +1,10 @@
 """Toxic passages, as the maximum-scoring segments of a text.
 
-A token scores its log-odds of coming from a toxic text, under an informative Dirichlet prior (Monroe,
-Colaresi and Quinn, 2008), less a fixed cost. One linear scan finds all maximal segments (Ruzzo and
-Tompa, 1999). In clean text their scores follow an extreme-value law (Karlin and Altschul, 1990),
-which gives each passage a p-value. A text's evidence adds up the surprise of its passages, and is
-calibrated to the chance that the text is toxic.
+A token scores its log-odds of coming from a toxic text, under an informative Dirichlet prior
+(Monroe, Colaresi and Quinn, 2008), less a fixed cost. One linear scan finds all maximal segments
+(Ruzzo and Tompa, 1999). In clean text their scores follow an extreme-value law (Karlin and
+Altschul, 1990), which gives each passage a p-value. A text's evidence adds up the surprise of its
+passages, and is calibrated to the chance that the text is toxic.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ class Segment(NamedTuple):
 def maximal_segments(scores: Iterable[tuple[int, float]], cost: float = 0.0) -> list[Segment]:
     """All maximal scoring segments, in order and in linear time.
 
-    `scores` are pairs of ascending places and their scores. Every place costs `cost`, listed or not.
-    A segment is maximal if it outscores all its parts, and no segment around it does the same.
+    `scores` are pairs of ascending places and their scores. Every place costs `cost`, listed or
+    not. A segment is maximal if it outscores all its parts, and no segment around it does the same.
     """
     # A candidate's places, the running total before and after it, and the nearest earlier candidate
     # that starts from a lower total. Following those skips all candidates that cannot absorb it.
@@ -139,7 +139,9 @@ class ToxicityModel:
         evidence = self.law.evidence([segment.score for segment in segments], len(tokens))
         chance = float(_logistic(self.intercept + self.slope * evidence))
 
-        significant = [part for part in segments if self.law.is_significant(part.score, len(tokens))]
+        significant = [
+            part for part in segments if self.law.is_significant(part.score, len(tokens))
+        ]
         spans = [token.span() for token in _TOKEN.finditer(folded)] if significant else []
         passages = [
             (spans[start][0], spans[end - 1][1], score, math.exp(-surprise))
@@ -158,9 +160,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most `sample_size` ids with a non-null `toxic` (0/1) in `labels`.
 
-    Copies, and most near copies, count once. The model keeps the `lexicon_size` best words and stems.
-    The law and the calibration are fitted on scores that leave each text's own words out of the
-    counts. Without labels, no text is predicted to be toxic.
+    Copies, and most near copies, count once. The model keeps the `lexicon_size` best words and
+    stems. The law and the calibration are fitted on scores that leave each text's own words out of
+    the counts. Without labels, no text is predicted to be toxic.
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
@@ -172,7 +174,9 @@ def fit_toxicity(
     )
     lexicon, *without_own = _fit_lexicons(sample, lexicon_size)
 
-    scan = per_value(spark, partial(_scan_apart, without_own), "tokens bigint, scores array<double>")
+    scan = per_value(
+        spark, partial(_scan_apart, without_own), "tokens bigint, scores array<double>"
+    )
     scanned = with_fields(sample, scan(F.struct("label", "text")))
     examples = sorted(scanned.select("label", "tokens", "scores").collect())
     by_chance = [score for example in examples if not example.label for score in example.scores]
@@ -198,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def _fit_lexicons(sample: DataFrame, size: int) -> list[Lexicon]:
-    """The lexicon, then the same as if one clean text with each word, or one toxic, were left out."""
+    """The lexicon, then the same with one clean and with one toxic text fewer for each word."""
     features = per_value(sample.sparkSession, _features, "array<array<string>>")(F.col("text"))
     counts = materialize(
         sample.select("label", F.posexplode(features).alias("is_stem", "features"))
@@ -250,7 +254,7 @@ def _logistic(log_odds):
 
 
 def _folded(text: bytes) -> str:
-    """The text in lower case, with every character in its place. Only one capital would become two."""
+    """The text in lower case, each character in its place. Only one capital would become two."""
     return text.decode(errors="replace").replace("İ", "i").lower()
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 UNKNOWN_URL = "about:blank"
 
 # After the scheme and the user: the host, port, path and query. The fragment is left over.
-_PARTS = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+_PARTS = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+)
 _IP_ADDRESS = r"^(\[.*|[0-9.]+)$"
 
 
 def target_uri(url: Column) -> Column:
-    """A URL fit for one line: white space and controls are percent-encoded, and none is `UNKNOWN_URL`."""
+    """A URL with white space and controls percent-encoded. A missing one is `UNKNOWN_URL`."""
 
     def encoded(character: Column) -> Column:
         escape = F.format_string("%%%02X", F.ascii(character))

@@ -1,7 +1,7 @@
 """Writing pages to WARC 1.1 archives (ISO 28500), and reading records back by byte range.
 
-Every record is a gzip member of its own, so any WARC tool can read the files from the start, and one
-record can be fetched by its offset and length. `capture_index` finds those by URL.
+Every record is a gzip member of its own, so any WARC tool can read the files from the start, and
+one record can be fetched by its offset and length. `capture_index` finds those by URL.
 """
 
 import base64
@@ -53,9 +53,10 @@ def write_archives(
     """Add a record for each row of `pages` (`page_id`, `url`, `html`), and return the `CAPTURE`s.
 
     The payload is the HTML in UTF-8, null as empty. Of the pages with equal payloads of at least
-    `min_revisit_bytes`, the one with the lowest id and then URL is a response, and the others revisit
-    it; a null id comes last. A repeated row repeats its record. URLs are written as by `target_uri`,
-    and `captured_at` defaults to now. Other columns are ignored, and an empty table writes no file.
+    `min_revisit_bytes`, the one with the lowest id and then URL is a response, and the others
+    revisit it; a null id comes last. A repeated row repeats its record. URLs are written as by
+    `target_uri`, and `captured_at` defaults to now. Other columns are ignored, and an empty table
+    writes no file.
     """
     spark = pages.sparkSession
     uri = as_uri(spark, folder)
@@ -83,13 +84,14 @@ def write_archives(
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The `RECORD` at each `file`, `offset` and `length`, by range reads.
 
-    A revisit has no `payload`, and names its response in `original_id`. A payload that does not match
-    its digest fails the job.
+    A revisit has no `payload`, and names its response in `original_id`. A payload that does not
+    match its digest fails the job.
     """
     uri = as_uri(captures.sparkSession, folder)
     places = captures.select("file", "offset", "length")
     nearby = spread(places, "file", F.floor(F.col("offset") / STRETCH_BYTES))
-    return map_rows(nearby.sortWithinPartitions("file", "offset"), lambda rows: _read(rows, uri), RECORD)
+    in_order = nearby.sortWithinPartitions("file", "offset")
+    return map_rows(in_order, lambda rows: _read(rows, uri), RECORD)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -115,7 +117,9 @@ def parse_record(record: bytes) -> dict:
     """The `RECORD` fields of one uncompressed record."""
     head, _, rest = record.partition(_BLANK_LINE)
     version, *lines = head.decode().split("\r\n")
-    fields = {name.lower(): value.strip(" \t") for name, value in (line.split(":", 1) for line in lines)}
+    fields = {
+        name.lower(): value.strip(" \t") for name, value in (line.split(":", 1) for line in lines)
+    }
     length = int(fields.get("content-length", -1))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
         raise ValueError(f"Not a whole WARC record: {record[:80]!r}")
@@ -187,7 +191,8 @@ def _read(places: Iterable[dict], uri: str) -> Iterator[dict]:
     for name, in_file in groupby(places, itemgetter("file")):
         with Folder(uri).open(name) as archive:
             for place in in_file:
-                yield parse_record(gzip.decompress(archive.read_at(place["length"], place["offset"])))
+                member = archive.read_at(place["length"], place["offset"])
+                yield parse_record(gzip.decompress(member))
 
 
 def _head(first_line: str, fields: dict) -> bytes:

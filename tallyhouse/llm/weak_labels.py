@@ -97,7 +97,9 @@ class LabelModel:
         return float(self.posterior(np.array([votes]))[0])
 
 
-def estimate_label_model(votes: np.ndarray, counts: np.ndarray, max_steps: int = 1000) -> LabelModel:
+def estimate_label_model(
+    votes: np.ndarray, counts: np.ndarray, max_steps: int = 1000
+) -> LabelModel:
     """Fit the model to distinct rows of `votes`, starting from the share of good votes in each."""
     cast = np.eye(3)[votes]
     good = ((votes == GOOD).sum(axis=1) + 0.5) / ((votes != ABSTAIN).sum(axis=1) + 1)
@@ -163,7 +165,9 @@ def fit_quality(
     good = per_value(spark, labels.chance_of_good, "double")(F.col("votes"))
     features = per_value(spark, partial(_feature_vector, buckets), VectorUDT())(F.col("text"))
     examples = materialize(
-        with_votes(texts.where(drawn).distinct()).select(good.alias("good"), features.alias("features"))
+        with_votes(texts.where(drawn).distinct()).select(
+            good.alias("good"), features.alias("features")
+        )
     )
     if examples.isEmpty():
         return QualityModel(np.zeros(buckets), 0.0, labels)
@@ -176,7 +180,7 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add or replace `score`, the chance that a text is good, and `kept`, which holds from one half.
+    """Add or replace `score`, the chance that a text is good, and `kept` (from one half on).
 
     Every row is judged on its whole text alone; none is shuffled or dropped. A text that is null or
     has no word scores 0.
@@ -185,8 +189,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     return with_fields(docs, assess(utf8(text)))
 
 
-# A word's shape has "a" for a small or non-ASCII letter, "A" for a capital, "0" for a digit, "." for
-# the end of a sentence, "," for the other marks of prose and "#" for any other sign.
+# A word's shape has "a" for a small or non-ASCII letter, "A" for a capital, "0" for a digit, "."
+# for the end of a sentence, "," for the other marks of prose and "#" for any other sign.
 _CLASSES = {
     "#": bytes(set(range(128)) - set(string.whitespace.encode())),
     "a": string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -228,7 +232,7 @@ def measures(text: bytes) -> Measures:
 
 
 def hashed_features(text: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of a text's words, word shapes, repeated phrases and end, with their root shares."""
+    """The buckets of a text's words, word shapes, repeats and end, with their root shares."""
     words = word_hashes(text.split())
     if not len(words):
         return np.empty(0, int), np.empty(0)

@@ -33,7 +33,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:
-    """`ODD_TEXTS` under their positions, then a repeated row and a row of nulls, with extra columns."""
+    """`ODD_TEXTS` by position, a repeated row and a row of nulls, all with extra columns."""
     rows = [(number, text, "xx", "web", None) for number, text in enumerate(ODD_TEXTS)]
     return with_clashing_columns(frame(spark, DOCUMENTS, [*rows, rows[3], (None,) * 5]))
 

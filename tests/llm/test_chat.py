@@ -30,7 +30,9 @@ INTERVIEW = ChatTemplate(
 
 
 def test_segments_worked_out_by_hand(spark):
-    turns = frame(spark, TURNS, [(1, 9, "assistant", "Hi<|im_end|>"), (1, 2, "user", "Hello & bye")])
+    turns = frame(
+        spark, TURNS, [(1, 9, "assistant", "Hi<|im_end|>"), (1, 2, "user", "Hello & bye")]
+    )
     [row] = chat.format_conversations(turns).collect()
     assert row.segments == [
         ("<|im_start|>user\n", False),
@@ -55,12 +57,16 @@ def test_a_template_declares_its_own_roles_markers_and_loss(spark):
 
 def test_any_roles_and_texts_are_read_back_exactly(spark):
     random = Random(0)
-    parts = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|im_", "end|>", "␛", "␛1;", "0;", "\n", "😀"]
+    parts = [
+        "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|im_", "end|>", "␛", "␛1;", "0;", "\n", "😀"
+    ]
 
     def noise():
         return "".join(random.choices([*parts, "assistant"], k=random.randrange(6)))
 
-    chats = [[(random.choice([noise(), "assistant"]), noise()) for _ in range(4)] for _ in range(200)]
+    chats = [
+        [(random.choice([noise(), "assistant"]), noise()) for _ in range(4)] for _ in range(200)
+    ]
     chats.append([("user", LONG_TEXT), ("assistant", LONG_TEXT)])
     rows = [(n, turn, *said) for n, turns in enumerate(chats) for turn, said in enumerate(turns)]
     random.shuffle(rows)

@@ -56,7 +56,8 @@ def test_pairs_right_at_the_threshold_share_a_band_and_pass_the_estimate(size):
         words = [f"{trial}-{number}" for number in range(size)]
         full, part = (scheme.sketch(" ".join(words[:n]).encode()) for n in (size, size * 4 // 5))
         assert np.any(full[3] == part[3])
-        assert scheme.estimates(*(scheme.unpack([s[2]]) for s in (full, part))) >= scheme.least_estimate
+        signatures = (scheme.unpack([sketch[2]]) for sketch in (full, part))
+        assert scheme.estimates(*signatures) >= scheme.least_estimate
 
 
 def test_groups_of_every_shape_equal_brute_force(spark, monkeypatch):
@@ -95,7 +96,9 @@ def test_odd_rows_are_linked_with_nothing(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(Random(1), 100)
-    texts = [(2**63 - 1, text), (-(2**63), f"{text} more"), (7, "x"), (7, "x"), (8, None), (None, "x")]
+    texts = [
+        (2**63 - 1, text), (-(2**63), f"{text} more"), (7, "x"), (7, "x"), (8, None), (None, "x")
+    ]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [(*row, "xx", None, 1) for row in texts]))
     rows = rows_of(docs)
     result = duplicates.drop_near_duplicates(docs)

@@ -45,7 +45,9 @@ def test_a_narrow_margin_is_rejected_but_still_named(model):
 
 def test_odd_rows_get_a_verdict(spark, model):
     docs = odd_documents(spark)
-    rows = rows_of(language.identify_languages(docs, model).select("lang_pred", "score", "rejected"))
+    rows = rows_of(
+        language.identify_languages(docs, model).select("lang_pred", "score", "rejected")
+    )
     without_letters = [*rows[:4], *rows[-2:]]
     assert without_letters == [("und", 0.0, True)] * 6
     assert all(name in SYLLABLES and 0 <= score <= 1 for name, score, _ in rows[4:-2])

@@ -21,11 +21,15 @@ def weights(spark, **by_source):
 def test_a_mix_worked_out_by_hand(spark):
     """Of 40 words, `b` could have 20 but supplies 6, so `a` and `c` share the other 34."""
     sources = [*"a" * 10, "b", *"c" * 8, "unlisted"]
-    docs = frame(spark, DOCS, [(number, source, "two words") for number, source in enumerate(sources)])
+    docs = frame(
+        spark, DOCS, [(number, source, "two words") for number, source in enumerate(sources)]
+    )
     mix = mixing.plan_mix(docs, weights(spark, a=1, b=2, c=1, absent=5))
     shares = mix.usage().groupBy("source", "source_size", "target").sum("taken")
     assert_same_rows(
-        rows_of(shares), [("a", 20, 17.0, 18), ("b", 2, 6.0, 6), ("c", 16, 17.0, 16), ("unlisted", 2, 0.0, 0)]
+        rows_of(shares), [
+            ("a", 20, 17.0, 18), ("b", 2, 6.0, 6), ("c", 16, 17.0, 16), ("unlisted", 2, 0.0, 0)
+        ]
     )
     assert "".join(row.source for row in mix.documents(docs).collect()) == "babcb" + "ac" * 7 + "a"
 
@@ -34,10 +38,14 @@ def test_every_prefix_is_fair_and_reruns_agree(spark, monkeypatch, settings):
     monkeypatch.setattr("tallyhouse.operators.sequences.SLICE_BITS", 5)
     random, shares = Random(0), {"hot": 1, "warm": 2, "cold": 3}
     sources = random.choices(list(shares), [6, 3, 2], k=900)
-    docs = frame(spark, DOCS, [(n, name, "w " * random.randint(1, 9)) for n, name in enumerate(sources)])
+    docs = frame(
+        spark, DOCS, [(n, name, "w " * random.randint(1, 9)) for n, name in enumerate(sources)]
+    )
 
     def mixed(rows, seed=0):
-        return rows_of(mixing.plan_mix(rows, weights(spark, **shares), 3000, seed=seed).documents(rows))
+        return rows_of(
+            mixing.plan_mix(rows, weights(spark, **shares), 3000, seed=seed).documents(rows)
+        )
 
     first, served = mixed(docs), Counter()
     for _, source, text in first:

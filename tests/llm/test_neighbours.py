@@ -17,7 +17,9 @@ EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 def by_brute_force(vectors, query_ids, k):
     vectors = {vec_id: np.float32(vector).tolist() for vec_id, vector in vectors}
     for asking in query_ids:
-        others = sorted((math.dist(vectors[asking], v), n) for n, v in vectors.items() if n != asking)
+        others = sorted(
+            (math.dist(vectors[asking], v), n) for n, v in vectors.items() if n != asking
+        )
         yield from ((asking, rank, n, distance) for rank, (distance, n) in enumerate(others[:k], 1))
 
 
@@ -48,14 +50,18 @@ def test_the_beam_widens_until_new_queries_reach_the_recall(spark, graph, points
     strangers = list(enumerate(np.random.default_rng(1).normal(size=(60, 8)).tolist(), 10_000))
     queries = frame(spark, EMBEDDINGS, strangers)
     result = graph_search.nearest_neighbours(graph, queries, 3, beam=16, audited_queries=30)
-    expected = [row for asking in strangers for row in by_brute_force([*points, asking], [asking[0]], 3)]
+    expected = [
+        row for asking in strangers for row in by_brute_force([*points, asking], [asking[0]], 3)
+    ]
     assert result.recall >= 0.95 and recall(rows_of(result.neighbours), expected) >= 0.95
 
 
 def test_copies_ties_and_unusable_vectors(spark):
     usable = [(number, [1.0, 1.0]) for number in range(10, 70)]
     usable += [(1, [1.0, 2.0]), (2, [2.0, 1.0]), (-(2**63), [-0.0, 5.0]), (3, [3e38, -3e38])]
-    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
+    broken = [
+        None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]
+    ]
     rows = [*usable, usable[0], (None, [1.0, 2.0]), *enumerate(broken, 100)]
     embeddings = with_clashing_columns(frame(spark, EMBEDDINGS, rows))
     graph = nn_descent.build_graph(embeddings)

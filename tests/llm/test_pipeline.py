@@ -1,8 +1,9 @@
-"""Each stage of the pipeline acts on what the one before it kept, and every job takes empty tables."""
+"""Each pipeline stage acts on what the one before it kept, and every job takes empty tables."""
 
 from __future__ import annotations
 
 import os
+import runpy
 from collections import Counter
 from hashlib import sha256
 
@@ -73,21 +74,14 @@ def test_token_digests_equal_those_of_the_library(spark, sample_dir, library):
     assert_same_rows(rows_of(jobs.token_digests(spark, sample_dir)), expected)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.token_digests,
-        jobs.duplicate_groups,
-        jobs.document_languages,
-        jobs.quality_scores,
-        jobs.rule_verdicts,
-        jobs.formatted_chats,
-        jobs.archived_pages,
-        jobs.source_mix,
-        jobs.toxicity_scores,
-        jobs.nearest_vectors,
-        corpus_pipeline.run,
-    ],
-)
+def test_a_job_runs_as_a_command(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.cli.build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["llm", "formatted_chats", sample_dir, str(tmp_path)])
+    runpy.run_module("tallyhouse.llm", run_name="__main__")
+    conversations = query(sample_dir, "SELECT DISTINCT conv_id, NULL FROM conversations")
+    assert_same_rows(query(tmp_path, "SELECT conv_id, error FROM formatted_chats"), conversations)
+
+
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []

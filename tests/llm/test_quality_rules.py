@@ -26,7 +26,9 @@ def counted_by_hand(text):
     words, lines = words_in(text), [line for line in text.split("\n") if words_in(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeats = {
+        n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -48,7 +50,9 @@ def test_counts_on_random_texts_and_at_the_limits(spark):
     random, parts = Random(0), ["a ", "a ", "b ", "b\n", "\n", "\r\n", "😀<\x0b", "\x85\xa0"]
     texts = ["".join(random.choices(parts, k=random.randrange(80))) for _ in range(300)]
     fillers = [" ".join(map(str, range(count))) for count in (9, 10, 39, 40)]
-    assert_counts(documents(spark, [*texts, *fillers, *(f"a b c d e {n} a b c d e" for n in fillers)]))
+    assert_counts(
+        documents(spark, [*texts, *fillers, *(f"a b c d e {n} a b c d e" for n in fillers)])
+    )
 
 
 def test_counts_on_odd_rows_and_on_none(spark):
@@ -64,7 +68,9 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
 
     buckets, trusted = 4096, ["the cat sat", "the dog sat"] * 3000
     raw = [*trusted, *["buy $$$ now"] * 3000]
-    ratios = quality_rules.fit_ngram_ratios(documents(spark, trusted), documents(spark, raw), buckets)
+    ratios = quality_rules.fit_ngram_ratios(
+        documents(spark, trusted), documents(spark, raw), buckets
+    )
     in_trusted, in_raw, prior = ngrams(*trusted), ngrams(*raw), SMOOTHING * buckets
 
     def log_ratio(gram):
@@ -90,7 +96,9 @@ def test_without_trusted_text_all_ratios_are_even(spark):
 
 def test_the_sample_is_judged_well_without_python(spark, sample_dir):
     result = jobs.rule_verdicts(spark, sample_dir, trusted_texts=150)
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString()
+    )
     kept = dict(rows_of(result.select("doc_id", "kept")))
     labels = query(sample_dir, "SELECT doc_id, quality = 1 FROM labels")
     assert np.mean([kept[doc_id] for doc_id, good in labels if good]) > 0.95

@@ -26,10 +26,14 @@ INSULTS = ["grumblewick", "snarfhead", "blort"]
 def segments_by_exhaustive_search(scores, start, end):
     """The best segment, shortest first, and then the same on either side of it."""
     spans = combinations(range(start, end + 1), 2)
-    total, _, first, after = max(((sum(scores[a:b]), a - b, a, b) for a, b in spans), default=[0] * 4)
+    total, _, first, after = max(
+        ((sum(scores[a:b]), a - b, a, b) for a, b in spans), default=[0] * 4
+    )
     if total <= 0:
         return []
-    left, right = (segments_by_exhaustive_search(scores, *side) for side in ((start, first), (after, end)))
+    left, right = (
+        segments_by_exhaustive_search(scores, *side) for side in ((start, first), (after, end))
+    )
     return [*left, (first, after, total), *right]
 
 
@@ -84,7 +88,9 @@ def test_clean_texts_are_left_alone(model):
 def test_odd_rows_are_scored_with_and_without_labels(spark, model):
     docs = odd_documents(spark)
     for fitted in (model, toxicity.fit_toxicity(docs, frame(spark, LABELS, []))):
-        rows = rows_of(toxicity.score_toxicity(docs, fitted).select("score", "predicted", "passages"))
+        rows = rows_of(
+            toxicity.score_toxicity(docs, fitted).select("score", "predicted", "passages")
+        )
         assert len(rows) == docs.count()
         assert all(0 <= score < 0.5 and rest == [0, []] for score, *rest in rows)
 
@@ -92,7 +98,9 @@ def test_odd_rows_are_scored_with_and_without_labels(spark, model):
 def test_held_out_accuracy(spark, large_dir):
     truth = dict(query(large_dir, "SELECT doc_id, toxic = 1 FROM labels"))
     held_out = jobs.toxicity_scores(spark, large_dir).where("held_out").collect()
-    known = [(truth[row.doc_id], row.score, row.predicted) for row in held_out if row.doc_id in truth]
+    known = [
+        (truth[row.doc_id], row.score, row.predicted) for row in held_out if row.doc_id in truth
+    ]
     toxic, scores, predicted = map(np.array, zip(*known))
     assert area_under_curve(toxic, scores) > 0.95
     assert predicted[toxic].mean() > 0.88 and predicted[~toxic].mean() < 0.01

@@ -1,4 +1,4 @@
-"""Pages survive the archives exactly, and the index finds them. All pages are made up for the test."""
+"""Pages, all made up for the test, survive the archives exactly, and the index finds them."""
 
 from __future__ import annotations
 
@@ -74,7 +74,9 @@ def test_the_files_are_plain_warc(spark, tmp_path):
     (response, body), (revisit, headers_only) = records["response"], records["revisit"]
     assert body == headers_only + "é".encode() and body.startswith(b"HTTP/1.1 200 OK\r\n")
     assert response["WARC-Date"] == "2025-01-02T12:00:00Z"
-    assert response["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"] == f"sha1:{digest('é')}"
+    assert response["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"] == f"sha1:{
+        digest('é')
+    }"
     assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"] != revisit["WARC-Record-ID"]
 
 
@@ -91,7 +93,9 @@ def test_the_files_are_plain_warc(spark, tmp_path):
 )
 def test_lookups_lead_to_their_records(spark, site, url, match, expected):
     asked = frame(spark, "url STRING", zip([url, url, "http://a.aaa/", "http://z.zzz/"]))
-    records = warc.read_records(capture_index.look_up(asked, f"{site}/index", match), f"{site}/archives")
+    records = warc.read_records(
+        capture_index.look_up(asked, f"{site}/index", match), f"{site}/archives"
+    )
     assert_same_rows(
         rows_of(records.select("page_id", "url", "payload")),
         [(number, SITE[number], f"<p>{number}".encode()) for number in expected],
@@ -127,7 +131,9 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
         (None, None, "only here"),
     ]
     with_clashing_columns(frame(spark, PAGES, pages)).write.parquet(f"{tmp_path}/pages.parquet")
-    assert_same_rows(rows_of(jobs.archived_pages(spark, str(tmp_path)).drop("url")), described(pages))
+    assert_same_rows(
+        rows_of(jobs.archived_pages(spark, str(tmp_path)).drop("url")), described(pages)
+    )
 
 
 def test_the_sample_comes_back_through_several_shards(spark, sample_dir, settings, tmp_path):

@@ -1,4 +1,4 @@
-"""The label model finds accuracies without labels, and the scorer agrees with labels it never saw."""
+"""The label model finds accuracies unaided, and the scorer agrees with labels it never saw."""
 
 from __future__ import annotations
 
@@ -28,7 +28,9 @@ def test_accuracies_are_recovered_from_agreement_alone():
 
 def test_measures_worked_out_by_hand():
     measures = weak_labels.measures(b"go on GO! #1\n\ngo on GO! #1")
-    assert measures == pytest.approx((8, 18 / 8, 12 / 18, 4 / 18, 2 / 8, 4 / 8, 2 / 8, 2 / 8, 2 / 8, 0.5))
+    assert measures == pytest.approx(
+        (8, 18 / 8, 12 / 18, 4 / 18, 2 / 8, 4 / 8, 2 / 8, 2 / 8, 2 / 8, 0.5)
+    )
 
 
 def test_the_scorer_reaches_texts_on_which_all_labellers_abstain(spark):
@@ -45,7 +47,9 @@ def test_the_scorer_reaches_texts_on_which_all_labellers_abstain(spark):
 
 def test_odd_rows_are_scored_and_an_empty_table_teaches_nothing(spark):
     docs = odd_documents(spark)
-    rows = rows_of(weak_labels.score_quality(docs, weak_labels.fit_quality(docs)).select("score", "kept"))
+    rows = rows_of(
+        weak_labels.score_quality(docs, weak_labels.fit_quality(docs)).select("score", "kept")
+    )
     assert [*rows[:3], rows[-1]] == [(0.0, False)] * 4
     assert all(0 <= score <= 1 and kept == (score >= 0.5) for score, kept in rows)
     assert weak_labels.fit_quality(docs.limit(0)).assess(b"some words") == (0.5, True)
