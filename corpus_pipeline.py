@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights, at the same total size."""
+    """Repeat or leave out documents until the sources have their weights, at the same size."""
     return mixing.plan_mix(docs, rotating_weights(docs)).documents(docs)
 
 
