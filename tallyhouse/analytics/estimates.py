@@ -58,8 +58,8 @@ def approx_order_value_quantiles(tables: SalesTables, accuracy: int = 5000) -> D
     """Median and tail of order value per segment and year, within 1 / `accuracy` in rank.
 
     Each quantile is the value of a real order. A sketch holds floats, which cannot tell very large
-    amounts apart, so a second sketch picks among the orders that equal the estimate as floats. Where
-    they differ, that adds up to 1 / `TIE_STEPS` to the error.
+    amounts apart, so a second sketch picks among the orders that equal the estimate as floats.
+    Where they differ, that adds up to 1 / `TIE_STEPS` to the error.
     """
     group = F.struct("segment", F.year("order_date").cast("bigint").alias("year")).alias("group")
     totals = rollups.dated_order_totals(tables).join(tables.customers, "customer_id")

@@ -51,20 +51,30 @@ def sql_file(
     return row_counts(stored, "result")
 
 
-def build_parser() -> argparse.ArgumentParser:
+COMMANDS = (demo, sql_file, *JOBS.values())
+
+
+def build_parser(
+    jobs: Sequence[Job] = COMMANDS, default_format: str = "csv"
+) -> argparse.ArgumentParser:
     """One command per job, with the job's own parameters as its options."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Revenue reporting on Spark.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (demo, sql_file, *JOBS.values()):
+    for job in jobs:
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0]
-        _add_arguments(commands.add_parser(job.__name__, help=summary, description=purpose), job)
+        command = commands.add_parser(job.__name__, help=summary, description=purpose)
+        _add_arguments(command, job, default_format)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Sequence[Job] = COMMANDS,
+    default_format: str = "csv",
+) -> None:
     """Run a job, store its result if asked to, and print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, default_format).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
     result_format = options.pop("format", None)
     result = job(build_session(), **options)
@@ -73,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(ROWS_SHOWN, truncate=60)
 
 
-def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+def _add_arguments(command: argparse.ArgumentParser, job: Job, default_format: str) -> None:
     command.set_defaults(job=job)
     parameters = inspect.signature(job, eval_str=True).parameters
     for name, parameter in list(parameters.items())[1:]:
@@ -92,7 +102,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             )
     if "out_dir" not in parameters:
         command.add_argument("result_dir", metavar="OUTPUT", nargs="?", help="folder for its rows")
-        command.add_argument("--format", choices=FORMATS, default="csv", help="default: csv")
+        command.add_argument(
+            "--format", choices=FORMATS, default=default_format, help="default: %(default)s"
+        )
 
 
 def _how_to_read(annotation: Any) -> dict[str, Any]:

@@ -29,7 +29,8 @@ def parse_json_object(text: Column) -> Column:
     """The members of a text that is one JSON object, as an array of `key` and `value` texts.
 
     Numbers, arrays and objects come exactly as written, however long or deep. `from_json` would
-    reformat or refuse them, so it gets them as strings. It would also ignore what follows the object.
+    reformat or refuse them, so it gets them as strings. It would also ignore what follows the
+    object.
     """
     members = F.from_json(_quote_numbers(_quote_containers(text)), "map<string, string>")
     return F.when(_is_json_object(text), F.map_entries(members))
@@ -46,7 +47,9 @@ def _is_json_object(text: Column) -> Column:
     for token, mark in ((_STRING, '"'), (_SCALAR, "0"), (_SPACE, "")):
         outline = F.regexp_replace(outline, token, mark)
     containers = F.regexp_extract_all(text, F.lit(r"[\]}]"), 0)
-    rest = F.aggregate(containers, outline, lambda rest, _: F.regexp_replace(rest, _FLAT_CONTAINER, "0"))
+    rest = F.aggregate(
+        containers, outline, lambda rest, _: F.regexp_replace(rest, _FLAT_CONTAINER, "0")
+    )
     only_tokens = text.rlike(rf"\A\s*+\{{(?:{_STRING}|{_SCALAR}|{_SPACE}|[\[\]{{}}:,])*+\z")
     return only_tokens & (rest == "0")
 

@@ -33,8 +33,8 @@ def revenue_forecast(
     The last `held_out` days of sales are hidden from the model, and the forecast starts on the
     first of them. With none held out it starts on the day after the last sale.
 
-    The `median` estimate has the least error day by day, but is 0 for a region that sells nothing on
-    most days. The `mean` gives every region its long-run rate, and suits totals and budgets.
+    The `median` estimate has the least error day by day, but is 0 for a region that sells nothing
+    on most days. The `mean` gives every region its long-run rate, and suits totals and budgets.
     """
     age, day_orders, week_orders = F.col("age"), F.col("day_orders"), F.col("week_orders")
     pace, revenue = F.col("pace"), F.col("revenue")

@@ -102,10 +102,11 @@ def _order_days(tables: SalesTables, orders: DataFrame, held_out: int) -> DataFr
 
 
 def _snapshots(days: DataFrame, days_back: Column, exposure: Column) -> DataFrame:
-    """Customers as they looked each of `days_back` days before the cutoff, from their first order on.
+    """Customers who had ordered, as they looked each of `days_back` days before the cutoff.
 
     `later_orders` counts their orders of the `exposure` days that followed. All other columns use
-    only what was known on the day. In `yearly_pace`, a day's weight halves with each year of its age.
+    only what was known on the day. In `yearly_pace`, a day's weight halves with each year of its
+    age.
     """
     age, placed = F.col("age") - F.col("days_back"), F.col("placed")
     known = age >= 0
@@ -129,7 +130,7 @@ def _snapshots(days: DataFrame, days_back: Column, exposure: Column) -> DataFram
 
 
 def _chance_of_ordering(days: DataFrame, horizon: int) -> Column:
-    """Fit a logistic correction to past snapshots, and return the corrected chance as an expression.
+    """Fit a logistic correction to past snapshots, and return the corrected chance as a column.
 
     Each customer is seen at a random distance from the cutoff, and at every doubling of it. So all
     past days serve, and recent ones most. A lesson that the cutoff ends early counts for less.
@@ -201,6 +202,6 @@ def _logistic(log_odds: Column) -> Column:
 
 
 def _share_kept(orders: Column, pace: Column) -> Column:
-    """An aggregate: the share of foreseen orders that were placed. No account outweighs the rest."""
+    """An aggregate: the share of foreseen orders that came. No account outweighs the rest."""
     weight = 1 / (LARGE_ACCOUNT_ORDERS + orders + pace)
     return F.least(quotient(F.sum(weight * orders), F.sum(weight * pace)), F.lit(1.0))

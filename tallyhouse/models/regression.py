@@ -96,7 +96,7 @@ def shipping_days_model(tables: SalesTables) -> DataFrame:
 
 
 def _normal_equations(cells: DataFrame, levels: Column) -> DataFrame:
-    """For each two levels, their shared `orders` and `excess`, and what segments have `absorbed`."""
+    """For each two levels: their shared orders, what segments absorb of those, and the excess."""
     by_level = cells.withColumn("level", F.explode(levels))
     fellows = F.collect_list(F.struct("level", "orders")).over(Window.partitionBy("segment"))
     absorbed = F.col("orders") / F.col("segment_orders") * F.col("other_orders")

@@ -1,9 +1,9 @@
 """Orders as sets of products, and how often two products share one.
 
-Pairs of products are listed within ordinary baskets, whose size is bounded. In bulk orders, products
-found in the very same orders form a *class*, and it is enough to pair each order's classes. That
-saves most where bulk orders are few or alike. Where many overlap at random, a class is often one
-product, and the work is that of listing each pair once, in tiles of bounded size.
+Pairs of products are listed within ordinary baskets, whose size is bounded. In bulk orders,
+products found in the very same orders form a *class*, and it is enough to pair each order's
+classes. That saves most where bulk orders are few or alike. Where many overlap at random, a class
+is often one product, and the work is that of listing each pair once, in tiles of bounded size.
 
 Bulk orders are sorted into *tiers* by size, and a tier's classes take no account of smaller orders.
 The larger the orders, the fewer they are and the coarser their classes. An order far larger than
@@ -96,7 +96,8 @@ class Baskets:
     def frequent_pairs(self, min_orders: int) -> DataFrame:
         """Each `product_a` < `product_b` with at least `min_orders` `orders_together`.
 
-        A product in fewer baskets than that is in no such pair, and is struck from bulk orders first.
+        A product in fewer baskets than that is in no such pair, and is struck from bulk orders
+        first.
         """
 
         def frequent(pairs: DataFrame) -> DataFrame:
@@ -184,7 +185,9 @@ def _class_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
     cut = materialize(counted.select("basket", "class", "size", _part("class", parts), parts))
 
     left, right = (
-        cut.toDF("basket", f"product_{side}", f"size_{side}", f"part_{side}", "parts") for side in "ab"
+        cut.toDF(
+            "basket", f"product_{side}", f"size_{side}", f"part_{side}", "parts"
+        ) for side in "ab"
     )
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     tiles = _join_in_tiles(
@@ -200,7 +203,7 @@ def _class_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _member_pairs(class_pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each `product_a` < `product_b` of the given pairs of classes, with their `orders_together`."""
+    """Each `product_a` < `product_b` of the given class pairs, with their `orders_together`."""
     left = class_pairs.join(classes.drop("size").toDF("one", "product_a"), "product_a")
     right = classes.select("product_id", "class", _part("product_id", _parts("size")))
     tiles = _join_in_tiles(
@@ -246,6 +249,6 @@ def _part(product: str, parts: Column) -> Column:
 
 
 def _join_in_tiles(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:
-    """A fixed number of partitions keeps Spark from merging the tiles because their input is small."""
+    """A fixed number of partitions keeps Spark from merging the tiles for their small input."""
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)

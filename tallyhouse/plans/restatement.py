@@ -42,9 +42,9 @@ STAGED = {
 class RestatedReport:
     """The monthly report in `folder`, with its own copy of the orders and lines behind it.
 
-    Totals are kept per order. A batch takes a touched order's old totals from its old month and adds
-    the new ones to its new month, so it never looks at other orders. All its new rows are staged
-    before any table changes, and a run that stops at any point is completed by the next.
+    Totals are kept per order. A batch takes a touched order's old totals from its old month and
+    adds the new ones to its new month, so it never looks at other orders. All its new rows are
+    staged before any table changes, and a run that stops at any point is completed by the next.
     """
 
     def __init__(self, tables: SalesTables, folder: str):
@@ -133,11 +133,13 @@ def _headers(versions: DataFrame) -> DataFrame:
 
 def _lines(items: DataFrame, sign: int) -> DataFrame:
     revenue = (sign * F.col("revenue")).alias("total_revenue")
-    return items.dropna(subset="order_id").select("order_id", F.lit(sign).alias("line_items"), revenue)
+    return items.dropna(subset="order_id").select(
+        "order_id", F.lit(sign).alias("line_items"), revenue
+    )
 
 
 def _per_order(parts: list[DataFrame]) -> DataFrame:
-    """Add up each order's figures. Its month is that of a new header, or else the one that it had."""
+    """Add up each order's figures. Its month is that of a new header, or else stays."""
     month, renewed = F.col("month"), F.max("new_header")
     return (
         union_all(parts)

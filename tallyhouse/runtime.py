@@ -79,7 +79,7 @@ class LatestPass:
         self._folder: TemporaryFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Like `materialize`. `rows` may read the previous pass, which nothing may do afterwards."""
+        """Like `materialize`. Only `rows` may still read the previous pass."""
         spark, previous = rows.sparkSession, self._folder
         self._folder = TemporaryFolder(spark, scratch_folder(spark))
         # Spark would keep the pass's shuffle files until the next garbage collection.

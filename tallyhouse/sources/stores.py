@@ -84,7 +84,8 @@ class Ledger:
     def compact(self, next_batch: int) -> None:
         """In each partition, merge the batches before `next_batch`, which will never be repeated.
 
-        Their rows are set aside first, so a compaction that is cut off ends when the ledger is opened.
+        Their rows are set aside first, so a compaction that is cut off ends when the ledger is
+        opened.
         """
         scattered = [
             name
@@ -184,7 +185,7 @@ class KeyedTable:
         self.note.save(layers=layers, last_update=content, **progress)
 
         if len(self._layers) > MAX_LAYERS:
-            # A layer is rewritten only once as many rows lie above it, so each row is seldom copied.
+            # A layer waits until as many rows lie above it, so each row is seldom copied.
             sizes = [layer["rows"] for layer in self._layers]
             outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
             self.compact(keep=next(outgrown, len(sizes) - 2))

@@ -28,7 +28,7 @@ MAX_LINES_PER_ORDER = 5
 MAX_QUANTITY = 10
 MAX_DAYS_TO_SHIP = 7
 
-# The demo shop fits out mail rooms and meeting rooms. Its list prices, by category and sub-category.
+# The demo shop fits out mail rooms and lobbies. Its list prices, by category and sub-category.
 CATALOGUE = {
     ("Office Supplies", "Mailing"): {
         "Parcel Tape, Six Rolls": "17.40",
@@ -140,7 +140,7 @@ def generate_tables(
 
 
 def _lines(orders: DataFrame, shelf: DataFrame, seed: int) -> DataFrame:
-    """Lines for orders with a `serial` from 1. Each draws a `position` on the shelf and joins it."""
+    """Lines for orders with a `serial` from 1. Each draws a `position` on the shelf."""
     shelf_size = shelf.count()
     per_order, per_line = Draws(seed, "order_id"), Draws(seed, "order_id", "line")
     picks = per_order.distinct_below("product", shelf_size, min(shelf_size, MAX_LINES_PER_ORDER))

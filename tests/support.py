@@ -47,7 +47,8 @@ def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
     def stages_after(last: int) -> Iterator:
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        newest_first = stages.iterator()
         while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
             yield stage
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import SalesTables, load_tables
 from tallyhouse.analytics.rollups import dated_orders
-from tallyhouse.models import forecast, loyalty, recommendations, regression
+from tallyhouse.models import forecast, loyalty, recommendations
 from tallyhouse.plans import predictions
 from tallyhouse.schema import ITEMS, ORDERS
 from tests import datasets, scoring

@@ -71,7 +71,9 @@ def test_strftime_agrees_with_sqlite_or_refuses(spark, tiny_dir):
     days = [str(date(2022, 12, 20) + timedelta(number)) for number in range(400)]
     with closing(sqlite3.connect(":memory:")) as sqlite:
         plain = pattern.replace("%F", "%Y-%m-%d")
-        expected = [sqlite.execute("SELECT strftime(?, ?)", (plain, day)).fetchone() for day in days]
+        expected = [
+            sqlite.execute("SELECT strftime(?, ?)", (plain, day)).fetchone() for day in days
+        ]
 
     def formatted(pattern):
         statement = "SELECT strftime(:pattern, col) FROM explode(split(:days, ' '))"

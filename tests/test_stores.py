@@ -106,7 +106,9 @@ def test_small_layers_are_merged_without_copying_a_large_one(spark, reopen, tmp_
     assert large < data_files(tmp_path)
     reopen().upsert(frame(spark, COUNTS, [(0, 0)]))
     assert len(reopen().note.get("layers")) == 2
-    assert_same_rows(rows_of(reopen().read().where("count > 0")), [(1, 10), (2, 10), (3, 10), (7, 4)])
+    assert_same_rows(
+        rows_of(reopen().read().where("count > 0")), [(1, 10), (2, 10), (3, 10), (7, 4)]
+    )
 
 
 def test_a_table_that_started_empty_is_cut_anew_as_it_grows(spark, reopen):
