@@ -42,6 +42,7 @@ class Measures(NamedTuple):
     plain_word_share: float = 0.0
     stops_per_word: float = 0.0
     top_word_share: float = 0.0
+    echo_share: float = 0.0
     repeated_phrase_share: float = 0.0
     repeated_line_share: float = 0.0
 
@@ -70,6 +71,7 @@ LABELLERS = (
     Labeller("plain words", bad="plain_word_share < 0.55", good="plain_word_share > 0.7"),
     Labeller("sentences", bad="stops_per_word NOT BETWEEN 0.01 AND 0.4", good="true"),
     Labeller("one word", bad="top_word_share > 0.2", good="top_word_share < 0.12"),
+    Labeller("echoes", bad="echo_share > 0.2", good="echo_share < 0.05"),
     Labeller("phrases", bad="repeated_phrase_share > 0.25", good="repeated_phrase_share < 0.05"),
     Labeller("lines", bad="repeated_line_share > 0.3"),
 )
@@ -217,6 +219,7 @@ def measures(text: bytes) -> Measures:
         if shape.strip(b".,").isalpha() and shape.islower()
     )
     lines = [line for line in text.split(b"\n") if line.strip()]
+    hashes = word_hashes(words)
     return Measures(
         words=len(words),
         word_length=size / len(words),
@@ -226,7 +229,8 @@ def measures(text: bytes) -> Measures:
         plain_word_share=plain / len(words),
         stops_per_word=stops / len(words),
         top_word_share=max(Counter(words).values()) / len(words),
-        repeated_phrase_share=_repeated_phrases(word_hashes(words)) / len(words),
+        echo_share=np.count_nonzero(hashes[1:] == hashes[:-1]) / len(words),
+        repeated_phrase_share=_repeated_phrases(hashes) / len(words),
         repeated_line_share=1 - len(set(lines)) / len(lines),
     )
 

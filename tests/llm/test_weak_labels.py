@@ -27,9 +27,18 @@ def test_accuracies_are_recovered_from_agreement_alone():
 
 
 def test_measures_worked_out_by_hand():
-    measures = weak_labels.measures(b"go on GO! #1\n\ngo on GO! #1")
-    assert measures == pytest.approx(
-        (8, 18 / 8, 12 / 18, 4 / 18, 2 / 8, 4 / 8, 2 / 8, 2 / 8, 2 / 8, 0.5)
+    assert weak_labels.measures(b"go go GO! #1\n\ngo go GO! #1") == weak_labels.Measures(
+        words=8,
+        word_length=18 / 8,
+        letter_share=12 / 18,
+        capital_share=4 / 18,
+        symbols_per_word=2 / 8,
+        plain_word_share=4 / 8,
+        stops_per_word=2 / 8,
+        top_word_share=4 / 8,
+        echo_share=2 / 8,
+        repeated_phrase_share=2 / 8,
+        repeated_line_share=1 / 2,
     )
 
 
