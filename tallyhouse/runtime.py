@@ -106,6 +106,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free all that it materialized on the way there."""
+    path = f"{scratch_folder(spark)}/{uuid4().hex}"
+    with scratch_scope(spark):
+        return _stored(build(), path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of a `with` block."""

@@ -45,6 +45,18 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_a_result_can_outlive_the_tables_that_it_was_made_from(spark):
+    steps = []
+
+    def build():
+        rows = runtime.materialize(spark.range(3))
+        steps.append(Path(urlsplit(rows.inputFiles()[0]).path))
+        return rows.where("id > 0")
+
+    assert runtime.materialize_alone(spark, build).count() == 2
+    assert not steps[0].exists()
+
+
 def test_a_loop_keeps_only_its_latest_pass(spark):
     passes = runtime.LatestPass()
     first = passes.store(spark.range(3))
