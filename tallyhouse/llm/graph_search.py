@@ -1,7 +1,9 @@
 """Nearest neighbours by greedy search of a `NeighbourGraph`, audited against brute force.
 
-All queries walk the graph at once. Each keeps a beam of the nearest nodes that it has seen. In every
-step it follows the links of the best nodes that it has not left yet, until there are none.
+All queries walk the graph at once. Each keeps a beam of the nearest nodes that it has seen. In
+every step it follows the links of the best nodes that it has not left yet, until none of those is
+near the head of the beam. A step costs a pass over the index, so walks take few steps and wide
+ones.
 """
 
 from collections.abc import Iterator
@@ -18,16 +20,19 @@ from tallyhouse.runtime import LatestPass, materialize
 
 FOUND = "query_id bigint, node bigint, distance double"
 
-# A walk leaves this share of its beam in the first step, and twice as much in each further one. It
-# also enters the graph at that many evenly spaced nodes.
+# A walk leaves this share of its beam in the first step, and four times as much in each further
+# one. It enters the graph at the query's own vector, if that is there, and at as many evenly spaced
+# nodes.
 FIRST_STRIDE = 1 / 16
+# A walk ends when it has left every node in this share of its beam.
+HEAD = 1 / 8
 # The most components of query vectors that meet a block at once, or are broadcast.
 QUERY_COMPONENTS = 2**24
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The `neighbours`, the share of the true ones among them for the audited queries, and the beam."""
+    """The `neighbours`, their `recall` on the audited queries, and the `beam` that reached it."""
 
     neighbours: DataFrame
     recall: float
@@ -38,14 +43,15 @@ def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 10,
-    beam: int = 256,
+    beam: int = 384,
     min_recall: float = 0.95,
     audited_queries: int = 500,
 ) -> SearchResult:
     """`search`, with the beam doubled until a sample of the queries reaches `min_recall`."""
     if not 0 <= min_recall <= 1:
         raise ValueError("Recall lies between 0 and 1.")
-    audited = _asked(graph, queries).orderBy(F.xxhash64("query_id"), "query_id").limit(audited_queries)
+    shuffled = _asked(graph, queries).orderBy(F.xxhash64("query_id"), "query_id")
+    audited = shuffled.limit(audited_queries)
     truth = materialize(exact_neighbours(graph, audited.toDF("vec_id", "embedding"), k))
     expected = truth.count()
     while True:
@@ -57,7 +63,7 @@ def nearest_neighbours(
         beam *= 2
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
+def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 384) -> DataFrame:
     """For each row of `queries` (`vec_id`, `embedding`), the `k` nearest other ids that are found.
 
     The result has `query_id`, `rank` from 1, `vec_id` and `score`, the Euclidean distance in double
@@ -65,7 +71,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 2
     and a repeated id asks once, with its least vector. Other columns are ignored.
     """
     beam = max(beam, k + 1)
-    stride = max(int(beam * FIRST_STRIDE), 1)
+    stride, head = max(int(beam * FIRST_STRIDE), 1), max(int(beam * HEAD), k + 1)
     entries = F.sequence(F.lit(0), F.lit(graph.size), F.lit(max(graph.size // stride, 1)))
     own_node = graph.nodes.select("vector", "node")
     steps = LatestPass()
@@ -82,8 +88,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 2
     )
     while walking := walks.where(F.size("frontier") > 0).count():
         found = _next_nodes(graph, walks, walking, beam)
-        stride = min(2 * stride, beam)
-        walks = steps.store(_advanced(walks, found, beam, stride))
+        walks = steps.store(_advanced(walks, found, beam, stride, head))
+        stride = min(4 * stride, beam)
     return _ranked(graph, walks.select("query_id", F.inline("beam")), k)
 
 
@@ -142,15 +148,17 @@ def _next_nodes(graph: NeighbourGraph, walks: DataFrame, walking: int, beam: int
     return meeting.applyInArrow(measure, FOUND)
 
 
-def _advanced(walks: DataFrame, found: DataFrame, beam: int, stride: int) -> DataFrame:
+def _advanced(walks: DataFrame, found: DataFrame, beam: int, stride: int, head: int) -> DataFrame:
     arrivals = found.groupBy("query_id").agg(
         F.collect_list(F.struct("distance", "node")).alias("arrivals")
     )
     merged = F.sort_array(F.concat("beam", F.coalesce("arrivals", F.array())))
+    goes_on = F.size(F.array_except(F.slice("beam.node", 1, head), "left")) > 0
+    frontier = F.slice(F.array_except("beam.node", "left"), 1, F.when(goes_on, stride).otherwise(0))
     return (
         walks.join(arrivals, "query_id", "left")
         .withColumns({"beam": F.slice(merged, 1, beam), "left": F.concat("left", "frontier")})
-        .withColumn("frontier", F.slice(F.array_except("beam.node", "left"), 1, stride))
+        .withColumn("frontier", frontier)
         .drop("arrivals")
     )
 

@@ -55,7 +55,7 @@ def usable_vectors(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 24, max_passes: int = 10, settled_share: float = 0.1
+    embeddings: DataFrame, degree: int = 32, max_passes: int = 20, settled_share: float = 0.15
 ) -> NeighbourGraph:
     """Index every row of `embeddings` (`vec_id`, `embedding`) by Euclidean distance.
 
@@ -108,7 +108,8 @@ def _random_graph(nodes: DataFrame, size: int, degree: int) -> DataFrame:
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
     """Each node's `members`: itself, its neighbours, and `degree` of the nodes that link to it.
 
-    A hub admits the nodes that rank it highest. The first `n_fresh` members came with the last pass.
+    A hub admits the nodes that rank it highest. The first `n_fresh` members came with the last
+    pass.
     """
     links = graph.select("node", F.posexplode(F.arrays_zip("neighbours", "fresh"))).select(
         "node", F.col("col.neighbours").alias("member"), "col.fresh", F.col("pos").alias("rank")
@@ -132,7 +133,7 @@ def _circles(graph: DataFrame, degree: int) -> DataFrame:
 
 def _improved(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
     block = block_of(blocks)
-    circles = _circles(graph, degree).where(F.col("n_fresh") > 0).select(block, "members", "n_fresh")
+    circles = _circles(graph, degree).where("n_fresh > 0").select(block, "members", "n_fresh")
     radius = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius")
     visitors = (
         circles.select("block", F.explode("members").alias("node"))
@@ -150,7 +151,9 @@ def _improved(graph: DataFrame, degree: int, blocks: int) -> DataFrame:
         graph.select(block, "*")
         .groupBy("block")
         .cogroup(offers.select(block_of(blocks), "*").groupBy("block"))
-        .applyInArrow(lambda lists, offers: _accepted(lists, offers, degree), graph.schema.toNullable())
+        .applyInArrow(
+            lambda lists, offers: _accepted(lists, offers, degree), graph.schema.toNullable()
+        )
     )
 
 
@@ -228,7 +231,7 @@ def _squared_distances(groups: np.ndarray) -> np.ndarray:
 
 
 def _nearest(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
-    """The entries of each owner's `k` nearest others, in order. Of repeated pairs the first counts."""
+    """The entries of each owner's `k` nearest others, in order. A pair's first entry counts."""
     pairs = owners * (others.max(initial=0) + 1) + others
     once = np.unique(pairs, return_index=True)[1]
     ranked = once[np.lexsort((distances[once], owners[once]))]
