@@ -101,7 +101,3 @@ def _region_days(tables: SalesTables, horizon: int, held_out: int) -> DataFrame:
             F.when(trading, amount("revenue")).alias("revenue"),
         )
     )
-
-
-def _median(value: Column, weight: Column) -> Column:
-    return F.percentile(value, 0.5, F.ceil(weight))
