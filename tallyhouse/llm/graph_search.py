@@ -2,8 +2,7 @@
 
 All queries walk the graph at once. Each keeps a beam of the nearest nodes that it has seen. In
 every step it follows the links of the best nodes that it has not left yet, until none of those is
-near the head of the beam. A step costs a pass over the index, so walks take few steps and wide
-ones.
+near the head of the beam. A step costs a pass over the index, so steps are few and wide.
 """
 
 from collections.abc import Iterator
@@ -20,9 +19,8 @@ from tallyhouse.runtime import LatestPass, materialize
 
 FOUND = "query_id bigint, node bigint, distance double"
 
-# A walk leaves this share of its beam in the first step, and four times as much in each further
-# one. It enters the graph at the query's own vector, if that is there, and at as many evenly spaced
-# nodes.
+# A walk enters the graph at the query's own vector, if that is there, and at evenly spaced nodes.
+# They number this share of the beam. So do the nodes that it leaves next, and then ever more.
 FIRST_STRIDE = 1 / 16
 # A walk ends when it has left every node in this share of its beam.
 HEAD = 1 / 8
