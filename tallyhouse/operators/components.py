@@ -9,50 +9,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import with_group_values
 from tallyhouse.runtime import LatestPass
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each `node` of the two-column `links` to its `component`, the lowest id it is linked to.
 
-    That lowest id has no row of its own.
+    That lowest id has no row of its own. Each node's lowest neighbour is stored before it is joined
+    back, which lets Spark split the links of a hub among many tasks.
     """
-    ends, passes = links.columns, LatestPass()
-    links = _links(links, F.greatest(*ends), F.least(*ends))
-    links = passes.store(links.where(F.col("node") != F.col("neighbour")).distinct())
-    while not _only_stars(links):
-        links = passes.store(_small_star(_large_star(links)).distinct())
-    return links.withColumnRenamed("neighbour", "component")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest id around it."""
-    upward = _with_lowest_neighbour(_both_ways(links)).where(F.col("neighbour") > F.col("node"))
-    return _links(upward, F.col("neighbour"), F.least("node", "lowest"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node, and its lower neighbours, to the lowest of them."""
-    moved = F.coalesce(F.nullif("neighbour", "lowest"), "node")
-    return _links(_with_lowest_neighbour(links), moved, F.col("lowest"))
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other neighbour."""
-    return (
-        _both_ways(links)
-        .groupBy("node")
-        .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-        .where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
-        .isEmpty()
+    ends, link_passes, node_passes = links.columns, LatestPass(), LatestPass()
+    node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
+    links = _links(links, F.greatest(*ends), F.least(*ends)).where(node != neighbour)
+    while True:
+        links = link_passes.store(links.distinct())
+        around = node_passes.store(_neighbourhoods(_both_ways(links)))
+        # In a graph of stars, a node with a lower neighbour has no other.
+        if not around.where((lowest < node) & (F.col("degree") > 1)).count():
+            return links.withColumnRenamed("neighbour", "component")
+
+        # Large star: each link moves from its lower end to the lowest id around that.
+        lower_ends = around.withColumnRenamed("node", "neighbour")
+        moved = _links(links.join(lower_ends, "neighbour"), node, F.least(neighbour, lowest))
+        links = link_passes.store(moved)
+
+        # Small star: each node and its lower neighbours are linked to the lowest of them.
+        below = node_passes.store(_neighbourhoods(links))
+        follower = F.coalesce(F.nullif(neighbour, lowest), node)
+        links = _links(links.join(below, "node"), follower, lowest)
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(
+        F.min("neighbour").alias("lowest"), F.count("*").alias("degree")
     )
 
 
-def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_values(links, ["node"], "neighbour", {"lowest": (F.min, "neighbour")})
-
-
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(_links(links, F.col("neighbour"), F.col("node")))
 
