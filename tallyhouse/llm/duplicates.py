@@ -25,7 +25,7 @@ from tallyhouse.llm.frames import quoted, utf8
 from tallyhouse.llm.shingles import SKETCH, BitMinHash, shingle_set
 from tallyhouse.llm.tasks import as_lists, per_value
 from tallyhouse.operators.components import connected_components
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, materialize_alone
 
 # The expected size of a block of texts, whichever is reached first, and of one side of a tile.
 BLOCK_NODES = 128
@@ -45,6 +45,26 @@ def near_duplicate_groups(docs: DataFrame, scheme: BitMinHash = BitMinHash()) ->
     a document with the same shingles if there is one; otherwise it is kept, with a null
     `component_id`. Other columns are ignored, and an empty table gives an empty result.
     """
+    return materialize_alone(docs.sparkSession, lambda: _groups(docs, scheme))
+
+
+def drop_near_duplicates(docs: DataFrame, scheme: BitMinHash = BitMinHash()) -> DataFrame:
+    """One row of `docs` for each group of near duplicates: that with the lowest id.
+
+    Of rows that share this id, the one with the least text stays. Rows without an id all stay.
+    """
+    kept = near_duplicate_groups(docs, scheme).where("kept")
+    whole_row = F.min_by(F.struct(*map(quoted, docs.columns)), utf8("text"))
+    return (
+        docs.groupBy("doc_id")
+        .agg(whole_row.alias("row"))
+        .join(kept, "doc_id", "left_semi")
+        .select("row.*")
+        .union(docs.where(F.col("doc_id").isNull()))
+    )
+
+
+def _groups(docs: DataFrame, scheme: BitMinHash) -> DataFrame:
     sketch = per_value(docs.sparkSession, scheme.sketch, SKETCH)
     sketches = materialize(docs.select("doc_id", F.inline(F.array(sketch(utf8("text"))))))
     nodes = materialize(
@@ -78,22 +98,6 @@ def near_duplicate_groups(docs: DataFrame, scheme: BitMinHash = BitMinHash()) ->
     )
 
 
-def drop_near_duplicates(docs: DataFrame, scheme: BitMinHash = BitMinHash()) -> DataFrame:
-    """One row of `docs` for each group of near duplicates: that with the lowest id.
-
-    Of rows that share this id, the one with the least text stays. Rows without an id all stay.
-    """
-    kept = materialize(near_duplicate_groups(docs, scheme).where("kept").select("doc_id"))
-    whole_row = F.min_by(F.struct(*map(quoted, docs.columns)), utf8("text"))
-    return (
-        docs.groupBy("doc_id")
-        .agg(whole_row.alias("row"))
-        .join(kept, "doc_id", "left_semi")
-        .select("row.*")
-        .union(docs.where(F.col("doc_id").isNull()))
-    )
-
-
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each `node` of each band `bucket` that has several, with the bucket's `size`."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))

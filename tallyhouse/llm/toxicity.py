@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import labelled_sample, utf8, with_fields
 from tallyhouse.llm.shingles import shingle_hashes
 from tallyhouse.llm.tasks import per_value
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, scratch_scope
 
 VERDICT = (
     "score double, predicted int,"
     " passages array<struct<start: bigint, end: bigint, score: double, p_value: double>>"
 )
+SCAN = "tokens bigint, scores array<double>"
 
 # Longer words also count under their first letters, so that unseen forms of a word are scored.
 STEM_LETTERS = 5
@@ -166,19 +167,15 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-    family = per_value(spark, _family, "binary")(utf8("text"))
-    sample = materialize(
-        labelled_sample(docs, known, sample_size)
-        .groupBy("label", family.alias("family"))
-        .agg(F.min(utf8("text")).alias("text"))
-    )
-    lexicon, *without_own = _fit_lexicons(sample, lexicon_size)
+    family = per_value(spark, _family, "binary")(utf8("text")).alias("family")
+    with scratch_scope(spark):
+        families = labelled_sample(docs, known, sample_size).groupBy("label", family)
+        sample = materialize(families.agg(F.min(utf8("text")).alias("text")))
+        lexicon, *without_own = _fit_lexicons(sample, lexicon_size)
+        scan = per_value(spark, partial(_scan_apart, without_own), SCAN)
+        scanned = with_fields(sample, scan(F.struct("label", "text")))
+        examples = sorted(scanned.select("label", "tokens", "scores").collect())
 
-    scan = per_value(
-        spark, partial(_scan_apart, without_own), "tokens bigint, scores array<double>"
-    )
-    scanned = with_fields(sample, scan(F.struct("label", "text")))
-    examples = sorted(scanned.select("label", "tokens", "scores").collect())
     by_chance = [score for example in examples if not example.label for score in example.scores]
     clean_tokens = sum(example.tokens for example in examples if not example.label)
     law = ExtremeValueLaw(
