@@ -6,6 +6,7 @@ They go through the session's Hadoop file system, so they work on any path that
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from typing import Any
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -30,6 +31,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     _write(*_locate(spark, path), content)
 
 
+def join_parts(spark: SparkSession, folder: str, path: str, header: bytes) -> None:
+    """Write `header` and then the part files of `folder`, in order, to the one file at `path`."""
+    source, location = _locate(spark, folder)
+    entries = (entry.getPath() for entry in source.listStatus(location))
+    parts = [entry for entry in entries if entry.getName().startswith("part-")]
+    system, target = _locate(spark, path)
+    with closing(system.create(target)) as whole:
+        whole.write(header)
+        for part in sorted(parts, key=lambda part: int(part.getName().split("-")[1])):
+            with closing(source.open(part)) as stream:
+                stream.transferTo(whole)
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme and all its folders, which means the same on every machine."""
     system, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """The routine runs: reload the tables, export the reports and publish the dashboard.
 
 Each run replaces its outputs wholly, so repeating one after a stop leaves nothing stale or doubled.
-Inside the output folder, tables go to `tables`, CSV to `reports` and panel data to `dashboard`.
+Inside the output folder, tables go to `tables`, reports to `reports` and panel data to `dashboard`.
 """
 
 from __future__ import annotations
@@ -17,10 +17,20 @@ from tallyhouse.analytics.rollups import SharedRollups
 from tallyhouse.functions.money import AMOUNT, total
 from tallyhouse.runtime import concurrently, output_folder, scratch_scope, together, union_all
 from tallyhouse.schema import SalesTables
-from tallyhouse.sources.formats import write_dataset
+from tallyhouse.sources.formats import write_csv_file, write_dataset
+from tallyhouse.sources.replicas import catch_up
 from tallyhouse.sources.tables import load_tables, write_tables
 
 REVENUE_COLUMNS = ("total_revenue", "revenue", "monthly_revenue", "quarterly_revenue")
+DASHBOARD_DATA = {"kpi_summary": dashboard.kpi_summary, **dashboard.PANELS}
+
+# The reports that break revenue down, each with the column that names its rows.
+BREAKDOWNS = {
+    "monthly_revenue": "month",
+    "segment_kpis": "segment",
+    "regional_sales": "region_name",
+    "category_revenue": "category",
+}
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,6 +38,32 @@ def full_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return run_pipeline(load_tables(spark, data_dir), output_folder(spark, out_dir))
 
 
+def feed_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply what is new in all three change feeds, then publish reports and dashboard again.
+
+    This is the daily run between full refreshes; give it the same output folder each time. It keeps
+    the tables and the rejected changes in `live_tables`, the reports as Parquet in `reports`, and
+    one CSV file per report in `exports`. It returns revenue by month, segment, region and category.
+    """
+    folder, reports = output_folder(spark, out_dir), named_reports()
+    tables = SharedRollups(catch_up(spark, data_dir, f"{folder}/live_tables"))
+
+    def export(name: str) -> None:
+        write_csv_file(reports[name](tables), f"{folder}/exports", name)
+
+    with scratch_scope(spark):
+        published, *_ = together(
+            spark,
+            lambda: _publish(tables, reports, f"{folder}/reports", "parquet"),
+            lambda: _publish(tables, DASHBOARD_DATA, f"{folder}/dashboard", "parquet"),
+            lambda: concurrently(spark, export, reports),
+        )
+    return union_all(
+        published[name].withColumns({"report": F.lit(name), "label": F.col(label)})
+        for name, label in BREAKDOWNS.items()
+    ).select("report", "label", "total_revenue", "total_orders")
+
+
 def reload_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, input_format: str = "parquet"
 ) -> DataFrame:
@@ -75,12 +111,11 @@ def run_pipeline(tables: SalesTables, out_dir: str) -> DataFrame:
     """The whole refresh for tables from any source. Returns the rows of each dataset as written."""
     spark = tables.items.sparkSession
     stored = SharedRollups(_store_checked(tables, out_dir))
-    figures = {"kpi_summary": dashboard.kpi_summary, **dashboard.PANELS}
     with scratch_scope(spark):
         exports, panels = together(
             spark,
             lambda: _publish(stored, named_reports(), f"{out_dir}/reports", "csv"),
-            lambda: _publish(stored, figures, f"{out_dir}/dashboard", "parquet"),
+            lambda: _publish(stored, DASHBOARD_DATA, f"{out_dir}/dashboard", "parquet"),
         )
     return quality.row_counts({**exports, **panels}, "dataset")
 

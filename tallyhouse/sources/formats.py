@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
+from io import StringIO
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyhouse.runtime import concurrently
+from tallyhouse import files
+from tallyhouse.runtime import concurrently, scratch_folder, scratch_scope
 
 # RFC 4180, as spreadsheets expect it: a header, doubled quotes and no trimming. Naming the line
 # separator keeps the reader from normalising carriage returns inside quoted values.
@@ -74,6 +77,21 @@ def write_dataset(rows: DataFrame, folder: str, name: str, format: str = "parque
     return read_dataset(rows.sparkSession, folder, name, rows.schema, format)
 
 
+def write_csv_file(rows: DataFrame, folder: str, name: str) -> None:
+    """Replace `<name>.csv` with a single file that a spreadsheet can open, keeping the row order.
+
+    Tasks format the rows, and their parts are then copied end to end. That suits reports; tables
+    should go through `write_dataset`.
+    """
+    spark, header = rows.sparkSession, StringIO()
+    csv.writer(header, lineterminator=_CSV_DIALECT["lineSep"]).writerow(rows.columns)
+    options = {**_WRITE_OPTIONS["csv"], "header": "false", "maxRecordsPerFile": 0}
+    with scratch_scope(spark):
+        parts = f"{scratch_folder(spark)}/parts"
+        rows.write.format("csv").options(**options).save(parts)
+        files.join_parts(spark, parts, f"{folder}/{name}.csv", header.getvalue().encode())
+
+
 def write_datasets(
     frames: Mapping[str, DataFrame], folder: str, format: str = "parquet"
 ) -> dict[str, DataFrame]:

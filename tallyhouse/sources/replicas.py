@@ -1,14 +1,15 @@
-"""A stored sales table that follows its change feed."""
+"""Stored sales tables that follow their change feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import changes
-from tallyhouse.runtime import materialize, together
-from tallyhouse.schema import Table
-from tallyhouse.sources.feeds import FEED_NAMES, feed_schema
+from tallyhouse.runtime import concurrently, materialize, scratch_scope, together
+from tallyhouse.schema import TABLES, SalesTables, Table
+from tallyhouse.sources.feeds import FEED_NAMES, Arrivals, feed_schema
 from tallyhouse.sources.stores import KeyedTable
+from tallyhouse.sources.tables import load_tables
 
 
 class Replica:
@@ -60,3 +61,26 @@ class Replica:
     def store(self, pending: DataFrame) -> None:
         """Put in place what `pending` returned."""
         self._versions.upsert(pending)
+
+
+def catch_up(spark: SparkSession, data_dir: str, folder: str) -> SalesTables:
+    """The five tables in `folder`, copied on first use, after merging all changes that are new.
+
+    A feed's progress is noted only after its merge, so a run that is cut off merges it again.
+    """
+    sources = load_tables(spark, data_dir)
+
+    def current(table: Table) -> DataFrame:
+        if table not in FEED_NAMES:
+            copy = KeyedTable(spark, folder, table.name, table.schema, [table.key])
+            copy.initialize(sources[table])
+            return copy.read()
+        replica = Replica(sources[table], table, folder)
+        arrivals = Arrivals(spark, data_dir, table, folder)
+        if arrivals.pending:
+            with scratch_scope(spark):
+                replica.merge(arrivals.on(arrivals.pending))
+            arrivals.mark_taken(arrivals.pending)
+        return replica.rows()
+
+    return SalesTables(dict(zip(TABLES, concurrently(spark, current, TABLES))).__getitem__)
