@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import rollups
@@ -139,3 +139,23 @@ def _confirmed(suspects: DataFrame, items: DataFrame) -> DataFrame:
         .where(F.col("matching_lines") == F.col("line_items"))
         .drop("matching_lines")
     )
+
+
+def imported_revenue(orders: DataFrame, items: DataFrame, is_imported: Column) -> DataFrame:
+    """Revenue and orders per month, and how many lines and how much revenue an import brought."""
+    per_order = items.groupBy("order_id").agg(
+        F.sum("revenue").alias("revenue"),
+        F.count_if(is_imported).alias("imported_lines"),
+        F.sum(F.when(is_imported, F.col("revenue"))).alias("imported_revenue"),
+    )
+    return (
+        per_order.join(rollups.typed_orders(orders).hint("merge"), "order_id")
+        .groupBy(month_label(F.col("order_date")).alias("month"))
+        .agg(
+            total("revenue").alias("total_revenue"),
+            F.count("*").alias("total_orders"),
+            F.sum("imported_lines").alias("imported_lines"),
+            total("imported_revenue").alias("imported_revenue"),
+        )
+        .orderBy("month")
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import resources
 
@@ -61,10 +62,18 @@ JOBS: dict[str, Job] = {
 
 
 def expected_sql(job: Job) -> str | None:
-    """A DuckDB statement of the job's result over its input tables, if SQL can state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+    """A DuckDB statement of the job's result over its input tables, if SQL can state it.
+
+    In a statement's file, `${name}` stands for the statement of the job of that name.
+    """
+    folder = resources.files(job.__module__.rpartition(".")[0]) / "sql"
+
+    def statement(name: str) -> str:
+        text = (folder / f"{name}.sql").read_text("utf-8")
+        return re.sub(r"\$\{(\w+)\}", lambda mention: statement(mention[1]), text)
+
+    is_stated = (folder / f"{job.__name__}.sql").is_file()
+    return with_shared_views(statement(job.__name__)) if is_stated else None
 
 
 def with_shared_views(statement: str) -> str:
