@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib import resources
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.reports import REPORTS
@@ -26,6 +28,10 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 
 
+class StatementError(RuntimeError):
+    """A statement of a script failed. The message gives its number, its text and the cause."""
+
+
 def register_views(tables: SalesTables, orders_as: str | None = None) -> None:
     """Make the five tables and the twelve reports available to SQL under their names.
 
@@ -47,13 +53,28 @@ def run_report_views(spark: SparkSession) -> dict[str, DataFrame]:
     return {name: spark.table(name) for name in REPORTS}
 
 
+def split_statements(script: str) -> list[str]:
+    """The statements of a script. They end at semicolons outside quotes and comments."""
+    pieces = re.findall(f"(?s)(?:{_COMMENT}|{_QUOTED}|[^;])+", script)
+    return [piece.strip() for piece in pieces if re.sub(f"(?s){_COMMENT}", "", piece).strip()]
+
+
 def run_statements(
-    spark: SparkSession, script: str, parameters: Mapping[str, object] | None = None
+    spark: SparkSession,
+    script: str,
+    parameters: Mapping[str, object] | None = None,
+    deliver: Callable[[int, DataFrame], DataFrame] = lambda number, rows: rows,
 ) -> Iterator[DataFrame]:
-    """The result of each statement in turn. They end at semicolons outside quotes and comments."""
-    for statement in re.findall(f"(?s)(?:{_COMMENT}|{_QUOTED}|[^;])+", script):
-        if re.sub(f"(?s){_COMMENT}", "", statement).strip():
-            yield spark.sql(statement, args=dict(parameters or {}))
+    """The result of each statement in turn, after `deliver` got it with its number, from 1.
+
+    A failure in a statement or in its delivery raises `StatementError`.
+    """
+    for number, statement in enumerate(split_statements(script), 1):
+        try:
+            result = deliver(number, spark.sql(statement, args=dict(parameters or {})))
+        except (PySparkException, Py4JJavaError) as error:
+            raise StatementError(f"Statement {number} failed:\n{statement}\n{error}") from error
+        yield result
 
 
 def _store_views(spark: SparkSession, names: Iterable[str]) -> None:

@@ -13,8 +13,10 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.quality import row_counts
-from tallyhouse.analytics.views import register_views, run_statements
+from tallyhouse.analytics.views import register_views
 from tallyhouse.catalog import JOBS, Job
+from tallyhouse.plans.adhoc import store_results
+from tallyhouse.plans.loads import import_flat_export
 from tallyhouse.plans.refresh import run_pipeline
 from tallyhouse.session import build_session
 from tallyhouse.sources.formats import FORMATS, dataset_path, write_dataset
@@ -43,15 +45,13 @@ def sql_file(
 ) -> DataFrame:
     """Run the statements of a SQL file over the tables and reports, and store each one's result."""
     register_views(load_tables(spark, data_dir), orders_as)
-    results = enumerate(run_statements(spark, script.read_text("utf-8"), parameters), 1)
-    named = ((f"statement_{number}", rows) for number, rows in results if rows.columns)
-    stored = {name: write_dataset(rows, out_dir, name, result_format) for name, rows in named}
+    stored = store_results(spark, script.read_text("utf-8-sig"), out_dir, parameters, result_format)
     if not stored:
         raise ValueError(f"{script} holds no query.")
-    return row_counts(stored, "result")
+    return row_counts({f"statement_{number}": rows for number, rows in stored.items()}, "result")
 
 
-COMMANDS = (demo, sql_file, *JOBS.values())
+COMMANDS = (demo, sql_file, import_flat_export, *JOBS.values())
 
 
 def build_parser(

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.analytics.quality import row_counts
-from tallyhouse.analytics.views import register_views, run_report_views
+from tallyhouse.analytics.views import register_views, run_report_views, run_statements
+from tallyhouse.functions.money import AMOUNT
+from tallyhouse.runtime import concurrently, output_folder, union_all
+from tallyhouse.schema import WHOLE
+from tallyhouse.sources.formats import write_dataset
 from tallyhouse.sources.tables import load_tables
 
 # An example that mixes a table, a rollup and a report: how each month's revenue splits by status.
@@ -40,3 +47,61 @@ def user_sql_over_views(
     """Run a SQL `statement`, with optional `:named` parameters, over the tables and reports."""
     register_views(load_tables(spark, data_dir), orders_as)
     return spark.sql(statement, args=dict(parameters or {}))
+
+
+def sql_file_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the SQL file of the weekly review, store its results, and return them stacked.
+
+    The command `sql_file` does the same for any other file.
+    """
+    script = resources.files(__package__).joinpath("weekly_review.sql").read_text("utf-8")
+    register_views(load_tables(spark, data_dir), "orders")
+    try:
+        results = store_results(spark, script, output_folder(spark, out_dir), format="parquet")
+    finally:
+        spark.catalog.dropTempView("orders")
+    return union_all(
+        rows.select(
+            F.lit(number).cast(WHOLE).alias("statement_no"), "label", F.col("amount").cast(AMOUNT)
+        )
+        for number, rows in results.items()
+    )
+
+
+def store_results(
+    spark: SparkSession,
+    script: str,
+    folder: str,
+    parameters: Mapping[str, object] | None = None,
+    format: str = "csv",
+) -> dict[int, DataFrame]:
+    """Run a script, store each query's rows as `statement_<number>`, and return them by number.
+
+    The results of the run before are emptied first, so the folder never mixes two runs, even if the
+    script got shorter or stops at a failing statement.
+    """
+    note, nothing = files.Note(spark, f"{folder}/_results"), spark.range(0).toDF("no_result")
+
+    def write(rows: DataFrame, number: int, format: str) -> DataFrame:
+        return write_dataset(rows, folder, f"statement_{number:d}", format)
+
+    def store(number: int, rows: DataFrame) -> DataFrame:
+        if not rows.columns:
+            return rows
+        note.save(written=[*note.get("written"), (number, format)])
+        return write(_with_distinct_names(rows), number, format)
+
+    concurrently(spark, lambda earlier: write(nothing, *earlier), note.get("written", ()))
+    note.save(written=[])
+    results = enumerate(run_statements(spark, script, parameters, store), 1)
+    return {number: rows for number, rows in results if rows.columns}
+
+
+def _with_distinct_names(rows: DataFrame) -> DataFrame:
+    """A query may repeat a column name but a file may not, so a repeat gets its position added."""
+    names: list[str] = []
+    for position, name in enumerate(rows.columns, 1):
+        while name.lower() in map(str.lower, names):
+            name = f"{name}_{position}"
+        names.append(name)
+    return rows.toDF(*names)

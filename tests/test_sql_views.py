@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse import load_tables
 from tallyhouse.analytics.reports import REPORTS
-from tallyhouse.analytics.views import register_views, run_statements
+from tallyhouse.analytics.views import StatementError, register_views, run_statements
 from tallyhouse.plans import adhoc
 from tests.support import lines_of, rows_of
 
@@ -102,3 +102,33 @@ def test_a_script_is_split_at_semicolons_outside_quotes_and_comments(spark):
         ; -- The end;"""
     results = run_statements(spark, script, {"number": 2})
     assert list(map(rows_of, results)) == [[("a;'",)], [(2,)]]
+
+
+def test_a_rerun_leaves_no_rows_of_earlier_results(spark, tmp_path):
+    def stored():
+        return {path.parent.stem: path.read_text() for path in tmp_path.glob("*/part-*")}
+
+    adhoc.store_results(spark, "SELECT 1 AS a; SELECT 2 AS b, 3 AS B", str(tmp_path))
+    assert stored() == {"statement_1": "a\n1\n", "statement_2": "b,B_2\n2,3\n"}
+    adhoc.store_results(spark, "SELECT 4 AS c", str(tmp_path))
+    assert stored() == {"statement_1": "c\n4\n", "statement_2": "no_result\n"}
+
+
+@pytest.mark.parametrize("fault", ["SELECT nothing", "SELECT strftime('%Q', ship_date)"])
+def test_a_failing_statement_is_named_and_stops_the_script(spark, tiny_dir, tmp_path, fault):
+    register_views(load_tables(spark, tiny_dir))
+    script = f"SELECT 1; {fault} FROM sales_orders; SELECT 3"
+    with pytest.raises(StatementError, match="Statement 2 failed") as failure:
+        adhoc.store_results(spark, script, str(tmp_path))
+    assert fault in str(failure.value)
+    assert not list(tmp_path.glob("statement_3*"))
+
+
+def test_dates_can_be_formatted_and_subtracted_inside_a_grouping(spark, tiny_dir):
+    statement = """
+        SELECT strftime('%Y', o.order_date) AS year,
+               CASE WHEN CAST(strftime('%m', o.order_date) AS INTEGER) <= 6 THEN 1 ELSE 2 END AS half,
+               ROUND(AVG(julianday(o.ship_date) - julianday(o.order_date)), 1)
+        FROM sales_orders o GROUP BY year, half ORDER BY year, half"""
+    result = adhoc.user_sql_over_views(spark, tiny_dir, statement)
+    assert lines_of(result) == ["2024, 1, 3.5", "2024, 2, 1.0", "2025, 1, 3.3"]
