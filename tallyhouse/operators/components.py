@@ -16,17 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Map each `node` of the two-column `links` to its `component`, the lowest id it is linked to.
 
     That lowest id has no row of its own. Each node's lowest neighbour is stored before it is joined
-    back, which lets Spark split the links of a hub among many tasks.
+    back, which lets Spark split the links of a hub among many tasks. Repeated links do no harm, so
+    no shuffle is spent on removing them.
     """
     ends, link_passes, node_passes = links.columns, LatestPass(), LatestPass()
     node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
     links = _links(links, F.greatest(*ends), F.least(*ends)).where(node != neighbour)
     while True:
-        links = link_passes.store(links.distinct())
+        links = link_passes.store(links)
         around = node_passes.store(_neighbourhoods(_both_ways(links)))
         # In a graph of stars, a node with a lower neighbour has no other.
-        if not around.where((lowest < node) & (F.col("degree") > 1)).count():
-            return links.withColumnRenamed("neighbour", "component")
+        if not around.where((lowest < node) & (lowest < F.col("highest"))).count():
+            return around.where(lowest < node).select("node", lowest.alias("component"))
 
         # Large star: each link moves from its lower end to the lowest id around that.
         lower_ends = around.withColumnRenamed("node", "neighbour")
@@ -41,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(
-        F.min("neighbour").alias("lowest"), F.count("*").alias("degree")
+        F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest")
     )
 
 
