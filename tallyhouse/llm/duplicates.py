@@ -9,6 +9,8 @@ No list of pairs is ever made, however large a bucket or a group of copies is:
 3. Buckets that still span several groups are compared in tiles, by signatures alone, leaving out
    the pairs within a bucket's main group. Nodes that may have a link then meet, two blocks at a
    time.
+4. Connected components join up the labels that steps 2 and 3 leave. A group that step 2 has
+   settled takes no part in that loop.
 
 Wherever texts meet, the pairs with a high enough estimate are confirmed on their full sets, unless
 they are connected already. Only a spanning forest leaves a task.
@@ -74,20 +76,22 @@ def _groups(docs: DataFrame, scheme: BitMinHash) -> DataFrame:
     )
     members = _shared_buckets(nodes)
     anchored = _anchors(members).join(nodes.select("node", "n_shingles", "signature"), "node")
-    suspects = materialize(_in_blocks(materialize(anchored), "anchor"))
+    suspects, anchors = _in_blocks(materialize(anchored), "anchor")
     texts = materialize(
         docs.select(F.col("doc_id").cast("bigint").alias("node"), utf8("text").alias("text"))
         .join(suspects.select("node", "signature").hint("shuffle_hash"), "node")
         .distinct()
     )
 
-    first_links = materialize(_links_around_anchors(suspects, texts, scheme))
+    first_links = materialize(_links_around_anchors(suspects, anchors, texts, scheme))
     labelled = materialize(_with_labels(suspects, first_links))
     later_links = _links_between_blocks(members, labelled, texts, scheme)
-    components = connected_components(first_links.union(later_links).drop("cell"))
+    # An anchor labels its own blocks, but may itself lie in a block of another anchor.
+    bridges = labelled.join(anchors.select(F.col("anchor").alias("node")), "node", "left_semi")
+    label_links = later_links.drop("cell").union(bridges.select("node", "label"))
 
-    roots = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("root")
+    roots = nodes.join(_lowest_linked(labelled, label_links), "node", "left").select(
+        "fingerprint", F.coalesce("lowest", "node").alias("root")
     )
     component_id = F.coalesce("root", "doc_id")
     return sketches.join(materialize(roots), "fingerprint", "left").select(
@@ -121,21 +125,31 @@ def _anchors(members: DataFrame) -> DataFrame:
     return places.join(materialize(centres), "home").select("node", "anchor")
 
 
-def _in_blocks(nodes: DataFrame, *keys: str) -> DataFrame:
-    """Deal the nodes that agree in `keys` over as many blocks as their size calls for."""
+def _in_blocks(nodes: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the nodes that agree in `keys` over as many blocks as their size calls for.
+
+    Returns the nodes, each with its `block`, and the number of `blocks` for each value of `keys`.
+    """
     load = F.greatest(F.lit(BLOCK_SHINGLES // BLOCK_NODES), "n_shingles")
-    counts = nodes.groupBy(*keys).agg(F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("blocks"))
-    block = F.xxhash64(*keys, F.pmod(F.xxhash64("node"), "blocks"))
-    return nodes.join(materialize(counts), list(keys)).withColumn("block", block).drop("blocks")
+    needed = F.ceil(F.sum(load) / BLOCK_SHINGLES).alias("blocks")
+    counts = materialize(nodes.groupBy(*keys).agg(needed))
+    block = _block_id(F.pmod(F.xxhash64("node"), "blocks"), *keys)
+    dealt = nodes.join(counts, list(keys)).withColumn("block", block).drop("blocks")
+    return materialize(dealt), counts
+
+
+def _block_id(number: Column, *keys: str) -> Column:
+    return F.xxhash64(*keys, number.cast("bigint"))
 
 
-def _links_around_anchors(suspects: DataFrame, texts: DataFrame, scheme: BitMinHash) -> DataFrame:
+def _links_around_anchors(
+    suspects: DataFrame, anchors: DataFrame, texts: DataFrame, scheme: BitMinHash
+) -> DataFrame:
     """The links within each block and with its anchor, which is the root of its own tree."""
-    guests = suspects.select(
-        F.col("block").alias("cell"), F.explode(F.array("node", "anchor")).alias("node"), "anchor"
-    ).distinct()
-    leads = F.col("node") == F.col("anchor")
-    guests = guests.select("cell", "node", F.col("node").alias("label"), leads.alias("leads"))
+    numbered = anchors.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    leaders = numbered.select(_block_id(F.col("number"), "anchor"), "anchor", F.lit(True))
+    others = suspects.where(F.col("node") != F.col("anchor")).select("block", "node", F.lit(False))
+    guests = leaders.union(others).toDF("cell", "node", "leads").withColumn("label", F.col("node"))
     return _confirmed_links(guests, texts, scheme)
 
 
@@ -158,7 +172,7 @@ def _links_between_blocks(
 
     Strays get blocks of their own, so a text travels once per block of strays, not once per stray.
     """
-    blocked = materialize(_in_blocks(labelled, "anchor", "leads"))
+    blocked, _ = _in_blocks(labelled, "anchor", "leads")
     meetings = (
         _tiles(members, blocked)
         .groupBy("bucket", "tile")
@@ -174,6 +188,15 @@ def _links_between_blocks(
     return _confirmed_links(guests, texts, scheme)
 
 
+def _lowest_linked(labelled: DataFrame, label_links: DataFrame) -> DataFrame:
+    """For each `node`, the `lowest` node under its own label or any label connected with that."""
+    components = connected_components(label_links).withColumnRenamed("node", "label")
+    group = F.coalesce("component", "label").alias("group")
+    grouped = materialize(labelled.join(components, "label", "left").select("node", group))
+    lowest = materialize(grouped.groupBy("group").agg(F.min("node").alias("lowest")))
+    return grouped.join(lowest, "group").drop("group")
+
+
 def _tiles(members: DataFrame, blocked: DataFrame) -> DataFrame:
     """The members of unsettled buckets, each in every `tile` of its `part` of the bucket.
 
