@@ -1,6 +1,6 @@
 """The routine runs: reload the tables, export the reports and publish the dashboard.
 
-Each run replaces its outputs wholly, so repeating one after a stop leaves nothing stale or doubled.
+Each run replaces what it publishes, so repeating one after a stop leaves nothing stale or doubled.
 Inside the output folder, tables go to `tables`, reports to `reports` and panel data to `dashboard`.
 """
 

@@ -127,7 +127,8 @@ def test_a_failing_statement_is_named_and_stops_the_script(spark, tiny_dir, tmp_
 def test_dates_can_be_formatted_and_subtracted_inside_a_grouping(spark, tiny_dir):
     statement = """
         SELECT strftime('%Y', o.order_date) AS year,
-               CASE WHEN CAST(strftime('%m', o.order_date) AS INTEGER) <= 6 THEN 1 ELSE 2 END AS half,
+               CASE WHEN CAST(strftime('%m', o.order_date) AS INTEGER) <= 6
+                    THEN 1 ELSE 2 END AS half,
                ROUND(AVG(julianday(o.ship_date) - julianday(o.order_date)), 1)
         FROM sales_orders o GROUP BY year, half ORDER BY year, half"""
     result = adhoc.user_sql_over_views(spark, tiny_dir, statement)
