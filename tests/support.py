@@ -39,22 +39,39 @@ def data_files(folder: str | Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+def _stages_after(spark: SparkSession, last: int) -> Iterator:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+    newest_first = stages.iterator()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
+        yield stage
+
+
+def _latest_stage(spark: SparkSession) -> int:
+    return next((stage.stageId() for stage in _stages_after(spark, -1)), -1)
+
+
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
     """Yield a function that tells how many rows tasks have read from files within the block."""
-    context = spark.sparkContext._jsc.sc()
+    last_before, counts = _latest_stage(spark), []
+    yield lambda: sum(counts)
+    counts += [stage.inputRecords() for stage in _stages_after(spark, last_before)]
 
-    def stages_after(last: int) -> Iterator:
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
-        newest_first = stages.iterator()
-        while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
-            yield stage
 
-    last_before, counts = next((stage.stageId() for stage in stages_after(-1)), -1), []
-    yield lambda: sum(counts)
-    counts += [stage.inputRecords() for stage in stages_after(last_before)]
+@contextmanager
+def largest_task(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yield a function that tells the most rows that shuffles gave one task within the block."""
+    last_before, counts = _latest_stage(spark), []
+    yield lambda: max(counts)
+    store = spark.sparkContext._jsc.sc().statusStore()
+    for stage in _stages_after(spark, last_before):
+        if stage.shuffleReadRecords():
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator()
+            while tasks.hasNext():
+                counts.append(tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead())
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
