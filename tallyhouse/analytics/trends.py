@@ -13,7 +13,8 @@ from tallyhouse.analytics import rollups
 from tallyhouse.functions.dates import month_label, month_number, quarter_label, year_label
 from tallyhouse.functions.money import amount, quotient, total
 from tallyhouse.operators.ranking import with_rank
-from tallyhouse.runtime import materialize
+from tallyhouse.operators.spreading import crowded_keys, look_up, tasks_for
+from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import SalesTables
 
 
@@ -25,7 +26,11 @@ def revenue_cube(tables: SalesTables) -> DataFrame:
     A plain cube with two distinct counts would copy every line 48 times. Instead the counts are
     made to add up: an order is marked in just one of its categories, and a buyer in just one of
     their categories and years. A subtotal counts those marks, so only the finest cells are cubed.
+
+    The marks need sorts, so orders and buyers are dealt over as many tasks as the lines call for.
+    Each is added up before it is sorted, and so takes a few rows however many lines it has.
     """
+    tasks = tasks_for(tables.items)
     dimensions = ("year", "region_id", "segment", "category")
     revenue = total("total_revenue").alias("total_revenue")
     headers = rollups.typed_orders(tables.orders).select(
@@ -38,15 +43,14 @@ def revenue_cube(tables: SalesTables) -> DataFrame:
         "buyers_in_cell": F.lit(True),
     }
     cells = (
-        tables.items.join(tables.products, "product_id")
-        .groupBy("order_id", "category")
-        .agg(F.sum("revenue").alias("total_revenue"))
-        .join(headers, "order_id")
+        _order_category_totals(tables, tasks)
+        .join(headers.repartition(tasks, "order_id").hint("merge"), "order_id")
         .withColumn("once", _first_of("order_id"))
         .groupBy("customer_id", "year", "category")
         .agg(revenue, F.count("*").alias("orders"), F.count_if("once").alias("orders_once"))
+        .repartition(tasks, "customer_id")
         .withColumns(marks)
-        .join(rollups.located_customers(tables), "customer_id")
+        .join(rollups.located_customers(tables).repartition(tasks, "customer_id"), "customer_id")
         .groupBy(*dimensions)
         .agg(
             revenue,
@@ -74,6 +78,20 @@ def revenue_cube(tables: SalesTables) -> DataFrame:
     )
 
 
+def _order_category_totals(tables: SalesTables, tasks: int) -> DataFrame:
+    """Revenue per order and category, dealt out by order. Huge orders are added up beforehand."""
+    cell = ("order_id", "category")
+    lines = look_up(tables.items, tables.products, "product_id", "item_id").select(*cell, "revenue")
+    crowded = F.broadcast(crowded_keys(tables.items, ["order_id"]))
+    usual, huge = (lines.join(crowded, "order_id", how) for how in ("left_anti", "left_semi"))
+    return (
+        union_all([usual, huge.groupBy(*cell).agg(F.sum("revenue").alias("revenue"))])
+        .repartition(tasks, "order_id")
+        .groupBy(*cell)
+        .agg(F.sum("revenue").alias("total_revenue"))
+    )
+
+
 def _first_of(key: str, *within: str) -> Column:
     """True on one row of each key, or of each key and value of `within`."""
     rows = Window.partitionBy(key).orderBy(*within, key)
