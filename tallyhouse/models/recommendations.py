@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import rollups
 from tallyhouse.operators.sequences import with_row_numbers
+from tallyhouse.operators.spreading import (
+    SHARD,
+    crowded_keys,
+    join_evenly,
+    look_up,
+    spread_evenly,
+    tasks_for,
+)
 from tallyhouse.runtime import materialize, union_all
 from tallyhouse.schema import SalesTables
 
@@ -29,7 +37,7 @@ def training_purchases(tables: SalesTables, held_out: int = 90) -> DataFrame:
     """Customer, order and product of every fully linked line, but for the last `held_out` days."""
     orders = rollups.of_stored_customers(rollups.dated_orders(tables.orders), tables)
     lines = materialize(
-        tables.items.join(tables.products, "product_id", "left_semi")
+        look_up(tables.items, tables.products, "product_id", "item_id", "left_semi")
         .join(orders, "order_id")
         .select("customer_id", "order_id", "product_id", "order_date")
     )
@@ -39,7 +47,8 @@ def training_purchases(tables: SalesTables, held_out: int = 90) -> DataFrame:
 
 def recommend(purchases: DataFrame, n: int = 5, well_known: int = 10) -> DataFrame:
     """For each buyer, `n` products that they have not bought, beyond the `well_known` best ones."""
-    bought = materialize(purchases.groupBy("customer_id", "product_id").count())
+    tasks, pair = tasks_for(purchases), ("customer_id", "product_id")
+    bought = materialize(purchases.repartition(tasks, *pair).groupBy(*pair).count())
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     ranked = with_row_numbers(buyers, "popularity", F.desc("buyers"), "product_id")
     candidates = materialize(ranked.where(F.col("popularity") > well_known))
@@ -57,25 +66,51 @@ def recommend(purchases: DataFrame, n: int = 5, well_known: int = 10) -> DataFra
         )
     )
     tastes = (
-        bought.join(members, "product_id", "left")
+        look_up(bought, members, "product_id", "customer_id", "left")
         .withColumn("family", F.explode(F.array_compact(F.array("family", F.lit(WHOLE_RANGE)))))
+        .repartition(tasks, "customer_id", "family")
         .groupBy("customer_id", "family")
         .agg(F.sum("count").alias("purchases"), F.count("slot").alias("owned"))
     )
     deepest = F.least("last", F.col("first") + F.col("owned") + n - 1)
+    page = F.explode(F.sequence(_page(F.col("first")), _page(deepest))).alias("page")
+    wanted = materialize(
+        tastes.join(families, "family").select(
+            "customer_id", "family", "purchases", "family_buyers", page
+        )
+    )
+    pages = shelves.withColumn("page", _page(F.col("slot")))
     score = F.col("purchases") * (F.col("buyers") / F.col("family_buyers"))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "popularity")
+    offers = join_evenly(wanted, pages, ["family", "page"], "customer_id").select(
+        *pair, "popularity", F.when(F.col("family") != WHOLE_RANGE, score).alias("score")
+    )
+    return _best_new(offers, bought, n, tasks_for(wanted, PAGE_SIZE))
+
+
+def _best_new(offers: DataFrame, bought: DataFrame, n: int, tasks: int) -> DataFrame:
+    """Each customer's `n` best offers of products that they have not bought.
+
+    Offers and purchases meet in one shuffle, and only the best of each shard go on from there.
+    """
+    owned = bought.select("customer_id", "product_id", F.lit(True).alias("owned")).dropna()
+    crowded = crowded_keys(bought, ["customer_id"])
+
+    def position(*within: str) -> Column:
+        best_first = Window.partitionBy(*within).orderBy(F.desc("score"), "popularity")
+        return F.row_number().over(best_first)
+
     return (
-        tastes.join(families, "family")
-        .withColumn("page", F.explode(F.sequence(_page(F.col("first")), _page(deepest))))
-        .join(shelves.withColumn("page", _page(F.col("slot"))), ["family", "page"])
-        .groupBy("customer_id", "product_id")
+        spread_evenly(union_all([offers, owned]), crowded, "product_id", tasks)
+        .groupBy("customer_id", SHARD, "product_id")
         .agg(
-            F.max(F.when(F.col("family") != WHOLE_RANGE, score)).alias("score"),
+            F.max("score").alias("score"),
             F.min("popularity").alias("popularity"),
+            F.max("owned").alias("owned"),
         )
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-        .withColumn("position", F.row_number().over(best_first))
+        .where(F.isnull("owned"))
+        .withColumn("position", position("customer_id", SHARD))
+        .where(F.col("position") <= n)
+        .withColumn("position", position("customer_id"))
         .where(F.col("position") <= n)
         .select("customer_id", F.col("position").cast("bigint"), "product_id")
     )
@@ -83,14 +118,16 @@ def recommend(purchases: DataFrame, n: int = 5, well_known: int = 10) -> DataFra
 
 def _with_families(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
     """Give each candidate its `family`, and a `slot` in a listing by family and then popularity."""
-    lines = purchases.join(candidates, "product_id").select("order_id", "popularity")
+    lines = materialize(
+        look_up(purchases, candidates, "product_id", "order_id").select("order_id", "popularity")
+    )
     anchors = materialize(
         lines.groupBy("order_id")
         .agg(F.min("popularity").alias("anchor"), F.max("popularity").alias("rarest"))
         .where(F.col("anchor") < F.col("rarest"))
     )
     homes = (
-        lines.join(anchors, "order_id")
+        join_evenly(lines, anchors, ["order_id"], "popularity")
         .groupBy("popularity", "anchor")
         .count()
         .groupBy("popularity")
