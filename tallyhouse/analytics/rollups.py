@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.money import AMOUNT, total
+from tallyhouse.operators.spreading import join_evenly
 from tallyhouse.runtime import materialize, once_per_item
 from tallyhouse.schema import ORDERS, SalesTables
 
@@ -172,7 +173,7 @@ def product_period_totals(tables: SalesTables, period: str) -> DataFrame:
         "order_id", F.trunc("order_date", period).alias("period_start")
     )
     return (
-        tables.items.join(periods, "order_id")
+        join_evenly(tables.items, periods, ["order_id"], "item_id")
         .groupBy("product_id", "period_start")
         .agg(total("revenue").alias("revenue"), F.sum("quantity").alias("units"))
         .join(tables.products.select("product_id", "category"), "product_id")
