@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.money import AMOUNT, total
-from tallyhouse.operators.spreading import join_evenly
+from tallyhouse.operators.spreading import (
+    SHARD,
+    crowded_keys,
+    join_evenly,
+    spread_evenly,
+    tasks_for,
+)
 from tallyhouse.runtime import materialize, once_per_item
 from tallyhouse.schema import ORDERS, SalesTables
 
@@ -168,13 +174,25 @@ def category_totals(tables: SalesTables) -> DataFrame:
 
 
 def product_period_totals(tables: SalesTables, period: str) -> DataFrame:
-    """`revenue` and `units` per stored product and month, quarter or year, with its category."""
+    """`revenue` and `units` per stored product and month, quarter or year, with its category.
+
+    The totals come dealt out by product, over as many tasks as the tables call for, so a window
+    over each product's periods stays in those tasks. A best seller is first added up in shards.
+    """
+    tasks = max(tasks_for(tables.items), tasks_for(tables.products))
+    cell = ("product_id", "period_start")
     periods = dated_orders(tables.orders).select(
         "order_id", F.trunc("order_date", period).alias("period_start")
     )
+    lines = join_evenly(tables.items, periods, ["order_id"], "item_id")
+    categories = tables.products.select("product_id", "category").repartition(tasks, "product_id")
     return (
-        join_evenly(tables.items, periods, ["order_id"], "item_id")
-        .groupBy("product_id", "period_start")
-        .agg(total("revenue").alias("revenue"), F.sum("quantity").alias("units"))
-        .join(tables.products.select("product_id", "category"), "product_id")
+        spread_evenly(lines, crowded_keys(tables.items, ["product_id"]), "item_id", tasks)
+        .groupBy(*cell, SHARD)
+        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units"))
+        .repartition(tasks, "product_id")
+        .groupBy(*cell)
+        .agg(total("revenue").alias("revenue"), F.sum("units").alias("units"))
+        # Product files compress so well that Spark would give every task millions of products.
+        .join(categories.hint("shuffle_hash"), "product_id")
     )
